@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.layouts import STORED_COUNTS, STORED_USERS, WINDOW_COLUMNS, Layout
+from rollcall.layouts import COUNTS, STORED_COUNTS, STORED_USERS, WINDOW_COLUMNS, Layout
 from rollcall.operators.counts import (
     ONE_MINUTE,
     count_by_window,
@@ -17,9 +17,7 @@ from rollcall.sources.stores import Store, scratch_store
 
 REBUILT_COUNTS = Layout("UserData.RebuiltCounts", WINDOW_COLUMNS, ("time_window",))
 COMPACT_COUNTS = Layout(
-    "UserData.CompactCounts",
-    WINDOW_COLUMNS | {"partial_rows": "bigint", "stored_at": "timestamp"},
-    ("time_window",),
+    "UserData.CompactCounts", STORED_COUNTS.columns | {"partial_rows": "bigint"}, ("time_window",)
 )
 WINDOWLESS_COUNTS = replace(STORED_COUNTS, name="UserData.CountsWithoutWindow")
 
@@ -32,12 +30,15 @@ def rebuild_counts(users: DataFrame, store: Store, window: str = ONE_MINUTE) ->
 def compact_counts(counts: DataFrame, store: Store) -> DataFrame:
     """Fold the count store's partial rows into one row per minute.
 
-    A minute keeps its latest ``stored_at``, so the result can be compacted again with newer rows.
-    Rows without a window start go to a side table.
+    A minute keeps its least ``count_id`` and its latest ``stored_at``, so the result is itself a
+    count store. Rows without a window start go to a side table.
     """
     store.table(WINDOWLESS_COUNTS).replace(counts.where(F.isnull("time_window.start")))
     folded = fold_partial_counts(
-        counts, F.count("*").alias("partial_rows"), F.max("stored_at").alias("stored_at")
+        counts,
+        F.count("*").alias("partial_rows"),
+        F.min("count_id").alias("count_id"),
+        F.max("stored_at").alias("stored_at"),
     )
     return store.table(COMPACT_COUNTS).replace(folded)
 
@@ -50,4 +51,5 @@ def gender_counts_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_gender_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A data folder's count store, compacted."""
     compacted = compact_counts(load(spark, data_dir, STORED_COUNTS), scratch_store(spark))
-    return flatten_window(compacted).withColumnRenamed("stored_at", "last_stored_at")
+    last_stored_at = F.col("stored_at").alias("last_stored_at")
+    return flatten_window(compacted.select("time_window", *COUNTS, "partial_rows", last_stored_at))

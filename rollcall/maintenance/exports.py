@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.functions.times import utc_date
-from rollcall.layouts import STORED_USERS, TOPIC_NAME
+from rollcall.layouts import STORED_USERS
 from rollcall.operators.payloads import encode_event, parse_messages, payload_text
 from rollcall.sources.datasets import load
 from rollcall.sources.files import file_reader, write_files
@@ -71,10 +71,13 @@ def archive_manifest(archive: Folder) -> DataFrame:
 
 def republish_stored_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payloads sent for a data folder's user store, with fields read back from them."""
-    sent = republish_users(load(spark, data_dir, STORED_USERS), FolderTopic(new_workspace(spark) / TOPIC_NAME))
-    fields = ("id", "last_name", "address")
-    return parse_messages(sent, [*fields, "timestamp"]).select(
-        "doc_id", payload_text().alias("payload"), *fields, F.col("timestamp").alias("timestamp_text")
+    topic = FolderTopic(new_workspace(spark))
+    sent = republish_users(load(spark, data_dir, STORED_USERS), topic)
+    fields = ("id", "last_name", "address", "timestamp")
+    return (
+        parse_messages(sent, fields)
+        .select("doc_id", payload_text().alias("payload"), *fields)
+        .withColumnRenamed("timestamp", "timestamp_text")
     )
 
 

@@ -14,6 +14,7 @@ from rollcall.layouts import REQUESTS, STORED_USERS, Layout
 from rollcall.operators.accounts import newest, requests_of_kind, with_account
 from rollcall.operators.skew import lookup_join
 from rollcall.sources.datasets import load
+from rollcall.sources.segments import new_label
 from rollcall.sources.stores import Store, scratch_store
 
 REMAINING_USERS = replace(STORED_USERS, name="UserData.RemainingUser")
@@ -30,18 +31,20 @@ DISCLOSED_USERS = Layout(
 def erase_users(users: DataFrame, requests: DataFrame, store: Store) -> DataFrame:
     """Write the user store without the accounts that asked for erasure, and a receipt per request.
 
-    A receipt gives the number of documents that matched. It doesn't name the account.
+    A receipt gives the number of documents that matched, and doesn't name the account. A request
+    that was answered by an earlier run keeps the receipt it got then.
     """
-    asked = requests_of_kind(requests, "erase")
-    matches = with_account(users).groupBy("account").agg(F.count("*").alias("erased_documents"))
-    receipts = _answer(asked, matches).fillna({"erased_documents": 0})
+    asked, receipts = requests_of_kind(requests, "erase"), store.table(RECEIPTS)
     remaining = store.table(REMAINING_USERS).replace(_documents(users, asked, "left_anti"))
-    store.table(RECEIPTS).replace(receipts.withColumn("erased_at", F.current_timestamp()))
+    matches = with_account(users).groupBy("account").agg(F.count("*").alias("erased_documents"))
+    unanswered = _answer(asked, matches).join(receipts.read(), "request_id", "left_anti")
+    stamped = unanswered.withColumn("erased_at", F.current_timestamp())
+    receipts.append(stamped.fillna({"erased_documents": 0}), new_label())
     return remaining
 
 
 def disclose_users(users: DataFrame, requests: DataFrame, store: Store) -> DataFrame:
-    """Export the documents of the accounts that asked for access, and summarise them per request."""
+    """Export the documents of the accounts that asked for access; summarise them per request."""
     asked = requests_of_kind(requests, "access")
     exported = store.table(DISCLOSED_USERS).replace(_documents(users, asked, "left_semi"))
     summaries = exported.groupBy("account").agg(

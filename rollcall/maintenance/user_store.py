@@ -14,8 +14,7 @@ from rollcall.layouts import (
 )
 from rollcall.operators.payloads import parse_messages
 from rollcall.operators.skew import lookup_join
-from rollcall.session import cached
-from rollcall.sources.datasets import load
+from rollcall.sources.datasets import load, load_to_parse
 from rollcall.sources.segments import new_label
 from rollcall.sources.stores import FolderStore, Store, scratch_store
 
@@ -23,7 +22,10 @@ USERS_BY_ID = Layout(
     "UserData.UserById", USER_COLUMNS | {"action": "string"}, ("id",), updatable=True
 )
 USERS_WITHOUT_ID = Layout(
-    "UserData.UserWithoutId", STORED_USERS.columns | POSITION_COLUMNS, ("doc_id", *POSITION)
+    "UserData.UserWithoutId",
+    STORED_USERS.columns | POSITION_COLUMNS,
+    ("doc_id", *POSITION),
+    updatable=True,
 )
 DISTINCT_USERS = Layout(
     "UserData.DistinctUser", STORED_USERS.columns | {"copies": "bigint"}, STORED_USERS.keys
@@ -39,28 +41,41 @@ _ARRIVAL = ("msg_timestamp", *POSITION)
 def merge_by_id(users: DataFrame, messages: DataFrame, store: FolderStore) -> DataFrame:
     """Merge messages into the stored users, leaving the latest version of each event id.
 
-    The table starts as the newest document per id. A message replaces a row only if its event time
-    is later, so merging the same messages again changes nothing, and a merge that was interrupted
-    can simply be repeated. Documents and messages without an id go to a side table.
+    The first merge starts the table from ``users``; later ones write only the rows they change. A
+    message replaces a stored row only if its event time is later, so a merge can be repeated, after
+    an interruption or by mistake. Documents and messages without an id go to a side table.
     """
     table, no_id = store.table(USERS_BY_ID), F.isnull("id")
-    table.replace(_latest_per_id(users, "doc_id").withColumn("action", F.lit("kept")), "start")
-    stored = table.read().select("id", F.struct("event_time").alias("stored"))
-    action = F.when(F.isnull("stored"), "inserted").when(
-        F.struct("event_time") > F.col("stored"), "updated"
-    )
-    with cached(parse_messages(messages).select(*_ARRIVAL, *USER_FIELDS)) as events:
-        unplaced = users.where(no_id).unionByName(events.where(no_id), allowMissingColumns=True)
-        store.table(USERS_WITHOUT_ID).replace(unplaced)
-        offered = _latest_per_id(events, *_ARRIVAL).join(stored, "id", "left")
-        table.upsert(offered.withColumn("action", action).dropna(subset="action"), new_label())
+    strays = parse_messages(parse_messages(messages, ["id"]).where(no_id).drop("id"))
+    unplaced = users.where(no_id).unionByName(strays, allowMissingColumns=True)
+    store.table(USERS_WITHOUT_ID).upsert(unplaced, new_label())
+    if table.is_new():
+        changes = _winners(users, parse_messages(messages))
+    else:
+        stored = table.read().withColumn("doc_id", F.lit(0))
+        changes = _winners(stored, parse_messages(messages)).where(F.col("action") != "kept")
+    table.upsert(changes, new_label())
     return table.read()
 
 
-def _latest_per_id(rows: DataFrame, *tie_breakers: str) -> DataFrame:
-    fields = F.struct(*(field for field in USER_FIELDS if field != "id"))
-    latest = F.max_by(fields, F.struct("event_time", *tie_breakers)).alias("latest")
-    return rows.dropna(subset="id").groupBy("id").agg(latest).select("id", "latest.*")
+def _winners(documents: DataFrame, events: DataFrame) -> DataFrame:
+    """Each id's latest version. On a tie a document wins, as a message's ``doc_id`` is null."""
+    version = F.struct("doc_id", *(field for field in USER_FIELDS if field != "id"))
+    action = (
+        F.when(F.isnotnull("winner.doc_id"), "kept")
+        .when(F.col("documents") > 0, "updated")
+        .otherwise("inserted")
+    )
+    return (
+        documents.unionByName(events, allowMissingColumns=True)
+        .dropna(subset="id")
+        .groupBy("id")
+        .agg(
+            F.max_by(version, F.struct("event_time", "doc_id", *_ARRIVAL)).alias("winner"),
+            F.count("doc_id").alias("documents"),
+        )
+        .select("id", "winner.*", action.alias("action"))
+    )
 
 
 def remove_copies(users: DataFrame, store: Store) -> DataFrame:
@@ -90,7 +105,6 @@ def restore_lost_fields(users: DataFrame, messages: DataFrame, store: Store) ->
         .groupBy(*keys)
         .agg(F.min_by(F.struct(*LOST_FIELDS), F.struct(*_ARRIVAL)).alias("origin"))
     )
-    users = users.select(*STORED_USERS.columns)
     repairs = {field: F.coalesce(field, f"origin.{field}") for field in LOST_FIELDS}
     repaired = lookup_join(users.where(F.isnull("id")), origins, keys, ["doc_id"], "left")
     repaired = repaired.withColumns(repairs | {"repaired": F.isnotnull("origin")}).drop("origin")
@@ -100,7 +114,7 @@ def restore_lost_fields(users: DataFrame, messages: DataFrame, store: Store) ->
 
 def upsert_users_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """A data folder's topic merged into its user store."""
-    users, messages = load(spark, data_dir, STORED_USERS), load(spark, data_dir, MESSAGES)
+    users, messages = load(spark, data_dir, STORED_USERS), load_to_parse(spark, data_dir, MESSAGES)
     return merge_by_id(users, messages, scratch_store(spark))
 
 
@@ -112,6 +126,6 @@ def remove_replayed_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_lost_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents of a data folder that had lost their id, after the repair."""
-    users, messages = load(spark, data_dir, STORED_USERS), load(spark, data_dir, MESSAGES)
+    users, messages = load(spark, data_dir, STORED_USERS), load_to_parse(spark, data_dir, MESSAGES)
     restored = restore_lost_fields(users, messages, scratch_store(spark))
     return restored.where(F.isnotnull("repaired")).select("doc_id", *LOST_FIELDS, "repaired")

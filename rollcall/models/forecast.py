@@ -14,7 +14,7 @@ from rollcall.functions.times import HOUR, period_number, period_start
 from rollcall.layouts import COUNTS, MESSAGES
 from rollcall.operators.counts import gender_counts
 from rollcall.operators.payloads import parse_messages
-from rollcall.sources.datasets import load
+from rollcall.sources.datasets import load_to_parse
 from rollcall.workspace import materialize_measured
 
 _HOURS = 24
@@ -49,7 +49,7 @@ def forecast_last_day(messages: DataFrame) -> DataFrame:
 
 
 def _daily_profile(hours: DataFrame, test_day: int, days: int) -> DataFrame:
-    """Per series and hour of day: the test day's count, the earlier mean and that mean's variance."""
+    """Per series and hour of day: the test day's count, the earlier mean and its variance."""
     test_hours = hours.sparkSession.range(test_day * _HOURS, (test_day + 1) * _HOURS, 1, 1)
     count, training = F.coalesce("count", F.lit(0)), F.col("hour") < test_day * _HOURS
     past = F.when(training, count).otherwise(0).cast("double")
@@ -86,4 +86,4 @@ def _smoothed(profile: DataFrame) -> DataFrame:
 
 def forecast_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """`forecast_last_day` of a data folder."""
-    return forecast_last_day(load(spark, data_dir, MESSAGES))
+    return forecast_last_day(load_to_parse(spark, data_dir, MESSAGES))

@@ -13,7 +13,7 @@ from rollcall.layouts import MESSAGES, STORED_USERS, Layout
 from rollcall.operators.counts import sums
 from rollcall.operators.payloads import parse_messages
 from rollcall.operators.skew import lookup_join
-from rollcall.sources.datasets import load
+from rollcall.sources.datasets import load, load_to_parse
 from rollcall.sources.stores import Store, scratch_store
 from rollcall.workspace import materialize_measured
 
@@ -40,44 +40,45 @@ def train_gender_model(users: DataFrame, store: Store) -> DataFrame:
 
 def score_names(messages: DataFrame, store: Store) -> DataFrame:
     """Apply the saved gender model to every distinct first name in the messages."""
-    counted = _by_name(parse_messages(messages, ["first_name"])).agg(F.count("*").alias("message_count"))
-    names, seen = materialize_measured(counted)
-    evidence = lookup_join(
-        names.select("*", _spellings()),
-        store.table(GENDER_MODEL).read(),
-        GENDER_MODEL.keys,
-        ["name"],
-        "left",
-        row_count=seen["rows"],
-    )
-
-    def at_level(level: int, name: str) -> Column:
-        return F.coalesce(F.max(F.when(F.col("level") == level, F.col(name))), F.lit(0))
-
-    estimate = F.lit(0.5)
-    for level, (_, weight) in enumerate(_LEVELS):
-        estimate = (at_level(level, "females") + weight * estimate) / (at_level(level, "labelled") + weight)
+    counted = _by_name(parse_messages(messages, ["first_name"])).count()
+    names, seen = materialize_measured(counted.withColumnRenamed("count", "message_count"))
+    spellings, model = names.select("*", _spellings()), store.table(GENDER_MODEL).read()
+    evidence = lookup_join(spellings, model, GENDER_MODEL.keys, ["name"], "left", seen["rows"])
+    verdict = F.when(F.col("female_probability") >= 0.5, "female").otherwise("male")
     return (
         evidence.groupBy("name", "message_count")
         .agg(
-            at_level(len(_LEVELS) - 1, "labelled").alias("training_count"),
-            estimate.alias("female_probability"),
+            _at_level(len(_LEVELS) - 1, "labelled").alias("training_count"),
+            _female_probability().alias("female_probability"),
         )
-        .withColumn("predicted_gender", F.when(F.col("female_probability") >= 0.5, "female").otherwise("male"))
+        .withColumn("predicted_gender", verdict)
     )
 
 
+def _female_probability() -> Column:
+    estimate = F.lit(0.5)
+    for level, (_, weight) in enumerate(_LEVELS):
+        females, labelled = _at_level(level, "females"), _at_level(level, "labelled")
+        estimate = (females + weight * estimate) / (labelled + weight)
+    return estimate
+
+
+def _at_level(level: int, count: str) -> Column:
+    return F.zeroifnull(F.max(F.when(F.col("level") == level, F.col(count))))
+
+
 def _by_name(rows: DataFrame) -> GroupedData:
     return rows.withColumn("name", normalized("first_name")).dropna(subset="name").groupBy("name")
 
 
 def _spellings() -> Column:
-    levels = (F.col("name") if size is None else F.right("name", F.lit(size)) for size, _ in _LEVELS)
-    return F.posexplode(F.array(*levels)).alias("level", "spelling")
+    name = F.col("name")
+    endings = (name if size is None else F.right(name, F.lit(size)) for size, _ in _LEVELS)
+    return F.posexplode(F.array(*endings)).alias("level", "spelling")
 
 
 def predict_gender_from_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on a data folder's user store and score the names in its topic."""
     store = scratch_store(spark)
     train_gender_model(load(spark, data_dir, STORED_USERS), store)
-    return score_names(load(spark, data_dir, MESSAGES), store)
+    return score_names(load_to_parse(spark, data_dir, MESSAGES), store)

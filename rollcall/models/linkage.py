@@ -1,109 +1,135 @@
 """Learning, without labels, when two accounts are one person.
 
-The model is that of Fellegi and Sunter: each field agrees with one probability between accounts of
-the same person, and with another between strangers. It is fitted by expectation maximisation to how
-many pairs of accounts show each pattern of agreement.
+The model is that of Fellegi and Sunter: a comparison has one distribution of outcomes between
+accounts of the same person, and another between strangers. It is fitted by expectation maximisation
+to how many pairs of accounts agree in each set of fields.
 
-Those numbers are exact and cover all pairs, though no pair is ever formed: n accounts that share
-some values are n(n-1)/2 pairs that agree at least there. The patterns that the model finds likely
-then serve as the keys on which accounts are brought together, so no blocking rule is guessed.
+Those numbers cover all pairs, though no pair is ever formed: n accounts that share some values are
+n(n-1)/2 pairs that agree at least there. The sets that the model finds convincing then serve as the
+keys on which accounts are brought together, so no blocking rule has to be guessed.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 from itertools import combinations
 from math import comb, log2
 
-import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.functions.people import full_name, normalized, phone_digits
+from rollcall.functions.people import normalized, phone_digits
 from rollcall.functions.times import leading_date
 from rollcall.layouts import STORED_USERS, Layout
-from rollcall.operators.accounts import with_account
-from rollcall.operators.skew import lookup_join
+from rollcall.operators.accounts import newest_known, with_account
+from rollcall.operators.skew import HotKeys, lookup_join
 from rollcall.sources.datasets import load
 from rollcall.sources.stores import Store, scratch_store
-from rollcall.workspace import materialize_measured
+from rollcall.workspace import materialize, materialize_measured
 
+# The fields in which two accounts agree.
 Pattern = tuple[str, ...]
 
-FIELDS = ("name", "birth_date", "address", "phone")
+# A comparison's outcome is which of its fields agree, so a mistyped name still agrees by half.
+COMPARISONS = {
+    "name": ("first_name", "last_name"),
+    "birth_date": ("birth_date",),
+    "address": ("address",),
+    "phone": ("phone",),
+}
+FIELDS = tuple(field for fields in COMPARISONS.values() for field in fields)
 PATTERNS = [fields for size in range(len(FIELDS) + 1) for fields in combinations(FIELDS, size)]
+OUTCOMES = {
+    name: [fields for fields in PATTERNS if set(fields) <= set(compared)]
+    for name, compared in COMPARISONS.items()
+}
 LINKAGE_WEIGHTS = Layout(
     "UserData.LinkageWeights",
-    {"field": "string"}
-    | dict.fromkeys(("if_same", "if_different", "agree_weight", "disagree_weight"), "double"),
-    ("field",),
+    {"comparison": "string", "agreeing_fields": "string"}
+    | dict.fromkeys(("if_same", "if_different", "weight"), "double"),
+    ("comparison", "agreeing_fields"),
 )
-_FITTING_STEPS = 500
+_FITTING_STEPS = 300
+# Added to every tally, so that no chance is zero.
+_HALF_A_PAIR = 0.5
+# A birth date, address or phone of over 1% of the accounts, and over 100, is a form's default.
+_FILLER_SHARE = 0.01
+_FILLER_ACCOUNTS = 100
 
 
 @dataclass(frozen=True)
 class LinkageModel:
-    """The odds that a random pair is one person, and each field's chances of agreeing."""
+    """The odds that a random pair is one person, and each comparison's chances of its outcomes."""
 
     prior_odds: float
-    if_same: Mapping[str, float]
-    if_different: Mapping[str, float]
+    if_same: Mapping[str, Mapping[Pattern, float]]
+    if_different: Mapping[str, Mapping[Pattern, float]]
 
-    def field_weight(self, field: str, agrees: bool) -> float:
-        """The evidence for one person, in bits, that agreement or its absence gives."""
-        same, different = self.if_same[field], self.if_different[field]
-        return log2(same / different if agrees else (1 - same) / (1 - different))
+    def outcome_weight(self, comparison: str, outcome: Pattern) -> float:
+        """The evidence for one person, in bits."""
+        return log2(self.if_same[comparison][outcome] / self.if_different[comparison][outcome])
 
     def weight(self, pattern: Pattern) -> float:
-        return sum(self.field_weight(field, field in pattern) for field in FIELDS)
+        return sum(self.outcome_weight(name, _outcome(name, pattern)) for name in COMPARISONS)
 
     def probability(self, pattern: Pattern) -> float:
         odds = self.prior_odds * 2 ** self.weight(pattern)
         return odds / (1 + odds)
 
+    def as_table(self) -> pa.Table:
+        rows = [
+            {
+                "comparison": name,
+                "agreeing_fields": ",".join(outcome),
+                "if_same": self.if_same[name][outcome],
+                "if_different": self.if_different[name][outcome],
+                "weight": self.outcome_weight(name, outcome),
+            }
+            for name in COMPARISONS
+            for outcome in OUTCOMES[name]
+        ]
+        return pa.Table.from_pylist(rows)
+
 
 def link_accounts(users: DataFrame, store: Store, least_probability: float = 0.5) -> DataFrame:
-    """Learn and save the weight of each field, and score the pairs that are likely one person.
+    """Learn and save what each agreement is worth, and score the pairs that are likely one person.
 
-    Accounts that agree on a likely pattern are each paired with the least of them, not with one
-    another. Any two likely accounts are thus a pair or share a partner, and a group of n gives
-    n - 1 rows however large it is.
+    Accounts that agree in a convincing set of fields are each paired with the least of them. Any
+    two likely accounts are thus a pair or share a partner, and n equal accounts give n - 1 rows.
     """
     people, seen = materialize_measured(describe_accounts(users))
-    model = fit(count_patterns(people, seen["rows"]))
-    store.table(LINKAGE_WEIGHTS).replace(_weights(users.sparkSession, model))
+    people = _without_fillers(people, seen["rows"])
+    groups = materialize(shared_values(people))
+    model = fit(count_patterns(groups, seen["rows"]))
+    store.table(LINKAGE_WEIGHTS).replace(users.sparkSession.createDataFrame(model.as_table()))
     likely = [fields for fields in PATTERNS[1:] if model.probability(fields) >= least_probability]
-    agreements = [
-        F.coalesce(F.col(field) == F.col("partner")[field], F.lit(False)) for field in FIELDS
-    ]
-    pattern = F.concat_ws("+", *map(F.when, agreements, FIELDS))
-    return _pairs(people, likely, seen["rows"]).select(
-        F.col("partner.account").alias("account_a"),
-        F.col("account").alias("account_b"),
-        *(agrees.alias(f"same_{field}") for agrees, field in zip(agreements, FIELDS)),
-        F.levenshtein("name", "partner.name").alias("name_distance"),
-        _by_pattern([model.weight(fields) for fields in PATTERNS])[pattern].alias("match_weight"),
-        _by_pattern([model.probability(fields) for fields in PATTERNS])[pattern].alias("match_probability"),
-    )
+    pairs = _scored(_pairs(people, groups, likely, seen["rows"]), model)
+    return pairs.where(F.col("match_probability") >= least_probability)
 
 
 def describe_accounts(users: DataFrame) -> DataFrame:
     """Each account's newest known value of each compared field, normalized."""
-    values = (full_name(), leading_date("dob").cast("string"), normalized("address"), phone_digits())
-    documents = with_account(users).select(
-        "account", "event_time", "doc_id", *(v.alias(f) for v, f in zip(values, FIELDS))
-    )
-    known = (F.when(F.isnotnull(field), F.struct("event_time", "doc_id", field)) for field in FIELDS)
-    return documents.groupBy("account").agg(
-        *(F.max(value)[field].alias(field) for value, field in zip(known, FIELDS))
+    values = {field: normalized(field) for field in ("first_name", "last_name", "address")}
+    values |= {"birth_date": leading_date("dob").cast("string"), "phone": phone_digits()}
+    known = (newest_known(field, "event_time", "doc_id") for field in FIELDS)
+    return with_account(users).withColumns(values).groupBy("account").agg(*known)
+
+
+def shared_values(people: DataFrame) -> DataFrame:
+    """The groups of several accounts that agree in a pattern, each with its least account."""
+    return (
+        _keyed(people)
+        .groupBy("pattern", "key")
+        .agg(F.count("*").alias("size"), F.min("account").alias("anchor"))
+        .where(F.col("size") > 1)
     )
 
 
-def count_patterns(people: DataFrame, accounts: int) -> dict[Pattern, int]:
-    """How many pairs of accounts agree in exactly each set of fields. A null agrees with nothing."""
-    size = F.col("count").cast("decimal(18,0)")
-    groups = _keyed(people, PATTERNS[1:]).groupBy("pattern", "key").count()
-    found = dict(groups.groupBy("pattern").agg(F.sum(size * (size - 1))).collect())
-    at_least = {fields: int(found.get("+".join(fields), 0)) // 2 for fields in PATTERNS}
+def count_patterns(groups: DataFrame, accounts: int) -> dict[Pattern, int]:
+    """How many pairs of accounts agree in exactly each pattern, by inclusion and exclusion."""
+    size = F.col("size").cast("decimal(18,0)")
+    twice = dict(groups.groupBy("pattern").agg(F.sum(size * (size - 1))).collect())
+    at_least = {fields: int(twice.get(number, 0)) // 2 for number, fields in enumerate(PATTERNS)}
     at_least[()] = comb(accounts, 2)
     return {
         fields: sum(
@@ -116,67 +142,85 @@ def count_patterns(people: DataFrame, accounts: int) -> dict[Pattern, int]:
 
 
 def fit(pair_counts: Mapping[Pattern, int]) -> LinkageModel:
-    """Expectation maximisation over the 16 patterns, with half a pair added to avoid zeros."""
-    agree = np.array([[field in fields for field in FIELDS] for fields in PATTERNS])
-    pairs = np.array([float(pair_counts[fields]) for fields in PATTERNS])
-    one_person = (agree.sum(axis=1) > len(FIELDS) / 2).astype(float)
+    """Expectation maximisation, from the guess that pairs which mostly agree are one person."""
+    one_person = {fields: float(len(fields) >= len(FIELDS) - 1) for fields in PATTERNS}
     for _ in range(_FITTING_STEPS):
-        same, different = pairs * one_person, pairs * (1 - one_person)
-        if_same, if_different = ((n @ agree + 0.5) / (n.sum() + 1) for n in (same, different))
-        prior_odds = (same.sum() + 0.5) / (different.sum() + 0.5)
-        evidence = np.where(agree, if_same / if_different, (1 - if_same) / (1 - if_different))
-        odds = prior_odds * evidence.prod(axis=1)
-        one_person = odds / (1 + odds)
-    return LinkageModel(
-        float(prior_odds), dict(zip(FIELDS, if_same.tolist())), dict(zip(FIELDS, if_different.tolist()))
+        same = {fields: pair_counts[fields] * one_person[fields] for fields in PATTERNS}
+        different = {fields: pair_counts[fields] - same[fields] for fields in PATTERNS}
+        prior_odds = (sum(same.values()) + _HALF_A_PAIR) / (sum(different.values()) + _HALF_A_PAIR)
+        model = LinkageModel(prior_odds, _chances(same), _chances(different))
+        one_person = {fields: model.probability(fields) for fields in PATTERNS}
+    return model
+
+
+def _chances(pairs: Mapping[Pattern, float]) -> dict[str, dict[Pattern, float]]:
+    """How these pairs are shared out over each comparison's outcomes."""
+    chances = {}
+    for name in COMPARISONS:
+        tally = dict.fromkeys(OUTCOMES[name], _HALF_A_PAIR)
+        for fields, count in pairs.items():
+            tally[_outcome(name, fields)] += max(count, 0)
+        chances[name] = {outcome: count / sum(tally.values()) for outcome, count in tally.items()}
+    return chances
+
+
+def _outcome(comparison: str, pattern: Pattern) -> Pattern:
+    return tuple(field for field in pattern if field in COMPARISONS[comparison])
+
+
+def _without_fillers(people: DataFrame, accounts: int) -> DataFrame:
+    """Treat default values as unknown. The model would take all who have them for one person."""
+    fields = ["birth_date", "address", "phone"]
+    values = people.select(F.explode(F.array(*fields)).alias("value"))
+    limit = max(_FILLER_ACCOUNTS, int(accounts * _FILLER_SHARE))
+    fillers = HotKeys.find(values, ["value"], accounts, limit).hashes
+    return people.withColumns(
+        {field: F.when(~F.xxhash64(field).isin(*fillers), F.col(field)) for field in fields}
     )
 
 
-def _keyed(people: DataFrame, patterns: Sequence[Pattern]) -> DataFrame:
-    """A row per account and pattern whose fields it has, with a 128-bit digest of their values."""
-
-    def key(fields: Pattern) -> Column:
-        return F.unhex(F.md5(F.concat(*(F.col("digests")[field] for field in fields))))
-
-    digests = F.struct(*(F.md5(field).alias(field) for field in FIELDS))
-    names = F.array(*(F.lit("+".join(fields)) for fields in patterns))
-    keys = F.map_from_arrays(names, F.array(*map(key, patterns))).cast("map<string,binary>")
-    keyed = people.withColumn("digests", digests).select("*", F.explode(keys).alias("pattern", "key"))
-    return keyed.dropna(subset="key").drop("digests")
+def _keyed(people: DataFrame) -> DataFrame:
+    """Per account and numbered pattern whose fields it has, a 64-bit hash of their values."""
+    keys = (
+        f"if({' AND '.join(f'{field} IS NOT NULL' for field in fields)}, "
+        f"xxhash64({', '.join(fields)}), NULL)"
+        for fields in PATTERNS[1:]
+    )
+    numbered = F.posexplode(F.expr(f"array(NULL, {', '.join(keys)})")).alias("pattern", "key")
+    return people.select("account", numbered).dropna(subset="key")
 
 
-def _pairs(people: DataFrame, patterns: Sequence[Pattern], accounts: int) -> DataFrame:
-    keyed, group = _keyed(people, patterns), ["pattern", "key"]
-    anchors = (
-        keyed.groupBy(*group)
-        .agg(F.min("account").alias("anchor"), F.count("*").alias("size"))
-        .where(F.col("size") > 1)
+def _pairs(people: DataFrame, groups: DataFrame, likely: list[Pattern], accounts: int) -> DataFrame:
+    """Each member of a likely group, with the group's least account as the struct ``partner``."""
+    is_likely = F.col("pattern").isin([PATTERNS.index(fields) for fields in likely])
+    # The planner underrates exploded rows; the hint keeps it from broadcasting them.
+    members = _keyed(people).where(is_likely).hint("merge")
+    anchored = lookup_join(
+        members, groups.where(is_likely), ["pattern", "key"], ["account"], row_count=accounts
     )
-    links = lookup_join(keyed.select(*group, "account"), anchors, group, ["account"], row_count=accounts)
-    links = links.where(F.col("account") != F.col("anchor")).select("account", "anchor").distinct()
+    links = anchored.where(F.col("account") != F.col("anchor")).select("account", "anchor")
+    links = materialize(links.distinct())
     partners = people.select(F.col("account").alias("anchor"), F.struct("*").alias("partner"))
-    return lookup_join(links.join(people, "account"), partners, ["anchor"], ["account"], row_count=accounts)
+    paired = lookup_join(links, partners, ["anchor"], ["account"], row_count=accounts)
+    return paired.join(people, "account")
 
 
-def _by_pattern(values: Sequence[float]) -> Column:
-    return F.map_from_arrays(F.lit(["+".join(fields) for fields in PATTERNS]), F.lit(list(values)))
+def _scored(pairs: DataFrame, model: LinkageModel) -> DataFrame:
+    agrees = {field: F.col(field) == F.col("partner")[field] for field in FIELDS}
+    pattern = F.concat_ws(",", *(F.when(agrees[field], field) for field in FIELDS))
 
+    def of_pattern(values: list[float]) -> Column:
+        return F.map_from_arrays(F.lit(list(map(",".join, PATTERNS))), F.lit(values))[pattern]
 
-def _weights(spark: SparkSession, model: LinkageModel) -> DataFrame:
-    rows = [
-        (
-            field,
-            model.if_same[field],
-            model.if_different[field],
-            model.field_weight(field, True),
-            model.field_weight(field, False),
-        )
-        for field in FIELDS
-    ]
-    structs = (F.struct(*map(F.lit, row)) for row in rows)
-    return spark.range(0, 1, 1, 1).select(F.inline(F.array(*structs))).toDF(*LINKAGE_WEIGHTS.columns)
+    return pairs.select(
+        F.col("anchor").alias("account_a"),
+        F.col("account").alias("account_b"),
+        pattern.alias("agreeing_fields"),
+        of_pattern([model.weight(fields) for fields in PATTERNS]).alias("match_weight"),
+        of_pattern([model.probability(fields) for fields in PATTERNS]).alias("match_probability"),
+    )
 
 
 def learned_record_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`link_accounts` of a data folder."""
+    """The likely pairs of accounts in a data folder's user store."""
     return link_accounts(load(spark, data_dir, STORED_USERS), scratch_store(spark))

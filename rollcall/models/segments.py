@@ -2,7 +2,8 @@
 
 This is k-means, started from equal-sized age groups. No step of it can make the fit worse, so the
 result is repeatable and at least as tight as that plain split. MLlib's version can only start at
-random. Each step is one aggregation that returns a row per segment.
+random. Each step is one aggregation that returns a row per segment. It runs on the distinct pairs
+of day counts, whose number is bounded by the calendar however many documents there are.
 """
 
 from math import dist
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.times import leading_date, utc_date
 from rollcall.layouts import STORED_USERS
+from rollcall.session import cached
 from rollcall.sources.datasets import load
 from rollcall.workspace import materialize
 
@@ -21,14 +23,16 @@ _AXES = ("age_years", "tenure_years")
 _DAYS_PER_YEAR = 365.25
 
 
-def segment_users(users: DataFrame, segments: int = 4, tolerance_years: float = 0.1) -> DataFrame:
+def segment_users(users: DataFrame, segments: int = 4, tolerance_years: float = 0.2) -> DataFrame:
     """Put every document with a usable birth and registration date into its nearest segment.
 
     Segments are numbered by age. Learning ends when no centre is further than the tolerance from
     the mean of its members.
     """
     points = materialize(_points(users))
-    centres = _learn(points, segments, tolerance_years)
+    start = _means(points.withColumn("count", F.lit(1)), _age_group(points, segments))
+    with cached(points.groupBy(*_AXES).count()) as counted:
+        centres = _learn(counted, start, segments, tolerance_years)
     return points.withColumn("nearest", _nearest(centres or [(0.0, 0.0)])).select(
         "doc_id", *_AXES, "nearest.segment", "nearest.centre_age", "nearest.centre_tenure"
     )
@@ -43,8 +47,8 @@ def _points(users: DataFrame) -> DataFrame:
     return points.where((F.col("age_years") >= 0) & (F.col("tenure_years") >= 0))
 
 
-def _learn(points: DataFrame, segments: int, tolerance: float) -> list[Centre]:
-    centres = _means(points, _age_group(points, segments))
+def _learn(points: DataFrame, start: list[Centre], segments: int, tolerance: float) -> list[Centre]:
+    centres = sorted(start)
     while centres:
         means = _means(points, _nearest(centres)["segment"])
         if len(means) < segments and (outlier := _farthest(points, means)):
@@ -53,7 +57,7 @@ def _learn(points: DataFrame, segments: int, tolerance: float) -> list[Centre]:
             break
         else:
             centres = sorted(means)
-    return sorted(centres)
+    return centres
 
 
 def _age_group(points: DataFrame, groups: int) -> Column:
@@ -67,7 +71,8 @@ def _age_group(points: DataFrame, groups: int) -> Column:
 
 def _means(points: DataFrame, group: Column) -> list[Centre]:
     """The mean of each group that has members, in the order of the groups."""
-    rows = points.groupBy(group.alias("group")).agg(*map(F.avg, _AXES)).collect()
+    means = (F.sum(F.col(axis) * F.col("count")) / F.sum("count") for axis in _AXES)
+    rows = points.groupBy(group.alias("group")).agg(*means).collect()
     return [(age, tenure) for _, age, tenure in sorted(rows)]
 
 

@@ -19,6 +19,11 @@ def newest(*columns: Column | str) -> Column:
     return F.max_by(F.struct(*columns), F.struct("event_time", "doc_id"))
 
 
+def newest_known(field: str, *order: str) -> Column:
+    """An aggregate: the field's value in the last row, by these columns, where it isn't null."""
+    return F.max(F.when(F.isnotnull(field), F.struct(*order, field)))[field].alias(field)
+
+
 def current_accounts(users: DataFrame, *columns: Column | str) -> DataFrame:
     """One row per account, with these columns of its newest document.
 

@@ -1,4 +1,4 @@
-"""Components and shortest paths of undirected graphs, given as edges between columns ``a`` and ``b``.
+"""Components and shortest paths of undirected graphs, whose edges are rows of ``a`` and ``b``.
 
 Every pass is written to shared storage, which keeps plans short and survives lost executors.
 Nodes with very many edges are salted in every join.
@@ -96,13 +96,13 @@ def _arcs_to_junctions(edges: DataFrame, sources: DataFrame) -> tuple[DataFrame,
     ``first`` and ``last`` inner steps, so that it is never extended back the way it came.
     """
     both_ways = edges.select("a", "b").union(edges.select("b", "a")).toDF("node", "end")
-    degrees = both_ways.select("node", F.lit(1).alias("edges")).union(sources.select("node", F.lit(3)))
-    kinds, seen = materialize_measured(
-        degrees.groupBy("node").agg(F.sum("edges").alias("edges")), arcs=F.sum("edges")
+    mentions = both_ways.unionByName(sources, allowMissingColumns=True).groupBy("node")
+    junction = ((F.count("end") != 2) | F.bool_or(F.isnull("end"))).alias("junction")
+    nodes, seen = materialize_measured(
+        mentions.agg(F.count("end").alias("edges"), junction), arcs=F.sum("edges")
     )
-    arc_count, junction = seen["arcs"] or 0, F.col("edges") != 2
-    starts = kinds.select("node", junction.alias("from_junction"))
-    ends = kinds.select(F.col("node").alias("end"), junction.alias("done"))
+    arc_count, kinds = seen["arcs"] or 0, nodes.drop("edges")
+    starts, ends = kinds.toDF("node", "from_junction"), kinds.toDF("end", "done")
     steps = lookup_join(both_ways, starts, ["node"], ["end"], row_count=arc_count)
     arcs = lookup_join(steps, ends, ["end"], ["node"], row_count=arc_count).withColumns(
         {"first": F.col("end"), "last": F.col("node"), "length": F.lit(1).cast("bigint")}

@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 _SEAL = "__end_of_text"
+_PAIR = "__pair"
+_MALFORMED = "__malformed"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "__malformed",
+    "columnNameOfCorruptRecord": _MALFORMED,
 }
 
 
@@ -35,29 +37,27 @@ def with_text_fields(rows: DataFrame, name: str, text: Column, keys: Sequence[st
     Other keys are skipped without being built, which makes this the cheap way to read a few.
     """
     fields = StructType([StructField(key, StringType()) for key in (*keys, _SEAL)])
-    schema = StructType().add("__pair", ArrayType(fields)).add("__malformed", StringType())
-    wrapped = F.concat(F.lit('{"__pair":'), _sealed(text), F.lit("}"))
-    pair = F.col(name)["__pair"]
-    sound = (
-        F.col(name)["__malformed"].isNull()
-        & (F.size(pair) == 2)
-        & F.get(pair, 1)[_SEAL].isNotNull()
-    )
+    schema = StructType().add(_PAIR, ArrayType(fields)).add(_MALFORMED, StringType())
+    wrapped = F.concat(F.lit(f'{{"{_PAIR}":'), _sealed(text), F.lit("}"))
+    pair = F.col(name)[_PAIR]
+    sealed = F.get(pair, 1)[_SEAL].isNotNull()
+    sound = F.col(name)[_MALFORMED].isNull() & (F.size(pair) == 2) & sealed
     parsed = rows.withColumn(name, F.from_json(wrapped, schema, _STRICT))
     return parsed.withColumn(name, F.when(sound, F.get(pair, 0)))
 
 
-def with_variant(rows: DataFrame, name: str, text: Column) -> DataFrame:
-    """Add the whole object as a variant, null unless the text is an object.
+def with_variant(rows: DataFrame, name: str, text: Column, path: str = "") -> DataFrame:
+    """Add whether the text ``is_object``, and that object, or its part at a path, as a variant.
 
     A variant keeps value types and tells absent from null. The session is set to let the last of
     two equal keys win, as `with_text_fields` does; Spark has no such option on the function.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     opens_object = text.rlike(r"\A\s*\{")
-    sound = F.try_variant_get(name, f"$[1].{_SEAL}", "string").isNotNull()
-    parsed = rows.withColumn(name, F.when(opens_object, F.try_parse_json(_sealed(text))))
-    return parsed.withColumn(name, F.when(sound, F.try_variant_get(name, "$[0]", "variant")))
+    sound = F.try_variant_get(_PAIR, f"$[1].{_SEAL}", "string").isNotNull()
+    value = F.try_variant_get(_PAIR, f"$[0].{path}" if path else "$[0]", "variant")
+    parsed = rows.withColumn(_PAIR, F.when(opens_object, F.try_parse_json(_sealed(text))))
+    return evaluate_once(parsed, {"is_object": sound, name: F.when(sound, value)}).drop(_PAIR)
 
 
 def _sealed(text: Column) -> Column:

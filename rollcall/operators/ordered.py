@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rollcall.operators.skew import HotKeys
+from rollcall.operators.skew import HotKeys, fan_out
 from rollcall.workspace import materialize
 
 _SLICE = "__slice"
@@ -46,7 +46,7 @@ class OrderedGroups:
         if not hot:
             return cls(group, order, rows, None)
         # Range bounds differ from one evaluation to the next, so the slices are written down.
-        ranges = rows.where(hot.is_hot()).repartitionByRange(*group, *order)
+        ranges = rows.where(hot.is_hot()).repartitionByRange(fan_out(rows), *group, *order)
         sliced = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
         return cls(group, order, rows.where(~hot.is_hot()), sliced)
 

@@ -48,9 +48,7 @@ def parse_declared(messages: DataFrame, schema: StructType) -> DataFrame:
 
 def parse_untyped(messages: DataFrame) -> DataFrame:
     """The messages that hold a JSON object, with all of it in the variant ``payload``."""
-    parsed = with_variant(messages, _PAYLOAD, payload_text())
-    objects = evaluate_once(parsed, {"payload": F.col(_PAYLOAD)}).drop(_PAYLOAD)
-    return objects.where(F.col("payload").isNotNull())
+    return with_variant(messages, "payload", payload_text()).where("is_object").drop("is_object")
 
 
 def validate_messages(messages: DataFrame) -> DataFrame:

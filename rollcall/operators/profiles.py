@@ -41,30 +41,27 @@ REJECTS = Layout(
 
 
 def first_results(responses: DataFrame) -> DataFrame:
-    """Add the variant ``profile``, the first of a body's results, and whether it ``parsed``."""
-    documents = with_variant(responses, "document", F.col("body"))
-    columns = {"parsed": F.isnotnull("document"), "profile": child("document", "results[0]")}
-    return evaluate_once(documents, columns).drop("document")
+    """Add whether the body ``is_object``, and the variant ``profile``: its first result."""
+    return with_variant(responses, "profile", F.col("body"), "results[0]")
 
 
 def check_responses(responses: DataFrame) -> DataFrame:
-    """Add each response's first ``profile``, its ``leaves`` and what is wrong with it.
+    """Add each response's first ``profile``, its ``leaves`` as text and what is wrong with it.
 
     ``reason`` is the first of ``unparseable``, ``no_result``, ``missing_field`` and
     ``null_field``, or null for a flawless profile. ``field_path`` is the first leaf at fault.
     """
-    profiles = first_results(responses).withColumn("leaves", _leaves(child))
-    absent = _first_leaf(F.isnull)
-    null = _first_leaf(F.is_variant_null)
+    absent = _first_leaf(lambda leaf: _lacks_value(leaf) & child("profile", leaf).isNull())
+    null = _first_leaf(_lacks_value)
     has_result = F.isnotnull("profile") & ~F.is_variant_null("profile")
     reason = (
-        F.when(~F.col("parsed"), "unparseable")
+        F.when(~F.col("is_object"), "unparseable")
         .when(~has_result, "no_result")
         .when(absent.isNotNull(), "missing_field")
         .when(null.isNotNull(), "null_field")
     )
     verdict = {"reason": reason, "field_path": F.when(has_result, F.coalesce(absent, null))}
-    return evaluate_once(profiles, verdict).drop("parsed", "profile")
+    return evaluate_once(_with_leaves(first_results(responses)), verdict)
 
 
 def publishable() -> Column:
@@ -73,50 +70,53 @@ def publishable() -> Column:
 
 
 def profile_fields() -> list[Column]:
-    """The event fields made from a row's ``leaves``. All but the address keep the leaf's type."""
+    """The event fields made from a row's ``leaves``."""
     return [_field(leaves).alias(field) for field, leaves in FIELD_LEAVES.items()]
 
 
 def with_event(checked: DataFrame, secret: str) -> DataFrame:
     """Add the user fields to checked responses: a new id, the profile and the time of the fetch.
 
-    The profile's fields stay variants, so a post code that came as a number is sent as a number.
+    ``post_code`` is a variant, so that one which came as a number is sent as a number.
     """
     return checked.select(
         "*",
         event_id(secret, F.col("response_id")).alias("id"),
         *profile_fields(),
         F.col("fetched_at").alias("event_time"),
-    )
+    ).withColumn("post_code", child("profile", *FIELD_LEAVES["post_code"]))
 
 
 def complete_profiles(responses: DataFrame) -> DataFrame:
-    """Every result with no absent or null leaf, flattened to text, with its place in the array.
+    """Every result with no absent or null leaf, flattened, with its place in the array.
 
     Copies of a response are dropped after flattening, when the rows are at their narrowest.
     """
-    results = F.try_variant_get("document", "$.results", "array<variant>")
-    profiles = with_variant(responses, "document", F.col("body")).select(
+    results = F.col("results").try_cast("array<variant>")
+    profiles = with_variant(responses, "results", F.col("body"), "results").select(
         "response_id", F.posexplode(results).alias("result_index", "profile")
     )
     return (
-        evaluate_once(profiles, {"leaves": _leaves(child_text)})
-        .where(_first_leaf(F.isnull).isNull())
+        _with_leaves(profiles)
+        .where(_first_leaf(_lacks_value).isNull())
         .select("response_id", "result_index", *profile_fields())
         .distinct()
     )
 
 
-def _leaves(read: Callable[[str, str], Column]) -> Column:
-    return F.struct(*(read("profile", leaf).alias(leaf) for leaf in LEAVES))
+def _with_leaves(profiles: DataFrame) -> DataFrame:
+    leaves = F.struct(*(child_text("profile", leaf).alias(leaf) for leaf in LEAVES))
+    return evaluate_once(profiles, {"leaves": leaves})
+
+
+def _lacks_value(leaf: str) -> Column:
+    return F.isnull(f"leaves.`{leaf}`")
 
 
-def _first_leaf(at_fault: Callable[[Column], Column]) -> Column:
-    return F.coalesce(*(F.when(at_fault(F.col("leaves")[leaf]), leaf) for leaf in LEAVES))
+def _first_leaf(at_fault: Callable[[str], Column]) -> Column:
+    return F.coalesce(*(F.when(at_fault(leaf), leaf) for leaf in LEAVES))
 
 
 def _field(leaves: tuple[str, ...]) -> Column:
     values = [F.col("leaves")[leaf] for leaf in leaves]
-    if len(values) == 1:
-        return values[0]
-    return join_address(*(value.cast("string") for value in values))
+    return values[0] if len(values) == 1 else join_address(*values)

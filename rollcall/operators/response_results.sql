@@ -24,7 +24,8 @@ SELECT *, make_timestamp(epoch_us(fetched_at)) AS event_time,
        profile ->> '$.location.street.name' AS street_name, profile ->> '$.location.city' AS city,
        profile ->> '$.location.state' AS state, profile ->> '$.location.country' AS country,
        format('{} {}, {}, {}, {}', coalesce(street_number, 'None'), coalesce(street_name, 'None'),
-              coalesce(city, 'None'), coalesce(state, 'None'), coalesce(country, 'None')) AS address,
+              coalesce(city, 'None'), coalesce(state, 'None'), coalesce(country, 'None'))
+           AS address,
        profile ->> '$.location.postcode' AS post_code, profile ->> '$.email' AS email,
        profile ->> '$.login.username' AS username, profile ->> '$.dob.date' AS dob,
        profile ->> '$.registered.date' AS registered_date, profile ->> '$.phone' AS phone,

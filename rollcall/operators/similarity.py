@@ -14,11 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.operators.skew import lookup_join
+from rollcall.session import shuffle_partitions
 from rollcall.workspace import materialize
 
 MOST_EDITS = 2
-# The number of pieces, by the least number of names in a block that is cut so.
-_PIECES = {2: 3, 1_000: 5, 20_000: 8}
+# A block with at least this many names has them cut into this many pieces; largest first.
+_PIECES = {20_000: 8, 1_000: 5, 2: 3}
 
 
 def near_names(names: DataFrame, block: Sequence[str]) -> DataFrame:
@@ -26,13 +27,17 @@ def near_names(names: DataFrame, block: Sequence[str]) -> DataFrame:
 
     ``names`` has the block's columns and ``name``, with no row twice.
     """
-    pieces = F.greatest(*(F.when(F.count("*") >= size, count) for size, count in _PIECES.items()))
+    pieces = F.coalesce(*(F.when(F.count("*") >= size, count) for size, count in _PIECES.items()))
     cuts = names.groupBy(*block).agg(pieces.alias("pieces")).dropna(subset="pieces")
     crowded = materialize(lookup_join(names, cuts, block, ["name"]))
+    # The planner can't see that each name becomes many rows. Left alone it would hash them in few
+    # tasks, and even broadcast the result.
+    crowded = crowded.repartition(shuffle_partitions(names.sparkSession), *block, "name")
     shorter = _hashes(crowded, block, as_longer=False).withColumnRenamed("name", "name_a")
     longer = _hashes(crowded, block, as_longer=True).withColumnRenamed("name", "name_b")
     return (
-        shorter.join(longer, ["hash", *block])
+        shorter.hint("merge")
+        .join(longer, ["hash", *block])
         .where((F.length("name_a") < F.length("name_b")) | (F.col("name_a") < F.col("name_b")))
         .withColumn("distance", F.levenshtein("name_a", "name_b", MOST_EDITS))
         .where(F.col("distance") > 0)
@@ -41,7 +46,7 @@ def near_names(names: DataFrame, block: Sequence[str]) -> DataFrame:
     )
 
 
-def omissions(pieces: int, as_longer: bool) -> list[tuple[int, int, int, int]]:
+def _omissions(pieces: int, as_longer: bool) -> list[tuple[int, int, int, int]]:
     """The ways to hash a name: two pieces to leave out, its extra length and its middle's shift."""
     ways = []
     for left, right in combinations(range(pieces), 2):
@@ -66,13 +71,12 @@ def _hashes(names: DataFrame, block: Sequence[str], as_longer: bool) -> DataFram
     head = text(F.lit(0), edge(left))
     middle = text(edge(left + 1) + shift, edge(right) + shift)
     tail = text(edge(right + 1) + F.col("extra"), length)
-    ways = F.coalesce(
-        *(F.when(F.col("pieces") == count, _literal(omissions(count, as_longer))) for count in _PIECES.values())
-    )
+    ways = F.coalesce(*(_ways_if_cut(pieces, as_longer) for pieces in _PIECES.values()))
     return names.select("*", F.inline(ways).alias("left", "right", "extra", "shift")).select(
         F.xxhash64(cut_length, left, right, head, middle, tail).alias("hash"), *block, "name"
     )
 
 
-def _literal(ways: Sequence[tuple[int, ...]]) -> Column:
-    return F.expr(f"array({', '.join(f'struct{way}' for way in ways)})")
+def _ways_if_cut(pieces: int, as_longer: bool) -> Column:
+    ways = ", ".join(f"struct{way}" for way in _omissions(pieces, as_longer))
+    return F.when(F.col("pieces") == pieces, F.expr(f"array({ways})"))

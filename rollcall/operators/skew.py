@@ -10,6 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollcall.session import shuffle_partitions
+
 # A key with more rows than this is split over several tasks. Sessions may override it.
 HOT_ROWS_SETTING = "spark.rollcall.hotKeyRows"
 DEFAULT_HOT_ROWS = 50_000
@@ -58,8 +60,7 @@ class HotKeys:
         """
         if not self:
             return rows.join(lookup, list(self.keys), how)
-        salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        ways = F.when(self.is_hot(), salts).otherwise(1).cast("bigint")
+        ways = F.when(self.is_hot(), fan_out(rows)).otherwise(1).cast("bigint")
         spread = rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), ways))
         copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), ways - 1)))
         return spread.join(copied, [*self.keys, _SALT], how).drop(_SALT)
@@ -70,6 +71,11 @@ def hot_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
 
 
+def fan_out(rows: DataFrame) -> int:
+    """Into how many parts a hot key is split: enough for hashing to spread them evenly."""
+    return 4 * shuffle_partitions(rows.sparkSession)
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,

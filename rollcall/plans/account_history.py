@@ -61,7 +61,8 @@ def contested_usernames(users: DataFrame) -> DataFrame:
         .running_sum("claim_rank", F.lit(1))
         .rows()
         .where(F.col("account_count") > 1)
-        .select("username", "account", "first_seen", "account_count", F.col("claim_rank").cast("int"))
+        .withColumn("claim_rank", F.col("claim_rank").cast("int"))
+        .select("username", "account", "first_seen", "account_count", "claim_rank")
     )
 
 

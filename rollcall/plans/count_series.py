@@ -32,15 +32,12 @@ def count_trend(counts: DataFrame) -> DataFrame:
     own = F.col("minute") >= midnight
     clock = F.explode(F.sequence(midnight, midnight + _DAY_MINUTES - 1)).alias("minute")
     every_minute = minutes.where(own).select("day").distinct().select("day", clock)
-
-    def trailing_hour(name: str) -> Column:
-        return _over_minutes(F.sum(name), 1 - _HOUR_MINUTES, 0)
-
     today = F.sum(F.when(own, F.col("total_count")))
+    females, total = (_over_minutes(F.sum(name), 1 - _HOUR_MINUTES, 0) for name in COUNTS[1:])
     figures = {
         "day_running_total": _over_minutes(today, Window.unboundedPreceding, 0),
-        "hour_total": trailing_hour("total_count"),
-        "hour_female_share": F.try_divide(trailing_hour("female_count"), trailing_hour("total_count")),
+        "hour_total": total,
+        "hour_female_share": F.try_divide(females, total),
     }
     return (
         minutes.unionByName(every_minute, allowMissingColumns=True)

@@ -10,7 +10,7 @@ from rollcall.functions.times import utc_date
 from rollcall.functions.variants import child, child_text, json_type
 from rollcall.layouts import EVENT_KEYS, MESSAGES, POSITION, STORED_USERS, TEXT_FIELDS
 from rollcall.operators.payloads import parse_untyped, payload_text
-from rollcall.sources.datasets import load
+from rollcall.sources.datasets import load, load_to_parse
 
 
 def payload_texts(messages: DataFrame) -> DataFrame:
@@ -35,7 +35,8 @@ def schema_drift(messages: DataFrame) -> DataFrame:
         parse_untyped(messages)
         .select(utc_date("msg_timestamp").alias("arrival_date"), "payload")
         .select("arrival_date", F.posexplode_outer(F.col("payload").cast("map<string,variant>")))
-        .groupBy("arrival_date", F.col("key").alias("field_name"), json_type("value").alias("json_type"))
+        .withColumns({"field_name": F.col("key"), "json_type": json_type("value")})
+        .groupBy("arrival_date", "field_name", "json_type")
         .agg(F.count("*").alias("message_count"), F.count_if(first_row).alias("objects"))
         .withColumn("share", F.col("message_count") / F.sum("objects").over(day))
         .withColumn("declared", F.col("field_name").isin(*EVENT_KEYS))
@@ -96,17 +97,17 @@ def field_quality(users: DataFrame) -> DataFrame:
 
 def decode_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """`payload_texts` of a data folder."""
-    return payload_texts(load(spark, data_dir, MESSAGES))
+    return payload_texts(load_to_parse(spark, data_dir, MESSAGES))
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """`schema_drift` of a data folder."""
-    return schema_drift(load(spark, data_dir, MESSAGES))
+    return schema_drift(load_to_parse(spark, data_dir, MESSAGES))
 
 
 def post_code_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """`post_code_formats` of a data folder."""
-    return post_code_formats(load(spark, data_dir, MESSAGES))
+    return post_code_formats(load_to_parse(spark, data_dir, MESSAGES))
 
 
 def stored_field_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ _OLDEST_BAND = 90
 
 
 def region_counts(users: DataFrame) -> DataFrame:
-    """Accounts by gender for each state, by their current address, with its share of the country."""
+    """Accounts by gender and current state, with each state's share of its country."""
     country_total = F.sum("total_count").over(Window.partitionBy("country"))
     return (
         current_accounts(users, place("country"), place("state"), "gender")

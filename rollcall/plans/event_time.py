@@ -18,7 +18,7 @@ from rollcall.operators.counts import (
     sums,
 )
 from rollcall.operators.payloads import parse_messages
-from rollcall.sources.datasets import load
+from rollcall.sources.datasets import load, load_to_parse
 
 CANDIDATE_DELAYS = (0, 30, 60, 120, 300, 900, 3600, 86400)
 
@@ -33,7 +33,7 @@ def preview_windows(
 
 
 def trigger_counts(messages: DataFrame, trigger_seconds: int = MINUTE) -> DataFrame:
-    """The partial rows that the counting job appends at each firing, with each window's running sum."""
+    """The partial rows that the counting job appends each time it fires, with running sums."""
     firing = period_start(period_number("msg_timestamp", trigger_seconds) + 1, trigger_seconds)
     partials = (
         parse_messages(messages, ["gender", "event_time"])
@@ -53,9 +53,10 @@ def true_time_counts(messages: DataFrame, producers: DataFrame) -> DataFrame:
     meets one row per minute even from the busiest producer.
     """
     local_clock = F.when(~names_zone(F.col("timestamp")), F.col("producer_id"))
+    minute = period_number("event_time", MINUTE)
     stamped = (
         parse_messages(messages, ["gender", "timestamp", "event_time"])
-        .groupBy(local_clock.alias("producer_id"), period_number("event_time", MINUTE).alias("minute"))
+        .groupBy(local_clock.alias("producer_id"), minute.alias("minute"))
         .agg(*gender_counts())
     )
     offset = F.coalesce("clock_offset_minutes", F.lit(0))
@@ -99,19 +100,20 @@ def lateness_losses(messages: DataFrame, delays: Sequence[int] = CANDIDATE_DELAY
 
 def first_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """`preview_windows` of a data folder."""
-    return preview_windows(load(spark, data_dir, MESSAGES))
+    return preview_windows(load_to_parse(spark, data_dir, MESSAGES))
 
 
 def replay_trigger_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """`trigger_counts` of a data folder."""
-    return trigger_counts(load(spark, data_dir, MESSAGES))
+    return trigger_counts(load_to_parse(spark, data_dir, MESSAGES))
 
 
 def clock_corrected_gender_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """`true_time_counts` of a data folder."""
-    return true_time_counts(load(spark, data_dir, MESSAGES), load(spark, data_dir, PRODUCERS))
+    messages = load_to_parse(spark, data_dir, MESSAGES)
+    return true_time_counts(messages, load(spark, data_dir, PRODUCERS))
 
 
 def lateness_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """`lateness_losses` of a data folder."""
-    return lateness_losses(load(spark, data_dir, MESSAGES))
+    return lateness_losses(load_to_parse(spark, data_dir, MESSAGES))

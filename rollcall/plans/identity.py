@@ -27,15 +27,12 @@ def similar_accounts(users: DataFrame) -> DataFrame:
         "account", full_name(), leading_date("dob").alias("birth_date"), "country"
     )
     people = materialize(described.dropna())
-    names = people.groupBy(*block, "name").count()
-    namesakes = names.where(F.col("count") > 1).select(
-        *block, F.col("name").alias("name_a"), F.col("name").alias("name_b"), F.lit(0).alias("distance")
-    )
-    name_pairs = near_names(names.drop("count"), block).unionByName(namesakes)
+    name_pairs = _name_pairs(people, block).withColumnRenamed("name_a", "name")
     # A name's share of the result is the square of its accounts, so it turns hot much sooner.
     common = HotKeys.find(people, [*block, "name"], limit=isqrt(hot_rows(people)))
-    halves = common.join(people, name_pairs.withColumnRenamed("name_a", "name"), ["account"])
-    halves = halves.select(*block, F.col("name_b").alias("name"), F.col("account").alias("other"), "distance")
+    halves = common.join(people, name_pairs, ["account"]).select(
+        *block, F.col("name_b").alias("name"), F.col("account").alias("other"), "distance"
+    )
     return (
         common.join(people, halves, ["account"])
         .where((F.col("distance") > 0) | (F.col("account") < F.col("other")))
@@ -48,18 +45,26 @@ def similar_accounts(users: DataFrame) -> DataFrame:
     )
 
 
+def _name_pairs(people: DataFrame, block: list[str]) -> DataFrame:
+    """Pairs of near names, and each name of several accounts paired with itself."""
+    names = people.groupBy(*block, "name").count()
+    shared = names.where(F.col("count") > 1).select(*block, "name", "name", F.lit(0))
+    return near_names(names.drop("count"), block).union(shared)
+
+
 def resolve_identities(users: DataFrame) -> DataFrame:
     """Give accounts that any chain of shared phones connects one identity: the least of them.
 
     A phone links each of its accounts to its least one, so it adds one edge per account.
     """
     uses, size = _phone_uses(users)
-    links = _shared(uses, size).select(F.col("account").alias("a"), F.col("least_account").alias("b"))
+    links = _shared(uses, size).select("account", "least_account").toDF("a", "b")
     roots = connected_components(links).withColumnRenamed("node", "account")
+    identity = F.coalesce(F.max("root"), "account").alias("identity_id")
     members = materialize(
         uses.unionByName(roots, allowMissingColumns=True)
         .groupBy("account")
-        .agg(F.sum("documents").alias("documents"), F.coalesce(F.max("root"), "account").alias("identity_id"))
+        .agg(F.sum("documents").alias("documents"), identity)
     )
     sizes = members.groupBy("identity_id").agg(
         F.count("*").alias("account_count"), F.sum("documents").alias("doc_count")

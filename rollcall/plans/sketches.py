@@ -8,7 +8,7 @@ from rollcall.layouts import MESSAGES, Layout
 from rollcall.operators.accounts import with_account
 from rollcall.operators.counts import roll_up_hours, sums
 from rollcall.operators.payloads import parse_messages
-from rollcall.sources.datasets import load
+from rollcall.sources.datasets import load_to_parse
 from rollcall.sources.stores import Store, scratch_store
 
 ACCOUNT_SKETCHES = Layout(
@@ -27,7 +27,7 @@ _MERGE_GROUPS = 512
 
 
 def sketch_accounts(messages: DataFrame, store: Store) -> DataFrame:
-    """Store a HyperLogLog sketch of each hour's accounts; estimate hours, days and all from them."""
+    """Estimate distinct accounts per hour, day and overall from stored hourly HyperLogLogs."""
     hours = (
         with_account(parse_messages(messages, ["email"]))
         .groupBy(floor_time("msg_timestamp", HOUR).alias("hour_start"))
@@ -37,7 +37,8 @@ def sketch_accounts(messages: DataFrame, store: Store) -> DataFrame:
         )
     )
     estimate = F.hll_sketch_estimate(F.hll_union_agg("accounts")).alias("approx_accounts")
-    return roll_up_hours(store.table(ACCOUNT_SKETCHES).replace(hours), *sums("message_count"), estimate)
+    stored = store.table(ACCOUNT_SKETCHES).replace(hours)
+    return roll_up_hours(stored, *sums("message_count"), estimate)
 
 
 def delay_quantiles(messages: DataFrame) -> DataFrame:
@@ -54,7 +55,12 @@ def delay_quantiles(messages: DataFrame) -> DataFrame:
         parse_messages(messages.where(F.isnotnull("producer_id")), ["event_time"])
         .dropna(subset="event_time")
         .groupBy("producer_id")
-        .agg(F.count("*").alias("message_count"), least.alias("min_delay"), *quantiles, most.alias("max_delay"))
+        .agg(
+            F.count("*").alias("message_count"),
+            least.alias("min_delay"),
+            *quantiles,
+            most.alias("max_delay"),
+        )
     )
 
 
@@ -77,13 +83,12 @@ def frequent_senders(messages: DataFrame, share: float = 0.01) -> DataFrame:
         F.count("*").alias("total_messages"),
         *(F.expr(f"approx_top_k_accumulate({kind}, {tracked})").alias(kind) for kind in kinds),
     )
-    merged = sketches.agg(
-        *sums("total_messages"),
-        *(F.expr(f"approx_top_k_combine({kind}, {tracked})").alias(kind) for kind in kinds),
-    )
+    merged = F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch")
     leaders = F.inline(F.expr(f"approx_top_k_estimate(sketch, {reported})"))
     return (
-        merged.unpivot("total_messages", list(kinds), "kind", "sketch")
+        sketches.unpivot("total_messages", list(kinds), "kind", "sketch")
+        .groupBy("kind")
+        .agg(*sums("total_messages"), merged)
         .select("kind", leaders.alias("sender", "approx_count"), "total_messages")
         .dropna(subset="sender")
         .where(F.col("approx_count") >= 0.75 * share * F.col("total_messages"))
@@ -92,14 +97,14 @@ def frequent_senders(messages: DataFrame, share: float = 0.01) -> DataFrame:
 
 def approx_distinct_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """`sketch_accounts` of a data folder."""
-    return sketch_accounts(load(spark, data_dir, MESSAGES), scratch_store(spark))
+    return sketch_accounts(load_to_parse(spark, data_dir, MESSAGES), scratch_store(spark))
 
 
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """`delay_quantiles` of a data folder."""
-    return delay_quantiles(load(spark, data_dir, MESSAGES))
+    return delay_quantiles(load_to_parse(spark, data_dir, MESSAGES))
 
 
 def approx_frequent_senders(spark: SparkSession, data_dir: str) -> DataFrame:
     """`frequent_senders` of a data folder."""
-    return frequent_senders(load(spark, data_dir, MESSAGES))
+    return frequent_senders(load_to_parse(spark, data_dir, MESSAGES))

@@ -23,23 +23,23 @@ from rollcall.operators.profiles import (
     publishable,
     with_event,
 )
-from rollcall.sources.datasets import load
+from rollcall.sources.datasets import load_to_parse
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    checked = check_responses(load(spark, data_dir, RESPONSES))
+    checked = check_responses(load_to_parse(spark, data_dir, RESPONSES))
     return with_event(checked.where(publishable()), secrets.token_hex())
 
 
 def _users(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
-    return parse_messages(load(spark, data_dir, MESSAGES), fields)
+    return parse_messages(load_to_parse(spark, data_dir, MESSAGES), fields)
 
 
 def scan_profile_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each response is a JSON object, and the JSON type of its first result, if any."""
-    results = first_results(load(spark, data_dir, RESPONSES))
+    results = first_results(load_to_parse(spark, data_dir, RESPONSES))
     result_type = json_type("profile").alias("result_type")
-    return results.select("response_id", "http_status", "parsed", result_type).distinct()
+    return results.select("response_id", "http_status", "is_object", result_type).distinct()
 
 
 def flatten_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,8 +51,8 @@ def flatten_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def format_address(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event's address beside the five leaves it is made from."""
     names = ("street_number", "street_name", "city", "state", "country")
-    leaves = (F.col("leaves")[leaf].cast("string") for leaf in FIELD_LEAVES["address"])
-    parts = (leaf.alias(name) for leaf, name in zip(leaves, names))
+    leaves = dict(zip(names, FIELD_LEAVES["address"]))
+    parts = (F.col("leaves")[leaf].alias(name) for name, leaf in leaves.items())
     return _events(spark, data_dir).select("response_id", *parts, "address").distinct()
 
 
@@ -69,13 +69,14 @@ def stamp_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payload that a newly started producer sends for each response."""
-    return _events(spark, data_dir).select("response_id", encode_event().alias("payload")).distinct()
+    payload = encode_event().alias("payload")
+    return _events(spark, data_dir).select("response_id", payload).distinct()
 
 
 def parse_user_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payload as the struct ``data``, under the event's own schema."""
-    parsed = parse_declared(load(spark, data_dir, MESSAGES), StructType.fromDDL(EVENT_SCHEMA))
-    return parsed.select(*POSITION, "data")
+    messages = load_to_parse(spark, data_dir, MESSAGES)
+    return parse_declared(messages, StructType.fromDDL(EVENT_SCHEMA)).select(*POSITION, "data")
 
 
 def expand_user_struct(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +87,7 @@ def expand_user_struct(spark: SparkSession, data_dir: str) -> DataFrame:
 def coerce_post_code(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON type in which each object's post code was sent, and the text it is read as."""
     code = child("payload", "post_code")
-    return parse_untyped(load(spark, data_dir, MESSAGES)).select(
+    return parse_untyped(load_to_parse(spark, data_dir, MESSAGES)).select(
         *POSITION, json_type(code).alias("sent_as"), code.cast("string").alias("post_code")
     )
 
@@ -116,10 +117,38 @@ def conditional_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def total_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each spelling of gender, null included, adds to the total count."""
-    return _users(spark, data_dir, "gender").groupBy("gender").agg(F.count("*").alias("total_count"))
+    spellings = _users(spark, data_dir, "gender").groupBy("gender")
+    return spellings.agg(F.count("*").alias("total_count"))
 
 
 def sort_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gender counts of all minutes, earliest first."""
     counts = count_by_window(_users(spark, data_dir, "gender", "event_time"))
     return flatten_window(counts).orderBy("window_start")
+
+
+STAGES = (
+    scan_profile_responses,
+    flatten_profiles,
+    format_address,
+    assign_user_id,
+    stamp_event_time,
+    encode_json,
+    parse_user_json,
+    expand_user_struct,
+    coerce_post_code,
+    parse_event_time,
+    gender_flags,
+    tumbling_window,
+    conditional_counts,
+    total_count,
+    sort_by_window,
+)
+
+
+def inspect_stage(spark: SparkSession, data_dir: str, stage: str) -> DataFrame:
+    """Show what one stage, such as ``parse_event_time``, makes of a data folder's tables."""
+    views = {view.__name__: view for view in STAGES}
+    if stage not in views:
+        raise ValueError(f"the stages are: {', '.join(views)}")
+    return views[stage](spark, data_dir)

@@ -46,7 +46,7 @@ def silences(messages: DataFrame, producers: DataFrame, least_minutes: int = 5)
 
 
 def _after_gaps(rows: DataFrame, group: str, number: str) -> DataFrame:
-    """Rows whose distinct ``number`` skips some, with how many are ``missing`` and the row ``before``."""
+    """Rows whose ``number`` skips some, with how many are ``missing`` and the row ``before``."""
     slices = F.floor(F.col(number) / _NUMBERS_PER_SLICE)
     in_order = OrderedGroups.sliced_by(rows, [group], [number], slices)
     return (

@@ -5,14 +5,30 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Rows that are read two or three times aren't worth compressing, and need no empty partitions.
+_BRIEF_CACHE = {
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+# Streaming jobs build the same plans for every batch. Keeping their generated code, and not
+# recording a Python call site for every column, takes much of the fixed cost off a batch.
+JOB_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(name: str) -> SparkSession:
     """A session for one job. Master, sizing and connectors come from ``spark-submit``."""
     active = SparkSession.getActiveSession()
     if active is not None:
         return active
-    builder = SparkSession.builder.appName(f"rollcall {name}")
-    return builder.config("spark.sql.session.timeZone", "UTC").getOrCreate()
+    return SparkSession.builder.appName(f"rollcall {name}").config(map=JOB_SETTINGS).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 @contextmanager
@@ -34,8 +50,9 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows that several writes share. Blocks lost with an executor are recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+    with session_settings(rows.sparkSession, _BRIEF_CACHE):
+        rows.persist()
+        try:
+            yield rows
+        finally:
+            rows.unpersist()

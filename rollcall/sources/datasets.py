@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.layouts import Layout
-from rollcall.sources.files import file_reader
+from rollcall.sources.files import file_reader, spread_lone_file
 from rollcall.sources.folders import Folder
 from rollcall.sources.stores import FolderTable
 
@@ -22,6 +22,28 @@ def read_table(source: Folder, layout: Layout, file_format: str = "parquet") ->
     return rows.selectExpr(*layout.columns)
 
 
+def read_job_table(path: Folder) -> DataFrame:
+    """The current rows of a table that one of the jobs wrote."""
+    return _job_table(path).read()
+
+
+def superseded_segments(path: Folder) -> list[str]:
+    """The folders of a table that later writes have replaced, and that may be deleted."""
+    return _job_table(path).superseded()
+
+
+def _job_table(path: Folder) -> FolderTable:
+    table = FolderTable.open(path)
+    if table is None:
+        raise FileNotFoundError(f"no job has written a table to {path.path}")
+    return table
+
+
 def load(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
     """One table of a data folder."""
     return read_table(locate(spark, data_dir, layout), layout)
+
+
+def load_to_parse(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
+    """Like `load`, for a job that will parse the table's JSON and so wants every core busy."""
+    return spread_lone_file(load(spark, data_dir, layout), locate(spark, data_dir, layout))

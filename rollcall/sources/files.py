@@ -17,8 +17,13 @@ FORMAT_OPTIONS = {
         "ignoreNullFields": "false",
     },
 }
-# Parquet's default timestamp type has no statistics, so time filters could skip nothing.
-_WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+_WRITE_SETTINGS = {
+    # The default timestamp type has no statistics, so time filters could skip nothing.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A task that writes to few folders can do so without sorting its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
+}
+_LEAST_BYTES_PER_TASK = 256 * 1024
 
 
 def write_files(
@@ -42,8 +47,24 @@ def stream_files(
     reader = reader.options(recursiveFileLookup="true", **FORMAT_OPTIONS[file_format])
     if batch_files is not None:
         reader = reader.option("maxFilesPerTrigger", batch_files)
-    if source.file_system.isFile(source.hadoop_path):
+    if source.is_file():
         # The file source takes a folder or a glob, so a file is named by a glob of one choice.
         parent, slash, name = source.path.rpartition("/")
         return reader.load(f"{parent}{slash}{{{name}}}")
     return reader.load(source.path)
+
+
+def spread_lone_file(rows: DataFrame, source: Folder) -> DataFrame:
+    """Share out the rows of a single Parquet file that has too few row groups for the cores.
+
+    Only one task can read a row group, and parsing JSON costs several times more than moving it.
+    A folder of files, as any large table is, is returned as it is.
+    """
+    if not source.is_file():
+        return rows
+    jvm, path = source.spark._jvm, source.hadoop_path
+    size = source.file_system.getFileStatus(path).getLen()
+    tasks = min(source.spark.sparkContext.defaultParallelism, size // _LEAST_BYTES_PER_TASK)
+    footers = getattr(jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    row_groups = len(footers.readFooter(source.file_system.getConf(), path).getBlocks())
+    return rows.repartition(tasks, "_metadata.row_index") if tasks >= 2 * row_groups > 0 else rows

@@ -31,6 +31,9 @@ class Folder:
     def exists(self) -> bool:
         return self.file_system.exists(self.hadoop_path)
 
+    def is_file(self) -> bool:
+        return self.file_system.isFile(self.hadoop_path)
+
     def create(self) -> "Folder":
         self.file_system.mkdirs(self.hadoop_path)
         return self

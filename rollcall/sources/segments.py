@@ -25,9 +25,14 @@ class Segment(NamedTuple):
     first: int
     label: str
 
+    @property
+    def version(self) -> str:
+        """What a scan reads in the partition column; later segments sort after earlier ones."""
+        return f"{self.number:010d}-{self.first}-{self.label}"
+
     @property
     def name(self) -> str:
-        return f"{SEGMENT}={self.number:010d}-{self.first}-{self.label}"
+        return f"{SEGMENT}={self.version}"
 
     @classmethod
     def parse(cls, name: str) -> "Segment":

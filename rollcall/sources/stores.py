@@ -74,6 +74,10 @@ class FolderTable:
             rows = rows.where(~F.col(_REMOVED))
         return self._declared(rows)
 
+    def is_new(self) -> bool:
+        """Whether nothing has been written yet."""
+        return not any(self.segments.newest_first())
+
     def read_segment(self, segment: Segment) -> DataFrame:
         """The rows of one append."""
         return self._declared(self._scan([segment]))
@@ -85,13 +89,10 @@ class FolderTable:
         """Insert or replace rows, one per key; or delete their keys where ``remove`` holds."""
         changes = self._marked(rows, remove)
         segment = self.segments.upcoming(label)
-        span = 1
-        while segment.number % (span * FOLD_EVERY) == 0:
-            span *= FOLD_EVERY
-        if span > 1:
-            absorbed = [old for old in self.segments.current() if old.number > segment.number - span]
+        absorbed = self._absorbed_by(segment.number)
+        if absorbed:
             segment = segment._replace(first=absorbed[-1].first)
-            newest = changes.withColumn(SEGMENT, F.lit(segment.name.split("=")[1]))
+            newest = changes.withColumn(SEGMENT, F.lit(segment.version))
             changes = self._latest(self._scan(absorbed).unionByName(newest))
             changes = changes.repartitionByRange(*self.layout.keys)
         self._write(segment, changes)
@@ -111,6 +112,12 @@ class FolderTable:
         old = (segment for segment in self.segments.newest_first() if segment not in needed)
         return [(self.folder / segment.name).path for segment in old]
 
+    def _absorbed_by(self, number: int) -> list[Segment]:
+        span = 1
+        while number % (span * FOLD_EVERY) == 0:
+            span *= FOLD_EVERY
+        return [segment for segment in self.segments.current() if segment.number > number - span]
+
     def _write(self, segment: Segment, rows: DataFrame) -> None:
         mine = asdict(self.layout) | {"keys": list(self.layout.keys), "format": self.file_format}
         if self.folder.decide_once(_DESCRIPTION, lambda: mine) != mine:

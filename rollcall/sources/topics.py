@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.layouts import MESSAGES, TOPIC_NAME
-from rollcall.sources.files import file_reader, stream_files, write_files
+from rollcall.sources.files import file_reader, spread_lone_file, stream_files, write_files
 from rollcall.sources.folders import Folder
 from rollcall.sources.positions import (
     Positions,
@@ -62,6 +62,8 @@ class FolderTopic:
 
     def stream(self, positions: Positions | None = None) -> DataFrame:
         messages = stream_files(self._existing(), MESSAGES.ddl, self.file_format, self.batch_files)
+        if self.file_format == "parquet":
+            messages = spread_lone_file(messages, self.folder)
         return messages.where(at_or_after(positions)) if positions else messages
 
     def stream_new(self, checkpoint: Folder) -> DataFrame:

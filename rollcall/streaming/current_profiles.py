@@ -1,11 +1,11 @@
 """One current profile per account."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rollcall.layouts import POSITION, Layout
-from rollcall.operators.accounts import with_account
+from rollcall.operators.accounts import newest_known, with_account
 from rollcall.operators.payloads import parse_messages
 from rollcall.sources.stores import Store
 from rollcall.sources.topics import Topic
@@ -28,17 +28,12 @@ def current_profiles(messages: DataFrame) -> DataFrame:
     Every field remembers its own event time, so neither an incomplete event nor a late one wipes
     out something newer.
     """
-
-    def newest_known(field: str) -> Column:
-        known = F.when(F.isnotnull(field), F.struct("event_time", *POSITION, field))
-        return F.max(known)[field].alias(field)
-
     users = parse_messages(messages, ["email", "event_time", *PROFILE_FIELDS])
     return (
         with_account(users.dropna(subset="event_time"))
         .groupBy("account")
         .agg(
-            *map(newest_known, PROFILE_FIELDS),
+            *(newest_known(field, "event_time", *POSITION) for field in PROFILE_FIELDS),
             F.min("event_time").alias("first_seen"),
             F.max("event_time").alias("last_seen"),
             F.count("*").alias("message_count"),

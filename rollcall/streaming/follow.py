@@ -8,7 +8,7 @@ from rollcall.functions.times import DAY, MICROS
 from rollcall.layouts import MESSAGES, POSITION, POSITION_COLUMNS, USER_COLUMNS, Layout
 from rollcall.operators.counts import PREVIEW_ROWS
 from rollcall.operators.payloads import parse_messages, payload_text
-from rollcall.sources.datasets import load
+from rollcall.sources.datasets import load, load_to_parse
 from rollcall.sources.stores import Store, scratch_store
 from rollcall.sources.topics import Topic
 from rollcall.streaming.replay import catch_up, playback, scratch_run
@@ -44,7 +44,8 @@ def start_console(topic: Topic, run: Run, preview_rows: int = PREVIEW_ROWS) -> S
 def scan_topic_earliest(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a consumer reads from the start of a data folder's topic, with each payload's digest."""
     exported = catch_up(spark, data_dir, start_export).table(MESSAGES).read()
-    return exported.select("topic", *POSITION, "msg_timestamp", F.md5("msg_value").alias("payload_md5"))
+    digest = F.md5("msg_value").alias("payload_md5")
+    return exported.select("topic", *POSITION, "msg_timestamp", digest)
 
 
 def scan_topic_latest(spark: SparkSession, data_dir: str, attach_after: int = DAY) -> DataFrame:
@@ -52,10 +53,11 @@ def scan_topic_latest(spark: SparkSession, data_dir: str, attach_after: int = DA
 
     It is stopped at once, and the rest of the topic arrives before it is restarted.
     """
-    messages, store, run = load(spark, data_dir, MESSAGES), scratch_store(spark), scratch_run(spark)
+    store, run = scratch_store(spark), scratch_run(spark)
     arrival = F.unix_micros("msg_timestamp")
-    attached = messages.agg(F.min(arrival)).scalar() + attach_after * MICROS
-    with playback(messages, (arrival >= attached).cast("int")) as feed:
+    first = load(spark, data_dir, MESSAGES).agg(F.min(arrival)).scalar()
+    comes_later = arrival >= first + attach_after * MICROS
+    with playback(load_to_parse(spark, data_dir, MESSAGES), comes_later.cast("int")) as feed:
         while feed.deliver():
             finish(start_tail(feed.topic, store, run))
     arrivals = store.table(ARRIVALS).read()

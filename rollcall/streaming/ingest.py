@@ -82,9 +82,17 @@ def start_validated_ingest(topic: Topic, store: Store, run: Run) -> StreamingQue
     return start_stateless(slim, route, run)
 
 
+def routed_messages(store: Store) -> DataFrame:
+    """The user table and the quarantine together, with each message's status."""
+    accepted = store.table(USERS).read().withColumn("status", F.lit("accepted"))
+    both = accepted.unionByName(store.table(QUARANTINE).read(), allowMissingColumns=True)
+    return both.select(*POSITION, "status", "missing_fields", "id", "event_time")
+
+
 def stream_ingest_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user table after ingesting a data folder's topic."""
-    return catch_up(spark, data_dir, start_ingest).table(USERS).read().select(*POSITION, *USER_FIELDS)
+    store = catch_up(spark, data_dir, start_ingest)
+    return store.table(USERS).read().select(*POSITION, *USER_FIELDS)
 
 
 def stream_ingest_declared_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,8 +102,5 @@ def stream_ingest_declared_schema(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def stream_ingest_validated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each message of a data folder's topic went: the user table or the quarantine."""
-    store = catch_up(spark, data_dir, start_validated_ingest)
-    accepted = store.table(USERS).read().withColumn("status", F.lit("accepted"))
-    both = accepted.unionByName(store.table(QUARANTINE).read(), allowMissingColumns=True)
-    return both.select(*POSITION, "status", "missing_fields", "id", "event_time")
+    """Where the validating ingest sends each message of a data folder's topic."""
+    return routed_messages(catch_up(spark, data_dir, start_validated_ingest))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.layouts import MESSAGES
-from rollcall.sources.datasets import load, locate
+from rollcall.sources.datasets import load, load_to_parse, locate
 from rollcall.sources.files import write_files
 from rollcall.sources.folders import Folder
 from rollcall.sources.stores import FolderStore, scratch_store
@@ -43,7 +43,7 @@ class Playback:
 
 @contextmanager
 def playback(messages: DataFrame, delivery: Column) -> Iterator[Playback]:
-    """Messages that arrive in the order of an integer expression, those with equal values together."""
+    """Messages that arrive in the order of an integer expression, equal values together."""
     with temporary_workspace(messages.sparkSession) as folder:
         yield Playback(messages, delivery, folder)
 
@@ -84,8 +84,8 @@ def play(messages: DataFrame, delivery: Column, consumer: Consumer, store: Folde
 
 def replay(spark: SparkSession, data_dir: str, consumer: Consumer) -> FolderStore:
     """Play a data folder's topic to a consumer in several batches; return what it stored."""
-    messages, store = load(spark, data_dir, MESSAGES), scratch_store(spark)
-    play(messages, by_arrival(messages), consumer, store)
+    delivery, store = by_arrival(load(spark, data_dir, MESSAGES)), scratch_store(spark)
+    play(load_to_parse(spark, data_dir, MESSAGES), delivery, consumer, store)
     return store
 
 
