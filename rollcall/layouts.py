@@ -1,7 +1,7 @@
 """The user event's fields and the layouts of the tables that more than one job touches."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, replace
 
 TOPIC_NAME = "users_created"
 
@@ -50,6 +50,10 @@ class Layout:
     def ddl(self) -> str:
         return ", ".join(f"`{name}` {kind}" for name, kind in self.columns.items())
 
+    def keeping(self, dtypes: Iterable[tuple[str, str]]) -> "Layout":
+        """The layout of a table made from rows with these columns, none of which may be lost."""
+        return replace(self, columns=dict(dtypes) | self.columns)
+
 
 MESSAGES = Layout(
     "user_messages",

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rollcall.layouts import COUNTS, MESSAGES, POSITION, USER_FIELDS
 from rollcall.operators.counts import ONE_MINUTE, count_by_window, flatten_window
 from rollcall.operators.payloads import parse_messages
-from rollcall.sources.datasets import load_to_parse
+from rollcall.sources.datasets import load_spread
 from rollcall.sources.stores import Store, scratch_store
 from rollcall.streaming.counts import COUNTED_FIELDS, PARTIAL_COUNTS, as_partial_rows
 from rollcall.streaming.ingest import USERS, as_documents
@@ -30,11 +30,11 @@ def load_counts(
 
 def loaded_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new user store after loading a data folder's topic into it."""
-    users = load_users(load_to_parse(spark, data_dir, MESSAGES), scratch_store(spark))
+    users = load_users(load_spread(spark, data_dir, MESSAGES), scratch_store(spark))
     return users.select(*POSITION, *USER_FIELDS)
 
 
 def loaded_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new count store after loading a data folder's topic into it."""
-    counts = load_counts(load_to_parse(spark, data_dir, MESSAGES), scratch_store(spark))
+    counts = load_counts(load_spread(spark, data_dir, MESSAGES), scratch_store(spark))
     return flatten_window(counts.select("time_window", *COUNTS))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rollcall.functions.times import utc_date
 from rollcall.layouts import STORED_USERS
 from rollcall.operators.payloads import encode_event, parse_messages, payload_text
-from rollcall.sources.datasets import load
+from rollcall.sources.datasets import load_spread
 from rollcall.sources.files import file_reader, write_files
 from rollcall.sources.folders import Folder
 from rollcall.sources.segments import SEGMENT, Segments, new_label
@@ -16,14 +16,14 @@ from rollcall.workspace import new_workspace
 _DAY = "event_day"
 
 
-def republish_users(users: DataFrame, topic: Topic) -> DataFrame:
-    """Publish every stored document in the producer's wire format, to refill expired history.
-
-    Returns each ``doc_id`` with the ``msg_value`` sent for it; the messages carry no document id.
-    """
-    messages = users.select("doc_id", encode_event().cast("binary").alias("msg_value"))
-    topic.publish(messages.withColumn("producer_id", F.lit(None).cast("bigint")), new_label())
-    return messages
+def republish_users(users: DataFrame, topic: Topic) -> None:
+    """Publish every stored document in the producer's wire format, to refill expired history."""
+    messages = users.select(
+        encode_event().cast("binary").alias("msg_value"),
+        F.lit(None).cast("bigint").alias("producer_id"),
+        F.col("doc_id").alias("source_id"),
+    )
+    topic.publish(messages, new_label())
 
 
 def archive_users(users: DataFrame, archive: Folder) -> DataFrame:
@@ -72,15 +72,15 @@ def archive_manifest(archive: Folder) -> DataFrame:
 def republish_stored_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payloads sent for a data folder's user store, with fields read back from them."""
     topic = FolderTopic(new_workspace(spark))
-    sent = republish_users(load(spark, data_dir, STORED_USERS), topic)
+    republish_users(load_spread(spark, data_dir, STORED_USERS), topic)
     fields = ("id", "last_name", "address", "timestamp")
     return (
-        parse_messages(sent, fields)
-        .select("doc_id", payload_text().alias("payload"), *fields)
-        .withColumnRenamed("timestamp", "timestamp_text")
+        parse_messages(topic.read(), fields)
+        .select("source_id", payload_text().alias("payload"), *fields)
+        .withColumnsRenamed({"source_id": "doc_id", "timestamp": "timestamp_text"})
     )
 
 
 def archive_users_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifest of a new archive of a data folder's user store."""
-    return archive_users(load(spark, data_dir, STORED_USERS), new_workspace(spark))
+    return archive_users(load_spread(spark, data_dir, STORED_USERS), new_workspace(spark))

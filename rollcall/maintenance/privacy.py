@@ -35,7 +35,8 @@ def erase_users(users: DataFrame, requests: DataFrame, store: Store) -> DataFram
     that was answered by an earlier run keeps the receipt it got then.
     """
     asked, receipts = requests_of_kind(requests, "erase"), store.table(RECEIPTS)
-    remaining = store.table(REMAINING_USERS).replace(_documents(users, asked, "left_anti"))
+    kept = _documents(users, asked, "left_anti")
+    remaining = store.table(REMAINING_USERS.keeping(users.dtypes)).replace(kept)
     matches = with_account(users).groupBy("account").agg(F.count("*").alias("erased_documents"))
     unanswered = _answer(asked, matches).join(receipts.read(), "request_id", "left_anti")
     stamped = unanswered.withColumn("erased_at", F.current_timestamp())
@@ -46,7 +47,8 @@ def erase_users(users: DataFrame, requests: DataFrame, store: Store) -> DataFram
 def disclose_users(users: DataFrame, requests: DataFrame, store: Store) -> DataFrame:
     """Export the documents of the accounts that asked for access; summarise them per request."""
     asked = requests_of_kind(requests, "access")
-    exported = store.table(DISCLOSED_USERS).replace(_documents(users, asked, "left_semi"))
+    wanted = _documents(users, asked, "left_semi")
+    exported = store.table(DISCLOSED_USERS.keeping(users.dtypes)).replace(wanted)
     summaries = exported.groupBy("account").agg(
         F.count("*").alias("doc_count"),
         F.min("stored_at").alias("first_stored_at"),
@@ -58,8 +60,7 @@ def disclose_users(users: DataFrame, requests: DataFrame, store: Store) -> DataF
 
 def _documents(users: DataFrame, asked: DataFrame, how: str) -> DataFrame:
     accounts = asked.select("account").distinct()
-    documents = users.select(*STORED_USERS.columns, account())
-    return lookup_join(documents, accounts, ["account"], ["doc_id"], how)
+    return lookup_join(users.select("*", account()), accounts, ["account"], ["doc_id"], how)
 
 
 def _answer(asked: DataFrame, per_account: DataFrame) -> DataFrame:

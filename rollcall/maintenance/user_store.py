@@ -14,7 +14,7 @@ from rollcall.layouts import (
 )
 from rollcall.operators.payloads import parse_messages
 from rollcall.operators.skew import lookup_join
-from rollcall.sources.datasets import load, load_to_parse
+from rollcall.sources.datasets import load, load_spread
 from rollcall.sources.segments import new_label
 from rollcall.sources.stores import FolderStore, Store, scratch_store
 
@@ -83,13 +83,16 @@ def remove_copies(users: DataFrame, store: Store) -> DataFrame:
 
     ``copies`` records how large the set was.
     """
-    first = F.min(F.struct("stored_at", "doc_id")).alias("first")
+    order = ("stored_at", "doc_id")
+    others = users.drop(*USER_FIELDS, *order, "copies").columns
+    first = F.min(F.struct(*order, *others)).alias("first")
     distinct = (
         users.dropna(how="all", subset=USER_FIELDS)
         .groupBy(*USER_FIELDS)
         .agg(first, F.count("*").alias("copies"))
+        .select("*", "first.*")
     )
-    return store.table(DISTINCT_USERS).replace(distinct.select("*", "first.*"))
+    return store.table(DISTINCT_USERS.keeping(users.dtypes)).replace(distinct)
 
 
 def restore_lost_fields(users: DataFrame, messages: DataFrame, store: Store) -> DataFrame:
@@ -109,12 +112,12 @@ def restore_lost_fields(users: DataFrame, messages: DataFrame, store: Store) ->
     repaired = lookup_join(users.where(F.isnull("id")), origins, keys, ["doc_id"], "left")
     repaired = repaired.withColumns(repairs | {"repaired": F.isnotnull("origin")}).drop("origin")
     whole = repaired.unionByName(users.dropna(subset="id"), allowMissingColumns=True)
-    return store.table(REPAIRED_USERS).replace(whole)
+    return store.table(REPAIRED_USERS.keeping(users.dtypes)).replace(whole)
 
 
 def upsert_users_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """A data folder's topic merged into its user store."""
-    users, messages = load(spark, data_dir, STORED_USERS), load_to_parse(spark, data_dir, MESSAGES)
+    users, messages = load(spark, data_dir, STORED_USERS), load_spread(spark, data_dir, MESSAGES)
     return merge_by_id(users, messages, scratch_store(spark))
 
 
@@ -126,6 +129,6 @@ def remove_replayed_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_lost_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents of a data folder that had lost their id, after the repair."""
-    users, messages = load(spark, data_dir, STORED_USERS), load_to_parse(spark, data_dir, MESSAGES)
+    users, messages = load(spark, data_dir, STORED_USERS), load_spread(spark, data_dir, MESSAGES)
     restored = restore_lost_fields(users, messages, scratch_store(spark))
     return restored.where(F.isnotnull("repaired")).select("doc_id", *LOST_FIELDS, "repaired")

@@ -14,7 +14,7 @@ from rollcall.functions.times import HOUR, period_number, period_start
 from rollcall.layouts import COUNTS, MESSAGES
 from rollcall.operators.counts import gender_counts
 from rollcall.operators.payloads import parse_messages
-from rollcall.sources.datasets import load_to_parse
+from rollcall.sources.datasets import load_spread
 from rollcall.workspace import materialize_measured
 
 _HOURS = 24
@@ -86,4 +86,4 @@ def _smoothed(profile: DataFrame) -> DataFrame:
 
 def forecast_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """`forecast_last_day` of a data folder."""
-    return forecast_last_day(load_to_parse(spark, data_dir, MESSAGES))
+    return forecast_last_day(load_spread(spark, data_dir, MESSAGES))

@@ -13,7 +13,7 @@ from rollcall.layouts import MESSAGES, STORED_USERS, Layout
 from rollcall.operators.counts import sums
 from rollcall.operators.payloads import parse_messages
 from rollcall.operators.skew import lookup_join
-from rollcall.sources.datasets import load, load_to_parse
+from rollcall.sources.datasets import load, load_spread
 from rollcall.sources.stores import Store, scratch_store
 from rollcall.workspace import materialize_measured
 
@@ -81,4 +81,4 @@ def predict_gender_from_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on a data folder's user store and score the names in its topic."""
     store = scratch_store(spark)
     train_gender_model(load(spark, data_dir, STORED_USERS), store)
-    return score_names(load_to_parse(spark, data_dir, MESSAGES), store)
+    return score_names(load_spread(spark, data_dir, MESSAGES), store)

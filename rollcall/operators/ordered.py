@@ -6,7 +6,6 @@ summary row per slice carries over what the other slices contribute.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -27,22 +26,19 @@ class OrderedGroups:
 
     group: Sequence[str]
     order: Sequence[str]
-    whole: DataFrame | None
+    whole: DataFrame
     sliced: DataFrame | None
 
     @classmethod
-    def sliced_by(
-        cls, rows: DataFrame, group: Sequence[str], order: Sequence[str], slices: Column
+    def of(
+        cls,
+        rows: DataFrame,
+        group: Sequence[str],
+        order: Sequence[str],
+        row_count: int | None = None,
     ) -> "OrderedGroups":
-        """Cut every group by an expression that never falls along the order, such as the hour."""
-        return cls(group, order, None, rows.withColumn(_SLICE, slices))
-
-    @classmethod
-    def balanced(
-        cls, rows: DataFrame, group: Sequence[str], order: Sequence[str]
-    ) -> "OrderedGroups":
-        """Cut only the hot groups, into ranges of about equal size."""
-        hot = HotKeys.find(rows, group)
+        """Cut the hot groups into ranges of about equal size, and leave the others whole."""
+        hot = HotKeys.find(rows, group, row_count)
         if not hot:
             return cls(group, order, rows, None)
         # Range bounds differ from one evaluation to the next, so the slices are written down.
@@ -51,8 +47,9 @@ class OrderedGroups:
         return cls(group, order, rows.where(~hot.is_hot()), sliced)
 
     def rows(self) -> DataFrame:
-        parts = (part.drop(_SLICE) for part in (self.whole, self.sliced) if part is not None)
-        return reduce(DataFrame.unionByName, parts)
+        if self.sliced is None:
+            return self.whole
+        return self.whole.unionByName(self.sliced.drop(_SLICE))
 
     def previous(self, name: str, *columns: Column | str) -> "OrderedGroups":
         """A struct of these columns from the row before; null in a group's first row."""
@@ -119,18 +116,17 @@ class OrderedGroups:
         across: Callable[[WindowSpec], Column],
         combine: Callable[[Column, Column], Column],
     ) -> "OrderedGroups":
-        whole, sliced = self.whole, self.sliced
         groups = Window.partitionBy(*self.group)
-        if whole is not None:
-            whole = whole.withColumn(name, inside(groups.orderBy(*self.order)))
-        if sliced is not None:
-            keys = [*self.group, _SLICE]
-            summaries = sliced.groupBy(*keys).agg(summary.alias(_CARRY))
-            carried = summaries.withColumn(_CARRY, across(groups.orderBy(_SLICE)))
-            sliced = (
-                sliced.withColumn(name, inside(Window.partitionBy(*keys).orderBy(*self.order)))
-                .join(carried, keys, "left")
-                .withColumn(name, combine(F.col(name), F.col(_CARRY)))
-                .drop(_CARRY)
-            )
+        whole = self.whole.withColumn(name, inside(groups.orderBy(*self.order)))
+        if self.sliced is None:
+            return replace(self, whole=whole)
+        keys = [*self.group, _SLICE]
+        summaries = self.sliced.groupBy(*keys).agg(summary.alias(_CARRY))
+        carried = summaries.withColumn(_CARRY, across(groups.orderBy(_SLICE)))
+        sliced = (
+            self.sliced.withColumn(name, inside(Window.partitionBy(*keys).orderBy(*self.order)))
+            .join(carried, keys, "left")
+            .withColumn(name, combine(F.col(name), F.col(_CARRY)))
+            .drop(_CARRY)
+        )
         return replace(self, whole=whole, sliced=sliced)

@@ -3,12 +3,12 @@
 Cut the shorter name of a pair into pieces. Two edits touch at most two of them, so the name with
 those two pieces left out also occurs in the longer name, its middle part moved by at most one
 place. Names are therefore joined on hashes of what is left, and only those that meet are compared.
-No pair is missed. More pieces mean more hashes per name but fewer chance meetings, so their number
-grows with the size of the block.
+
+No pair is missed, however the names are cut. More pieces mean more hashes per name but fewer chance
+meetings, so their number grows with the size of the block, until a piece is two letters long.
 """
 
 from collections.abc import Sequence
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,26 +18,25 @@ from rollcall.session import shuffle_partitions
 from rollcall.workspace import materialize
 
 MOST_EDITS = 2
-# A block with at least this many names has them cut into this many pieces; largest first.
-_PIECES = {20_000: 8, 1_000: 5, 2: 3}
+_FEWEST_PIECES = 3
+_MOST_PIECES = 32
 
 
-def near_names(names: DataFrame, block: Sequence[str]) -> DataFrame:
+def near_names(names: DataFrame, block: Sequence[str], row_count: int | None = None) -> DataFrame:
     """``name_a``, ``name_b`` and their ``distance``, once per pair of near names in one block.
 
     ``names`` has the block's columns and ``name``, with no row twice.
     """
-    pieces = F.coalesce(*(F.when(F.count("*") >= size, count) for size, count in _PIECES.items()))
-    cuts = names.groupBy(*block).agg(pieces.alias("pieces")).dropna(subset="pieces")
-    crowded = materialize(lookup_join(names, cuts, block, ["name"]))
+    sizes = names.groupBy(*block).agg(F.count("*").alias("block_size")).where("block_size > 1")
+    crowded = materialize(lookup_join(names, sizes, block, ["name"], row_count=row_count))
     # The planner can't see that each name becomes many rows. Left alone it would hash them in few
     # tasks, and even broadcast the result.
     crowded = crowded.repartition(shuffle_partitions(names.sparkSession), *block, "name")
-    shorter = _hashes(crowded, block, as_longer=False).withColumnRenamed("name", "name_a")
-    longer = _hashes(crowded, block, as_longer=True).withColumnRenamed("name", "name_b")
+    shorter = _hashed(crowded, block, slack=0).select("hash", F.col("name").alias("name_a"), *block)
+    longer = _hashed(crowded, block, slack=1).select("hash", F.col("name").alias("name_b"))
     return (
         shorter.hint("merge")
-        .join(longer, ["hash", *block])
+        .join(longer, "hash")
         .where((F.length("name_a") < F.length("name_b")) | (F.col("name_a") < F.col("name_b")))
         .withColumn("distance", F.levenshtein("name_a", "name_b", MOST_EDITS))
         .where(F.col("distance") > 0)
@@ -46,37 +45,38 @@ def near_names(names: DataFrame, block: Sequence[str]) -> DataFrame:
     )
 
 
-def _omissions(pieces: int, as_longer: bool) -> list[tuple[int, int, int, int]]:
-    """The ways to hash a name: two pieces to leave out, its extra length and its middle's shift."""
-    ways = []
-    for left, right in combinations(range(pieces), 2):
-        for extra in range(MOST_EDITS + 1 if as_longer else 1):
-            has_middle = as_longer and right > left + 1
-            shifts = range(extra - 1, 2) if has_middle else [0]
-            ways += [(left, right, extra, shift) for shift in shifts]
-    return ways
+def _hashed(names: DataFrame, block: Sequence[str], slack: int) -> DataFrame:
+    """A row per way to leave out two pieces, if each may have grown or shrunk by ``slack``.
 
+    The name is cut as if it were ``extra`` letters shorter. The ``left`` piece accounts for
+    ``shift`` of those, and the ``right`` one for the rest.
+    """
+    name, pieces, left, right, extra, shift = map(
+        F.col, ("name", "pieces", "left", "right", "extra", "shift")
+    )
+    cut_length = F.col("length") - extra
+    wanted = F.least(F.ceil(F.sqrt("block_size") / 8), F.floor(cut_length / 2), F.lit(_MOST_PIECES))
+    # Between neighbouring pieces there is no middle to move, so one shift is enough.
+    least_shift = F.when(right > left + 1, extra - slack).otherwise(slack)
 
-def _hashes(names: DataFrame, block: Sequence[str], as_longer: bool) -> DataFrame:
-    name, length = F.col("name"), F.length("name")
-    cut_length = length - F.col("extra")
+    def each(first: Column | int, last: Column | int) -> Column:
+        return F.explode(F.sequence(F.lit(first), F.lit(last)))
 
     def edge(piece: Column) -> Column:
-        return F.floor(piece * cut_length / F.col("pieces")).cast("int")
+        return F.floor(piece * cut_length / pieces).cast("int")
 
     def text(start: Column, end: Column) -> Column:
         return name.substr(start + 1, end - start)
 
-    left, right, shift = F.col("left"), F.col("right"), F.col("shift")
     head = text(F.lit(0), edge(left))
     middle = text(edge(left + 1) + shift, edge(right) + shift)
-    tail = text(edge(right + 1) + F.col("extra"), length)
-    ways = F.coalesce(*(_ways_if_cut(pieces, as_longer) for pieces in _PIECES.values()))
-    return names.select("*", F.inline(ways).alias("left", "right", "extra", "shift")).select(
-        F.xxhash64(cut_length, left, right, head, middle, tail).alias("hash"), *block, "name"
+    tail = text(edge(right + 1) + extra, F.col("length"))
+    return (
+        names.withColumns({"length": F.length(name), "block_hash": F.xxhash64(*block)})
+        .withColumn("extra", each(0, MOST_EDITS * slack))
+        .withColumn("pieces", F.greatest(wanted, F.lit(_FEWEST_PIECES)))
+        .withColumn("left", each(0, pieces - 2))
+        .withColumn("right", each(left + 1, pieces - 1))
+        .withColumn("shift", each(least_shift, slack))
+        .withColumn("hash", F.xxhash64("block_hash", cut_length, left, right, head, middle, tail))
     )
-
-
-def _ways_if_cut(pieces: int, as_longer: bool) -> Column:
-    ways = ", ".join(f"struct{way}" for way in _omissions(pieces, as_longer))
-    return F.when(F.col("pieces") == pieces, F.expr(f"array({ways})"))

@@ -9,6 +9,7 @@ from rollcall.operators.accounts import with_account
 from rollcall.operators.ordered import OrderedGroups
 from rollcall.sources.datasets import load
 from rollcall.sources.stores import Store, scratch_store
+from rollcall.workspace import materialize_measured
 
 TRACKED_FIELDS = ("last_name", "address", "post_code", "phone")
 HISTORY = Layout(
@@ -30,7 +31,7 @@ def build_history(users: DataFrame, store: Store) -> DataFrame:
     )
     last_of_version = F.when(F.col("next.profile") != F.col("profile"), 1).otherwise(0)
     versions = (
-        OrderedGroups.balanced(documents, ["account"], ["event_time", "doc_id"])
+        OrderedGroups.of(documents, ["account"], ["event_time", "doc_id"])
         .following("next", "profile", "event_time")
         .running_sum("versions_ended", last_of_version)
         .rows()
@@ -47,7 +48,7 @@ def build_history(users: DataFrame, store: Store) -> DataFrame:
 
 def contested_usernames(users: DataFrame) -> DataFrame:
     """The accounts behind every username that has several, ranked by their first use of it."""
-    claims = (
+    claims, seen = materialize_measured(
         with_account(users)
         .withColumn("username", normalized("username"))
         .dropna(subset="username")
@@ -55,8 +56,9 @@ def contested_usernames(users: DataFrame) -> DataFrame:
         .agg(F.min("event_time").alias("first_seen"))
         .withColumn("undated", F.isnull("first_seen"))
     )
+    order = ["undated", "first_seen", "account"]
     return (
-        OrderedGroups.balanced(claims, ["username"], ["undated", "first_seen", "account"])
+        OrderedGroups.of(claims, ["username"], order, seen["rows"])
         .size("account_count")
         .running_sum("claim_rank", F.lit(1))
         .rows()

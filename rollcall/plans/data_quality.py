@@ -10,7 +10,7 @@ from rollcall.functions.times import utc_date
 from rollcall.functions.variants import child, child_text, json_type
 from rollcall.layouts import EVENT_KEYS, MESSAGES, POSITION, STORED_USERS, TEXT_FIELDS
 from rollcall.operators.payloads import parse_untyped, payload_text
-from rollcall.sources.datasets import load, load_to_parse
+from rollcall.sources.datasets import load, load_spread
 
 
 def payload_texts(messages: DataFrame) -> DataFrame:
@@ -97,17 +97,17 @@ def field_quality(users: DataFrame) -> DataFrame:
 
 def decode_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """`payload_texts` of a data folder."""
-    return payload_texts(load_to_parse(spark, data_dir, MESSAGES))
+    return payload_texts(load(spark, data_dir, MESSAGES))
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """`schema_drift` of a data folder."""
-    return schema_drift(load_to_parse(spark, data_dir, MESSAGES))
+    return schema_drift(load_spread(spark, data_dir, MESSAGES))
 
 
 def post_code_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """`post_code_formats` of a data folder."""
-    return post_code_formats(load_to_parse(spark, data_dir, MESSAGES))
+    return post_code_formats(load_spread(spark, data_dir, MESSAGES))
 
 
 def stored_field_quality(spark: SparkSession, data_dir: str) -> DataFrame:

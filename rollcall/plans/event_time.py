@@ -18,7 +18,7 @@ from rollcall.operators.counts import (
     sums,
 )
 from rollcall.operators.payloads import parse_messages
-from rollcall.sources.datasets import load, load_to_parse
+from rollcall.sources.datasets import load, load_spread
 
 CANDIDATE_DELAYS = (0, 30, 60, 120, 300, 900, 3600, 86400)
 
@@ -100,20 +100,20 @@ def lateness_losses(messages: DataFrame, delays: Sequence[int] = CANDIDATE_DELAY
 
 def first_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """`preview_windows` of a data folder."""
-    return preview_windows(load_to_parse(spark, data_dir, MESSAGES))
+    return preview_windows(load_spread(spark, data_dir, MESSAGES))
 
 
 def replay_trigger_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """`trigger_counts` of a data folder."""
-    return trigger_counts(load_to_parse(spark, data_dir, MESSAGES))
+    return trigger_counts(load_spread(spark, data_dir, MESSAGES))
 
 
 def clock_corrected_gender_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """`true_time_counts` of a data folder."""
-    messages = load_to_parse(spark, data_dir, MESSAGES)
+    messages = load_spread(spark, data_dir, MESSAGES)
     return true_time_counts(messages, load(spark, data_dir, PRODUCERS))
 
 
 def lateness_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """`lateness_losses` of a data folder."""
-    return lateness_losses(load_to_parse(spark, data_dir, MESSAGES))
+    return lateness_losses(load_spread(spark, data_dir, MESSAGES))

@@ -26,8 +26,8 @@ def similar_accounts(users: DataFrame) -> DataFrame:
     described = current_accounts(users, "first_name", "last_name", "dob", place("country")).select(
         "account", full_name(), leading_date("dob").alias("birth_date"), "country"
     )
-    people = materialize(described.dropna())
-    name_pairs = _name_pairs(people, block).withColumnRenamed("name_a", "name")
+    people, seen = materialize_measured(described.dropna())
+    name_pairs = _name_pairs(people, block, seen["rows"]).withColumnRenamed("name_a", "name")
     # A name's share of the result is the square of its accounts, so it turns hot much sooner.
     common = HotKeys.find(people, [*block, "name"], limit=isqrt(hot_rows(people)))
     halves = common.join(people, name_pairs, ["account"]).select(
@@ -45,11 +45,11 @@ def similar_accounts(users: DataFrame) -> DataFrame:
     )
 
 
-def _name_pairs(people: DataFrame, block: list[str]) -> DataFrame:
+def _name_pairs(people: DataFrame, block: list[str], size: int) -> DataFrame:
     """Pairs of near names, and each name of several accounts paired with itself."""
     names = people.groupBy(*block, "name").count()
     shared = names.where(F.col("count") > 1).select(*block, "name", "name", F.lit(0))
-    return near_names(names.drop("count"), block).union(shared)
+    return near_names(names.drop("count"), block, size).union(shared)
 
 
 def resolve_identities(users: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from rollcall.functions.times import MINUTE, floor_time
 from rollcall.layouts import COUNTS, MESSAGES, STORED_COUNTS, STORED_USERS
 from rollcall.operators.counts import sums
 from rollcall.operators.payloads import parse_messages
-from rollcall.sources.datasets import load, load_to_parse
+from rollcall.sources.datasets import load, load_spread
 
 
 def check_user_store(messages: DataFrame, users: DataFrame) -> DataFrame:
@@ -75,7 +75,7 @@ def check_count_store(counts: DataFrame, users: DataFrame) -> DataFrame:
 
 def reconcile_topic_with_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """`check_user_store` of a data folder."""
-    messages = load_to_parse(spark, data_dir, MESSAGES)
+    messages = load_spread(spark, data_dir, MESSAGES)
     return check_user_store(messages, load(spark, data_dir, STORED_USERS))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rollcall.layouts import RESPONSES
 from rollcall.operators.profiles import REJECTS, check_responses, complete_profiles, publishable
-from rollcall.sources.datasets import load_to_parse
+from rollcall.sources.datasets import load_spread
 from rollcall.sources.stores import Store, scratch_store
 
 FLAWED_RESPONSES = replace(REJECTS, name="UserData.FlawedResponses")
@@ -46,15 +46,15 @@ def run_yield(responses: DataFrame) -> DataFrame:
 
 def reject_bad_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flawed responses of a data folder."""
-    flawed = audit_responses(load_to_parse(spark, data_dir, RESPONSES), scratch_store(spark))
+    flawed = audit_responses(load_spread(spark, data_dir, RESPONSES), scratch_store(spark))
     return flawed.select("response_id", "http_status", "reason", "field_path")
 
 
 def flatten_all_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every complete profile in a data folder's responses, not only each response's first."""
-    return complete_profiles(load_to_parse(spark, data_dir, RESPONSES))
+    return complete_profiles(load_spread(spark, data_dir, RESPONSES))
 
 
 def producer_run_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """`run_yield` of a data folder."""
-    return run_yield(load_to_parse(spark, data_dir, RESPONSES))
+    return run_yield(load_spread(spark, data_dir, RESPONSES))

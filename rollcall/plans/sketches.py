@@ -8,7 +8,7 @@ from rollcall.layouts import MESSAGES, Layout
 from rollcall.operators.accounts import with_account
 from rollcall.operators.counts import roll_up_hours, sums
 from rollcall.operators.payloads import parse_messages
-from rollcall.sources.datasets import load_to_parse
+from rollcall.sources.datasets import load_spread
 from rollcall.sources.stores import Store, scratch_store
 
 ACCOUNT_SKETCHES = Layout(
@@ -97,14 +97,14 @@ def frequent_senders(messages: DataFrame, share: float = 0.01) -> DataFrame:
 
 def approx_distinct_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """`sketch_accounts` of a data folder."""
-    return sketch_accounts(load_to_parse(spark, data_dir, MESSAGES), scratch_store(spark))
+    return sketch_accounts(load_spread(spark, data_dir, MESSAGES), scratch_store(spark))
 
 
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """`delay_quantiles` of a data folder."""
-    return delay_quantiles(load_to_parse(spark, data_dir, MESSAGES))
+    return delay_quantiles(load_spread(spark, data_dir, MESSAGES))
 
 
 def approx_frequent_senders(spark: SparkSession, data_dir: str) -> DataFrame:
     """`frequent_senders` of a data folder."""
-    return frequent_senders(load_to_parse(spark, data_dir, MESSAGES))
+    return frequent_senders(load_spread(spark, data_dir, MESSAGES))

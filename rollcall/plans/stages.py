@@ -23,21 +23,21 @@ from rollcall.operators.profiles import (
     publishable,
     with_event,
 )
-from rollcall.sources.datasets import load_to_parse
+from rollcall.sources.datasets import load_spread
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    checked = check_responses(load_to_parse(spark, data_dir, RESPONSES))
+    checked = check_responses(load_spread(spark, data_dir, RESPONSES))
     return with_event(checked.where(publishable()), secrets.token_hex())
 
 
 def _users(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
-    return parse_messages(load_to_parse(spark, data_dir, MESSAGES), fields)
+    return parse_messages(load_spread(spark, data_dir, MESSAGES), fields)
 
 
 def scan_profile_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each response is a JSON object, and the JSON type of its first result, if any."""
-    results = first_results(load_to_parse(spark, data_dir, RESPONSES))
+    results = first_results(load_spread(spark, data_dir, RESPONSES))
     result_type = json_type("profile").alias("result_type")
     return results.select("response_id", "http_status", "is_object", result_type).distinct()
 
@@ -75,7 +75,7 @@ def encode_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_user_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payload as the struct ``data``, under the event's own schema."""
-    messages = load_to_parse(spark, data_dir, MESSAGES)
+    messages = load_spread(spark, data_dir, MESSAGES)
     return parse_declared(messages, StructType.fromDDL(EVENT_SCHEMA)).select(*POSITION, "data")
 
 
@@ -87,7 +87,7 @@ def expand_user_struct(spark: SparkSession, data_dir: str) -> DataFrame:
 def coerce_post_code(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON type in which each object's post code was sent, and the text it is read as."""
     code = child("payload", "post_code")
-    return parse_untyped(load_to_parse(spark, data_dir, MESSAGES)).select(
+    return parse_untyped(load_spread(spark, data_dir, MESSAGES)).select(
         *POSITION, json_type(code).alias("sent_as"), code.cast("string").alias("post_code")
     )
 

@@ -3,84 +3,90 @@
 A topic has few partitions and each is huge, so no window here runs over a whole partition.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rollcall.functions.times import MINUTE, period_number, period_start
+from rollcall.functions.times import MICROS, MINUTE, period_number, period_start
 from rollcall.layouts import COMMITS, MESSAGES, POSITION, PRODUCERS
 from rollcall.operators.ordered import OrderedGroups
 from rollcall.sources.datasets import load
-
-_NUMBERS_PER_SLICE = 2**16
+from rollcall.workspace import materialize_measured
 
 
 def offset_gaps(messages: DataFrame) -> DataFrame:
-    """The ranges of offsets missing inside each partition, with the times on either side."""
-    places = messages.select(*POSITION, "msg_timestamp")
-    return _after_gaps(places, "msg_partition", "msg_offset").select(
-        "msg_partition",
-        (F.col("before.msg_offset") + 1).alias("first_missing"),
-        (F.col("msg_offset") - 1).alias("last_missing"),
-        F.col("missing").alias("missing_count"),
-        F.col("before.msg_timestamp").alias("time_before"),
-        F.col("msg_timestamp").alias("time_after"),
+    """The ranges of offsets missing inside each partition, with the times on either side.
+
+    Each task first reduces its messages to runs of consecutive offsets, so what is shuffled grows
+    with the gaps and the files rather than with the messages.
+    """
+    ends = F.struct("msg_offset", "msg_timestamp")
+    runs, seen = materialize_measured(
+        messages.select(*POSITION, "msg_timestamp")
+        .sortWithinPartitions(*POSITION)
+        .withColumn("task", F.spark_partition_id())
+        .withColumn("run", F.col("msg_offset") - F.monotonically_increasing_id())
+        .groupBy("task", "msg_partition", "run")
+        .agg(F.min(ends).alias("first"), F.max(ends).alias("last"))
+    )
+    before, after = F.col("before.last"), F.col("first")
+    return (
+        OrderedGroups.of(runs, ["msg_partition"], ["first"], seen["rows"])
+        .previous("before", "last")
+        .rows()
+        .select(
+            "msg_partition",
+            (before["msg_offset"] + 1).alias("first_missing"),
+            (after["msg_offset"] - 1).alias("last_missing"),
+            (after["msg_offset"] - before["msg_offset"] - 1).alias("missing_count"),
+            before["msg_timestamp"].alias("time_before"),
+            after["msg_timestamp"].alias("time_after"),
+        )
+        .where(F.col("missing_count") > 0)
     )
 
 
 def silences(messages: DataFrame, producers: DataFrame, least_minutes: int = 5) -> DataFrame:
-    """The stretches of whole minutes in which a producer sent nothing, between two messages."""
-    minute = period_number("msg_timestamp", MINUTE).alias("minute")
-    active = messages.where(F.isnotnull("producer_id")).select("producer_id", minute).distinct()
+    """The stretches of whole minutes in which a producer sent nothing, between two messages.
+
+    The window sees one row per active minute, however much the producer sends.
+    """
+    last_active = F.lag("minute").over(Window.partitionBy("producer_id").orderBy("minute"))
     return (
-        _after_gaps(active, "producer_id", "minute")
-        .where(F.col("missing") >= least_minutes)
+        messages.where(F.isnotnull("producer_id"))
+        .select("producer_id", period_number("msg_timestamp", MINUTE).alias("minute"))
+        .distinct()
+        .withColumn("silent_minutes", F.col("minute") - last_active - 1)
+        .where(F.col("silent_minutes") >= least_minutes)
         .join(producers, "producer_id", "left")
         .select(
             "producer_id",
             "host_name",
-            period_start(F.col("before.minute") + 1, MINUTE).alias("silent_from"),
+            period_start(F.col("minute") - F.col("silent_minutes"), MINUTE).alias("silent_from"),
             period_start(F.col("minute"), MINUTE).alias("silent_until"),
-            F.col("missing").alias("silent_minutes"),
+            "silent_minutes",
         )
     )
 
 
-def _after_gaps(rows: DataFrame, group: str, number: str) -> DataFrame:
-    """Rows whose ``number`` skips some, with how many are ``missing`` and the row ``before``."""
-    slices = F.floor(F.col(number) / _NUMBERS_PER_SLICE)
-    in_order = OrderedGroups.sliced_by(rows, [group], [number], slices)
-    return (
-        in_order.previous("before", *rows.columns)
-        .rows()
-        .withColumn("missing", F.col(number) - F.col("before")[number] - 1)
-        .where(F.col("missing") > 0)
-    )
-
-
 def lag_history(commits: DataFrame, messages: DataFrame) -> DataFrame:
     """For every commit, how far its consumer was behind the topic, and whether it went back.
 
     Commits and messages are merged into one timeline per partition, where the end of the log is a
     running maximum. That avoids joining each commit with all the messages before it.
     """
-    history = OrderedGroups.balanced(
-        commits, ["consumer_group", "msg_partition"], ["committed_at", "commit_id"]
-    )
-    rewound = F.coalesce(F.col("next_offset") < F.col("before.next_offset"), F.lit(False))
-    marked = history.previous("before", "next_offset").rows().withColumn("rewound", rewound)
-    appends = messages.groupBy("msg_partition", F.col("msg_timestamp").alias("time")).agg(
-        F.max("msg_offset").alias("msg_offset")
-    )
-    timeline = appends.unionByName(
-        marked.withColumnRenamed("committed_at", "time"), allowMissingColumns=True
-    )
-    # Appends have no commit id, and so sort before a commit made at the same moment.
-    in_order = OrderedGroups.sliced_by(
-        timeline, ["msg_partition"], ["time", "commit_id"], period_number("time", 10 * MINUTE)
+    whole_seconds = F.bool_and(F.unix_micros("committed_at") % MICROS == 0)
+    commit_count, to_the_second = commits.agg(F.count("*"), whole_seconds).first()
+    timeline, seen = materialize_measured(
+        _log_ends(messages, MICROS if to_the_second else 1).unionByName(
+            _with_rewinds(commits, commit_count).withColumn("time", F.unix_micros("committed_at")),
+            allowMissingColumns=True,
+        )
     )
     lag = F.col("end_offset") - F.col("next_offset")
+    # Messages have no commit id, and so sort before a commit made at the same moment.
     return (
-        in_order.running_max("end_offset", F.col("msg_offset") + 1)
+        OrderedGroups.of(timeline, ["msg_partition"], ["time", "commit_id"], seen["rows"])
+        .running_max("end_offset", F.col("log_end"))
         .rows()
         .dropna(subset="commit_id")
         .select(
@@ -94,6 +100,27 @@ def lag_history(commits: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
+def _log_ends(messages: DataFrame, tick: int) -> DataFrame:
+    """One row per partition and tick. Messages that no commit can tell apart are merged."""
+    arrival = F.unix_micros("msg_timestamp")
+    next_tick = arrival + F.pmod(-arrival, F.lit(tick))
+    return messages.groupBy("msg_partition", next_tick.alias("time")).agg(
+        (F.max("msg_offset") + 1).alias("log_end")
+    )
+
+
+def _with_rewinds(commits: DataFrame, commit_count: int) -> DataFrame:
+    consumer, order = ["consumer_group", "msg_partition"], ["committed_at", "commit_id"]
+    rewound = F.coalesce(F.col("next_offset") < F.col("before.next_offset"), F.lit(False))
+    return (
+        OrderedGroups.of(commits, consumer, order, commit_count)
+        .previous("before", "next_offset")
+        .rows()
+        .withColumn("rewound", rewound)
+        .drop("before")
+    )
+
+
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """`offset_gaps` of a data folder."""
     return offset_gaps(load(spark, data_dir, MESSAGES))

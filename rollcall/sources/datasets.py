@@ -44,6 +44,6 @@ def load(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
     return read_table(locate(spark, data_dir, layout), layout)
 
 
-def load_to_parse(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
-    """Like `load`, for a job that will parse the table's JSON and so wants every core busy."""
+def load_spread(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
+    """Like `load`, for a job that parses or writes JSON and so wants every core busy."""
     return spread_lone_file(load(spark, data_dir, layout), locate(spark, data_dir, layout))

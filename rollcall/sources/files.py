@@ -27,12 +27,12 @@ _LEAST_BYTES_PER_TASK = 256 * 1024
 
 
 def write_files(
-    rows: DataFrame, folder: Folder, file_format: str, partition_by: Sequence[str] = ()
+    rows: DataFrame, folder: Folder, file_format: str, partition_by: Sequence[str] = (), **options
 ) -> None:
     """Write rows to a folder that doesn't exist yet."""
     writer = rows.write.format(file_format).options(**FORMAT_OPTIONS[file_format])
     with session_settings(rows.sparkSession, _WRITE_SETTINGS):
-        writer.partitionBy(*partition_by).save(folder.path)
+        writer.partitionBy(*partition_by).save(folder.path, **options)
 
 
 def file_reader(spark: SparkSession, schema: str, file_format: str) -> DataFrameReader:

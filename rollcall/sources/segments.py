@@ -4,7 +4,8 @@ Spark delivers a micro-batch at least once, and a job may die in the middle of a
 write goes to a hidden folder and is then renamed to a numbered segment that carries its label.
 Readers never see half a write, a label is never written twice, and nothing is overwritten.
 
-A folder takes one writer at a time and needs a file system with atomic folder renames.
+The file system must rename folders atomically. Several jobs may append to a folder at once, and
+their segments may then share a number; any other kind of write needs the folder to itself.
 """
 
 import re
@@ -19,7 +20,7 @@ _LABEL = re.compile(r"[A-Za-z0-9_.]+")
 
 
 class Segment(NamedTuple):
-    """One write. It stands in for all segments from number ``first`` up to its own."""
+    """One write. It also stands in for the earlier segments from number ``first`` on."""
 
     number: int
     first: int
@@ -57,11 +58,14 @@ class Segments:
     def current(self, without: str | None = None) -> list[Segment]:
         """The segments that no later one stands in for, newest first, ignoring one label."""
         current: list[Segment] = []
+        replaced = range(0)
         for segment in self.newest_first():
-            if segment.label != without and (not current or segment.number < current[-1].first):
-                current.append(segment)
-                if segment.first == 1:
+            if segment.number in replaced:
+                if replaced.start == 1:
                     break
+            elif segment.label != without:
+                current.append(segment)
+                replaced = range(segment.first, segment.number) or replaced
         return current
 
     def upcoming(self, label: str) -> Segment:

@@ -4,7 +4,7 @@ Every write has a label, normally its micro-batch's id, and can be repeated with
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -55,7 +55,8 @@ class FolderTable:
         found = folder.read_note(_DESCRIPTION)
         if found is None:
             return None
-        layout = Layout(found["name"], found["columns"], tuple(found["keys"]), found["updatable"])
+        keys = tuple(found["upsert_keys"])
+        layout = Layout(folder.path, found["columns"], keys, updatable=bool(keys))
         return cls(folder, layout, found["format"])
 
     def read(self, without: str | None = None, matching: DataFrame | None = None) -> DataFrame:
@@ -78,9 +79,9 @@ class FolderTable:
         """Whether nothing has been written yet."""
         return not any(self.segments.newest_first())
 
-    def read_segment(self, segment: Segment) -> DataFrame:
-        """The rows of one append."""
-        return self._declared(self._scan([segment]))
+    def read_segments(self, *segments: Segment) -> DataFrame:
+        """The rows that these writes held."""
+        return self._declared(self._scan(segments))
 
     def append(self, rows: DataFrame, label: str) -> None:
         self._write(self.segments.upcoming(label), self._marked(rows))
@@ -119,7 +120,8 @@ class FolderTable:
         return [segment for segment in self.segments.current() if segment.number > number - span]
 
     def _write(self, segment: Segment, rows: DataFrame) -> None:
-        mine = asdict(self.layout) | {"keys": list(self.layout.keys), "format": self.file_format}
+        keys = list(self.layout.keys) if self.layout.updatable else []
+        mine = {"format": self.file_format, "columns": self.layout.columns, "upsert_keys": keys}
         if self.folder.decide_once(_DESCRIPTION, lambda: mine) != mine:
             raise ValueError(f"{self.folder.path} holds a table of another layout or format")
         self.segments.add(segment, lambda draft: write_files(rows, draft, self.file_format))

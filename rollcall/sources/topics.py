@@ -23,6 +23,10 @@ from rollcall.sources.positions import (
 )
 from rollcall.sources.segments import Segments
 
+# Small row groups let many tasks parse one file, so that even a batch of few files is parallel.
+TOPIC_FILE_OPTIONS = {"parquet.block.size": str(2 * 1024 * 1024)}
+# The headers of a published message: who sent it, and the id of the row it was made from.
+HEADERS = ("producer_id", "source_id")
 _ENDS = "_end_positions.json"
 _APPEND_TIME = 1
 # Kafka's stand-in for a partition's oldest offset.
@@ -39,7 +43,7 @@ class Topic(Protocol):
         """Messages that arrive after the first start of the job with this checkpoint."""
 
     def publish(self, messages: DataFrame, label: str) -> None:
-        """Send rows of ``msg_value`` and ``producer_id``, keyless; return once all are written."""
+        """Send rows of ``msg_value`` and the headers, keyless; return once all are written."""
 
 
 @dataclass(frozen=True)
@@ -56,8 +60,8 @@ class FolderTopic:
         return self.folder.spark
 
     def read(self) -> DataFrame:
-        """Everything the topic holds now."""
-        reader = file_reader(self.spark, MESSAGES.ddl, self.file_format)
+        """Everything the topic holds now, with all headers."""
+        reader = file_reader(self.spark, f"{MESSAGES.ddl}, source_id bigint", self.file_format)
         return reader.load(self._existing().path, recursiveFileLookup="true")
 
     def stream(self, positions: Positions | None = None) -> DataFrame:
@@ -75,7 +79,8 @@ class FolderTopic:
 
         def write(draft: Folder) -> None:
             ends = self._ends()
-            write_files(self._enveloped(messages, ends), draft, self.file_format)
+            enveloped = self._enveloped(messages, ends)
+            write_files(enveloped, draft, self.file_format, **TOPIC_FILE_OPTIONS)
             ends |= end_positions(FolderTopic(draft, self.file_format).read())
             draft.write_note(_ENDS, [*ends.items()])
 
@@ -107,7 +112,7 @@ class FolderTopic:
             "msg_value",
             F.timestamp_millis(F.unix_millis(F.current_timestamp())).alias("msg_timestamp"),
             F.lit(_APPEND_TIME).alias("timestamp_type"),
-            "producer_id",
+            *HEADERS,
         )
 
 
@@ -136,12 +141,10 @@ class KafkaTopic:
         return self._subscribe("latest")
 
     def publish(self, messages: DataFrame, label: str) -> None:
-        sender = F.col("producer_id").cast("string").cast("binary")
-        header = F.struct(F.lit("producer_id").alias("key"), sender.alias("value"))
-        records = messages.select(
-            F.col("msg_value").alias("value"),
-            F.when(sender.isNotNull(), F.array(header)).alias("headers"),
+        headers = (
+            F.expr(f"struct('{key}' AS key, binary(string({key})) AS value)") for key in HEADERS
         )
+        records = messages.select("msg_value", F.array(*headers)).toDF("value", "headers")
         records.write.save(format="kafka", mode="append", **self._options(topic=self.name))
 
     def _options(self, **own: str) -> dict[str, str]:

@@ -106,21 +106,26 @@ def start_sliding_counts(
 
 
 def start_closed_counts(
-    topic: Topic, store: Store, run: Run, window: str = ONE_MINUTE, tolerance_seconds: int = 60
+    topic: Topic,
+    store: Store,
+    run: Run,
+    window: str = ONE_MINUTE,
+    tolerance_seconds: int = 60,
+    grace_seconds: int = 0,
 ) -> list[StreamingQuery]:
     """Publish each window's gender counts once, when final, and remember only open windows.
 
     Only messages stamped within the tolerance of their broker time count; a second stream keeps
     the others in a side table. So one clock that is a year ahead can't close every window. And
     while messages come in broker order, none that counts is ever behind a watermark of twice the
-    tolerance.
+    tolerance. Where partitions are read out of step, add that lag as ``grace_seconds``.
     """
     run = run.by_default_every(ONE_MINUTE)
     messages = parse_messages(topic.stream(), COUNTED_FIELDS)
     drift = F.abs(F.unix_micros("event_time") - F.unix_micros("msg_timestamp"))
     on_time = F.coalesce(drift <= tolerance_seconds * MICROS, F.lit(False))
     users = messages.where(on_time).select(*COUNTED_FIELDS)
-    watched = users.withWatermark("event_time", f"{2 * tolerance_seconds} seconds")
+    watched = users.withWatermark("event_time", f"{2 * tolerance_seconds + grace_seconds} seconds")
     publish, set_aside = store.table(CLOSED_COUNTS).append, store.table(OFF_TIME).append
     return [
         start_stateful(count_by_window(watched, window), publish, run.stage("counts"), "append"),

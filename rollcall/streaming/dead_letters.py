@@ -51,4 +51,4 @@ def replay_dead_letters(store: Store, dead_letters: Folder) -> None:
     users, set_aside = store.table(USERS), FolderTable(dead_letters, DEAD_LETTERS)
     for segment in reversed(set_aside.segments.current()):
         marks = {"route": F.lit("replayed"), "stored_at": F.current_timestamp()}
-        users.append(set_aside.read_segment(segment).withColumns(marks), segment.label)
+        users.append(set_aside.read_segments(segment).withColumns(marks), segment.label)

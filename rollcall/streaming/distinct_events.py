@@ -10,7 +10,7 @@ from rollcall.operators.counts import ONE_MINUTE, event_window, flatten_window
 from rollcall.operators.payloads import parse_messages
 from rollcall.sources.stores import FolderStore
 from rollcall.sources.topics import Topic
-from rollcall.streaming.history import start_first_sightings
+from rollcall.streaming.history import read_once, start_first_sightings
 from rollcall.streaming.replay import replay
 from rollcall.streaming.runner import Run
 from rollcall.streaming.totals import add_to_totals
@@ -49,7 +49,8 @@ def start_distinct_counts(
         .dropna(subset=["id", "event_time"])
         .select("id", F.struct(seen_at, *POSITION, "event_time", "gender").alias("sighting"))
     )
-    return start_first_sightings(sightings, ["id"], count, run.by_default_every(ONE_MINUTE))
+    run = run.by_default_every(ONE_MINUTE)
+    return start_first_sightings(read_once(sightings), ["id"], count, run)
 
 
 def stream_distinct_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:

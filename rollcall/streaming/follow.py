@@ -8,7 +8,7 @@ from rollcall.functions.times import DAY, MICROS
 from rollcall.layouts import MESSAGES, POSITION, POSITION_COLUMNS, USER_COLUMNS, Layout
 from rollcall.operators.counts import PREVIEW_ROWS
 from rollcall.operators.payloads import parse_messages, payload_text
-from rollcall.sources.datasets import load, load_to_parse
+from rollcall.sources.datasets import load, load_spread
 from rollcall.sources.stores import Store, scratch_store
 from rollcall.sources.topics import Topic
 from rollcall.streaming.replay import catch_up, playback, scratch_run
@@ -57,7 +57,7 @@ def scan_topic_latest(spark: SparkSession, data_dir: str, attach_after: int = DA
     arrival = F.unix_micros("msg_timestamp")
     first = load(spark, data_dir, MESSAGES).agg(F.min(arrival)).scalar()
     comes_later = arrival >= first + attach_after * MICROS
-    with playback(load_to_parse(spark, data_dir, MESSAGES), comes_later.cast("int")) as feed:
+    with playback(load_spread(spark, data_dir, MESSAGES), comes_later.cast("int")) as feed:
         while feed.deliver():
             finish(start_tail(feed.topic, store, run))
     arrivals = store.table(ARRIVALS).read()

@@ -6,7 +6,8 @@ would send all rows of a hot key to one task. A streaming aggregate does neither
 before the shuffle and touches only the state of the batch's keys.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import islice, takewhile
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rollcall.layouts import Layout
 from rollcall.session import cached
+from rollcall.sources.segments import Segment
 from rollcall.sources.stores import FolderStore
 from rollcall.streaming.runner import BatchHandler, Run, start_stateful
 
@@ -29,6 +31,15 @@ def with_history(stream: DataFrame, keys: Sequence[str], **running: Column) -> D
     return stream.unionByName(stream.groupBy(*keys).agg(history), allowMissingColumns=True)
 
 
+def read_once(stream: DataFrame) -> DataFrame:
+    """Shuffle a stream of narrow, distinct rows, so that both sides of its history share them.
+
+    Otherwise each side would fetch and parse the payloads for itself. Hashing on every column keeps
+    the optimizer from pruning the two sides into different shuffles.
+    """
+    return stream.repartition(*stream.columns)
+
+
 def own_row() -> Column:
     """Whether a row of a batch with history is one of the batch's own."""
     return F.col("history").isNull()
@@ -56,8 +67,7 @@ def start_first_sightings(
     ``key_count`` and ``row_count`` move. If an earlier sighting turns up after a later one was
     credited, the credit is taken back and moved, so the order of arrival doesn't matter.
     """
-    columns = dict(stream.select(*keys, "sighting").dtypes)
-    ledger = FolderStore(run.checkpoint).table(Layout("credited", columns, tuple(columns)))
+    ledger = _Ledger(run, dict(stream.select(*keys, "sighting").dtypes))
 
     def credit(batch: DataFrame, batch_id: str) -> None:
         summary = per_key(batch, keys, batch_first=F.min("sighting")).select(
@@ -76,18 +86,45 @@ def start_first_sightings(
                 F.col("leads").cast("int").alias("key_count"),
                 (F.col("batch_rows") + moved_rows).alias("row_count"),
             )
-            overtaking = summary.where(F.col("leads") & ~F.col("is_new"))
-            since = overtaking.agg(F.min("sighting.seen_at")).first()[0]
+            overtakes = F.col("leads") & ~F.col("is_new")
+            seen_at = F.col("sighting.seen_at")
+            since, latest = summary.agg(F.min(F.when(overtakes, seen_at)), F.max(seen_at)).first()
             if since is not None:
-                # Only later sightings can be overtaken, so the ledger's older files are skipped.
-                later = ledger.read(without=batch_id).where(F.col("sighting.seen_at") >= since)
-                changes = changes.unionByName(_taken_back(later, overtaking, keys))
-            ledger.append(summary.where("leads"), batch_id)
+                credited = ledger.read_since(since, batch_id)
+                changes = changes.unionByName(_taken_back(credited, summary.where(overtakes), keys))
+            ledger.append(summary.where("leads"), latest, batch_id)
             handle(changes, batch_id)
 
     return start_stateful(with_history(stream, keys, first=F.min("sighting")), credit, run)
 
 
+class _Ledger:
+    """The sightings that were credited, by batch, each batch noting the latest time so far.
+
+    Only a later sighting can be overtaken. So a look-up goes back as far as the stream is out of
+    order, and no further.
+    """
+
+    def __init__(self, run: Run, columns: dict[str, str]):
+        self._table = FolderStore(run.checkpoint).table(Layout("credited", columns, tuple(columns)))
+        self._notes = run.checkpoint / "credited_until"
+
+    def append(self, sightings: DataFrame, latest: int, batch_id: str) -> None:
+        before = map(self._latest_by, islice(self._earlier(batch_id), 1))
+        self._notes.decide_once(batch_id, lambda: max([latest, *before]))
+        self._table.append(sightings, batch_id)
+
+    def read_since(self, time: int, batch_id: str) -> DataFrame:
+        recent = takewhile(lambda batch: self._latest_by(batch) >= time, self._earlier(batch_id))
+        return self._table.read_segments(*recent)
+
+    def _earlier(self, batch_id: str) -> Iterator[Segment]:
+        return (batch for batch in self._table.segments.newest_first() if batch.label != batch_id)
+
+    def _latest_by(self, batch: Segment) -> int:
+        return self._notes.read_note(batch.label)
+
+
 def _taken_back(credited: DataFrame, overtaking: DataFrame, keys: Sequence[str]) -> DataFrame:
     key = F.struct(*keys).alias("key")
     return (

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rollcall.functions.people import account
 from rollcall.functions.times import HOUR, period_number, period_start
-from rollcall.layouts import STORED_USERS, Layout
+from rollcall.layouts import POSITION, STORED_USERS, Layout
 from rollcall.operators.accounts import with_account
 from rollcall.operators.counts import ONE_MINUTE
 from rollcall.operators.payloads import parse_messages
@@ -16,7 +16,7 @@ from rollcall.sources.datasets import load
 from rollcall.sources.files import stream_files
 from rollcall.sources.stores import FolderStore
 from rollcall.sources.topics import Topic
-from rollcall.streaming.history import start_first_sightings
+from rollcall.streaming.history import read_once, start_first_sightings
 from rollcall.streaming.replay import replay
 from rollcall.streaming.runner import Run
 from rollcall.streaming.totals import add_to_totals
@@ -57,18 +57,17 @@ def start_newcomer_counts(
         add_to_totals(store.table(HOURLY_ACCOUNTS), counts, batch_id)
 
     any_hour = F.lit(None).cast("bigint").alias("hour")
-    sent = parse_messages(topic.stream(), ["email"]).select(account(), "msg_timestamp")
-    sightings = sent.select(
+    sent = parse_messages(topic.stream(), ["email"]).select(account(), "msg_timestamp", *POSITION)
+    arrivals = read_once(sent).select(
         "account",
         F.explode(F.array(period_number("msg_timestamp", HOUR), any_hour)).alias("hour"),
         _sighting("msg_timestamp", from_store=False),
-    ).unionByName(
-        _known_accounts(users, run).select(
-            "account", any_hour, _sighting("stored_at", from_store=True)
-        )
+    )
+    stored = _known_accounts(users, run).select(
+        "account", any_hour, _sighting("stored_at", from_store=True)
     )
     run = run.by_default_every(ONE_MINUTE)
-    return start_first_sightings(sightings, ["account", "hour"], count, run)
+    return start_first_sightings(arrivals.unionByName(stored), ["account", "hour"], count, run)
 
 
 def _sighting(time: str, from_store: bool) -> Column:

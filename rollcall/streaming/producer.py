@@ -46,7 +46,8 @@ def start_producer(
         ).select(*REJECTS.columns, "msg_value")
         with cached(outcomes):
             store.table(REJECTS).append(outcomes.where(~publishable()), batch_id)
-            topic.publish(outcomes.where(publishable()), batch_id)
+            messages = outcomes.where(publishable()).withColumnRenamed("response_id", "source_id")
+            topic.publish(messages, batch_id)
 
     responses = stream_files(landing, RESPONSES.ddl, landing_format, landing_batch_files)
     return start_stateful(with_history(responses, RESPONSES.keys), publish, run)

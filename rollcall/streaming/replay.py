@@ -7,11 +7,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.layouts import MESSAGES
-from rollcall.sources.datasets import load, load_to_parse, locate
+from rollcall.sources.datasets import load, load_spread, locate
 from rollcall.sources.files import write_files
 from rollcall.sources.folders import Folder
 from rollcall.sources.stores import FolderStore, scratch_store
-from rollcall.sources.topics import FolderTopic
+from rollcall.sources.topics import TOPIC_FILE_OPTIONS, FolderTopic
 from rollcall.streaming.runner import Run, Started, finish, streams_of
 from rollcall.workspace import new_workspace, temporary_workspace
 
@@ -28,7 +28,7 @@ class Playback:
         self.topic = FolderTopic((folder / "topic").create())
         self._waiting_room = folder / "waiting"
         numbered = messages.withColumn(_DELIVERY, delivery)
-        write_files(numbered, self._waiting_room, "parquet", [_DELIVERY])
+        write_files(numbered, self._waiting_room, "parquet", [_DELIVERY], **TOPIC_FILE_OPTIONS)
         names = self._waiting_room.names_descending(f"{_DELIVERY}=*")
         self._waiting = sorted(names, key=lambda name: int(name.split("=")[1]))
 
@@ -85,7 +85,7 @@ def play(messages: DataFrame, delivery: Column, consumer: Consumer, store: Folde
 def replay(spark: SparkSession, data_dir: str, consumer: Consumer) -> FolderStore:
     """Play a data folder's topic to a consumer in several batches; return what it stored."""
     delivery, store = by_arrival(load(spark, data_dir, MESSAGES)), scratch_store(spark)
-    play(load_to_parse(spark, data_dir, MESSAGES), delivery, consumer, store)
+    play(load_spread(spark, data_dir, MESSAGES), delivery, consumer, store)
     return store
 
 

@@ -17,14 +17,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rollcall.functions.times import DAY, MICROS, MINUTE, period_number
-from rollcall.layouts import Layout
+from rollcall.layouts import POSITION, Layout
 from rollcall.operators.accounts import with_account
 from rollcall.operators.counts import ONE_MINUTE, sums
 from rollcall.operators.payloads import parse_messages
 from rollcall.session import cached
 from rollcall.sources.stores import FolderStore
 from rollcall.sources.topics import Topic
-from rollcall.streaming.history import own_row, per_key, with_history
+from rollcall.streaming.history import own_row, per_key, read_once, with_history
 from rollcall.streaming.replay import replay
 from rollcall.streaming.runner import Run, start_stateful
 
@@ -39,6 +39,7 @@ _STRAYS = Layout(
     "stray_ids",
     {"account": "string", "id": "string", "anchor_slot": "bigint", "slot": "bigint"},
     ("account", "id", "slot"),
+    updatable=True,
 )
 _ID_KEYS = ("account", "id")
 # A batch that touches more event days than this is matched with the sessions of all days.
@@ -60,15 +61,16 @@ def start_sessions(
         ids = ids.withColumn("anchor_slot", F.col("history.anchor.slot"))
         with cached(ids), cached(_bursts(batch, ids)) as bursts:
             elsewhere = F.array_remove("slots", F.col("anchor_slot"))
-            strays.append(ids.withColumn("slot", F.explode(elsewhere)), batch_id)
+            strays.upsert(ids.withColumn("slot", F.explode(elsewhere)), batch_id)
             stored = sessions.read(without=batch_id, matching=bursts.select("account"))
             with cached(_merge(bursts, stored.where(_near(bursts, gap)), gap)) as merged:
                 changes = _with_id_count(merged, strays.read(), gap)
                 sessions.upsert(_with_replaced(changes), batch_id, remove=F.col("is_replaced"))
 
     users = parse_messages(topic.stream(), ["id", "email", "event_time"])
+    timed = with_account(users.dropna(subset="event_time"))
     # In a stream the current time is the batch's, which is logged and so is the same on a retry.
-    events = with_account(users.dropna(subset="event_time")).select(
+    events = read_once(timed.select(*_ID_KEYS, "event_time", *POSITION)).select(
         *_ID_KEYS,
         "event_time",
         period_number("event_time", gap).alias("slot"),

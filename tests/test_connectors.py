@@ -69,15 +69,13 @@ def test_kafka_starts_at_the_end_or_at_saved_positions(spark, subscribed, folder
     assert offsets == {"users_created": {"0": -2, "1": 50, "2": -2}}
 
 
-def test_kafka_messages_are_keyless_and_name_their_sender(spark, saved):
-    messages = frame(spark, MESSAGES, [message(0, b"a"), message(1, b"b", producer=None)])
+def test_kafka_messages_are_keyless_and_carry_their_headers(spark, saved):
+    messages = spark.sql("SELECT binary('a') msg_value, bigint(NULL) producer_id, 5L source_id")
     KafkaTopic(spark, "broker:1").publish(messages, "job.0")
     ((rows, options),) = saved
     assert (options["format"], options["topic"]) == ("kafka", "users_created")
-    assert rows == [
-        {"value": b"a", "headers": [{"key": "producer_id", "value": b"1"}]},
-        {"value": b"b", "headers": None},
-    ]
+    headers = [{"key": "producer_id", "value": None}, {"key": "source_id", "value": b"5"}]
+    assert rows == [{"value": b"a", "headers": headers}]
 
 
 def test_a_repeated_batch_addresses_the_same_documents(spark, saved):

@@ -9,7 +9,7 @@ from rollcall.operators.counts import count_by_window
 from rollcall.operators.payloads import validate_messages
 from rollcall.operators.profiles import complete_profiles
 from rollcall.plans import data_quality, demographics, event_time, responses, sketches
-from rollcall.sources.datasets import load, load_to_parse
+from rollcall.sources.datasets import load, load_spread
 from rollcall.streaming.current_profiles import current_profiles
 from tests.compare import shared_data
 
@@ -56,7 +56,7 @@ def test_top_cities_are_cut_down_before_the_ranking_shuffle(spark, plan_of):
 
 
 def test_only_a_lone_unsplittable_file_is_shuffled_for_parsing(spark, plan_of, tmp_path):
-    lone = load_to_parse(spark, shared_data("sf0.1"), MESSAGES)
+    lone = load_spread(spark, shared_data("sf0.1"), MESSAGES)
     assert "Exchange" in plan_of(lone) or spark.sparkContext.defaultParallelism == 1
     lone.write.parquet(str(tmp_path / "user_messages.parquet"))
-    assert "Exchange" not in plan_of(load_to_parse(spark, str(tmp_path), MESSAGES))
+    assert "Exchange" not in plan_of(load_spread(spark, str(tmp_path), MESSAGES))

@@ -38,7 +38,7 @@ def test_no_pair_is_missed_however_names_are_cut(spark, pieces):
     blocks = [{seed, *(mistyped(random, seed) for _ in range(40))} - {""} for seed in seeds]
     names = [{"block": block, "name": name} for block, found in enumerate(blocks) for name in found]
     rows = spark.createDataFrame(pa.Table.from_pylist(names))
-    with patch.object(similarity, "_PIECES", {2: pieces}):
+    with patch.object(similarity, "_FEWEST_PIECES", pieces):
         pairs = bag(similarity.near_names(rows, ["block"]))
     expected = [
         (block, a, b, distance)
@@ -49,6 +49,15 @@ def test_no_pair_is_missed_however_names_are_cut(spark, pieces):
     assert sorted((block, *sorted([a, b]), n) for block, a, b, n in pairs.elements()) == expected
 
 
+def test_a_large_block_with_a_common_last_name(spark):
+    random = Random(1)
+    firsts = {"".join(random.choices("abcde", k=random.randrange(1, 8))) for _ in range(1_300)}
+    names = pa.table({"block": [0] * len(firsts), "name": [f"{first} elm" for first in firsts]})
+    pairs = bag(similarity.near_names(spark.createDataFrame(names), ["block"]), "name_a", "name_b")
+    near = [[f"{a} elm", f"{b} elm"] for a, b in combinations(sorted(firsts), 2) if edits(a, b) <= 2]
+    assert sorted(map(sorted, pairs.elements())) == near
+
+
 def assert_all_similar_pairs(spark, data_dir):
     candidates = bag(ask_duckdb(sql_text("plans/similar_candidates"), data_dir))
     expected = {(*pair, edits(a, b)): 1 for *pair, a, b in candidates if edits(a, b) <= 2}

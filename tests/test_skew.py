@@ -42,14 +42,10 @@ def test_no_task_gets_a_hot_key_whole(spark, rows):
     assert max(tasks.values()) < 900 / 4
 
 
-@pytest.mark.parametrize("cut", ["by expression", "by size"])
-def test_sliced_windows_equal_plain_ones(rows, easily_hot, cut):
+def test_sliced_windows_equal_plain_ones(rows, easily_hot):
     rows = rows.dropna(subset="key")
-    if cut == "by size":
-        groups = OrderedGroups.balanced(rows, ["key"], ["place"])
-    else:
-        groups = OrderedGroups.sliced_by(rows, ["key"], ["place"], F.floor(F.col("place") / 7))
-    assert groups.sliced is not None
+    groups = OrderedGroups.of(rows, ["key"], ["place"])
+    assert groups.whole.count() > 0 and groups.sliced.count() > 0
     window = Window.partitionBy("key").orderBy("place")
     for sliced, plain in [
         (groups.previous("x", "value"), F.lag(F.struct("value")).over(window)),

@@ -60,6 +60,22 @@ def test_a_write_that_fails_half_way_leaves_no_rows(spark, store):
     assert len(held(table.read())) == 8
 
 
+def test_appends_that_overlap_in_time_are_all_kept(spark, store):
+    table = store.table(PRODUCERS)
+    table.append(hosts(spark, {1: "replaced"}), "old")
+    table.replace(hosts(spark, {2: "base"}))
+    write_files = stores.write_files
+
+    def let_another_job_finish_first(*arguments):
+        with patch.object(stores, "write_files", write_files):
+            table.append(hosts(spark, {3: "quick"}), "quick")
+        write_files(*arguments)
+
+    with patch.object(stores, "write_files", let_another_job_finish_first):
+        table.append(hosts(spark, {4: "slow"}), "slow")
+    assert held(table.read()) == {2: "base", 3: "quick", 4: "slow"}
+
+
 def test_upserts_follow_a_dictionary_through_folds(spark, store):
     table, expected = store.table(HOSTS), {}
     with patch.object(stores, "FOLD_EVERY", 2):

@@ -88,7 +88,7 @@ def test_running_counts_write_only_the_changed_windows(rig):
     rig.work(job, sent(2, at(days=-400, minutes=59), gender="male"))
     table = rig.store.table(counts.RUNNING_COUNTS)
     assert rig.rows(table.layout, "male_count", "total_count") == [(0, 1), (1, 2)]
-    assert table.read_segment(table.segments.current()[0]).count() == 1
+    assert table.read_segments(table.segments.current()[0]).count() == 1
 
 
 def test_closed_windows_are_published_once_and_forgotten(rig):
