@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollcall import layouts
 from rollcall.commands import COMMANDS
+from rollcall.layouts import Layout
 from rollcall.session import build_session
 from rollcall.sources.datasets import read_table
 from rollcall.sources.files import FORMAT_OPTIONS, write_files
@@ -23,6 +24,7 @@ from rollcall.sources.topics import FolderTopic, KafkaTopic, Topic
 from rollcall.streaming.runner import Run, finish
 
 _FILE_FORMATS = list(FORMAT_OPTIONS)
+_COLLECTION = "mongodb:"
 # The layout of a job's DataFrame parameter, by the parameter's name.
 _INPUTS = {
     "messages": layouts.MESSAGES,
@@ -94,7 +96,9 @@ def _add_options(command: ArgumentParser, parameter: inspect.Parameter) -> None:
         add("--trigger", help="the time between batches, such as '30 seconds'")
         add("--until-idle", action="store_true", help="work off what has arrived, then end")
         add("--state-partitions", type=int, help="fixed at the first start")
-    elif kind in (DataFrame, Folder):
+    elif kind is DataFrame:
+        add(flag, required=True, metavar="TABLE", help=f"a path, or {_COLLECTION}DATABASE.NAME")
+    elif kind is Folder:
         add(flag, required=True, metavar="PATH")
     elif kind is bool:
         add(flag, action="store_true")
@@ -134,10 +138,18 @@ def _argument(parameter: inspect.Parameter, options: Namespace, spark: SparkSess
         return Run(checkpoint, options.trigger, options.until_idle, options.state_partitions)
     value = getattr(options, parameter.name)
     if kind is DataFrame:
-        return read_table(Folder(spark, value), _INPUTS[parameter.name], options.input_format)
+        return _input(value, _INPUTS[parameter.name], options, spark)
     return Folder(spark, value) if kind is Folder else value
 
 
+def _input(table: str, layout: Layout, options: Namespace, spark: SparkSession) -> DataFrame:
+    """A collection is read through the session's ``spark.mongodb.read.connection.uri``."""
+    if table.startswith(_COLLECTION):
+        names = {layout.name: table.removeprefix(_COLLECTION)}
+        return DocumentStore(spark, names=names).table(layout).read()
+    return read_table(Folder(spark, table), layout, options.input_format)
+
+
 def _topic(options: Namespace, spark: SparkSession) -> Topic:
     if options.topic_format == "kafka":
         settings, partitions = dict(options.topic_option), options.topic_partitions

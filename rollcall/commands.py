@@ -1,6 +1,6 @@
 """The jobs that the command line offers, by command name."""
 
-from rollcall.maintenance import bulk_load, count_store, exports, privacy, user_store
+from rollcall.maintenance import bulk_load, count_store, exports, privacy, recovery, user_store
 from rollcall.models import forecast, gender, linkage, segments
 from rollcall.operators import profiles
 from rollcall.plans import (
@@ -67,6 +67,8 @@ COMMANDS = {
     "merge-by-id": user_store.merge_by_id,
     "remove-copies": user_store.remove_copies,
     "restore-fields": user_store.restore_lost_fields,
+    "recover-missing": recovery.recover_missing,
+    "salvage": recovery.salvage_renamed,
     "republish": exports.republish_users,
     "archive": exports.archive_users,
     "erase": privacy.erase_users,
@@ -90,6 +92,7 @@ COMMANDS = {
     "preview": event_time.preview_windows,
     "trigger-counts": event_time.trigger_counts,
     "true-time-counts": event_time.true_time_counts,
+    "clocks": event_time.clock_offsets,
     "lateness": event_time.lateness_losses,
     "delays": sketches.delay_quantiles,
     "frequent-senders": sketches.frequent_senders,

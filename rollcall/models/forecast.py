@@ -2,7 +2,8 @@
 
 The mean of each hour of the day is a fair forecast, but a noisy one when there are few days. It is
 pulled toward a smooth daily wave, by the share of its departure from that wave which day-to-day
-noise explains. A sharp pattern that repeats every day is kept; a one-off burst is flattened.
+noise explains. Every hour moves by under half its own standard error. So a sharp pattern that
+repeats every day is kept, and a one-off burst is flattened without spilling into steady hours.
 """
 
 from math import tau
@@ -19,8 +20,7 @@ from rollcall.workspace import materialize_measured
 
 _HOURS = 24
 _HARMONICS = (1, 2)
-# The noise is itself estimated from few days, so the hour's own mean keeps at least half the say.
-_MOST_PULL = 0.5
+_MOST_STANDARD_ERRORS = 0.4
 
 
 def forecast_last_day(messages: DataFrame) -> DataFrame:
@@ -78,12 +78,12 @@ def _smoothed(profile: DataFrame) -> DataFrame:
             wave += 2 * F.avg(mean * shape).over(series) * shape
     departure = mean - F.col("wave")
     explained = F.try_divide(F.sum("noise").over(series), F.sum(departure**2).over(series))
-    pull = F.least(explained, F.lit(_MOST_PULL))
-    return profile.withColumn("wave", F.greatest(wave, F.lit(0.0))).withColumn(
-        "forecast_count", F.greatest(mean - pull * departure, F.lit(0.0))
-    )
+    leeway = _MOST_STANDARD_ERRORS * F.sqrt(F.abs("noise"))
+    move = F.least(F.least(explained, F.lit(1.0)) * F.abs(departure), leeway)
+    forecast = mean - F.signum(departure) * move
+    return profile.withColumn("wave", wave).withColumn("forecast_count", forecast)
 
 
 def forecast_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`forecast_last_day` of a data folder."""
+    """The forecast and the actual hourly arrivals on the last day of a data folder's topic."""
     return forecast_last_day(load_spread(spark, data_dir, MESSAGES))

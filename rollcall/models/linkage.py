@@ -1,8 +1,9 @@
 """Learning, without labels, when two accounts are one person.
 
-The model is that of Fellegi and Sunter: a comparison has one distribution of outcomes between
-accounts of the same person, and another between strangers. It is fitted by expectation maximisation
-to how many pairs of accounts agree in each set of fields.
+The model is that of Fellegi and Sunter: each kind of pair has its own chances of agreeing in each
+comparison. Besides one person and strangers there is a third kind, relatives, or else everyone who
+shares a last name and a phone would be taken for one person. The chances are fitted by expectation
+maximisation to how many pairs of accounts agree in each set of fields.
 
 Those numbers cover all pairs, though no pair is ever formed: n accounts that share some values are
 n(n-1)/2 pairs that agree at least there. The sets that the model finds convincing then serve as the
@@ -12,7 +13,7 @@ keys on which accounts are brought together, so no blocking rule has to be guess
 from collections.abc import Mapping
 from dataclasses import dataclass
 from itertools import combinations
-from math import comb, log2
+from math import comb, log2, prod
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,6 +30,8 @@ from rollcall.workspace import materialize, materialize_measured
 
 # The fields in which two accounts agree.
 Pattern = tuple[str, ...]
+# Per comparison, the probability of each of its outcomes.
+Chances = Mapping[str, Mapping[Pattern, float]]
 
 # A comparison's outcome is which of its fields agree, so a mistyped name still agrees by half.
 COMPARISONS = {
@@ -43,10 +46,13 @@ OUTCOMES = {
     name: [fields for fields in PATTERNS if set(fields) <= set(compared)]
     for name, compared in COMPARISONS.items()
 }
+KINDS = ("one_person", "relatives", "strangers")
+# Relatives may share everything but these.
+PERSONAL_FIELDS = {"first_name", "birth_date"}
 LINKAGE_WEIGHTS = Layout(
     "UserData.LinkageWeights",
-    {"comparison": "string", "agreeing_fields": "string"}
-    | dict.fromkeys(("if_same", "if_different", "weight"), "double"),
+    {"comparison": "string", "agreeing_fields": "string", "weight": "double"}
+    | {f"if_{kind}": "double" for kind in KINDS},
     ("comparison", "agreeing_fields"),
 )
 _FITTING_STEPS = 300
@@ -59,35 +65,38 @@ _FILLER_ACCOUNTS = 100
 
 @dataclass(frozen=True)
 class LinkageModel:
-    """The odds that a random pair is one person, and each comparison's chances of its outcomes."""
+    """Per kind of pair: how many there are, and each comparison's chances of its outcomes."""
 
-    prior_odds: float
-    if_same: Mapping[str, Mapping[Pattern, float]]
-    if_different: Mapping[str, Mapping[Pattern, float]]
+    pairs: Mapping[str, float]
+    chances: Mapping[str, Chances]
 
-    def outcome_weight(self, comparison: str, outcome: Pattern) -> float:
-        """The evidence for one person, in bits."""
-        return log2(self.if_same[comparison][outcome] / self.if_different[comparison][outcome])
-
-    def weight(self, pattern: Pattern) -> float:
-        return sum(self.outcome_weight(name, _outcome(name, pattern)) for name in COMPARISONS)
+    def shares(self, pattern: Pattern) -> dict[str, float]:
+        """How likely a pair with this pattern is to be of each kind."""
+        expected = {
+            kind: self.pairs[kind] * _chance_of(pattern, self.chances[kind]) for kind in KINDS
+        }
+        if PERSONAL_FIELDS.intersection(pattern):
+            expected["relatives"] = 0.0
+        return {kind: pairs / sum(expected.values()) for kind, pairs in expected.items()}
 
     def probability(self, pattern: Pattern) -> float:
-        odds = self.prior_odds * 2 ** self.weight(pattern)
-        return odds / (1 + odds)
+        return self.shares(pattern)["one_person"]
+
+    def weight(self, pattern: Pattern) -> float:
+        """The odds of one person, in bits. Unlike the probability it still ranks sure pairs."""
+        one_person, *others = self.shares(pattern).values()
+        return log2(one_person / sum(others))
 
     def as_table(self) -> pa.Table:
-        rows = [
-            {
-                "comparison": name,
-                "agreeing_fields": ",".join(outcome),
-                "if_same": self.if_same[name][outcome],
-                "if_different": self.if_different[name][outcome],
-                "weight": self.outcome_weight(name, outcome),
-            }
-            for name in COMPARISONS
-            for outcome in OUTCOMES[name]
-        ]
+        """Each outcome's chances, and its weight in bits for one person against two."""
+        rows, others = [], KINDS[1:]
+        for name in COMPARISONS:
+            for outcome in OUTCOMES[name]:
+                row = {f"if_{kind}": self.chances[kind][name][outcome] for kind in KINDS}
+                other_pairs = sum(self.pairs[kind] * row[f"if_{kind}"] for kind in others)
+                if_two = other_pairs / sum(self.pairs[kind] for kind in others)
+                row["weight"] = log2(row["if_one_person"] / if_two)
+                rows.append(row | {"comparison": name, "agreeing_fields": ",".join(outcome)})
         return pa.Table.from_pylist(rows)
 
 
@@ -142,18 +151,37 @@ def count_patterns(groups: DataFrame, accounts: int) -> dict[Pattern, int]:
 
 
 def fit(pair_counts: Mapping[Pattern, int]) -> LinkageModel:
-    """Expectation maximisation, from the guess that pairs which mostly agree are one person."""
-    one_person = {fields: float(len(fields) >= len(FIELDS) - 1) for fields in PATTERNS}
+    """Alternate between sharing the pairs out over the kinds and describing each kind."""
+    shares = _first_guess(pair_counts)
     for _ in range(_FITTING_STEPS):
-        same = {fields: pair_counts[fields] * one_person[fields] for fields in PATTERNS}
-        different = {fields: pair_counts[fields] - same[fields] for fields in PATTERNS}
-        prior_odds = (sum(same.values()) + _HALF_A_PAIR) / (sum(different.values()) + _HALF_A_PAIR)
-        model = LinkageModel(prior_odds, _chances(same), _chances(different))
-        one_person = {fields: model.probability(fields) for fields in PATTERNS}
+        members = {
+            kind: {fields: pair_counts[fields] * shares[fields].get(kind, 0) for fields in PATTERNS}
+            for kind in KINDS
+        }
+        model = LinkageModel(
+            {kind: sum(members[kind].values()) + _HALF_A_PAIR for kind in KINDS},
+            {kind: _chances(members[kind]) for kind in KINDS},
+        )
+        shares = {fields: model.shares(fields) for fields in PATTERNS}
     return model
 
 
-def _chances(pairs: Mapping[Pattern, float]) -> dict[str, dict[Pattern, float]]:
+def _first_guess(pair_counts: Mapping[Pattern, int]) -> dict[Pattern, dict[str, float]]:
+    """Strangers get what chance explains, which in a large store is most of many a pattern."""
+    overall, guess = _chances(pair_counts), {}
+    for fields, pairs in pair_counts.items():
+        by_chance = sum(pair_counts.values()) * _chance_of(fields, overall)
+        explained = min(by_chance / max(pairs, 1), 1.0)
+        rest = "one_person" if PERSONAL_FIELDS.intersection(fields) else "relatives"
+        guess[fields] = {"strangers": explained, rest: 1 - explained}
+    return guess
+
+
+def _chance_of(pattern: Pattern, chances: Chances) -> float:
+    return prod(chances[name][_outcome(name, pattern)] for name in COMPARISONS)
+
+
+def _chances(pairs: Mapping[Pattern, float]) -> Chances:
     """How these pairs are shared out over each comparison's outcomes."""
     chances = {}
     for name in COMPARISONS:
@@ -173,7 +201,7 @@ def _without_fillers(people: DataFrame, accounts: int) -> DataFrame:
     fields = ["birth_date", "address", "phone"]
     values = people.select(F.explode(F.array(*fields)).alias("value"))
     limit = max(_FILLER_ACCOUNTS, int(accounts * _FILLER_SHARE))
-    fillers = HotKeys.find(values, ["value"], accounts, limit).hashes
+    fillers = HotKeys.find(values, ["value"], accounts, limit).parts
     return people.withColumns(
         {field: F.when(~F.xxhash64(field).isin(*fillers), F.col(field)) for field in fields}
     )

@@ -98,5 +98,5 @@ def _nearest(centres: list[Centre]) -> Column:
 
 
 def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`segment_users` of a data folder."""
+    """The documents of a data folder's user store, each in one of four segments."""
     return segment_users(load(spark, data_dir, STORED_USERS))

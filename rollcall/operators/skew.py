@@ -4,12 +4,14 @@ Adaptive execution splits a skewed join only if both sides come straight from a
 side is usually an aggregate, so hot keys are found first and salted explicitly.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollcall.functions.lookups import number_map
 from rollcall.session import shuffle_partitions
 
 # A key with more rows than this is split over several tasks. Sessions may override it.
@@ -17,15 +19,17 @@ HOT_ROWS_SETTING = "spark.rollcall.hotKeyRows"
 DEFAULT_HOT_ROWS = 50_000
 # A key outside the thousand largest holds under 0.1% of the rows, and takes the ordinary path.
 _MOST_HOT_KEYS = 1_000
+# Parts are hashed to tasks, which is even only if each task gets several.
+_PARTS_PER_TASK = 4
 _SALT = "__salt"
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hashes of the keys that are too large for one task."""
+    """The keys that are too large for one task: by hash, into how many parts each is split."""
 
     keys: tuple[str, ...]
-    hashes: tuple[int, ...]
+    parts: Mapping[int, int]
 
     @classmethod
     def find(
@@ -38,16 +42,18 @@ class HotKeys:
         """Count rows per key, unless a known ``row_count`` already rules hot keys out."""
         limit = hot_rows(rows) if limit is None else limit
         if row_count is not None and row_count <= limit:
-            return cls(tuple(keys), ())
+            return cls(tuple(keys), {})
         sizes = rows.groupBy(F.xxhash64(*keys).alias("hash")).count()
         largest = sizes.where(F.col("count") > limit).orderBy(F.desc("count")).take(_MOST_HOT_KEYS)
-        return cls(tuple(keys), tuple(row.hash for row in largest))
+        most = fan_out(rows)
+        parts = {key: min(_PARTS_PER_TASK * ceil(size / limit), most) for key, size in largest}
+        return cls(tuple(keys), parts)
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return bool(self.parts)
 
     def is_hot(self) -> Column:
-        return F.xxhash64(*self.keys).isin(*self.hashes)
+        return F.xxhash64(*self.keys).isin(*self.parts)
 
     def join(
         self, rows: DataFrame, lookup: DataFrame, spread_by: Sequence[str], how: str = "inner"
@@ -60,9 +66,9 @@ class HotKeys:
         """
         if not self:
             return rows.join(lookup, list(self.keys), how)
-        ways = F.when(self.is_hot(), fan_out(rows)).otherwise(1).cast("bigint")
-        spread = rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), ways))
-        copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), ways - 1)))
+        parts = F.when(self.is_hot(), number_map(self.parts, F.xxhash64(*self.keys))).otherwise(1)
+        spread = rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), parts))
+        copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), parts - 1)))
         return spread.join(copied, [*self.keys, _SALT], how).drop(_SALT)
 
 
@@ -72,8 +78,8 @@ def hot_rows(rows: DataFrame) -> int:
 
 
 def fan_out(rows: DataFrame) -> int:
-    """Into how many parts a hot key is split: enough for hashing to spread them evenly."""
-    return 4 * shuffle_partitions(rows.sparkSession)
+    """Into how many parts rows are split that should reach every task."""
+    return _PARTS_PER_TASK * shuffle_partitions(rows.sparkSession)
 
 
 def lookup_join(

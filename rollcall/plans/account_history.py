@@ -69,10 +69,10 @@ def contested_usernames(users: DataFrame) -> DataFrame:
 
 
 def profile_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`build_history` of a data folder."""
+    """The versions of every account in a data folder's user store."""
     return build_history(load(spark, data_dir, STORED_USERS), scratch_store(spark))
 
 
 def username_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`contested_usernames` of a data folder."""
+    """The usernames that several accounts claim in a data folder's user store."""
     return contested_usernames(load(spark, data_dir, STORED_USERS))

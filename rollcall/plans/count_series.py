@@ -95,15 +95,15 @@ def _window_start() -> Column:
 
 
 def gender_counts_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`count_rollup` of a data folder."""
+    """Hourly, daily and overall totals of a data folder's count store."""
     return count_rollup(load(spark, data_dir, STORED_COUNTS))
 
 
 def gender_counts_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`count_trend` of a data folder."""
+    """A data folder's count store as a gap-free minute series with running figures."""
     return count_trend(load(spark, data_dir, STORED_COUNTS))
 
 
 def signup_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`count_spikes` of a data folder."""
+    """The minutes with far more sign-ups than the hour before, in a data folder's count store."""
     return count_spikes(load(spark, data_dir, STORED_COUNTS))

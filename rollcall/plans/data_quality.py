@@ -96,20 +96,20 @@ def field_quality(users: DataFrame) -> DataFrame:
 
 
 def decode_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`payload_texts` of a data folder."""
+    """A data folder's payloads as text, with the undecodable ones flagged."""
     return payload_texts(load(spark, data_dir, MESSAGES))
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`schema_drift` of a data folder."""
+    """The keys and value types sent each day in a data folder's topic."""
     return schema_drift(load_spread(spark, data_dir, MESSAGES))
 
 
 def post_code_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`post_code_formats` of a data folder."""
+    """The post code formats of each country in a data folder's topic."""
     return post_code_formats(load_spread(spark, data_dir, MESSAGES))
 
 
 def stored_field_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`field_quality` of a data folder."""
+    """Nulls, blanks, variety and length of each text field in a data folder's user store."""
     return field_quality(load(spark, data_dir, STORED_USERS))

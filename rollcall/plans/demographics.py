@@ -80,20 +80,20 @@ def cohorts(users: DataFrame) -> DataFrame:
 
 
 def users_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`region_counts` of a data folder."""
+    """Accounts by gender, state and country in a data folder's user store."""
     return region_counts(load(spark, data_dir, STORED_USERS))
 
 
 def top_cities_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`top_cities` of a data folder."""
+    """Each country's five largest cities in a data folder's user store."""
     return top_cities(load(spark, data_dir, STORED_USERS))
 
 
 def age_gender_pyramid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`age_bands` of a data folder."""
+    """Accounts by age band and gender in a data folder's user store."""
     return age_bands(load(spark, data_dir, STORED_USERS))
 
 
 def registration_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`cohorts` of a data folder."""
+    """Monthly growth and returning accounts in a data folder's user store."""
     return cohorts(load(spark, data_dir, STORED_USERS))

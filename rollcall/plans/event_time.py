@@ -21,6 +21,7 @@ from rollcall.operators.payloads import parse_messages
 from rollcall.sources.datasets import load, load_spread
 
 CANDIDATE_DELAYS = (0, 30, 60, 120, 300, 900, 3600, 86400)
+_ZONE_STEP_MINUTES = 15
 
 
 def preview_windows(
@@ -69,6 +70,40 @@ def true_time_counts(messages: DataFrame, producers: DataFrame) -> DataFrame:
     return flatten_window(corrected.groupBy(event_window()).agg(*sums(*COUNTS, "shifted_count")))
 
 
+def clock_offsets(messages: DataFrame, producers: DataFrame) -> DataFrame:
+    """Measure how far each producer's clock is ahead, and compare that with the recorded offset.
+
+    Every zoneless event time votes for its lead over the broker's time, to the nearest quarter of
+    an hour. The commonest vote wins, so late events and stray clocks don't shift the result.
+    """
+    lead = F.unix_micros("event_time") - F.unix_micros("msg_timestamp")
+    vote = F.floor(lead / (_ZONE_STEP_MINUTES * MINUTE * MICROS) + 0.5) * _ZONE_STEP_MINUTES
+    recorded = F.col("clock_offset_minutes")
+    status = (
+        F.when(recorded.isNull(), "unrecorded")
+        .when(recorded == F.col("winner.minutes"), "confirmed")
+        .otherwise("contradicted")
+    )
+    return (
+        parse_messages(messages.where(F.isnotnull("producer_id")), ["timestamp", "event_time"])
+        .where(F.isnotnull("event_time") & ~names_zone(F.col("timestamp")))
+        .groupBy("producer_id", vote.alias("minutes"))
+        .agg(F.count("*").alias("votes"))
+        .groupBy("producer_id")
+        .agg(F.sum("votes").alias("votes"), F.max(F.struct("votes", "minutes")).alias("winner"))
+        .join(producers, "producer_id", "left")
+        .select(
+            "producer_id",
+            "host_name",
+            F.col("votes").alias("message_count"),
+            F.col("winner.minutes").alias("measured_minutes"),
+            (F.col("winner.votes") / F.col("votes")).alias("agreeing_share"),
+            recorded.alias("recorded_minutes"),
+            status.alias("status"),
+        )
+    )
+
+
 def lateness_losses(messages: DataFrame, delays: Sequence[int] = CANDIDATE_DELAYS) -> DataFrame:
     """What is lost if windows close this many seconds after their end, for each candidate delay.
 
@@ -99,21 +134,26 @@ def lateness_losses(messages: DataFrame, delays: Sequence[int] = CANDIDATE_DELAY
 
 
 def first_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`preview_windows` of a data folder."""
+    """The counts of the 20 earliest minutes in a data folder's topic."""
     return preview_windows(load_spread(spark, data_dir, MESSAGES))
 
 
 def replay_trigger_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`trigger_counts` of a data folder."""
+    """The rows that a once-a-minute counting job would store for a data folder's topic."""
     return trigger_counts(load_spread(spark, data_dir, MESSAGES))
 
 
 def clock_corrected_gender_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`true_time_counts` of a data folder."""
+    """Minute counts of a data folder's topic, with the producers' clocks corrected."""
     messages = load_spread(spark, data_dir, MESSAGES)
     return true_time_counts(messages, load(spark, data_dir, PRODUCERS))
 
 
+def producer_clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The measured and the recorded clock offset of each producer in a data folder."""
+    return clock_offsets(load_spread(spark, data_dir, MESSAGES), load(spark, data_dir, PRODUCERS))
+
+
 def lateness_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`lateness_losses` of a data folder."""
+    """The messages and windows of a data folder's topic that each closing delay would lose."""
     return lateness_losses(load_spread(spark, data_dir, MESSAGES))

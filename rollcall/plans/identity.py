@@ -115,15 +115,15 @@ def _shared(uses: DataFrame, size: int) -> DataFrame:
 
 
 def similar_user_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`similar_accounts` of a data folder."""
+    """The pairs of accounts in a data folder's user store that look like one person."""
     return similar_accounts(load(spark, data_dir, STORED_USERS))
 
 
 def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`resolve_identities` of a data folder."""
+    """The identity, by shared phones, of every account in a data folder's user store."""
     return resolve_identities(load(spark, data_dir, STORED_USERS))
 
 
 def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`erasure_neighbours` of a data folder."""
+    """The accounts to review before acting on a data folder's erasure requests."""
     return erasure_neighbours(load(spark, data_dir, STORED_USERS), load(spark, data_dir, REQUESTS))

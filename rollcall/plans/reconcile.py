@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.people import has_gender
 from rollcall.functions.times import MINUTE, floor_time
-from rollcall.layouts import COUNTS, MESSAGES, STORED_COUNTS, STORED_USERS
+from rollcall.layouts import COUNTS, MESSAGES, POSITION, STORED_COUNTS, STORED_USERS
 from rollcall.operators.counts import sums
 from rollcall.operators.payloads import parse_messages
 from rollcall.sources.datasets import load, load_spread
@@ -20,7 +20,13 @@ def check_user_store(messages: DataFrame, users: DataFrame) -> DataFrame:
 
     An id that reached the topic only after the store's last write is ``pending``, not ``missing``.
     """
-    sent = parse_messages(messages, ["id"]).select("id", "msg_timestamp")
+    return trace_ids(messages, users).drop("first_message")
+
+
+def trace_ids(messages: DataFrame, users: DataFrame) -> DataFrame:
+    """The rows of `check_user_store`, with the time and position of each id's ``first_message``."""
+    place = ("msg_timestamp", *POSITION)
+    sent = parse_messages(messages, ["id"]).select("id", *place)
     last_write = users.agg(F.max("stored_at")).scalar()
     message_count, doc_count = F.col("message_count"), F.col("doc_count")
     status = (
@@ -38,8 +44,9 @@ def check_user_store(messages: DataFrame, users: DataFrame) -> DataFrame:
             F.count("msg_timestamp").alias("message_count"),
             F.count_if(F.isnull("msg_timestamp")).alias("doc_count"),
             F.min("msg_timestamp").alias("first_sent"),
+            F.min(F.when(F.isnotnull("msg_timestamp"), F.struct(*place))).alias("first_message"),
         )
-        .select("id", message_count, doc_count, status.alias("status"))
+        .select("id", message_count, doc_count, status.alias("status"), "first_message")
     )
 
 
@@ -74,12 +81,12 @@ def check_count_store(counts: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def reconcile_topic_with_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`check_user_store` of a data folder."""
+    """Which events of a data folder's topic its user store lost or doubled."""
     messages = load_spread(spark, data_dir, MESSAGES)
     return check_user_store(messages, load(spark, data_dir, STORED_USERS))
 
 
 def reconcile_counts_with_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`check_count_store` of a data folder."""
+    """In which minutes a data folder's count store disagrees with its user store."""
     counts, users = load(spark, data_dir, STORED_COUNTS), load(spark, data_dir, STORED_USERS)
     return check_count_store(counts, users)

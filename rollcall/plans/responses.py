@@ -56,5 +56,5 @@ def flatten_all_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def producer_run_yield(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`run_yield` of a data folder."""
+    """Calls, failures and usable profiles per producer run in a data folder's responses."""
     return run_yield(load_spread(spark, data_dir, RESPONSES))

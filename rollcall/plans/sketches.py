@@ -96,15 +96,15 @@ def frequent_senders(messages: DataFrame, share: float = 0.01) -> DataFrame:
 
 
 def approx_distinct_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`sketch_accounts` of a data folder."""
+    """About how many accounts a data folder's topic has per hour, per day and overall."""
     return sketch_accounts(load_spread(spark, data_dir, MESSAGES), scratch_store(spark))
 
 
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`delay_quantiles` of a data folder."""
+    """About how long each producer's events took to reach a data folder's topic."""
     return delay_quantiles(load_spread(spark, data_dir, MESSAGES))
 
 
 def approx_frequent_senders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`frequent_senders` of a data folder."""
+    """The accounts and mail domains behind 1% or more of a data folder's topic."""
     return frequent_senders(load_spread(spark, data_dir, MESSAGES))

@@ -122,15 +122,15 @@ def _with_rewinds(commits: DataFrame, commit_count: int) -> DataFrame:
 
 
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`offset_gaps` of a data folder."""
+    """The offsets missing from a data folder's topic, to see before trusting a replay."""
     return offset_gaps(load(spark, data_dir, MESSAGES))
 
 
 def producer_silences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`silences` of a data folder."""
+    """When the producers of a data folder sent nothing for five minutes or more."""
     return silences(load(spark, data_dir, MESSAGES), load(spark, data_dir, PRODUCERS))
 
 
 def consumer_lag_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`lag_history` of a data folder."""
+    """The lag and the rewinds of a data folder's consumers, commit by commit."""
     return lag_history(load(spark, data_dir, COMMITS), load(spark, data_dir, MESSAGES))

@@ -34,6 +34,9 @@ class Folder:
     def is_file(self) -> bool:
         return self.file_system.isFile(self.hadoop_path)
 
+    def file_count(self) -> int:
+        return self.file_system.getContentSummary(self.hadoop_path).getFileCount()
+
     def create(self) -> "Folder":
         self.file_system.mkdirs(self.hadoop_path)
         return self

@@ -1,12 +1,12 @@
 """Positions in a topic: for each partition, the first offset that is still to be read."""
 
-import json
 import time
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollcall.functions.lookups import number_map
 from rollcall.functions.times import MICROS
 from rollcall.layouts import COMMITS
 from rollcall.sources.folders import Folder
@@ -28,18 +28,10 @@ def starting_positions(checkpoint: Folder, find: Callable[[], Positions]) -> Pos
     return dict(checkpoint.decide_once("start.json", lambda: [*find().items()]))
 
 
-def position_of(positions: Positions) -> Column:
-    """The position of a message's partition, or null if it has none."""
-    partitions, offsets = (
-        F.from_json(F.lit(json.dumps(list(numbers))), "array<bigint>")
-        for numbers in (positions.keys(), positions.values())
-    )
-    return F.try_element_at(F.map_from_arrays(partitions, offsets), "msg_partition")
-
-
 def at_or_after(positions: Positions) -> Column:
     """Whether a message is still to be read. A partition without a position is read whole."""
-    return F.coalesce(F.col("msg_offset") >= position_of(positions), F.lit(True))
+    start = number_map(positions, F.col("msg_partition"))
+    return F.coalesce(F.col("msg_offset") >= start, F.lit(True))
 
 
 class CommitLog:

@@ -105,7 +105,10 @@ class FolderTable:
         return self.read()
 
     def superseded(self) -> list[str]:
-        """The paths of segments that are no longer read, for a retention job to remove."""
+        """The paths of segments that are no longer read, for a retention job to remove.
+
+        What the latest write replaced is spared until the next, since its batch may run again.
+        """
         current = self.segments.current()
         if not current:
             return []
@@ -190,7 +193,8 @@ class Collection:
         self._write(rows, "append")
 
     def replace(self, rows: DataFrame) -> DataFrame:
-        self._write(rows, "overwrite")
+        # The connector empties the collection first, and the rows may be a query on it.
+        self._write(materialize(rows), "overwrite")
         return self.read()
 
     def _write(self, rows: DataFrame, mode: str) -> None:

@@ -11,16 +11,11 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollcall.functions.lookups import number_map
 from rollcall.layouts import MESSAGES, TOPIC_NAME
 from rollcall.sources.files import file_reader, spread_lone_file, stream_files, write_files
 from rollcall.sources.folders import Folder
-from rollcall.sources.positions import (
-    Positions,
-    at_or_after,
-    end_positions,
-    position_of,
-    starting_positions,
-)
+from rollcall.sources.positions import Positions, at_or_after, end_positions, starting_positions
 from rollcall.sources.segments import Segments
 
 # Small row groups let many tasks parse one file, so that even a batch of few files is parallel.
@@ -54,6 +49,7 @@ class FolderTopic:
     file_format: str = "parquet"
     name: str = TOPIC_NAME
     batch_files: int | None = None
+    most_partitions: int = 8_192
 
     @property
     def spark(self) -> SparkSession:
@@ -98,15 +94,16 @@ class FolderTopic:
 
     def _enveloped(self, messages: DataFrame, ends: Positions) -> DataFrame:
         # The low 33 bits of Spark's increasing id number the rows of a task from 0.
-        placed = messages.withColumns(
+        placed = messages.coalesce(self.most_partitions).withColumns(
             {
                 "msg_partition": F.spark_partition_id().cast("bigint"),
                 "place": F.monotonically_increasing_id().bitwiseAND(2**33 - 1),
             }
         )
+        end = F.zeroifnull(number_map(ends, F.col("msg_partition")))
         return placed.select(
             "msg_partition",
-            (F.coalesce(position_of(ends), F.lit(0)) + F.col("place")).alias("msg_offset"),
+            (end + F.col("place")).alias("msg_offset"),
             F.lit(self.name).alias("topic"),
             F.lit(None).cast("binary").alias("msg_key"),
             "msg_value",
@@ -121,8 +118,8 @@ class KafkaTopic:
     """A Kafka topic, through Spark's Kafka connector. ``options`` go to it as they are.
 
     ``partitions`` is needed only to start from saved positions, where the connector wants every
-    partition named. The connector may send a message again after a failure; it then carries the
-    same event id.
+    partition named. It stops at a position that has expired unless ``failOnDataLoss`` is false.
+    After a failure it may send a message again, which then carries the same event id.
     """
 
     spark: SparkSession

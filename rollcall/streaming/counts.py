@@ -22,7 +22,7 @@ from rollcall.operators.payloads import parse_messages
 from rollcall.session import cached
 from rollcall.sources.stores import Store
 from rollcall.sources.topics import Topic
-from rollcall.streaming.replay import replay
+from rollcall.streaming.replay import replay, replay_in_order
 from rollcall.streaming.runner import Run, start_stateful, start_stateless
 
 PARTIAL_COUNTS = Layout(
@@ -141,7 +141,8 @@ def sum_partial_counts(store: Store) -> DataFrame:
 
 def stream_batch_gender_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-batch counts of a data folder's topic, summed per minute."""
-    return flatten_window(sum_partial_counts(replay(spark, data_dir, start_batch_counts)))
+    store = replay_in_order(spark, data_dir, start_batch_counts)
+    return flatten_window(sum_partial_counts(store))
 
 
 def stream_stateful_gender_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,5 +159,5 @@ def stream_sliding_gender_counts(spark: SparkSession, data_dir: str) -> DataFram
 
 def stream_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minutes that became final while a data folder's topic was played."""
-    store = replay(spark, data_dir, start_closed_counts)
+    store = replay_in_order(spark, data_dir, start_closed_counts)
     return flatten_window(store.table(CLOSED_COUNTS).read())

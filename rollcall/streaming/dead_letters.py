@@ -45,10 +45,12 @@ def start_guarded_ingest(
 def replay_dead_letters(store: Store, dead_letters: Folder) -> None:
     """Write the batches that were set aside to the user store.
 
-    Each goes in under its original id, so a batch that did get through, wholly or in part, or
-    that was replayed before, is not stored again.
+    Each goes in under its original id, so a batch that did get through, wholly or in part, is not
+    stored twice. It is then ticked off, and later replays pass it by.
     """
     users, set_aside = store.table(USERS), FolderTable(dead_letters, DEAD_LETTERS)
+    done = dead_letters / "_replayed"
     for segment in reversed(set_aside.segments.current()):
-        marks = {"route": F.lit("replayed"), "stored_at": F.current_timestamp()}
-        users.append(set_aside.read_segments(segment).withColumns(marks), segment.label)
+        if not done.read_note(segment.label):
+            users.append(as_documents(set_aside.read_segments(segment), "replayed"), segment.label)
+            done.write_note(segment.label, True)

@@ -14,7 +14,7 @@ from rollcall.sources.topics import Topic
 from rollcall.streaming.replay import catch_up
 from rollcall.streaming.runner import Run, start_stateless
 
-# Stored users, with where each came from. `route` is `replayed` for former dead letters.
+# Stored users, with where each came from. `route` is `direct`, or names the repair it took.
 USERS = Layout(
     "UserData.User",
     STORED_USERS.columns | POSITION_COLUMNS | {"msg_timestamp": "timestamp", "route": "string"},
@@ -35,10 +35,10 @@ OLD_USER_SCHEMA = (
 )
 
 
-def as_documents(users: DataFrame) -> DataFrame:
-    """Give parsed messages the user store's own columns."""
-    own = {"doc_id": document_id(), "stored_at": F.current_timestamp(), "route": F.lit("direct")}
-    return users.withColumns(own).select(*USERS.columns)
+def as_documents(users: DataFrame, route: str = "direct") -> DataFrame:
+    """Give parsed messages the user store's own columns, in place of their payloads."""
+    own = {"doc_id": document_id(), "stored_at": F.current_timestamp(), "route": F.lit(route)}
+    return users.withColumns(own).drop("msg_key", "msg_value")
 
 
 def start_ingest(topic: Topic, store: Store, run: Run) -> StreamingQuery:

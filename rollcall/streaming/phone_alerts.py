@@ -19,7 +19,7 @@ from rollcall.operators.skew import HotKeys, lookup_join
 from rollcall.session import cached
 from rollcall.sources.stores import FolderStore, Store
 from rollcall.sources.topics import Topic
-from rollcall.streaming.replay import replay
+from rollcall.streaming.replay import replay_in_order
 from rollcall.streaming.runner import Run, start_stateless
 
 ALERTS = Layout(
@@ -125,4 +125,4 @@ def _alerts(uses: DataFrame, size: int, spans: DataFrame, look_back: int) -> Dat
 
 def stream_shared_phone_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alert table after a data folder's topic has been played."""
-    return replay(spark, data_dir, start_phone_alerts).table(ALERTS).read()
+    return replay_in_order(spark, data_dir, start_phone_alerts).table(ALERTS).read()

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,15 +83,29 @@ def play(messages: DataFrame, delivery: Column, consumer: Consumer, store: Folde
                 query.stop()
 
 
-def replay(spark: SparkSession, data_dir: str, consumer: Consumer) -> FolderStore:
-    """Play a data folder's topic to a consumer in several batches; return what it stored."""
+def replay_in_order(spark: SparkSession, data_dir: str, consumer: Consumer) -> FolderStore:
+    """Play a data folder's topic in several batches, oldest first; return what was stored."""
     delivery, store = by_arrival(load(spark, data_dir, MESSAGES)), scratch_store(spark)
     play(load_spread(spark, data_dir, MESSAGES), delivery, consumer, store)
     return store
 
 
-def catch_up(spark: SparkSession, data_dir: str, consumer: Consumer) -> FolderStore:
+def replay(spark: SparkSession, data_dir: str, consumer: Consumer) -> FolderStore:
+    """Like `replay_in_order`, for a consumer that takes messages in any order.
+
+    A large export needn't be copied for that: its own files make the batches.
+    """
+    batch_files = ceil(locate(spark, data_dir, MESSAGES).file_count() / BATCHES)
+    if batch_files > spark.sparkContext.defaultParallelism:
+        return catch_up(spark, data_dir, consumer, batch_files)
+    return replay_in_order(spark, data_dir, consumer)
+
+
+def catch_up(
+    spark: SparkSession, data_dir: str, consumer: Consumer, batch_files: int | None = None
+) -> FolderStore:
     """Let a consumer stream a data folder's topic where it lies; return what it stored."""
-    topic, store = FolderTopic(locate(spark, data_dir, MESSAGES)), scratch_store(spark)
+    topic = FolderTopic(locate(spark, data_dir, MESSAGES), batch_files=batch_files)
+    store = scratch_store(spark)
     finish(consumer(topic, store, scratch_run(spark)))
     return store

@@ -57,7 +57,8 @@ def start_resumed_counts(
     whether a minute was ``kept`` as it was, ``updated``, or ``inserted`` by the backlog.
     """
     table = store.table(MERGED_COUNTS)
-    table.replace(fold_partial_counts(counts).withColumn("action", F.lit("kept")), label="start")
+    if table.is_new():
+        table.replace(fold_partial_counts(counts).withColumn("action", F.lit("kept")))
 
     def merge(messages: DataFrame, batch_id: str) -> None:
         with cached(count_by_window(parse_messages(messages, COUNTED_FIELDS))) as backlog:

@@ -3,6 +3,7 @@
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 from itertools import combinations
+from math import prod
 from random import Random
 from statistics import fmean
 
@@ -96,6 +97,17 @@ def test_the_forecast_learns_nothing_from_the_day_it_is_tested_on(spark):
     assert not forecasts([NOON, at(hours=3)])
 
 
+def test_a_burst_is_flattened_and_steady_hours_are_left_alone(spark):
+    steady = [at(days=day, hours=hour) for day in range(5) for hour in (-9, -9, -9, 1, 4, 4)]
+    times = steady + [at(days=1, hours=2)] * 200
+    messages = frame(spark, MESSAGES, [sent(n, time) for n, time in enumerate(times)])
+    for row in records(forecast.forecast_last_day(messages).where("series = 'total'")):
+        if row["hour_start"] == at(days=4, hours=2):
+            assert row["baseline_count"] / 2 < row["forecast_count"] < row["baseline_count"]
+        else:
+            assert row["forecast_count"] == row["actual_count"]
+
+
 def test_segments_are_a_fixed_point_and_tighter_than_age_quartiles(spark, data_dir):
     result = segments.user_segments(spark, data_dir)
     assert bag(result, "doc_id", "age_years", "tenure_years") == ask(
@@ -136,7 +148,7 @@ def test_pairs_are_counted_by_pattern_as_if_each_were_compared(spark, awkward_di
     assert Counter(linkage.count_patterns(linkage.shared_values(people), len(rows))) == compared
 
 
-def test_linkage_finds_planted_second_accounts(spark, store, easily_hot):
+def test_linkage_finds_planted_second_accounts_but_no_relatives(spark, store, easily_hot):
     random = Random(9)
 
     def stranger():
@@ -151,9 +163,11 @@ def test_linkage_finds_planted_second_accounts(spark, store, easily_hot):
     people = [stranger() for _ in range(1_200)]
     returning = [old | dict(random.sample(list(stranger().items()), 1)) for old in people[:150]]
     lazy = [stranger() | {"dob": "1970-01-01", "address": "n/a", "phone": "1"} for _ in range(600)]
-    users = [
-        document(n, email=f"{n:04}", **person) for n, person in enumerate(people + returning + lazy)
+    relatives = [
+        stranger() | {field: kin[field] for field in ("last_name", "phone")} for kin in people[-90:]
     ]
+    everyone = people + returning + lazy + relatives
+    users = [document(n, email=f"{n:04}", **person) for n, person in enumerate(everyone)]
     linked = linkage.link_accounts(frame(spark, STORED_USERS, users), store)
     found = set(bag(linked, "account_a", "account_b"))
     planted = {(f"{n:04}", f"{n + 1_200:04}") for n in range(150)}
@@ -165,3 +179,19 @@ def test_linkage_finds_planted_second_accounts(spark, store, easily_hot):
     names = [weights["name", part] for part in ("first_name,last_name", "last_name", "first_name")]
     assert names[0] > names[1] > names[2] > 0 > weights["name", ""]
     assert weights["address", "address"] > weights["phone", "phone"] > 0 > weights["phone", ""]
+
+
+def test_the_fit_is_calibrated_when_chance_pairs_vastly_outnumber_true_ones():
+    def pair_counts(total, *chances):
+        agreeing = dict(zip(linkage.FIELDS, chances))
+        return {
+            fields: round(total * prod(p if f in fields else 1 - p for f, p in agreeing.items()))
+            for fields in linkage.PATTERNS
+        }
+
+    strangers = pair_counts(1e16, 4e-4, 2e-4, 4e-5, 1e-11, 1e-11)
+    one_person = pair_counts(1e7, *[0.7] * 5)
+    both = {fields: strangers[fields] + one_person[fields] for fields in linkage.PATTERNS}
+    model = linkage.fit(both)
+    for fields, pairs in both.items():
+        assert model.probability(fields) == pytest.approx(one_person[fields] / pairs, abs=0.02)

@@ -3,12 +3,13 @@
 import json
 import uuid
 from collections import defaultdict
+from dataclasses import replace
 
-from rollcall.layouts import EVENT_KEYS, RESPONSES
+from rollcall.layouts import EVENT_KEYS, POSITION, RESPONSES
 from rollcall.operators.profiles import REJECTS, check_responses, complete_profiles
 from rollcall.plans import stages
 from rollcall.streaming.producer import published_messages, start_producer
-from tests.builders import at, event, frame, profile, response, write_data
+from tests.builders import at, event, frame, message, profile, response, write_data
 from tests.compare import bag, records
 
 LOCATION = profile()["location"]
@@ -89,6 +90,15 @@ def test_crashes_and_late_copies_publish_nothing_twice_and_change_no_id(rig):
     assert all(sorted(found) == list(range(len(found))) for found in offsets.values())
 
 
+def test_many_tasks_publish_to_a_bounded_number_of_partitions(spark, rig):
+    rig.send(message(41, None))
+    six_tasks = spark.range(0, 12, 1, 6)
+    messages = six_tasks.selectExpr("X'61' msg_value", "id producer_id", "id source_id")
+    replace(rig.topic, most_partitions=2).publish(messages, "once")
+    expected = [(0, offset) for offset in range(41, 48)] + [(1, offset) for offset in range(6)]
+    assert sorted(bag(rig.topic.read(), *POSITION).elements()) == expected
+
+
 def test_views_with_random_ids_have_one_valid_id_per_response(spark, tmp_path):
     responses = [response(1, [profile()])] * 2 + [response(2, [profile()]), response(3, None)]
     data_dir = write_data(tmp_path, {RESPONSES.name: responses})

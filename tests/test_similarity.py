@@ -54,8 +54,8 @@ def test_a_large_block_with_a_common_last_name(spark):
     firsts = {"".join(random.choices("abcde", k=random.randrange(1, 8))) for _ in range(1_300)}
     names = pa.table({"block": [0] * len(firsts), "name": [f"{first} elm" for first in firsts]})
     pairs = bag(similarity.near_names(spark.createDataFrame(names), ["block"]), "name_a", "name_b")
-    near = [[f"{a} elm", f"{b} elm"] for a, b in combinations(sorted(firsts), 2) if edits(a, b) <= 2]
-    assert sorted(map(sorted, pairs.elements())) == near
+    near = (pair for pair in combinations(sorted(firsts), 2) if edits(*pair) <= 2)
+    assert sorted(map(sorted, pairs.elements())) == [[f"{a} elm", f"{b} elm"] for a, b in near]
 
 
 def assert_all_similar_pairs(spark, data_dir):

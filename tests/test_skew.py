@@ -35,7 +35,7 @@ def test_a_salted_join_equals_the_plain_one(spark, rows, easily_hot, how):
 
 def test_no_task_gets_a_hot_key_whole(spark, rows):
     hot = HotKeys.find(rows, ["key"], limit=100)
-    assert len(hot.hashes) == 2
+    assert len(hot.parts) == 2
     with session_settings(spark, PLAIN_SHUFFLES):
         joined = hot.join(rows, rows.groupBy("key").count(), ["place"], "left")
         tasks = bag(joined.withColumn("task", F.spark_partition_id()), "task")

@@ -7,13 +7,14 @@ from unittest.mock import patch
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from rollcall.layouts import COMMITS, STORED_COUNTS
+from rollcall.layouts import COMMITS, MESSAGES, STORED_COUNTS
 from rollcall.sources.positions import CommitLog
 from rollcall.sources.stores import FolderTable
 from rollcall.streaming import counts, follow, ingest, resume
 from rollcall.streaming.dead_letters import DEAD_LETTERS, replay_dead_letters, start_guarded_ingest
 from rollcall.streaming.distinct_events import DISTINCT_COUNTS, start_distinct_counts
 from rollcall.streaming.phone_alerts import ALERTS, start_phone_alerts
+from rollcall.streaming.replay import replay
 from rollcall.streaming.sessions import SESSIONS, start_sessions
 from tests.builders import NOON, at, frame, message, sent
 from tests.compare import bag, records
@@ -167,3 +168,13 @@ def test_phone_uses_count_for_ten_minutes_and_are_then_forgotten(rig):
     assert rig.rows(ALERTS, "account", "other_accounts") == [("c", 2)]
     remembered = FolderTable.open(rig.run.checkpoint / "recent_phone_uses").read()
     assert bag(remembered, "account") == {("d",): 1}
+
+
+@pytest.mark.parametrize("files_per_core", [0, 4])
+def test_an_export_is_replayed_in_three_batches(spark, tmp_path, files_per_core):
+    files = max(files_per_core * spark.sparkContext.defaultParallelism, 1)
+    messages = frame(spark, MESSAGES, [sent(n, at(seconds=n)) for n in range(30 * files)])
+    messages.repartition(files, "msg_offset").write.parquet(str(tmp_path / "user_messages.parquet"))
+    exported = replay(spark, str(tmp_path), follow.start_export).table(MESSAGES)
+    assert len(exported.segments.current()) == 3
+    assert bag(exported.read()) == bag(messages)
