@@ -68,7 +68,9 @@ class HotKeys:
             return rows.join(lookup, list(self.keys), how)
         parts = F.when(self.is_hot(), number_map(self.parts, F.xxhash64(*self.keys))).otherwise(1)
         spread = rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), parts))
-        copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), parts - 1)))
+        # Equal numbers of different types have different hashes.
+        alike = lookup.withColumns({k: F.col(k).cast(rows.schema[k].dataType) for k in self.keys})
+        copied = alike.withColumn(_SALT, F.explode(F.sequence(F.lit(0), parts - 1)))
         return spread.join(copied, [*self.keys, _SALT], how).drop(_SALT)
 
 

@@ -24,6 +24,7 @@ _WRITE_SETTINGS = {
     "spark.sql.maxConcurrentOutputFileWriters": "16",
 }
 _LEAST_BYTES_PER_TASK = 256 * 1024
+_BATCH_BYTES_PER_CORE = 1024**3
 
 
 def write_files(
@@ -40,13 +41,24 @@ def file_reader(spark: SparkSession, schema: str, file_format: str) -> DataFrame
 
 
 def stream_files(
-    source: Folder, schema: str, file_format: str = "parquet", batch_files: int | None = None
+    source: Folder,
+    schema: str,
+    file_format: str = "parquet",
+    batch_files: int | None = None,
+    whole_backlog: bool = False,
 ) -> DataFrame:
-    """Stream the files that land anywhere below a folder, or the rows of a single file."""
+    """Stream the files that land anywhere below a folder, or the rows of a single file.
+
+    A backlog is worked off in batches of ``batch_files``, or else of a gigabyte per core, so that
+    what a batch caches fits the cluster and a failure repeats little.
+    """
     reader = source.spark.readStream.format(file_format).schema(schema)
     reader = reader.options(recursiveFileLookup="true", **FORMAT_OPTIONS[file_format])
     if batch_files is not None:
         reader = reader.option("maxFilesPerTrigger", batch_files)
+    elif not whole_backlog:
+        cores = source.spark.sparkContext.defaultParallelism
+        reader = reader.option("maxBytesPerTrigger", cores * _BATCH_BYTES_PER_CORE)
     if source.is_file():
         # The file source takes a folder or a glob, so a file is named by a glob of one choice.
         parent, slash, name = source.path.rpartition("/")

@@ -43,12 +43,17 @@ class Topic(Protocol):
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """Messages as files below a folder. ``batch_files`` limits how many one batch reads."""
+    """Messages as files below a folder, which are read in the order they were written.
+
+    ``batch_files`` limits how many one batch reads. With ``whole_backlog`` a batch takes all that
+    have arrived, as jobs that depend on order need when the files are in none.
+    """
 
     folder: Folder
     file_format: str = "parquet"
     name: str = TOPIC_NAME
     batch_files: int | None = None
+    whole_backlog: bool = False
     most_partitions: int = 8_192
 
     @property
@@ -61,7 +66,9 @@ class FolderTopic:
         return reader.load(self._existing().path, recursiveFileLookup="true")
 
     def stream(self, positions: Positions | None = None) -> DataFrame:
-        messages = stream_files(self._existing(), MESSAGES.ddl, self.file_format, self.batch_files)
+        messages = stream_files(
+            self._existing(), MESSAGES.ddl, self.file_format, self.batch_files, self.whole_backlog
+        )
         if self.file_format == "parquet":
             messages = spread_lone_file(messages, self.folder)
         return messages.where(at_or_after(positions)) if positions else messages

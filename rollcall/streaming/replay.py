@@ -26,7 +26,7 @@ class Playback:
     """An empty folder topic, and the messages that are waiting to arrive in it."""
 
     def __init__(self, messages: DataFrame, delivery: Column, folder: Folder):
-        self.topic = FolderTopic((folder / "topic").create())
+        self.topic = FolderTopic((folder / "topic").create(), whole_backlog=True)
         self._waiting_room = folder / "waiting"
         numbered = messages.withColumn(_DELIVERY, delivery)
         write_files(numbered, self._waiting_room, "parquet", [_DELIVERY], **TOPIC_FILE_OPTIONS)
@@ -97,15 +97,13 @@ def replay(spark: SparkSession, data_dir: str, consumer: Consumer) -> FolderStor
     """
     batch_files = ceil(locate(spark, data_dir, MESSAGES).file_count() / BATCHES)
     if batch_files > spark.sparkContext.defaultParallelism:
-        return catch_up(spark, data_dir, consumer, batch_files)
+        return catch_up(spark, data_dir, consumer, batch_files=batch_files)
     return replay_in_order(spark, data_dir, consumer)
 
 
-def catch_up(
-    spark: SparkSession, data_dir: str, consumer: Consumer, batch_files: int | None = None
-) -> FolderStore:
+def catch_up(spark: SparkSession, data_dir: str, consumer: Consumer, **batching) -> FolderStore:
     """Let a consumer stream a data folder's topic where it lies; return what it stored."""
-    topic = FolderTopic(locate(spark, data_dir, MESSAGES), batch_files=batch_files)
+    topic = FolderTopic(locate(spark, data_dir, MESSAGES), **batching)
     store = scratch_store(spark)
     finish(consumer(topic, store, scratch_run(spark)))
     return store

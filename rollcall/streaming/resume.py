@@ -85,11 +85,13 @@ def _start_from(log: CommitLog, topic: Topic, handle: BatchHandler, run: Run) ->
 def resume_ingest_from_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users stored by resuming the ingest job of a data folder."""
     job = partial(start_resumed_ingest, commits=load(spark, data_dir, COMMITS))
-    return catch_up(spark, data_dir, job).table(USERS).read().select(*POSITION, *USER_FIELDS)
+    store = catch_up(spark, data_dir, job, whole_backlog=True)
+    return store.table(USERS).read().select(*POSITION, *USER_FIELDS)
 
 
 def resume_and_merge_gender_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count table after resuming the counting job of a data folder."""
     commits, counts = load(spark, data_dir, COMMITS), load(spark, data_dir, STORED_COUNTS)
     job = partial(start_resumed_counts, commits=commits, counts=counts)
-    return flatten_window(catch_up(spark, data_dir, job).table(MERGED_COUNTS).read())
+    store = catch_up(spark, data_dir, job, whole_backlog=True)
+    return flatten_window(store.table(MERGED_COUNTS).read())

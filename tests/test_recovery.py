@@ -2,6 +2,7 @@
 
 from functools import partial
 from random import Random
+from unittest.mock import patch
 
 import pytest
 
@@ -11,10 +12,15 @@ from rollcall.sources.datasets import load
 from rollcall.sqltext import sql_text
 from rollcall.streaming import counts, ingest, resume
 from rollcall.streaming.current_profiles import PROFILES, start_current_profiles
-from rollcall.streaming.distinct_events import DISTINCT_COUNTS, start_distinct_counts
+from rollcall.streaming.distinct_events import (
+    DISTINCT_COUNTS,
+    start_distinct_counts,
+    stream_distinct_event_counts,
+)
 from rollcall.streaming.newcomers import HOURLY_ACCOUNTS, start_newcomer_counts
 from rollcall.streaming.phone_alerts import ALERTS, start_phone_alerts
 from rollcall.streaming.sessions import SESSIONS, start_sessions
+from rollcall.streaming.system import profiles_to_counts_end_to_end
 from rollcall.streaming.top_countries import BOARD, start_country_board
 from tests.awkward import awkward_tables
 from tests.compare import ask_duckdb, assert_matches_sql
@@ -101,3 +107,16 @@ def test_resumed_counts(spark, survives, awkward_dir):
     commits, stored = load(spark, awkward_dir, COMMITS), load(spark, awkward_dir, STORED_COUNTS)
     job = partial(resume.start_resumed_counts, commits=commits, counts=stored)
     survives(job, resume.MERGED_COUNTS, "streaming/merged_counts")
+
+
+@pytest.mark.parametrize(
+    "query, statement",
+    [
+        (profiles_to_counts_end_to_end, "streaming/compared_stores"),
+        (stream_distinct_event_counts, "streaming/distinct_event_counts"),
+    ],
+)
+def test_losing_every_cached_block_changes_nothing(spark, awkward_dir, query, statement):
+    """As after the loss of an executor, each write computes its batch again, state and all."""
+    with patch.object(type(spark.range(0)), "persist"):
+        assert_matches_sql(query(spark, awkward_dir), sql_text(statement), awkward_dir)

@@ -33,6 +33,12 @@ def test_a_salted_join_equals_the_plain_one(spark, rows, easily_hot, how):
     assert bag(salted) == bag(rows.join(lookup, "key", how))
 
 
+def test_a_salted_join_matches_keys_of_different_widths(spark, easily_hot):
+    rows = spark.range(20).selectExpr("id", "id % 2 AS key")
+    lookup = spark.range(2).selectExpr("int(id) AS key")
+    assert lookup_join(rows, lookup, ["key"], ["id"]).count() == 20
+
+
 def test_no_task_gets_a_hot_key_whole(spark, rows):
     hot = HotKeys.find(rows, ["key"], limit=100)
     assert len(hot.parts) == 2
