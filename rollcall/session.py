@@ -5,6 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 # Rows that are read two or three times aren't worth compressing, and need no empty partitions.
 _BRIEF_CACHE = {
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
@@ -28,7 +29,7 @@ def build_session(name: str) -> SparkSession:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 @contextmanager

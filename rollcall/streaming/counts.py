@@ -92,7 +92,7 @@ def start_running_counts(
     """
     counts = count_by_window(parse_messages(topic.stream(), COUNTED_FIELDS), window)
     upsert = store.table(RUNNING_COUNTS).upsert
-    return start_stateful(counts, upsert, run.by_default_every(ONE_MINUTE))
+    return start_stateful(counts, upsert, run.for_window_counts())
 
 
 def start_sliding_counts(
@@ -102,7 +102,7 @@ def start_sliding_counts(
     counts = count_by_window(parse_messages(topic.stream(), COUNTED_FIELDS), window, slide)
     shares = counts.withColumn("female_share", F.col("female_count") / F.col("total_count"))
     upsert = store.table(SLIDING_COUNTS).upsert
-    return start_stateful(shares, upsert, run.by_default_every(ONE_MINUTE))
+    return start_stateful(shares, upsert, run.for_window_counts())
 
 
 def start_closed_counts(
@@ -120,7 +120,7 @@ def start_closed_counts(
     while messages come in broker order, none that counts is ever behind a watermark of twice the
     tolerance. Where partitions are read out of step, add that lag as ``grace_seconds``.
     """
-    run = run.by_default_every(ONE_MINUTE)
+    run = run.for_window_counts()
     messages = parse_messages(topic.stream(), COUNTED_FIELDS)
     drift = F.abs(F.unix_micros("event_time") - F.unix_micros("msg_timestamp"))
     on_time = F.coalesce(drift <= tolerance_seconds * MICROS, F.lit(False))

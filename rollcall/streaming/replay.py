@@ -58,14 +58,8 @@ def by_arrival(messages: DataFrame, batches: int = BATCHES) -> Column:
 
 
 def scratch_run(spark: SparkSession, until_idle: bool = True) -> Run:
-    """A run with a new checkpoint, which never waits between batches.
-
-    It won't be resumed with more data, so unless the session says otherwise, its state is sized
-    for the cores at hand.
-    """
-    partitions = spark.conf.get("spark.sql.shuffle.partitions", None)
-    state_partitions = int(partitions or spark.sparkContext.defaultParallelism)
-    return Run(new_workspace(spark), "0 seconds", until_idle, state_partitions)
+    """A run with a new checkpoint, which never waits between batches."""
+    return Run(new_workspace(spark), "0 seconds", until_idle)
 
 
 def play(messages: DataFrame, delivery: Column, consumer: Consumer, store: FolderStore) -> None:

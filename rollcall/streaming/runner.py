@@ -1,21 +1,20 @@
 """Starting streams: checkpoints, triggers, state and batch ids."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from rollcall.session import cached, session_settings
+from rollcall.session import SHUFFLE_PARTITIONS, cached, session_settings
 from rollcall.sources.folders import Folder
 from rollcall.sources.segments import new_label
 
 BatchHandler = Callable[[DataFrame, str], None]
 Started = StreamingQuery | Sequence[StreamingQuery]
 
-# State keyed by id or account outgrows the heap, so it goes to RocksDB unless the session has
-# made its own choice.
+# State keyed by id or account outgrows the heap, so it goes to RocksDB.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -23,7 +22,16 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# On a mounted folder, Spark's usual manager starts several processes for each file it renames.
+_MOUNTED_FOLDER_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    )
+}
 _ROWS_PER_TASK = 50_000
+_FEWEST_STATE_PARTITIONS = 8
+_WINDOW_STATE_SHARE = 1 / 32
 
 
 @dataclass(frozen=True)
@@ -32,7 +40,8 @@ class Run:
 
     ``checkpoint`` is its restart location. ``trigger`` is the time between batches, or None for
     the job's default. With ``until_idle`` it works off what has arrived and ends instead.
-    ``state_partitions`` defaults to the shuffle partitions and is fixed at the first start.
+    ``state_partitions`` is fixed at the first start. It defaults to the session's shuffle
+    partitions if they were set, or else to the number of cores.
     """
 
     checkpoint: Folder
@@ -47,6 +56,12 @@ class Run:
     def by_default_every(self, interval: str) -> "Run":
         return replace(self, trigger=self.trigger or interval)
 
+    def for_window_counts(self) -> "Run":
+        """The defaults of a job whose state is a few numbers per window, and needs few stores."""
+        few = ceil(_default_partitions(self.checkpoint.spark) * _WINDOW_STATE_SHARE)
+        run = self.by_default_every("1 minute")
+        return replace(run, state_partitions=self.state_partitions or max(few, 2))
+
 
 def start_stateless(stream: DataFrame, handle: BatchHandler, run: Run) -> StreamingQuery:
     """Call ``handle(rows, batch_id)`` for every micro-batch. An exception stops the stream.
@@ -74,11 +89,9 @@ def start_stateful(
                 with session_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
                     handle(batch.coalesce(ceil(size / _ROWS_PER_TASK)), batch_id)
 
-    conf = stream.sparkSession.conf
-    settings = {key: conf.get(key, None) or value for key, value in _STATE_DEFAULTS.items()}
-    if run.state_partitions is not None:
-        settings["spark.sql.shuffle.partitions"] = str(run.state_partitions)
-    with session_settings(stream.sparkSession, settings):
+    spark = stream.sparkSession
+    partitions = {SHUFFLE_PARTITIONS: str(run.state_partitions or _default_partitions(spark))}
+    with session_settings(spark, _unless_set(spark, _STATE_DEFAULTS) | partitions):
         return _start(stream, compute_then_handle, run, mode)
 
 
@@ -99,11 +112,24 @@ def finish(started: Started) -> None:
 
 def _start(stream: DataFrame, handle: BatchHandler, run: Run, mode: str) -> StreamingQuery:
     job_id = run.checkpoint.decide_once("job.json", new_label)
+    interval = {"processingTime": run.trigger or "0 seconds"}
     writer = (
         stream.writeStream.outputMode(mode)
         .option("checkpointLocation", run.checkpoint.path)
+        .trigger(**({"availableNow": True} if run.until_idle else interval))
         .foreachBatch(lambda batch, number: handle(batch, f"{job_id}.{number}"))
     )
-    if run.until_idle:
-        return writer.trigger(availableNow=True).start()
-    return writer.trigger(processingTime=run.trigger or "0 seconds").start()
+    mounted = run.checkpoint.file_system.getUri().getScheme() == "file"
+    settings = _unless_set(stream.sparkSession, _MOUNTED_FOLDER_DEFAULTS if mounted else {})
+    # A stream copies the session's settings when it starts.
+    with session_settings(stream.sparkSession, settings):
+        return writer.start()
+
+
+def _default_partitions(spark: SparkSession) -> int:
+    cores = max(spark.sparkContext.defaultParallelism, _FEWEST_STATE_PARTITIONS)
+    return int(spark.conf.get(SHUFFLE_PARTITIONS, None) or cores)
+
+
+def _unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rollcall.functions.people import place
 from rollcall.functions.times import HOUR, floor_time
 from rollcall.layouts import COUNT_COLUMNS, COUNTS, Layout
-from rollcall.operators.counts import ONE_MINUTE, gender_counts
+from rollcall.operators.counts import gender_counts
 from rollcall.operators.payloads import parse_messages
 from rollcall.sources.stores import FolderStore
 from rollcall.sources.topics import Topic
@@ -50,7 +50,7 @@ def start_country_board(
         .groupBy("hour_start", "country")
         .agg(*gender_counts())
     )
-    return start_stateful(counts, rank, run.by_default_every(ONE_MINUTE))
+    return start_stateful(counts, rank, run.for_window_counts())
 
 
 def stream_top_countries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,9 @@ from tests.awkward import awkward_tables
 from tests.builders import write_data
 from tests.rig import Rig
 
+# Hundreds of tiny jobs never earn back the optimizing compiler's time.
+SHORT_RUNS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,6 +22,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", SHORT_RUNS)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
