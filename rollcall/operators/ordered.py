@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rollcall.operators.skew import HotKeys, fan_out
+from rollcall.session import shuffle_partitions
 from rollcall.workspace import materialize
 
 _SLICE = "__slice"
@@ -123,8 +124,10 @@ class OrderedGroups:
         keys = [*self.group, _SLICE]
         summaries = self.sliced.groupBy(*keys).agg(summary.alias(_CARRY))
         carried = summaries.withColumn(_CARRY, across(groups.orderBy(_SLICE)))
+        # Similar rows compress so well that adaptive execution would merge the slices again.
         sliced = (
-            self.sliced.withColumn(name, inside(Window.partitionBy(*keys).orderBy(*self.order)))
+            self.sliced.repartition(shuffle_partitions(whole.sparkSession), *keys)
+            .withColumn(name, inside(Window.partitionBy(*keys).orderBy(*self.order)))
             .join(carried, keys, "left")
             .withColumn(name, combine(F.col(name), F.col(_CARRY)))
             .drop(_CARRY)

@@ -17,6 +17,7 @@ _OLDEST_BAND = 90
 
 def region_counts(users: DataFrame) -> DataFrame:
     """Accounts by gender and current state, with each state's share of its country."""
+    # This window sees one row per state.
     country_total = F.sum("total_count").over(Window.partitionBy("country"))
     return (
         current_accounts(users, place("country"), place("state"), "gender")
