@@ -167,7 +167,7 @@ def fit(pair_counts: Mapping[Pattern, int]) -> LinkageModel:
 
 
 def _first_guess(pair_counts: Mapping[Pattern, int]) -> dict[Pattern, dict[str, float]]:
-    """Strangers get what chance explains, which in a large store is most of many a pattern."""
+    """Strangers get the pairs that chance explains. In a large store those swamp the true ones."""
     overall, guess = _chances(pair_counts), {}
     for fields, pairs in pair_counts.items():
         by_chance = sum(pair_counts.values()) * _chance_of(fields, overall)

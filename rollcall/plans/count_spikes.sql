@@ -1,7 +1,8 @@
 -- uses: minute_counts
 WITH moments AS (
     SELECT minute, total_count, coalesce(sum(total_count) OVER baseline, 0) AS total,
-           60 * coalesce(sum(total_count * total_count) OVER baseline, 0) - total * total AS spread
+           60 * coalesce(sum(total_count::HUGEINT * total_count) OVER baseline, 0) - total * total
+               AS spread
     FROM minute_counts
     WINDOW baseline AS (
         ORDER BY minute RANGE BETWEEN INTERVAL 60 MINUTE PRECEDING AND INTERVAL 1 MINUTE PRECEDING)

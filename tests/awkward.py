@@ -8,7 +8,7 @@ around a UTC midnight.
 from datetime import datetime, timedelta
 from random import Random
 
-from tests.builders import document, event, message, profile, response
+from tests.builders import document, event, message, profile, response, sent
 
 _MIDNIGHT = datetime(2025, 3, 29)
 _BAD_PAYLOADS = [None, b"", b" ", b"\xff", b'{"id": "cut', b"[1]", b"42", b"null", b"{}", b"{} x"]
@@ -16,6 +16,7 @@ _BAD_BODIES = [None, "", "<html>", '{"results": [', "[]", "{}", '{"results": {}}
 _ODD_EMAILS = [None, "", " ", "ÅSA@mail.example", "no-domain", "a@b@"]
 _ODD_BIRTH_DATES = [None, "2000-02-29", "2001-02-29", "2090-01-01"]
 _ODD_ADDRESSES = [None, "Ava, North, Utopia", "1 R, , S, "]
+_FAR_TIMES = [datetime(1, 1, 2), datetime(1582, 10, 10), datetime(9999, 12, 30, 0, 0, 0, 1)]
 _BAD_TIMES = [None, "", "soon", 1743163200, "2025-03-29", "2025-02-30T00:00:00"]
 
 
@@ -23,8 +24,10 @@ def awkward_tables() -> dict[str, list[dict]]:
     random = Random(7)
     events = [_event(random) for _ in range(500)]
     return {
-        "user_messages": _messages(random, events),
-        "stored_users": _documents(random, events),
+        "user_messages": _messages(random, events)
+        + [sent(2**40 + n, time, _MIDNIGHT) for n, time in enumerate(_FAR_TIMES)],
+        "stored_users": _documents(random, events)
+        + [document(2**40 + n, event_time=time, dob=None) for n, time in enumerate(_FAR_TIMES)],
         "profile_responses": _responses(random),
         "stored_counts": [_count(random, number) for number in range(200)],
         "offset_commits": [_commit(random, number) for number in range(80)],
