@@ -10,23 +10,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.operators.skew import HotKeys, lookup_join
-from rollcall.workspace import materialize_measured
+from rollcall.sources.folders import Folder
+from rollcall.workspace import materialize, materialize_measured, temporary_workspace
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, within: Folder | None = None) -> DataFrame:
     """``node`` and ``root``, the least node of its component, for every node that isn't a root.
 
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
-    MapReduce and Beyond" (2014). They never add edges, and shorten a chain geometrically.
+    MapReduce and Beyond" (2014). They never add edges, and shorten a chain geometrically. Only the
+    result is kept, ``within`` the given folder if there is one.
     """
     ordered = edges.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
-    links, seen = materialize_measured(ordered.where(F.col("high") != F.col("low")))
-    while seen["rows"]:
-        shorter = _small_star(_large_star(links, seen["rows"]), seen["rows"])
-        links, seen = materialize_measured(shorter, moves=F.count_if("moved"))
-        if not seen["moves"]:
-            break
-    return links.select(F.col("high").alias("node"), F.col("low").alias("root"))
+    with temporary_workspace(edges.sparkSession) as scratch:
+        links, seen = materialize_measured(ordered.where(F.col("high") != F.col("low")), scratch)
+        while seen["rows"]:
+            shorter = _small_star(_large_star(links, seen["rows"]), seen["rows"])
+            links, seen = materialize_measured(shorter, scratch, moves=F.count_if("moved"))
+            if not seen["moves"]:
+                break
+        return materialize(links.select("high", "low").toDF("node", "root"), within)
 
 
 def _large_star(links: DataFrame, size: int) -> DataFrame:

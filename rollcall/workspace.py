@@ -9,8 +9,12 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from rollcall.session import session_settings
 from rollcall.sources.folders import Folder
 
+# Once rows are written, the shuffles that made them need not wait for a garbage collection.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -39,19 +43,24 @@ def temporary_workspace(spark: SparkSession) -> Iterator[Folder]:
         folder.file_system.delete(folder.hadoop_path, True)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, within: Folder | None = None) -> DataFrame:
     """Write rows to shared storage and read them back.
 
     This cuts the lineage in a way that outlives executors, and tells the planner the true size.
+    Rows that only a job's later steps need belong ``within`` its `temporary_workspace`.
     """
-    path = new_workspace(rows.sparkSession).path
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    path = (within / uuid.uuid4().hex if within else new_workspace(spark)).path
+    with session_settings(spark, _FREE_SHUFFLE_FILES):
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_measured(
+    rows: DataFrame, within: Folder | None = None, **measures: Column
+) -> tuple[DataFrame, dict[str, Any]]:
     """Like `materialize`, also returning aggregates taken during the write, ``rows`` among them."""
     seen = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
-    written = materialize(rows.observe(seen, F.count("*").alias("rows"), *named))
+    written = materialize(rows.observe(seen, F.count("*").alias("rows"), *named), within)
     return written, seen.get
