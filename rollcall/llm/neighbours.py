@@ -1,0 +1,68 @@
+"""Showing each document the next one by id, with a single shuffle of the texts."""
+
+from collections.abc import Callable, Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from rollcall.llm.batches import arrow_schema, as_batch, slices, whole_text
+from rollcall.operators.skew import fan_out
+
+_LEAST_LONG = -(2**63)
+# Ranges are cut at every so many of a sample's ids, which keeps their sizes close.
+_SAMPLED_PER_RANGE = 16
+
+
+def map_with_next(
+    docs: DataFrame, derive: Callable[[pa.Array, pa.Array], Sequence], ddl: str
+) -> DataFrame:
+    """``doc_id`` and the columns that ``derive`` makes of texts and the texts that follow them.
+
+    The first document follows the last. Null ids come first, and equal ids are ordered by a hash of
+    their texts. The documents are cut into ranges, and the first of each range is also sent to the
+    range before it, to close it. A task holds one batch at a time.
+    """
+    place = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LEAST_LONG)).alias("place")
+    starts = _range_starts(docs.select(place))
+    result = f"doc_id long, {ddl}"
+    schema = arrow_schema(result)
+
+    def paired(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = []
+        for batch in batches:
+            for part in slices(batch["text"]):
+                rows = pa.concat_batches([*waiting, batch[part]])
+                waiting = [rows[-1:]]
+                own = np.flatnonzero(~rows["closes"][:-1].to_numpy(zero_copy_only=False))
+                derived = derive(rows["text"].take(own), rows["text"].take(own + 1))
+                yield as_batch([rows["doc_id"].take(own), *derived], schema)
+
+    rows = docs.select(F.col("doc_id").cast("long"), place, whole_text())
+    bounds = F.expr(f"array({', '.join(f'{start}L' for start in starts)})")
+    rows = rows.withColumn("home", _last_at_most(bounds, len(starts), F.col("place")))
+    opens = F.col("place") == bounds[F.col("home")]
+    rows = rows.withColumn("closes", F.explode(F.array_distinct(F.array(F.lit(False), opens))))
+    rows = rows.withColumn("range", F.pmod(F.col("home") - F.col("closes").cast("int"), len(starts)))
+    order = "range", "closes", "place", F.xxhash64("text")
+    in_order = rows.repartition("range").sortWithinPartitions(*order)
+    return in_order.select("doc_id", "closes", "text").mapInArrow(paired, result)
+
+
+def _range_starts(places: DataFrame) -> list[int]:
+    """The least id and, in proportion to the number of tasks, some others that exist."""
+    sampled = places.distinct().orderBy(F.xxhash64("place"))
+    sample = sorted(row.place for row in sampled.take(_SAMPLED_PER_RANGE * fan_out(places)))
+    least = places.agg(F.min("place")).first()[0] if sample else 0
+    return [least, *sample[_SAMPLED_PER_RANGE::_SAMPLED_PER_RANGE]]
+
+
+def _last_at_most(bounds: Column, size: int, value: Column) -> Column:
+    """Binary search in an ascending array whose first element is at most ``value``."""
+    strides = F.lit([1 << bit for bit in reversed(range(size.bit_length()))])
+
+    def advanced(at: Column, stride: Column) -> Column:
+        return F.when(F.get(bounds, at + stride) <= value, at + stride).otherwise(at)
+
+    return F.aggregate(strides, F.lit(0), advanced)
