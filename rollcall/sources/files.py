@@ -1,5 +1,6 @@
 """Reading and writing data files without changing any value."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -80,3 +81,32 @@ def spread_lone_file(rows: DataFrame, source: Folder) -> DataFrame:
     footers = getattr(jvm, "org.apache.parquet.hadoop.ParquetFileReader")
     row_groups = len(footers.readFooter(source.file_system.getConf(), path).getBlocks())
     return rows.repartition(tasks, "_metadata.row_index") if tasks >= 2 * row_groups > 0 else rows
+
+
+def write_bucketed(rows: DataFrame, folder: Folder, key: str, buckets: int) -> DataFrame:
+    """Write rows in sorted buckets, and return them so that joins on the key don't shuffle them.
+
+    Each task writes a file to every bucket it meets, so partition the rows by the key first.
+    """
+    table = f"rollcall_{uuid.uuid4().hex}"
+    writer = rows.write.format("parquet").option("path", folder.path)
+    writer.bucketBy(buckets, key).sortBy(key).saveAsTable(table)
+    return _detached(rows.sparkSession, table)
+
+
+def read_bucketed(folder: Folder, schema: str, key: str, buckets: int) -> DataFrame:
+    """What `write_bucketed` returned for this folder, in any later session."""
+    table = f"rollcall_{uuid.uuid4().hex}"
+    location = folder.path.replace("\\", "\\\\").replace("'", "\\'")
+    folder.spark.sql(
+        f"CREATE TABLE {table} ({schema}) USING parquet "
+        f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets} BUCKETS LOCATION '{location}'"
+    )
+    return _detached(folder.spark, table)
+
+
+def _detached(spark: SparkSession, table: str) -> DataFrame:
+    """Spark learns of buckets only from the catalog. Dropping the entry leaves the files alone."""
+    rows = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")
+    return rows
