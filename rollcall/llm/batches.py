@@ -39,36 +39,38 @@ def as_batch(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch(arrays, schema=schema)
 
 
-def slices(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[slice]:
-    """Consecutive texts or lists that begin within the same ``size`` bytes or elements."""
-    measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
-    sizes = measure(values).fill_null(0).to_numpy().astype(np.int64) + 1
+def slices(columns: Sequence[pa.Array], size: int = SLICE_SIZE) -> Iterator[slice]:
+    """Consecutive rows of texts or lists that begin within the same ``size`` bytes or elements."""
+    sizes = np.ones(len(columns[0]), np.int64)
+    for values in columns:
+        measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
+        sizes += measure(values).fill_null(0).to_numpy()
     starts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // size, prepend=-1))
-    return (slice(*bounds) for bounds in pairwise([*starts.tolist(), len(values)]))
+    return (slice(*bounds) for bounds in pairwise([*starts.tolist(), len(sizes)]))
 
 
 def annotate(
     rows: DataFrame,
-    source: Column,
-    describe: Callable[[pa.Array], Sequence],
+    sources: Sequence[Column],
+    describe: Callable[..., Sequence],
     ddl: str,
     slice_size: int = SLICE_SIZE,
 ) -> DataFrame:
-    """Add the columns of ``ddl``, which ``describe`` computes from ``source``.
+    """Add the columns of ``ddl``, which ``describe`` computes from an array of each source.
 
-    Only that column is sent to Python. Columns that have the new names already are replaced.
+    Only the sources are sent to Python. Columns that have the new names already are replaced.
     """
     schema = arrow_schema(ddl)
 
-    def described(values: pa.Array) -> pa.Array:
-        parts = [as_batch(describe(values[part]), schema) for part in slices(values, slice_size)]
-        return pa.concat_arrays([part.to_struct_array() for part in parts])
+    def described(*columns: pa.Array) -> pa.Array:
+        parts = ([values[part] for values in columns] for part in slices(columns, slice_size))
+        return pa.concat_arrays([as_batch(describe(*p), schema).to_struct_array() for p in parts])
 
     # Without this mark, a filter on one of the new columns would run the function a second time.
     function = F.arrow_udf(described, StructType.fromDDL(ddl)).asNondeterministic()
     found = spare_name()
     fields = {name: F.col(found)[name] for name in schema.names}
-    return rows.withColumn(found, function(source)).withColumns(fields).drop(found)
+    return rows.withColumn(found, function(*sources)).withColumns(fields).drop(found)
 
 
 def map_slices(
@@ -82,7 +84,7 @@ def map_slices(
 
     def derived(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch["text"], slice_size):
+            for part in slices([batch["text"]], slice_size):
                 yield as_batch(derive(batch[part]), schema)
 
     return rows.mapInArrow(derived, ddl)

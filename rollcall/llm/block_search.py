@@ -75,8 +75,8 @@ def top_inner_products(
     asking = queries.withColumn("shard", _each_of(shards)).groupBy("shard", "group")
     hits = tiles.cogroup(asking).applyInArrow(search, _HITS)
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = hits.select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
-    return ranked.where(F.col("rank") <= k)
+    ranked = hits.withColumn("rank", F.row_number().over(best_first))
+    return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
 class BlockIndex:
@@ -135,7 +135,8 @@ class BlockIndex:
 
 
 def _in_parts(vectors: DataFrame, name: str, most_rows: int) -> tuple[DataFrame, int]:
-    rows, seen = materialize_measured(vectors.groupBy("vec_id").agg(F.max("vector").alias("vector")))
+    single = vectors.groupBy("vec_id").agg(F.max("vector").alias("vector"))
+    rows, seen = materialize_measured(single)
     parts = max(1, ceil(seen["rows"] / most_rows))
     return rows.withColumn(name, F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")), parts
 

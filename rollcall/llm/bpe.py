@@ -88,14 +88,14 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN
         return [ids.to_lists(), ids.sizes()]
 
     added = "token_ids array<int>, n_tokens long"
-    return annotate(docs, whole_text(), encoded, added, _ENCODED_BYTES)
+    return annotate(docs, [whole_text()], encoded, added, _ENCODED_BYTES)
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``decoded``, the bytes that ``token_ids`` spell; null if the list or an id is unknown."""
     shared = rows.sparkSession.sparkContext.broadcast(vocabulary.tokens)
     return annotate(
-        rows, F.col("token_ids"), lambda ids: [decode_lists(ids, shared.value)], "decoded binary"
+        rows, [F.col("token_ids")], lambda ids: [decode_lists(ids, shared.value)], "decoded binary"
     )
 
 

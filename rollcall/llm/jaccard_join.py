@@ -35,8 +35,8 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     Documents are linked if their likeness is at least ``percent``. A null id counts as the
     greatest. An empty table gives an empty result.
     """
-    grouped = _grouped(docs, width, percent)
-    return grouped.select("doc_id", "size", "first.doc_id").toDF("doc_id", "n_shingles", "component_id")
+    grouped = _grouped(docs, width, percent).select("doc_id", "size", "first.doc_id")
+    return grouped.toDF("doc_id", "n_shingles", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:

@@ -37,6 +37,9 @@ _UNSEEN_SHARE = 0.01
 _SUFFIX_RELIABILITY = 0.8
 _COUNTED_BYTES = 4 << 20
 _LEVELS = ("suffix", "domain", "host")
+_EVIDENCE = (
+    "log_likelihoods array<double>, vote array<double>, text_lang string, declared_lang string"
+)
 
 _HIDDEN_TAGS = ("script", "style", "nav", "footer", "noscript")
 _HIDDEN = "|".join([r"(?is)<!--.*?(-->|$)", *(rf"<{t}\b.*?(</{t}\s*>|$)" for t in _HIDDEN_TAGS)])
@@ -93,7 +96,7 @@ def identify_languages(
 
     Evidence that is null, empty or unknown to the model is left out, so a page without any gets the
     crawl's commonest language. Ties go to the language with more training rows. Repeated rows each
-    count, only ``page_id``, ``url`` and ``html`` are read, and an empty table gives an empty result.
+    count, only ``page_id``, ``url`` and ``html`` are read, and an empty table stays empty.
     """
     names, size = F.lit(list(model.languages)), len(model.languages)
     evidence = _page_evidence(pages, model)
@@ -134,7 +137,7 @@ def identify_languages(
 
 
 def _page_evidence(pages: DataFrame, model: LanguageModel) -> DataFrame:
-    """What each page says by itself. Its ``vote`` is its text's posterior, or zeros without text."""
+    """What each page says by itself. Its ``vote`` is its text's posterior, or else zeros."""
     shared = pages.sparkSession.sparkContext.broadcast(model.log_chances)
     names = pa.array(model.languages)
 
@@ -151,11 +154,10 @@ def _page_evidence(pages: DataFrame, model: LanguageModel) -> DataFrame:
         best = names.take(pa.array(logs.argmax(axis=1), mask=silent))
         return [*lists, best, pc.ascii_lower(pc.coalesce(*codes))]
 
-    added = "log_likelihoods array<double>, vote array<double>, text_lang string, declared_lang string"
     authority = r"^\s*+(?:[a-zA-Z][\w+.-]*+:(?=//))?(?://)?(?:[^/?#@]*+@)?([^/?#:\s]*+)"
     host = F.nullif(F.btrim(F.lower(F.regexp_extract("url", authority, 1)), F.lit(".")), F.lit(""))
     located = pages.select("page_id", "url", "html", host.alias("host"))
-    return annotate(_with_parents(located), whole_text("html"), examined, added).drop("html")
+    return annotate(_with_parents(located), [whole_text("html")], examined, _EVIDENCE).drop("html")
 
 
 def _with_parents(rows: DataFrame) -> DataFrame:
@@ -180,9 +182,7 @@ def _smoothed(votes: Column, wider: Column, smoothing: float) -> Column:
     """A group's shares without the page's own vote, drawn towards those of the wider group."""
     others = F.zip_with(votes, "vote", lambda all_pages, own: F.greatest(all_pages - own, F.lit(0)))
     counts = F.zip_with(others, wider, lambda count, share: count + smoothing * share)
-    return F.aggregate(
-        counts, F.lit(0.0), lambda a, b: a + b, lambda total: F.transform(counts, lambda n: n / total)
-    )
+    return F.zip_with(counts, F.array_repeat(_total(counts), F.size(counts)), lambda n, m: n / m)
 
 
 def _hint(said: Column, language: Column, reliability: float, size: int) -> Column:

@@ -20,9 +20,11 @@ from rollcall.llm.batches import spare_name, whole_text
 from rollcall.llm.words import WHITE_SPACE
 from rollcall.operators.skew import lookup_join
 from rollcall.session import session_settings, shuffle_partitions
+from rollcall.sources.files import read_bucketed, write_bucketed
 from rollcall.sources.folders import Folder
 from rollcall.workspace import materialize, materialize_measured, temporary_workspace
 
+_ENTRIES = "line_hash binary, doc_id long"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 # Lets the planner rely on the order within a run's files, instead of sorting them again.
 SORTED_SCANS = {"spark.sql.legacy.bucketedTableScan.outputOrdering": "true"}
@@ -77,30 +79,16 @@ class LineIndex:
         """Those of the added lines that another document keeps."""
         paths = [(self.folder / run.name).path for run in self.runs]
         # Read without its buckets: joined by hash alone, a common line would fill one task.
-        kept = self.folder.spark.read.schema("line_hash binary, doc_id long").parquet(*paths)
+        kept = self.folder.spark.read.schema(_ENTRIES).parquet(*paths)
         return lines.join(kept, ["line_hash", "doc_id"], "left_anti")
 
     def _write(self, entries: DataFrame, level: int) -> dict[Run, DataFrame]:
-        run = Run(f"rollcall_run_{uuid.uuid4().hex}", level)
-        writer = entries.write.format("parquet").option("path", (self.folder / run.name).path)
+        run = Run(f"level{level}-{uuid.uuid4().hex}", level)
         with session_settings(self.folder.spark, SORTED_SCANS):
-            writer.bucketBy(self.buckets, "line_hash").sortBy("line_hash").saveAsTable(run.name)
-        return {run: self._detach(run.name)}
+            return {run: write_bucketed(entries, self.folder / run.name, "line_hash", self.buckets)}
 
     def _open(self, name: str) -> DataFrame:
-        location = (self.folder / name).path.replace("\\", "\\\\").replace("'", "\\'")
-        self.folder.spark.sql(
-            f"CREATE TABLE {name} (line_hash binary, doc_id long) USING parquet "
-            f"CLUSTERED BY (line_hash) SORTED BY (line_hash) INTO {self.buckets} BUCKETS "
-            f"LOCATION '{location}'"
-        )
-        return self._detach(name)
-
-    def _detach(self, table: str) -> DataFrame:
-        """Spark learns of buckets only from the catalog. The entry can go once it has been read."""
-        run = self.folder.spark.table(table)
-        self.folder.spark.sql(f"DROP TABLE {table}")
-        return run
+        return read_bucketed(self.folder / name, _ENTRIES, "line_hash", self.buckets)
 
 
 def drop_repeated_lines(

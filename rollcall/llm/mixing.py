@@ -83,7 +83,7 @@ def with_tokens_and_topics(
         np.add.at(hits, (words.where(topics).owners(), topics[topics > 0]), 1)
         return [words.sizes(), names.take(hits.argmax(axis=1))]
 
-    return annotate(docs, whole_text(), described, "n_tokens long, topic string")
+    return annotate(docs, [whole_text()], described, "n_tokens long, topic string")
 
 
 def mix_to_targets(

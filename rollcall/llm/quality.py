@@ -27,6 +27,7 @@ PASSAGE_LINES = 8
 _PASSAGES_PER_CHAIN = 4
 _TRAITS = 10
 _FEATURES = 2 * (_TRAITS + 1)
+PARAMETERS = 3 * _FEATURES + 3
 # Before any example is seen, a line is good at these log odds, which is a chance of 0.88.
 _PRIOR_ODDS = 2.0
 _STOP_WORDS = WordLists(STOP_WORDS)
@@ -74,7 +75,7 @@ def train_quality(
     passages = map_slices(examples, _passages, "doc_id long, label int, features binary")
     draw = F.xxhash64("doc_id", "features")
     sample = passages.orderBy(draw).limit(sample_passages).select("label", "features").collect()
-    prior = np.zeros(3 * _FEATURES + 3)
+    prior = np.zeros(PARAMETERS)
     prior[_FEATURES] = _PRIOR_ODDS
     if not sample:
         return QualityModel.of(prior)
@@ -107,7 +108,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
         lengths = pc.utf8_length(lines).to_numpy() + 1.0
         return [good.sums(good.values * lengths) / good.sums(lengths), good.to_lists()]
 
-    return annotate(docs, whole_text(), scored, "score double, line_scores array<double>")
+    return annotate(docs, [whole_text()], scored, "score double, line_scores array<double>")
 
 
 class Chains:

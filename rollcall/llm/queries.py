@@ -1,6 +1,5 @@
 """Each operator applied to the whole of its table in a data folder, with production settings."""
 
-import hashlib
 import os
 
 import pyarrow as pa
@@ -14,10 +13,8 @@ from rollcall.llm.jaccard_join import near_duplicate_groups
 from rollcall.llm.language_id import identify_languages, train_languages
 from rollcall.llm.line_dedup import drop_repeated_lines
 from rollcall.llm.mixing import Margin, mix_to_targets, with_tokens_and_topics
-from rollcall.llm.neighbours import map_with_next
 from rollcall.llm.quality import QualityModel, score_quality, train_quality
 from rollcall.llm.ragged import Ragged
-from rollcall.llm.spot_signatures import Spotter, length_partition, pruned_jaccard, to_fingerprint
 from rollcall.llm.toxicity import score_toxicity, train_toxicity
 from rollcall.sources.files import spread_lone_file
 from rollcall.sources.folders import Folder
@@ -37,7 +34,8 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def read_spread(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Like `read`, for work on texts that should keep every core busy even on one small file."""
-    return spread_lone_file(read(spark, data_dir, table), Folder(spark, data_dir) / f"{table}.parquet")
+    source = Folder(spark, data_dir) / f"{table}.parquet"
+    return spread_lone_file(spark.read.parquet(source.path), source)
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,30 +44,6 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
-def fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's fingerprint, and how it answers to an edit and to an unrelated text."""
-    spotter = Spotter()
-
-    def compared(texts: pa.Array, following: pa.Array) -> list:
-        own = texts.to_pylist()
-        edited = [a[: len(a) - len(a) // 2] + b[: len(a) // 2] for a, b in zip(own, following.to_pylist())]
-        sets = [list(spotter.signatures(t)) for t in (texts, pa.array(edited, pa.string()), following)]
-        return [
-            [len(text) for text in own],
-            [hashlib.sha256(text.encode()).hexdigest() for text in edited],
-            *([to_fingerprint(signatures) for signatures in side] for side in sets[:2]),
-            *(list(map(pruned_jaccard, sets[0], side)) for side in sets[1:]),
-            [len(signatures) for signatures in sets[0]],
-        ]
-
-    columns = (
-        "n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
-        "near_edited double, near_next double, n_signatures long"
-    )
-    rows = map_with_next(read(spark, data_dir, "documents"), compared, columns)
-    return rows.withColumn("length_partition", length_partition(F.col("n_signatures"), NEAR_PERCENT))
-
-
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's cell and calibrated probability, and whether the mixture takes it."""
     cell = "source", "lang", "topic"

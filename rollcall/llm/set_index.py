@@ -18,7 +18,7 @@ from rollcall.workspace import materialize_measured
 
 _TEXTS = "doc_id long, digest binary, text string"
 _SETS = "text_id long, doc_id long, digest binary, size long, shared array<long>"
-_COMBINED_BYTES = 16 << 20
+_SLICE_BYTES = 16 << 20
 # The sets that hold one element are compared in tiles of about this many, each in its own task.
 _TILE_SETS = 512
 
@@ -65,7 +65,7 @@ class SetIndex:
 
         rows = docs.select(F.col("doc_id").cast("long"), text_digest(), whole_text())
         # Copies all go to one block, so each task first reduces those that it has read to one.
-        fewer = map_slices(rows, lambda part: _without_copies(part).columns, _TEXTS, _COMBINED_BYTES)
+        fewer = map_slices(rows, lambda part: _without_copies(part).columns, _TEXTS, _SLICE_BYTES)
         ordered = with_corpus_counts(fewer, F.col("digest"), block_count(docs), count, order, _SETS)
         sets, seen = materialize_measured(ordered, within, prefixes=F.sum(_prefix_size(percent)))
         return cls(sets, percent, seen["rows"], seen["prefixes"] or 0)
@@ -80,7 +80,7 @@ class SetIndex:
         )
 
     def with_sets(self, pairs: DataFrame, pair_count: int) -> DataFrame:
-        """Pairs of texts ``a`` and ``b`` with ``size_a``, ``shared_a``, ``size_b``, ``shared_b``."""
+        """Texts ``a`` and ``b`` with ``size_a``, ``shared_a``, ``size_b`` and ``shared_b``."""
         sets = self._linkable().select("text_id", "size", "shared")
         for side, other in ("ab", "ba"):
             own = sets.toDF(side, f"size_{side}", f"shared_{side}")
@@ -88,7 +88,7 @@ class SetIndex:
         return pairs
 
     def as_documents(self, links: DataFrame) -> DataFrame:
-        """Links between texts as ``doc_a <= doc_b``, the texts' least documents, and ``jaccard``."""
+        """Links as ``doc_a <= doc_b``, the two texts' least documents, and ``jaccard``."""
         ids = self.sets.select("text_id", "doc_id")
         for side, other in ("ab", "ba"):
             links = lookup_join(links, ids.toDF(side, f"doc_{side}"), [side], [other])
@@ -96,7 +96,7 @@ class SetIndex:
         return links.select(*ends, "jaccard")
 
     def members(self, docs: DataFrame) -> DataFrame:
-        """Each ``doc_id`` and its ``representative``, the least one with the same nonempty set."""
+        """Each ``doc_id`` and its ``representative``, the least with its text, if that has a set."""
         texts = self.sets.select("digest", "size", F.col("doc_id").alias("least"))
         least = F.when(F.col("size") > 0, F.col("least")).otherwise(F.col("doc_id"))
         return per_document(docs, texts).select("doc_id", least.alias("representative"))
@@ -120,7 +120,7 @@ def postings(prefixes: DataFrame) -> DataFrame:
 
 
 def meet_in_tiles(probes: DataFrame, held: DataFrame, keys: list[str]) -> DataFrame:
-    """Join postings, as structs ``a`` and ``b``, with a task for each tile of a key's ``holders``."""
+    """Join postings, as structs ``a`` and ``b``, with a task per tile of a key's ``holders``."""
     tiles = F.ceil(F.col("holders") / _TILE_SETS)
     every_tile = F.explode(F.sequence(F.lit(0).cast("long"), tiles - 1)).alias("tile")
     own_tile = F.pmod(F.xxhash64("text_id"), tiles).alias("tile")

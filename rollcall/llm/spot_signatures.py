@@ -16,7 +16,7 @@ from math import log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.llm.batches import annotate, whole_text
@@ -74,31 +74,35 @@ class Spotter:
         return Ragged(hashes, anchors.offsets).where(first < end)
 
 
-def with_fingerprints(
-    docs: DataFrame, spotter: Spotter | None = None, text: str = "text", name: str = "fingerprint"
+def compare_texts(
+    docs: DataFrame, others: Sequence[str] = (), percent: int = 80, spotter: Spotter | None = None
 ) -> DataFrame:
-    """Add each whole text's fingerprint: its signatures in ascending order, in Base64.
+    """Add the ``fingerprint`` of each whole ``text``, and its ``length_partition``.
 
-    Repeated rows each get theirs, other columns pass through unless they have the new one's name,
-    and an empty table gives an empty result. No row is shuffled.
+    A fingerprint is written as its signatures in ascending order, in Base64. For each of the
+    ``others``, which name further columns of text, this also adds ``<name>_fingerprint``, the
+    likeness ``near_<name>``, and in ``matches_<name>`` whether that is at least ``percent``.
+
+    Repeated rows each get theirs, other columns pass through unless they have the name of a new
+    one, and an empty table gives an empty result. No row is shuffled.
     """
     spotter = spotter or Spotter()
 
-    def fingerprinted(texts: pa.Array) -> list:
-        return [[to_fingerprint(signatures) for signatures in spotter.signatures(texts)]]
-
-    return annotate(docs, whole_text(text), fingerprinted, f"{name} string")
-
-
-def likeness(a: Column | str, b: Column | str, percent: int = 0) -> Column:
-    """The `pruned_jaccard` of two columns of fingerprints. A null one is empty."""
+    def compared(texts: pa.Array, *other_texts: pa.Array) -> list:
+        own = spotter.signatures(texts)
+        partitions = _length_partitions(own, percent)
+        columns = [list(map(to_fingerprint, own)), partitions]
+        for other in map(spotter.signatures, other_texts):
+            meet = np.abs(_length_partitions(other, percent) - partitions) <= 1
+            pairs = zip(meet.tolist(), own, other)
+            matches = [near and pruned_jaccard(a, b, percent) > 0 for near, a, b in pairs]
+            columns += [list(map(to_fingerprint, other)), list(map(pruned_jaccard, own, other))]
+            columns.append(matches)
+        return columns
 
-    @F.arrow_udf("double")
-    def compared(left: pa.Array, right: pa.Array) -> pa.Array:
-        pairs = zip(map(to_signatures, left.to_pylist()), map(to_signatures, right.to_pylist()))
-        return pa.array([pruned_jaccard(*pair, percent) for pair in pairs], pa.float64())
-
-    return compared(a, b)
+    added = ["fingerprint string, length_partition long"]
+    added += [f"{n}_fingerprint string, near_{n} double, matches_{n} boolean" for n in others]
+    return annotate(docs, [whole_text(), *map(whole_text, others)], compared, ", ".join(added))
 
 
 def matching_pairs(
@@ -112,7 +116,8 @@ def matching_pairs(
     """
     index = SetIndex.build(docs, (spotter or Spotter()).signatures, percent)
     keys, part = ["part", "element"], F.col("part")
-    held = postings(index.prefixes()).withColumn("part", length_partition(F.col("size"), percent))
+    by_length = F.floor(F.log("size") / _partition_width(percent))
+    held = postings(index.prefixes()).withColumn("part", by_length)
     probes = held.withColumn("home", part).withColumn("part", F.explode(F.array(part, part + 1)))
 
     @F.arrow_udf("double")
@@ -129,17 +134,23 @@ def matching_pairs(
         candidates = within_reach.select("a.text_id", "b.text_id").toDF("a", "b").distinct()
         candidates, seen = materialize_measured(candidates, scratch)
         measured = jaccard.asNondeterministic()("shared_a", "shared_b", "size_a", "size_b")
-        pairs = index.with_sets(candidates, seen["rows"]).select("a", "b", measured.alias("jaccard"))
-        links = materialize(pairs.where("jaccard > 0"), scratch)
+        pairs = index.with_sets(candidates, seen["rows"]).withColumn("jaccard", measured)
+        links = materialize(pairs.select("a", "b", "jaccard").where("jaccard > 0"), scratch)
         return materialize(index.as_documents(links)), index.members(docs)
 
 
-def length_partition(size: Column, percent: int) -> Column:
-    """Geometric partitions, so wide that sets two partitions apart are less than ``percent`` alike."""
-    return F.floor(F.log(F.greatest(size, F.lit(1))) / log(101 / percent))
+def _partition_width(percent: int) -> float:
+    """On a log scale, so wide that sets two partitions apart are less than ``percent`` alike."""
+    return log(101 / percent)
+
+
+def _length_partitions(sets: Ragged, percent: int) -> np.ndarray:
+    return (np.log(np.maximum(sets.sizes(), 1)) / _partition_width(percent)).astype(np.int64)
 
 
-def pruned_jaccard(a: np.ndarray, b: np.ndarray, percent: int = 0, sizes: int | None = None) -> float:
+def pruned_jaccard(
+    a: np.ndarray, b: np.ndarray, percent: int = 0, sizes: int | None = None
+) -> float:
     """The likeness of two ordered sets, or 0 as soon as it is known to be below ``percent``.
 
     ``sizes`` is the sum of their sizes, if elements that can't match have been left out.
@@ -152,7 +163,7 @@ def pruned_jaccard(a: np.ndarray, b: np.ndarray, percent: int = 0, sizes: int |
         if reachable < needed:
             break
         part = shorter[start : start + _COMPARED_AT_ONCE]
-        reachable -= np.count_nonzero(longer[longer[:-1].searchsorted(part)] != part)
+        reachable -= int(np.count_nonzero(longer[longer[:-1].searchsorted(part)] != part))
     if reachable < needed:
         return 0.0
     return reachable / (sizes - reachable) if sizes else 1.0

@@ -61,7 +61,8 @@ def with_corpus_counts(
     questions, answers, results = map(arrow_schema, (_QUESTIONS, _ANSWERS, ddl))
 
     def ask(block: pa.Table) -> pa.Table:
-        return pa.table(as_batch(_ask(block["block"][0].as_py(), *count(block), buckets), questions))
+        columns = _ask(block["block"][0].as_py(), *count(block), buckets)
+        return pa.table(as_batch(columns, questions))
 
     def add_up(bucket: pa.Table) -> pa.Table:
         return pa.table(as_batch(_add_up(bucket), answers))

@@ -74,7 +74,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         return [sigmoid(_evidence(weight, n_words) @ calibration), weights.sizes(), weight, n_words]
 
     added = "score double, toxic_clauses long, toxic_weight double, n_words long"
-    return annotate(docs, whole_text(), scored, added)
+    return annotate(docs, [whole_text()], scored, added)
 
 
 def _matched_clauses(texts: pa.Array, lists: WordLists, table: list) -> tuple[Ragged, np.ndarray]:
