@@ -44,7 +44,8 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     ranks = queries.vocabulary()
     rows = bpe.decode(bpe.encode(docs.select(COLUMNS), ranks), ranks)
     intact = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
-    return rows.select("doc_id", "lang", "source", "n_tokens", "token_ids", intact.alias("round_trip"))
+    checked = rows.withColumn("round_trip", intact)
+    return checked.select("doc_id", "lang", "source", "n_tokens", "token_ids", "round_trip")
 
 
 STAGES = [
