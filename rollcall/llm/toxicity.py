@@ -1,7 +1,8 @@
 """Toxicity from the clauses that a weighted grammar of insults and threats matches.
 
 Labels teach two things: which further words are insults, in any language, and how a document's
-matched weight turns into a score. The grammar itself is in `abuse_grammar`.
+matched weight turns into a score. The grammar itself is in `abuse_grammar`. In a lexicon, an entry
+that ends in ``*`` is a stem, and stands for every word that begins with it.
 """
 
 from collections.abc import Mapping, Sequence
@@ -9,14 +10,15 @@ from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.llm.abuse_grammar import ENGLISH, Role, clause_weight, compiled
 from rollcall.llm.batches import annotate, map_slices, whole_text
 from rollcall.llm.learning import labelled_sample, minimise, sigmoid
-from rollcall.llm.ragged import Ragged
-from rollcall.llm.words import WordLists, byte_class, letter_words
+from rollcall.llm.ragged import Ragged, ranges
+from rollcall.llm.words import WordLists, Words, byte_class, letter_words
 from rollcall.workspace import materialize_measured, temporary_workspace
 
 _ENDS_CLAUSE = byte_class(".!?;\n")
@@ -25,6 +27,9 @@ _PRIOR_CALIBRATION = (-5.0, 2.5, 3.5)
 # A text's weight is spread over this many words more than it has, so tiny texts don't stand out.
 _LENGTH_ALLOWANCE = 50
 _COUNTED_BYTES = 4 << 20
+_STEM_BYTES = range(4, 11)
+# A learnt insult's documents are toxic so far from chance towards always, and at these log odds.
+_LEAST_PURITY, _LEAST_SURPRISE = 0.75, 9
 
 
 @dataclass(frozen=True)
@@ -65,11 +70,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     one, and an empty table gives an empty result. No row is shuffled.
     """
     table = compiled()
-    roles = WordLists(*(model.lexicon.get(role, ()) for role in list(Role)[1:]))
+    lexer = _Lexer(model.lexicon)
     calibration = np.array(model.calibration)
 
     def scored(texts: pa.Array) -> list:
-        weights, n_words = _matched_clauses(texts, roles, table)
+        weights, n_words = _matched_clauses(texts, lexer, table)
         weight = weights.sums(weights.values)
         return [sigmoid(_evidence(weight, n_words) @ calibration), weights.sizes(), weight, n_words]
 
@@ -77,10 +82,27 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return annotate(docs, [whole_text()], scored, added)
 
 
-def _matched_clauses(texts: pa.Array, lists: WordLists, table: list) -> tuple[Ragged, np.ndarray]:
+class _Lexer:
+    """Gives each word the role of its own entry, or else that of its shortest stem."""
+
+    def __init__(self, lexicon: Mapping[Role, Sequence[str]]):
+        entries = [lexicon.get(role, ()) for role in list(Role)[1:]]
+        stems = [[word[:-1].lower() for word in own if word.endswith("*")] for own in entries]
+        self._words, self._stems = WordLists(*entries), WordLists(*stems)
+        self._stem_sizes = sorted({len(stem.encode()) for own in stems for stem in own})
+
+    def roles(self, words: Words) -> np.ndarray:
+        roles = self._words.find(words.hashes.values)
+        for stems, chosen in map(words.stems, self._stem_sizes):
+            known = roles[chosen]
+            roles[chosen] = np.where(known, known, self._stems.find(stems.hashes.values))
+        return roles
+
+
+def _matched_clauses(texts: pa.Array, lexer: _Lexer, table: list) -> tuple[Ragged, np.ndarray]:
     """The weights of each text's matched clauses, and its number of words."""
     words = letter_words(texts)
-    roles = lists.find(words.hashes.values)
+    roles = lexer.roles(words)
     starts_clause = np.zeros(len(roles) + 1, bool)
     starts_clause[words.starts.searchsorted(np.flatnonzero(_ENDS_CLAUSE.take(words.data)))] = True
     starts_clause[words.hashes.offsets] = True
@@ -100,24 +122,46 @@ def _evidence(weight: np.ndarray, n_words: np.ndarray) -> np.ndarray:
 
 
 def _telling_words(examples: DataFrame, toxic_share: float, limit: int) -> list[str]:
-    """The words whose documents are mostly toxic, and more often than chance explains."""
-    counts = map_slices(examples, _word_counts, "word string, toxic long, n long", _COUNTED_BYTES)
-    totals = counts.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("n").alias("n"))
+    """The words and stems whose documents are mostly toxic, and more often than chance explains.
+
+    Copies of one toxic text would make all its rare words look telling. So documents count only as
+    far as the word follows different words in them, which a 64-bit sketch tells.
+    """
+    counted = "word string, toxic long, n long, contexts long"
+    totals = (
+        map_slices(examples, _word_counts, counted, _COUNTED_BYTES)
+        .groupBy("word")
+        .agg(F.sum("toxic"), F.sum("n"), F.bit_count(F.bit_or("contexts")))
+        .toDF("word", "toxic", "n", "contexts")
+    )
     toxic, clean, n = F.col("toxic"), F.col("n") - F.col("toxic"), F.col("n")
     # The log likelihood ratio of the word's own toxic share over that of all examples.
     surprise = toxic * F.log(toxic / n / toxic_share)
     surprise += clean * F.log(F.greatest(clean, F.lit(1)) / n / (1 - toxic_share))
-    telling = totals.where((toxic / n >= (1 + toxic_share) / 2) & (surprise >= 12))
-    return [row.word for row in telling.orderBy(surprise.desc(), "word").take(limit)]
+    surprise *= F.least(F.try_divide("contexts", toxic), F.lit(1))
+    pure = toxic / n >= toxic_share + _LEAST_PURITY * (1 - toxic_share)
+    telling = totals.where(pure & (surprise >= _LEAST_SURPRISE)).orderBy(surprise.desc(), "word")
+    found = {row.word for row in telling.take(limit)}
+    stems = {word: {f"{word[:end]}*" for end in range(len(word) + 1)} - {word} for word in found}
+    return sorted(word for word in found if found.isdisjoint(stems[word]))
 
 
 def _word_counts(examples: pa.RecordBatch) -> list:
-    words = letter_words(examples["text"])
-    _, first, entry = np.unique(words.hashes.values, return_index=True, return_inverse=True)
-    held = Ragged(entry, words.hashes.offsets).distinct()
-    is_toxic = examples["label"].to_numpy()[held.owners()] == 1
-    toxic = np.bincount(held.values[is_toxic], minlength=len(first))
-    return [words.spell(first), toxic, np.bincount(held.values, minlength=len(first))]
+    words, labels = letter_words(examples["text"]), examples["label"].to_numpy()
+    is_later = ranges(0, words.hashes.sizes()) > 0
+    follows = np.roll(words.hashes.values, 1) % np.uint64(64) * is_later
+    contexts = labels[words.hashes.owners()].astype(np.int64) << follows.astype(np.int64)
+
+    def counted(forms: Words, chosen: np.ndarray | slice, ending: str = "*") -> list[pa.Array]:
+        _, first, entry = np.unique(forms.hashes.values, return_index=True, return_inverse=True)
+        held, sketches = Ragged(entry, forms.hashes.offsets).distinct(), np.zeros_like(first)
+        np.bitwise_or.at(sketches, entry, contexts[chosen])
+        toxic = np.bincount(held.values[labels[held.owners()] == 1], minlength=len(first))
+        spelled = pc.binary_join_element_wise(forms.spell(first), ending, "")
+        return [spelled, *map(pa.array, (toxic, np.bincount(held.values), sketches))]
+
+    parts = [counted(words, slice(None), ""), *(counted(*words.stems(n)) for n in _STEM_BYTES)]
+    return [pa.concat_arrays(column) for column in zip(*parts)]
 
 
 def _calibrate(scored: DataFrame) -> tuple[float, ...]:

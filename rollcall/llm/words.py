@@ -72,6 +72,15 @@ class Words:
     starts: np.ndarray
     sizes: np.ndarray
 
+    def stems(self, size: int) -> tuple["Words", np.ndarray]:
+        """The words' first ``size`` bytes, if a character ends there, and which words those are."""
+        continues = self.data.take(self.starts + size, mode="clip") >> 6 == 2
+        has_stem = (self.sizes >= size) & ~continues
+        chosen = np.flatnonzero(has_stem)
+        starts, sizes = self.starts[chosen], np.full(len(chosen), size)
+        hashes = Ragged(hash_spans(self.data, starts, sizes), self.hashes.where(has_stem).offsets)
+        return Words(hashes, self.data, starts, sizes), chosen
+
     def spell(self, chosen: np.ndarray) -> pa.Array:
         sizes = self.sizes[chosen]
         letters = Ragged(self.data[ranges(self.starts[chosen], sizes)], offsets_of(sizes))

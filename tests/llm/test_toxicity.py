@@ -51,18 +51,27 @@ def test_clauses_count_and_not_their_words(spark):
 def test_labels_teach_new_insults_which_the_grammar_then_governs(spark):
     random = Random(1)
     rows = [(n, prose(random, 40) + " Blörg." * (n % 8 == 0)) for n in range(240)]
-    model = train_toxicity(documents(spark, rows), labels(spark, [(n, int(n % 8 == 0)) for n, _ in rows]))
-    assert set(model.lexicon[Role.INSULT]) - set(ToxicityModel().lexicon[Role.INSULT]) == {"blörg"}
-    scored = score_toxicity(documents(spark, enumerate(["you BLÖRG", "never a blörg"])), model)
+    marks = labels(spark, [(n, int(n % 8 == 0)) for n, _ in rows])
+    model = train_toxicity(documents(spark, rows), marks)
+    assert set(model.lexicon[Role.INSULT]) - set(ToxicityModel().lexicon[Role.INSULT]) == {"blö*"}
+    scored = score_toxicity(documents(spark, enumerate(["you BLÖRGS", "never a blörg"])), model)
     assert [row.score >= 0.5 for row in scored.orderBy("doc_id").collect()] == [True, False]
 
 
+def test_copies_of_one_toxic_text_do_not_make_insults_of_its_words(spark):
+    random = Random(3)
+    rows = [(n, prose(random, 40) if n % 8 else "Quiet zebras graze, idiot") for n in range(240)]
+    marks = labels(spark, [(n, int(n % 8 == 0)) for n, _ in rows])
+    assert train_toxicity(documents(spark, rows), marks).lexicon == ToxicityModel().lexicon
+
+
 def test_odd_rows_are_harmless_and_a_long_text_is_read_to_its_end(spark):
     rows = [*enumerate(ODD_TEXTS), (None, "fine"), (99, prose(Random(2), 200_000) + " I kill you")]
     docs = with_clashes(documents(spark, rows * 2))
     scored = score_toxicity(docs, train_toxicity(docs, labels(spark, [(0, 1), (1, 0), (2, None)])))
     assert bag(scored, "toxic_clauses") == {(0,): 2 * len(rows) - 2, (1,): 2}
-    assert all(0 < row["score"] < 0.5 and row["label"] == "mine" for row in records(scored))
+    for row in records(scored):
+        assert (row["score"] >= 0.5) == (row["doc_id"] == 99) and row["label"] == "mine"
 
 
 def test_an_empty_table_stays_empty(spark):
@@ -73,7 +82,7 @@ def test_an_empty_table_stays_empty(spark):
 def test_held_out_documents_are_told_apart(spark):
     data_dir = shared_data("sf0.1")
     right = held_out_rates(queries.toxicity_scores(spark, data_dir), data_dir, "toxic")
-    assert right[0] >= 0.99 and right[1] >= 0.85
+    assert right[0] >= 0.99 and right[1] >= 0.9
 
 
 def test_held_out_labels_change_no_score(spark, tmp_path):
