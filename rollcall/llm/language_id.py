@@ -34,6 +34,9 @@ _BIN_BITS = 16
 # Each byte is in three trigrams, so their likelihoods count a third each.
 _OVERLAP = 3
 _UNSEEN_SHARE = 0.01
+# A page may quote or advertise in another language. The chance that this makes up most of its text
+# falls by a factor of e with every so many letters.
+_LETTERS_PER_NAT = 25
 _SUFFIX_RELIABILITY = 0.8
 _COUNTED_BYTES = 4 << 20
 _LEVELS = ("suffix", "domain", "host")
@@ -148,6 +151,7 @@ def _page_evidence(pages: DataFrame, model: LanguageModel) -> DataFrame:
         logs = np.stack(sums, axis=1) / _OVERLAP
         logs -= logs.max(axis=1, keepdims=True)
         votes = np.exp(logs) / np.exp(logs).sum(axis=1, keepdims=True) * ~silent[:, None]
+        logs = np.logaddexp(logs, -bins.sizes()[:, None] / _LETTERS_PER_NAT)
         offsets = len(names) * np.arange(len(bins) + 1)
         lists = [Ragged(matrix.ravel(), offsets).to_lists() for matrix in (logs, votes)]
         codes = (pc.struct_field(pc.extract_regex(markup, form), 0) for form in _DECLARATIONS)

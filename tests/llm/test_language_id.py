@@ -7,13 +7,14 @@ from rollcall.llm.language_id import identify_languages, train_languages
 from tests.compare import bag, records, shared_data
 from tests.llm.corpus import documents, table, with_clashes
 
-ENGLISH = "the weather is nice and the children are playing with their friends in the garden "
-GERMAN = "das wetter ist schön und die kinder spielen mit ihren freunden im großen garten "
+ENGLISH = "the weather is nice and the children are playing with their friends in the garden " * 9
+GERMAN = "das wetter ist schön und die kinder spielen mit ihren freunden im großen garten " * 9
 
 
 @pytest.fixture(scope="module")
 def identify(spark):
-    rows = [(0, ENGLISH, "en"), (1, ENGLISH, "EN"), (2, GERMAN, "de"), (3, "?", None), (4, None, "en")]
+    rows = [(0, ENGLISH, "en"), (1, ENGLISH, "EN"), (2, GERMAN, "de")]
+    rows += [(3, "?", None), (4, None, "en")]
     model = train_languages(with_clashes(documents(spark, rows)))
 
     def run(pages):
@@ -34,10 +35,11 @@ def test_each_kind_of_evidence_decides_where_stronger_ones_are_silent(identify,
         ("https://new.example.org/", "<p>42</p>", "de"),
         ("https://en.example.org/", f"<script>'</p>{GERMAN}'</script><!-- {GERMAN} -->", "en"),
         ("https://c.example.com/", "<p>sch&ouml;n gro&szlig;en", "de"),
+        ("https://en.example.org/", '<html lang="en"><div>Das Wetter ist schön</div>', "en"),
         ("https://unknown.test/", '<html lang="zz">', "en"),
     ]
     crawl = [("https://de.example.org/", GERMAN)] * 30 + [("https://en.example.org/", ENGLISH)] * 10
-    crawl += [("https://example.com/", ENGLISH)] * 30
+    crawl += [("https://site.example/", ENGLISH)] * 30
     found = identify([case[:2] for case in cases] + crawl)
     assert [row["lang"] for row in found[: len(cases)]] == [case[2] for case in cases]
 
@@ -79,8 +81,8 @@ def test_held_out_documents_are_identified_by_their_text(spark):
     model = train_languages(docs.where("doc_id % 2 = 0"))
     held_out = docs.where("doc_id % 2 = 1")
     pages = held_out.selectExpr("doc_id AS page_id", "string(NULL) AS url", "text AS html")
-    right = bag(identify_languages(pages, model), "page_id", "lang") & bag(held_out, "doc_id", "lang")
-    assert len(right) >= 0.98 * held_out.count()
+    found = bag(identify_languages(pages, model), "page_id", "lang")
+    assert len(found & bag(held_out, "doc_id", "lang")) >= 0.98 * held_out.count()
 
 
 def test_the_shared_pages_get_the_language_that_their_paths_name(spark):
