@@ -83,13 +83,17 @@ def train_quality(
     features, sizes = np.concatenate(parts, dtype=float), [len(part) for part in parts]
     good = np.repeat([float(row.label) for row in sample], sizes)
     chains = Chains(np.append(offsets_of(sizes)[:-1:_PASSAGES_PER_CHAIN], len(good)))
+    # The features are strongly correlated, and the search is much shorter along whitened axes.
+    axes = np.eye(PARAMETERS) / np.sqrt(len(good))
+    spread = np.linalg.cholesky(features.T @ features + np.eye(_FEATURES))
+    axes[:-3, :-3] = np.kron(np.eye(3), np.linalg.inv(spread).T)
 
-    def objective(parameters: np.ndarray) -> tuple[float, np.ndarray]:
-        loss, gradient = chain_loss(QualityModel.of(parameters), features, good, chains)
-        excess = parameters - prior
-        return loss + penalty * (excess @ excess) / 2, gradient + penalty * excess
+    def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
+        excess = axes @ point
+        loss, gradient = chain_loss(QualityModel.of(prior + excess), features, good, chains)
+        return loss + penalty * (excess @ excess) / 2, (gradient + penalty * excess) @ axes
 
-    return QualityModel.of(minimise(objective, prior, tolerance=1e-5))
+    return QualityModel.of(prior + axes @ minimise(objective, np.zeros(PARAMETERS)))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
