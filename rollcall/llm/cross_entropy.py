@@ -6,7 +6,8 @@ the background's counts are scaled to the target's size, and both end in the sam
 one vocabulary, which is every word of the corpus and one unknown word.
 
 Every n-gram of every document is counted. A document is scored without its own counts, since a
-model that has seen a text predicts it too well; words that only it has are the unknown word.
+model that has seen a text predicts it too well; words that only it has are the unknown word. Its
+copies do count, so remove duplicates first.
 """
 
 from dataclasses import dataclass

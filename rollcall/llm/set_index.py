@@ -96,7 +96,7 @@ class SetIndex:
         return links.select(*ends, "jaccard")
 
     def members(self, docs: DataFrame) -> DataFrame:
-        """Each ``doc_id`` and its ``representative``, the least with its text, if that has a set."""
+        """Each ``doc_id`` and its ``representative``, the least with its text and a set."""
         texts = self.sets.select("digest", "size", F.col("doc_id").alias("least"))
         least = F.when(F.col("size") > 0, F.col("least")).otherwise(F.col("doc_id"))
         return per_document(docs, texts).select("doc_id", least.alias("representative"))

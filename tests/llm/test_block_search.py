@@ -46,7 +46,8 @@ def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark
 
 def test_most_blocks_are_never_scored_if_neighbouring_ids_are_alike():
     random = np.random.default_rng(1)
-    matrix = random.integers(-99, 99, (128, 24)).repeat(32, axis=0) + random.integers(0, 5, (4096, 24))
+    matrix = random.integers(-99, 99, (128, 24)).repeat(32, axis=0)
+    matrix += random.integers(0, 5, (4096, 24))
     ids = np.arange(len(matrix))
     index = BlockIndex(ids, matrix, 16)
     _, _, scores = index.search(ids[::100], matrix[::100], 5)

@@ -1,6 +1,7 @@
 from collections import Counter
 from math import log2
 from random import Random
+from statistics import fmean
 
 import pytest
 
@@ -19,7 +20,8 @@ def windows(text, order):
 
 def counted(texts, order):
     """How often each n-gram occurs; the empty one stands for any token."""
-    return Counter(w[cut:] for text in texts for w in windows(text, order) for cut in range(order + 1))
+    grams = (gram for text in texts for gram in windows(text, order))
+    return Counter(gram[cut:] for gram in grams for cut in range(order + 1))
 
 
 def brute_force(rows, target, order):
@@ -31,12 +33,13 @@ def brute_force(rows, target, order):
 
         def chance(counts, gram):
             if len(gram) == 1:
-                return 0.9 * counts[gram] / counts[()] + 0.1 * max(corpus[gram], 1) / (corpus[()] + 1)
+                shared = max(corpus[gram], 1) / (corpus[()] + 1)
+                return 0.9 * counts[gram] / counts[()] + 0.1 * shared
             context = counts[gram[:-1] if any(gram[:-1]) else (MARK,)]
             return (counts[gram] + 3 * chance(counts, gram[1:])) / (context + 3)
 
         grams = windows(text, order)
-        losses = [-sum(log2(chance(c, gram)) for gram in grams) / len(grams) for c in (inside, scaled)]
+        losses = [-fmean(log2(chance(model, g)) for g in grams) for model in (inside, scaled)]
         yield doc_id, doc_id in target, len(grams), *losses, losses[0] - losses[1]
 
 

@@ -104,7 +104,7 @@ def test_near_copies_cost_far_fewer_verifications_than_pairs_and_none_twice(spar
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     long, other = prose(Random(4), 150_000), prose(Random(5), 40)
-    kept = [(1, long), (3, other), (4, None), (5, ""), (None, "only this row"), (3, "a second text")]
+    kept = [(1, long), (3, other), (4, None), (5, ""), (None, "no id"), (3, "a second text")]
     gone = [(2, f"{long} more"), (3, other), (None, other), (9, other.upper())]
     docs = with_clashes(documents(spark, gone + kept))
     remaining = drop_near_duplicates(docs)

@@ -54,7 +54,8 @@ def test_a_line_needs_three_documents_and_stays_in_the_last(spark):
     twice = "Only two documents have this."
     texts = [f"{FOOTER}\n{twice}\n{twice}", f"{twice}\n {FOOTER.lower()}", f"{FOOTER}\n{FOOTER}"]
     kept = drop_repeated_lines(documents(spark, enumerate(texts)))
-    assert sorted(bag(kept, "doc_id", "text")) == [(0, f"{twice}\n{twice}"), (1, twice), (2, texts[2])]
+    expected = [f"{twice}\n{twice}", twice, texts[2]]
+    assert sorted(bag(kept, "doc_id", "text")) == list(enumerate(expected))
 
 
 def test_an_empty_table_stays_empty(spark):
@@ -87,7 +88,8 @@ def test_runs_are_merged_with_a_batch_unshuffled_and_unsorted(spark, folder, cap
     index = LineIndex(folder)
     for number in range(2):
         index.add(hashed_lines(documents(spark, [(number, f"{FOOTER} {number}")]), 20))
+    batch = queries.read(spark, shared_data("sf0.001"), "documents")
     with session_settings(spark, SORTED_SCANS):
-        index.unseen(hashed_lines(queries.read(spark, shared_data("sf0.001"), "documents"), 20)).explain()
+        index.unseen(hashed_lines(batch, 20)).explain()
     plan = capsys.readouterr().out
     assert [plan.count(node) for node in ("SortMergeJoin", "Exchange", "- Sort ")] == [2, 1, 1]

@@ -76,7 +76,8 @@ def test_a_topic_is_the_one_with_most_words_and_the_earlier_on_a_tie(spark):
 
 
 def test_every_odd_row_gets_a_probability_and_repeats_share_their_fate(spark):
-    rows = [(n, text, [None, "en"][n % 2], [None, "", "a"][n % 3]) for n, text in enumerate(ODD_TEXTS)]
+    languages, sources = [None, "en"], [None, "", "a"]
+    rows = [(n, text, languages[n % 2], sources[n % 3]) for n, text in enumerate(ODD_TEXTS)]
     rows += [(None, "no id"), (50, "word " * 300_000, "de", "b")]
     mixed = queries.mixed(with_clashes(documents(spark, rows * 2)))
     assert list(bag(mixed, "doc_id", "sampled").values()) == [2] * len(rows)

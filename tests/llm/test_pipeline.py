@@ -40,7 +40,7 @@ def test_every_stage_takes_effect_and_the_run_equals_the_stages(spark, tmp_path)
 def test_every_stage_takes_odd_rows_and_clashing_columns(spark, tmp_path):
     rows = [*enumerate(ODD_TEXTS), (None, "No id."), (50, prose(Random(2), 100_000))] * 2
     docs, data_dir = with_clashes(documents(spark, rows)), write_corpus(tmp_path)
-    sizes = [bag(stage(spark, docs, data_dir), "doc_id").total() for _, stage in corpus_pipeline.STAGES]
+    sizes = [len(records(stage(spark, docs, data_dir))) for _, stage in corpus_pipeline.STAGES]
     assert sizes == [len(rows), len(rows), len(rows) // 2, sizes[3], len(rows)]
     assert sizes[3] % 2 == 0
 

@@ -30,7 +30,8 @@ def model(spark):
     random = Random(1)
 
     def text(write):
-        return "\n".join(random.choice(["ok", write(random, 15), write(random, 30)]) for _ in range(6))
+        lines = (random.choice(["ok", write(random, 15), write(random, 30)]) for _ in range(6))
+        return "\n".join(lines)
 
     rows = [(n, text(prose if n % 2 else junk)) for n in range(300)]
     return train_quality(documents(spark, rows), labels(spark, [(n, n % 2) for n in range(300)]))
@@ -38,7 +39,8 @@ def model(spark):
 
 def test_forward_backward_equals_summing_over_all_labellings():
     random = np.random.default_rng(1)
-    offsets, odds, transitions = np.array([0, 4, 5, 8]), random.normal(size=8), random.normal(size=3)
+    offsets = np.array([0, 4, 5, 8])
+    odds, transitions = random.normal(size=8), random.normal(size=3)
     chains, moves = Chains(offsets), np.append(0, transitions).reshape(2, 2)
     paths = np.array(list(product([0, 1], repeat=8)))
     links = [(t - 1, t) for start, end in pairwise(offsets) for t in range(start + 1, end)]
@@ -82,7 +84,8 @@ def test_a_doubtful_line_takes_the_label_of_its_neighbours(spark, model):
 
 
 def test_odd_rows_can_be_learnt_from_and_scored(spark):
-    rows = [*enumerate(ODD_TEXTS), (None, "No id."), (20, "Line.\n" * 20_000), (21, "x" * 2_000_000)]
+    rows = [*enumerate(ODD_TEXTS), (None, "No id.")]
+    rows += [(20, "Line.\n" * 20_000), (21, "x" * 2_000_000)]
     docs = with_clashes(documents(spark, rows * 2))
     marks = labels(spark, [(n, n % 2) for n in range(22)] + [(None, 1), (3, None)])
     scored = records(score_quality(docs, train_quality(docs, marks, sample_passages=300)))

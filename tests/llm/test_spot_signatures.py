@@ -39,11 +39,12 @@ def test_signatures_are_the_anchored_chains(chain, distance):
     texts = [text, text[:900], text[600:], f"{text} the last"]
     found = Spotter(chain=chain, distance=distance).signatures(pa.array(texts))
     hashed, plain = [set(own.tolist()) for own in found], [spots(t, chain, distance) for t in texts]
-    assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in plain for b in plain]
+    overlaps = [len(a & b) for a in hashed for b in hashed]
+    assert overlaps == [len(a & b) for a in plain for b in plain]
 
 
 def test_menus_case_and_stop_words_within_a_chain_change_nothing():
-    texts = ["The mayor of Ava is opening new schools.", "Home | Shop\nTHE MAYOR, AVA, IS OPENING NEW"]
+    texts = ["The mayor of Ava is opening new parks.", "Home | Shop\nTHE MAYOR, AVA IS OPENING NEW"]
     first, second = Spotter().signatures(pa.array(texts))
     assert len(first) == 2 and first.tolist() == second.tolist()
 
