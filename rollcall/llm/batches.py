@@ -62,9 +62,12 @@ def annotate(
     """
     schema = arrow_schema(ddl)
 
-    def described(*columns: pa.Array) -> pa.Array:
-        parts = ([values[part] for values in columns] for part in slices(columns, slice_size))
-        return pa.concat_arrays([as_batch(describe(*p), schema).to_struct_array() for p in parts])
+    def described(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            columns = batch if isinstance(batch, tuple) else [batch]
+            for part in slices(columns, slice_size):
+                added = describe(*(values[part] for values in columns))
+                yield as_batch(added, schema).to_struct_array()
 
     # Without this mark, a filter on one of the new columns would run the function a second time.
     function = F.arrow_udf(described, StructType.fromDDL(ddl)).asNondeterministic()

@@ -99,6 +99,23 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     )
 
 
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """`encode` and `decode` in one pass, which adds ``n_tokens``, ``token_bytes`` and ``decoded``.
+
+    ``token_bytes`` has the ids as little-endian unsigned 32-bit integers, as trainers load them.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(vars(vocabulary))
+
+    def both_ways(texts: pa.Array) -> list:
+        own = Vocabulary(**shared.value)
+        ids = encode_texts(texts, own, pattern)
+        packed = Ragged(ids.values.astype("<u4"), ids.offsets).to_bytes()
+        return [ids.sizes(), packed, decode_lists(ids.to_lists(), own.tokens)]
+
+    added = "n_tokens long, token_bytes binary, decoded binary"
+    return annotate(docs, [whole_text()], both_ways, added, _ENCODED_BYTES)
+
+
 def encode_texts(texts: pa.Array, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN) -> Ragged:
     split = regex.compile(pattern).findall
     numbers, sequence, ends = defaultdict(count().__next__), array("q"), [0]

@@ -2,7 +2,6 @@
 
 import os
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +13,6 @@ from rollcall.llm.language_id import identify_languages, train_languages
 from rollcall.llm.line_dedup import drop_repeated_lines
 from rollcall.llm.mixing import Margin, mix_to_targets, with_tokens_and_topics
 from rollcall.llm.quality import QualityModel, score_quality, train_quality
-from rollcall.llm.ragged import Ragged
 from rollcall.llm.toxicity import score_toxicity, train_toxicity
 from rollcall.sources.files import spread_lone_file
 from rollcall.sources.folders import Folder
@@ -81,18 +79,10 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of what they decode to."""
-
-    @F.arrow_udf("binary")
-    def little_endian(lists: pa.Array) -> pa.Array:
-        ids = Ragged.from_lists(lists)
-        return Ragged(ids.values.astype("<u4"), ids.offsets).to_bytes()
-
-    ranks = vocabulary()
-    encoded = bpe.encode(read_spread(spark, data_dir, "documents"), ranks)
-    return bpe.decode(encoded, ranks).select(
+    return bpe.round_trip(read_spread(spark, data_dir, "documents"), vocabulary()).select(
         "doc_id",
         "n_tokens",
-        F.sha2(little_endian("token_ids"), 256).alias("ids_sha256"),
+        F.sha2("token_bytes", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
