@@ -40,12 +40,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``token_ids``, and in ``round_trip`` whether they decode to its text."""
-    ranks = queries.vocabulary()
-    rows = bpe.decode(bpe.encode(docs.select(COLUMNS), ranks), ranks)
+    """Each row's ids in ``token_bytes``, and in ``round_trip`` whether they decode to its text."""
+    rows = bpe.round_trip(docs.select(COLUMNS), queries.vocabulary())
     intact = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     checked = rows.withColumn("round_trip", intact)
-    return checked.select("doc_id", "lang", "source", "n_tokens", "token_ids", "round_trip")
+    return checked.select("doc_id", "lang", "source", "n_tokens", "token_bytes", "round_trip")
 
 
 STAGES = [
