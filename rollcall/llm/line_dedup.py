@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 
 from rollcall.llm.batches import spare_name, whole_text
 from rollcall.llm.words import WHITE_SPACE
-from rollcall.operators.skew import lookup_join
+from rollcall.operators.skew import HotKeys, fan_out, hot_rows
 from rollcall.session import session_settings, shuffle_partitions
 from rollcall.sources.files import read_bucketed, write_bucketed
 from rollcall.sources.folders import Folder
 from rollcall.workspace import materialize, materialize_measured, temporary_workspace
 
 _ENTRIES = "line_hash binary, doc_id long"
+_LEAST_HOT_ROWS = 500
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 # Lets the planner rely on the order within a run's files, instead of sorting them again.
 SORTED_SCANS = {"spark.sql.legacy.bucketedTableScan.outputOrdering": "true"}
@@ -112,8 +113,10 @@ def drop_repeated_lines(
         repeats, seen = materialize_measured(index.repeats(lines), scratch)
         others = repeats.groupBy("line_hash").agg(F.count_distinct("doc_id").alias("others"))
         common = others.where(F.col("others") + 1 >= min_docs)
-        lost = lookup_join(repeats, common, ["line_hash"], ["doc_id"], "left_semi", seen["rows"])
-        return _without_lines(docs, lost)
+        # A few lines make up most repeats, so a line is hot once it outweighs a part of a task.
+        limit = min(max(seen["rows"] // fan_out(repeats), _LEAST_HOT_ROWS), hot_rows(repeats))
+        hot = HotKeys.find(repeats, ["line_hash"], seen["rows"], limit)
+        return _without_lines(docs, hot.join(repeats, common, ["doc_id"], "left_semi"))
 
 
 def drop_seen_lines(batch: DataFrame, index: LineIndex, min_chars: int = 20) -> DataFrame:
