@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rollcall.functions.json_numbers import as_sent, is_shielded
+
 # How Spark's type names begin for the JSON types that aren't numbers.
 _JSON_TYPES = {
     "STRING": "string",
@@ -20,13 +22,12 @@ def child(value: Column | str, path: str) -> Column:
 
 def child_text(value: Column | str, path: str) -> Column:
     """The string at a dotted path, or the JSON text of another value; null if null or absent."""
-    return F.try_variant_get(value, f"$.{path}", "string")
+    return as_sent(F.try_variant_get(value, f"$.{path}", "string"))
 
 
 def json_type(value: Column | str) -> Column:
     """``string``, ``number``, ``boolean``, ``null``, ``array`` or ``object``."""
     names = F.create_map(*(F.lit(text) for pair in _JSON_TYPES.items() for text in pair))
     spark_type = F.substring_index(F.schema_of_variant(value), "<", 1)
-    return F.when(
-        F.isnotnull(value), F.coalesce(F.try_element_at(names, spark_type), F.lit("number"))
-    )
+    named = F.when(~is_shielded(F.to_json(value)), F.try_element_at(names, spark_type))
+    return F.when(F.isnotnull(value), F.coalesce(named, F.lit("number")))

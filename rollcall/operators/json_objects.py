@@ -2,16 +2,22 @@
 
 Spark's parsers stop after the first value, so they take ``{"a": 1} junk`` and ``{...}{...}`` for
 good objects. Here the text is parsed as the first element of an array whose second element is a
-seal. Only if the seal turns up in second place was the text one value and nothing more.
+seal that no sender can guess. Only if the seal turns up in second place was the text one value and
+nothing more. Values keep their numbers `shielded` until `as_sent` is applied to their text.
 """
 
+import secrets
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-_SEAL = "__end_of_text"
+from rollcall.functions.json_numbers import shielded
+from rollcall.session import session_settings
+
+_SEAL = f"__end_of_text_{secrets.token_hex(8)}"
+_REPEATED_KEYS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 _PAIR = "__pair"
 _MALFORMED = "__malformed"
 _STRICT = {
@@ -49,16 +55,28 @@ def with_text_fields(rows: DataFrame, name: str, text: Column, keys: Sequence[st
 def with_variant(rows: DataFrame, name: str, text: Column, path: str = "") -> DataFrame:
     """Add whether the text ``is_object``, and that object, or its part at a path, as a variant.
 
-    A variant keeps value types and tells absent from null. The session is set to let the last of
-    two equal keys win, as `with_text_fields` does; Spark has no such option on the function.
+    A variant keeps value types and tells absent from null. The last of two equal keys wins, as in
+    `with_text_fields`.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     opens_object = text.rlike(r"\A\s*\{")
     sound = F.try_variant_get(_PAIR, f"$[1].{_SEAL}", "string").isNotNull()
     value = F.try_variant_get(_PAIR, f"$[0].{path}" if path else "$[0]", "variant")
-    parsed = rows.withColumn(_PAIR, F.when(opens_object, F.try_parse_json(_sealed(text))))
+    parsed = rows.withColumn(_PAIR, F.when(opens_object, _try_parse(rows, _sealed(text))))
     return evaluate_once(parsed, {"is_object": sound, name: F.when(sound, value)}).drop(_PAIR)
 
 
+def _try_parse(rows: DataFrame, text: Column) -> Column:
+    """``try_parse_json`` that takes repeated keys, whatever the session's setting is when it runs.
+
+    Spark has no such option on the function. But the call that it resolves to holds the setting as
+    a constant, so that call is used and the caller's session stays as it was.
+    """
+    spark = rows.sparkSession
+    with session_settings(spark, _REPEATED_KEYS):
+        named = rows.select(F.try_parse_json(text))._jdf.queryExecution().analyzed().expressions()
+        call = named.head().child().replacement()
+    return Column(getattr(spark._jvm, "org.apache.spark.sql.classic.ExpressionUtils").column(call))
+
+
 def _sealed(text: Column) -> Column:
-    return F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":""}}]'))
+    return F.concat(F.lit("["), shielded(text), F.lit(f',{{"{_SEAL}":""}}]'))

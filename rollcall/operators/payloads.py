@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType, TimestampType
 
+from rollcall.functions.json_numbers import as_sent
 from rollcall.functions.times import format_iso_time, parse_iso_time
 from rollcall.layouts import EVENT_KEYS, TEXT_FIELDS, USER_FIELDS
 from rollcall.operators.json_objects import evaluate_once, with_text_fields, with_variant
@@ -16,7 +17,7 @@ _PAYLOAD = "__payload"
 def encode_event() -> Column:
     """A row's user fields as JSON text, with all 13 keys in order and explicit nulls."""
     event = F.struct(*TEXT_FIELDS, format_iso_time("event_time").alias("timestamp"))
-    return F.to_json(event, {"ignoreNullFields": "false"})
+    return as_sent(F.to_json(event, {"ignoreNullFields": "false"}))
 
 
 def payload_text() -> Column:
@@ -42,7 +43,7 @@ def parse_declared(messages: DataFrame, schema: StructType) -> DataFrame:
     A value that doesn't fit its declared type is null; the message's other fields survive.
     """
     parsed = with_text_fields(messages, _PAYLOAD, payload_text(), schema.fieldNames())
-    typed = (_as_type(F.col(_PAYLOAD)[f.name], f.dataType).alias(f.name) for f in schema)
+    typed = (_as_type(as_sent(F.col(_PAYLOAD)[f.name]), f.dataType).alias(f.name) for f in schema)
     return evaluate_once(parsed, {"data": F.struct(*typed)}).drop(_PAYLOAD)
 
 
@@ -76,7 +77,7 @@ def validate_messages(messages: DataFrame) -> DataFrame:
 
 def _field(name: str) -> Column:
     payload = F.col(_PAYLOAD)
-    return parse_iso_time(payload["timestamp"]) if name == "event_time" else payload[name]
+    return parse_iso_time(payload["timestamp"]) if name == "event_time" else as_sent(payload[name])
 
 
 def _as_type(text: Column, kind: DataType) -> Column:

@@ -2,7 +2,7 @@
 
 import string
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.functions.people import place
@@ -10,7 +10,9 @@ from rollcall.functions.times import utc_date
 from rollcall.functions.variants import child, child_text, json_type
 from rollcall.layouts import EVENT_KEYS, MESSAGES, POSITION, STORED_USERS, TEXT_FIELDS
 from rollcall.operators.payloads import parse_untyped, payload_text
+from rollcall.operators.skew import lookup_join
 from rollcall.sources.datasets import load, load_spread
+from rollcall.workspace import materialize_measured
 
 
 def payload_texts(messages: DataFrame) -> DataFrame:
@@ -28,9 +30,14 @@ def schema_drift(messages: DataFrame) -> DataFrame:
 
     ``share`` is of that day's JSON objects. Keys that aren't ``declared`` are lost at ingest.
     """
+    shares = _with_share(key_counts(messages), "arrival_date", "objects", ["field_name"])
+    declared = F.col("field_name").isin(*EVENT_KEYS)
+    return shares.dropna(subset="field_name").withColumn("declared", declared).drop("objects")
+
+
+def key_counts(messages: DataFrame) -> DataFrame:
     # Every object has one first row, even an empty one, so the same pass also counts the objects.
     first_row = F.coalesce("pos", F.lit(0)) == 0
-    day = Window.partitionBy("arrival_date")
     return (
         parse_untyped(messages)
         .select(utc_date("msg_timestamp").alias("arrival_date"), "payload")
@@ -38,10 +45,6 @@ def schema_drift(messages: DataFrame) -> DataFrame:
         .withColumns({"field_name": F.col("key"), "json_type": json_type("value")})
         .groupBy("arrival_date", "field_name", "json_type")
         .agg(F.count("*").alias("message_count"), F.count_if(first_row).alias("objects"))
-        .withColumn("share", F.col("message_count") / F.sum("objects").over(day))
-        .withColumn("declared", F.col("field_name").isin(*EVENT_KEYS))
-        .dropna(subset="field_name")
-        .drop("objects")
     )
 
 
@@ -50,13 +53,17 @@ def post_code_formats(messages: DataFrame) -> DataFrame:
 
     A post code sent as a number can't keep its leading zeros.
     """
+    return _with_share(shape_counts(messages), "country", "message_count", ["shape"])
+
+
+def shape_counts(messages: DataFrame) -> DataFrame:
     symbols = "9" * len(string.digits) + "A" * len(string.ascii_letters)
     codes = parse_untyped(messages).select(
         child_text("payload", "address").alias("address"),
         child("payload", "post_code").alias("code"),
+        child_text("payload", "post_code").alias("code_text"),
     )
-    shape = F.translate(F.col("code").cast("string"), string.digits + string.ascii_letters, symbols)
-    country = Window.partitionBy("country")
+    shape = F.translate("code_text", string.digits + string.ascii_letters, symbols)
     return (
         codes.select(place("country"), shape.alias("shape"), json_type("code").alias("type"))
         .dropna()
@@ -65,10 +72,17 @@ def post_code_formats(messages: DataFrame) -> DataFrame:
             F.count("*").alias("message_count"),
             F.count_if(F.col("type") == "number").alias("numeric_count"),
         )
-        .withColumn("share", F.col("message_count") / F.sum("message_count").over(country))
     )
 
 
+def _with_share(counts: DataFrame, group: str, whole: str, spread_by: list[str]) -> DataFrame:
+    """Add each row's ``share`` of its group's sum. Junk can make a group too large for a window."""
+    counts, seen = materialize_measured(counts)
+    sums = counts.groupBy(group).agg(F.sum(whole).alias("whole"))
+    joined = lookup_join(counts, sums, [group], spread_by, row_count=seen["rows"])
+    return joined.withColumn("share", F.try_divide("message_count", "whole")).drop("whole")
+
+
 def field_quality(users: DataFrame) -> DataFrame:
     """Per text field of the user store: how often it is null or blank, how varied and how long."""
     value, frequency = F.col("value"), F.col("count")

@@ -20,6 +20,7 @@ from rollcall.operators.profiles import (
     FIELD_LEAVES,
     check_responses,
     first_results,
+    profile_fields,
     publishable,
     with_event,
 )
@@ -44,8 +45,7 @@ def scan_profile_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flat fields that the producer takes from each publishable response."""
-    fields = (F.col(field).cast("string") for field in FIELD_LEAVES)
-    return _events(spark, data_dir).select("response_id", *fields).distinct()
+    return _events(spark, data_dir).select("response_id", *profile_fields()).distinct()
 
 
 def format_address(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,10 +86,9 @@ def expand_user_struct(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coerce_post_code(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON type in which each object's post code was sent, and the text it is read as."""
-    code = child("payload", "post_code")
-    return parse_untyped(load_spread(spark, data_dir, MESSAGES)).select(
-        *POSITION, json_type(code).alias("sent_as"), code.cast("string").alias("post_code")
-    )
+    sent_as = json_type(child("payload", "post_code")).alias("sent_as")
+    objects = parse_untyped(_users(spark, data_dir, "post_code"))
+    return objects.select(*POSITION, sent_as, "post_code")
 
 
 def parse_event_time(spark: SparkSession, data_dir: str) -> DataFrame:

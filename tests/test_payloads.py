@@ -7,6 +7,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql.types import StructType
 
+from rollcall.functions.variants import child, child_text, json_type
 from rollcall.layouts import EVENT_KEYS, MESSAGES, STORED_USERS, TEXT_FIELDS, USER_FIELDS
 from rollcall.operators import payloads
 from rollcall.plans.data_quality import payload_texts, schema_drift
@@ -20,6 +21,8 @@ NOT_OBJECTS = [
     *(b'{"id": "a"} junk', b'{"id": "a"}{"id": "b"}', b'{"id": "a"},{}', b'{"id": "a"}]}'),
     *(b'{"id": "a", "x": NaN}', b'{"id": "a", "x": 01}', b'{"id": "a", "x": "\\q"}'),
     *(b'{"gender": "\t,"id": "a"}', b'{"id": "a", "x": "\xff"}', b'\xef\xbb\xbf{"id": "a"}'),
+    *(b'{"id": "a"},{"__end_of_text":""}]} junk', b'{"id": "a", 1.5: 2}', b'{"id": 01.5}'),
+    *(b'{"id": 1.}', b'{"id": "a", "id": "b"} junk', b'{"id": "a", "id": "b", "x": "\\q"}'),
 ]
 
 
@@ -117,3 +120,20 @@ def test_parsing_inverts_encoding(spark, rows):
     received = records(payloads.parse_messages(sent))
     assert [{field: row[field] for field in USER_FIELDS} for row in received] == rows
     assert {tuple(json.loads(row["msg_value"])) for row in received} == {EVENT_KEYS}
+
+
+def test_both_parsers_read_a_number_as_the_digits_that_were_sent(spark):
+    numbers = ["10115.0", "12345678.5", "1234567890" * 4 + "12", "-1E+3", "0.10", "7", "-12"]
+    texts = [*numbers, '[1.50,{"a":2e0}]']
+    topic = messages(spark, *(b'{"a": "\\": 1.0,", "post_code": %b }' % t.encode() for t in texts))
+    both = payloads.parse_untyped(payloads.parse_messages(topic, ["a", "post_code"]))
+    is_number = json_type(child("payload", "post_code")) == "number"
+    read = both.select("a", "post_code", child_text("payload", "post_code"), is_number).collect()
+    assert read == [('": 1.0,', text, text, text in numbers) for text in texts]
+
+
+def test_the_last_of_two_keys_wins_without_a_change_to_the_session(spark):
+    session, setting = spark.newSession(), "spark.sql.variant.allowDuplicateKeys"
+    parsed = payloads.parse_untyped(messages(session, b'{"a": 1, "a": {"b": 2, "b": 3}}'))
+    assert session.conf.get(setting) == "false"
+    assert parsed.union(parsed).select(child_text("payload", "a.b")).collect() == [("3",)] * 2

@@ -30,8 +30,8 @@ def plan_of(capsys):
         (current_profiles, MESSAGES),
         (event_time.trigger_counts, MESSAGES),
         (event_time.lateness_losses, MESSAGES),
-        (data_quality.schema_drift, MESSAGES),
-        (data_quality.post_code_formats, MESSAGES),
+        (data_quality.key_counts, MESSAGES),
+        (data_quality.shape_counts, MESSAGES),
         (sketches.frequent_senders, MESSAGES),
         (responses.run_yield, RESPONSES),
         (complete_profiles, RESPONSES),
