@@ -1,17 +1,16 @@
 -- uses: parsed_messages
-WITH votes AS (
-    SELECT producer_id, count(*) AS messages,
-           floor((epoch_us(event_time) - epoch_us(arrived)) / 9e8 + 0.5)::BIGINT * 15 AS minutes
+WITH leads AS (
+    SELECT producer_id,
+           floor((epoch_us(event_time) - epoch_us(arrived)) / 6e7 + 0.5)::BIGINT AS minutes,
+           quantile_disc(minutes, 0.5) OVER (PARTITION BY producer_id) AS measured_minutes
     FROM parsed_messages
     WHERE producer_id IS NOT NULL AND event_time IS NOT NULL AND NOT zoned
-    GROUP BY ALL
 )
-SELECT producer_id, host_name,
-       sum(messages) OVER (PARTITION BY producer_id)::BIGINT AS message_count,
-       minutes AS measured_minutes, messages / message_count AS agreeing_share,
+SELECT producer_id, host_name, count(*) AS message_count, measured_minutes,
+       count(*) FILTER (abs(minutes - measured_minutes) <= 1) / count(*) AS agreeing_share,
        clock_offset_minutes AS recorded_minutes,
        CASE WHEN clock_offset_minutes IS NULL THEN 'unrecorded'
-            WHEN clock_offset_minutes = minutes THEN 'confirmed'
+            WHEN abs(clock_offset_minutes - measured_minutes) <= 1 THEN 'confirmed'
             ELSE 'contradicted' END AS status
-FROM votes LEFT JOIN producers USING (producer_id)
-QUALIFY 1 = row_number() OVER (PARTITION BY producer_id ORDER BY messages DESC, minutes DESC)
+FROM leads LEFT JOIN producers USING (producer_id)
+GROUP BY producer_id, host_name, measured_minutes, clock_offset_minutes

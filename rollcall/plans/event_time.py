@@ -21,7 +21,6 @@ from rollcall.operators.payloads import parse_messages
 from rollcall.sources.datasets import load, load_spread
 
 CANDIDATE_DELAYS = (0, 30, 60, 120, 300, 900, 3600, 86400)
-_ZONE_STEP_MINUTES = 15
 
 
 def preview_windows(
@@ -70,36 +69,42 @@ def true_time_counts(messages: DataFrame, producers: DataFrame) -> DataFrame:
     return flatten_window(corrected.groupBy(event_window()).agg(*sums(*COUNTS, "shifted_count")))
 
 
-def clock_offsets(messages: DataFrame, producers: DataFrame) -> DataFrame:
+def clock_offsets(
+    messages: DataFrame, producers: DataFrame, tolerance_minutes: int = 1
+) -> DataFrame:
     """Measure how far each producer's clock is ahead, and compare that with the recorded offset.
 
-    Every zoneless event time votes for its lead over the broker's time, to the nearest quarter of
-    an hour. The commonest vote wins, so late events and stray clocks don't shift the result.
+    The measure is the median lead of its zoneless event times over the broker's, to the minute, so
+    late events and stray clocks don't shift it. Messages and the record agree with it if they are
+    within ``tolerance_minutes``.
     """
     lead = F.unix_micros("event_time") - F.unix_micros("msg_timestamp")
-    vote = F.floor(lead / (_ZONE_STEP_MINUTES * MINUTE * MICROS) + 0.5) * _ZONE_STEP_MINUTES
-    recorded = F.col("clock_offset_minutes")
-    status = (
-        F.when(recorded.isNull(), "unrecorded")
-        .when(recorded == F.col("winner.minutes"), "confirmed")
-        .otherwise("contradicted")
-    )
+    producer, recorded = Window.partitionBy("producer_id"), F.col("clock_offset_minutes")
+    past_half = 2 * F.sum("count").over(producer.orderBy("lead")) >= F.sum("count").over(producer)
+
+    def agrees(minutes: Column) -> Column:
+        return F.abs(minutes - F.col("measured_minutes")) <= tolerance_minutes
+
+    agreeing = F.sum(F.when(agrees(F.col("lead")), F.col("count"))) / F.sum("count")
+    status = F.when(recorded.isNull(), "unrecorded").when(agrees(recorded), "confirmed")
     return (
         parse_messages(messages.where(F.isnotnull("producer_id")), ["timestamp", "event_time"])
         .where(F.isnotnull("event_time") & ~names_zone(F.col("timestamp")))
-        .groupBy("producer_id", vote.alias("minutes"))
-        .agg(F.count("*").alias("votes"))
-        .groupBy("producer_id")
-        .agg(F.sum("votes").alias("votes"), F.max(F.struct("votes", "minutes")).alias("winner"))
+        .groupBy("producer_id", F.floor(lead / (MINUTE * MICROS) + 0.5).alias("lead"))
+        .count()
+        .withColumn("upper_lead", F.when(past_half, F.col("lead")))
+        .withColumn("measured_minutes", F.min("upper_lead").over(producer))
+        .groupBy("producer_id", "measured_minutes")
+        .agg(F.sum("count").alias("message_count"), agreeing.alias("agreeing_share"))
         .join(producers, "producer_id", "left")
         .select(
             "producer_id",
             "host_name",
-            F.col("votes").alias("message_count"),
-            F.col("winner.minutes").alias("measured_minutes"),
-            (F.col("winner.votes") / F.col("votes")).alias("agreeing_share"),
+            "message_count",
+            "measured_minutes",
+            "agreeing_share",
             recorded.alias("recorded_minutes"),
-            status.alias("status"),
+            status.otherwise("contradicted").alias("status"),
         )
     )
 
