@@ -26,7 +26,7 @@ from rollcall.streaming.runner import Run, finish
 _FILE_FORMATS = list(FORMAT_OPTIONS)
 _COLLECTION = "mongodb:"
 # The layout of a job's DataFrame parameter, by the parameter's name.
-_INPUTS = {
+INPUTS = {
     "messages": layouts.MESSAGES,
     "responses": layouts.RESPONSES,
     "users": layouts.STORED_USERS,
@@ -67,8 +67,10 @@ def build_parser() -> ArgumentParser:
         for parameter in signature.parameters.values():
             if parameter.annotation is not SparkSession:
                 _add_options(command, parameter)
-        if signature.parameters.keys() & _INPUTS.keys():
+        if signature.parameters.keys() & INPUTS.keys():
             _add_format(command, "--input-format")
+        if signature.parameters.keys() & {"store", *INPUTS}:
+            _add_pairs(command, "--field", "a column's name, and the name it is stored under")
         if signature.return_annotation is DataFrame:
             command.add_argument("--output", help="a new folder for the result")
             _add_format(command, "--output-format")
@@ -86,9 +88,9 @@ def _add_options(command: ArgumentParser, parameter: inspect.Parameter) -> None:
         add("--topic-partitions", type=int, default=0, help="for resuming a Kafka topic")
         add("--batch-files", type=int, help="the most files that a batch reads from a folder")
         _add_pairs(command, "--topic-option", "an option for the Kafka connector")
-    elif kind in (Store, FolderStore):
+    elif kind is Store:
         add("--store", required=True, help="a folder for the tables, or a connection URI")
-        _add_format(command, "--store-format", *(["mongodb"] if kind is Store else []))
+        _add_format(command, "--store-format", "mongodb")
         _add_pairs(command, "--store-option", "an option for the MongoDB connector")
         _add_pairs(command, "--table", "a table's default name, and the name to use instead")
     elif kind is Run:
@@ -131,23 +133,25 @@ def _argument(parameter: inspect.Parameter, options: Namespace, spark: SparkSess
         return spark
     if kind is Topic:
         return _topic(options, spark)
-    if kind in (Store, FolderStore):
+    if kind is Store:
         return _store(options, spark)
     if kind is Run:
         checkpoint = Folder(spark, options.checkpoint)
         return Run(checkpoint, options.trigger, options.until_idle, options.state_partitions)
     value = getattr(options, parameter.name)
     if kind is DataFrame:
-        return _input(value, _INPUTS[parameter.name], options, spark)
+        return _input(value, INPUTS[parameter.name], options, spark)
     return Folder(spark, value) if kind is Folder else value
 
 
 def _input(table: str, layout: Layout, options: Namespace, spark: SparkSession) -> DataFrame:
     """A collection is read through the session's ``spark.mongodb.read.connection.uri``."""
+    fields = dict(options.field)
     if table.startswith(_COLLECTION):
         names = {layout.name: table.removeprefix(_COLLECTION)}
-        return DocumentStore(spark, names=names).table(layout).read()
-    return read_table(Folder(spark, table), layout, options.input_format)
+        return DocumentStore(spark, names=names, fields=fields).table(layout).read()
+    rows = read_table(Folder(spark, table), layout.renamed(fields), options.input_format)
+    return rows.withColumnsRenamed({stored: name for name, stored in fields.items()})
 
 
 def _topic(options: Namespace, spark: SparkSession) -> Topic:
@@ -159,7 +163,8 @@ def _topic(options: Namespace, spark: SparkSession) -> Topic:
 
 
 def _store(options: Namespace, spark: SparkSession) -> Store:
+    names, fields = dict(options.table), dict(options.field)
     if options.store_format == "mongodb":
         settings = {"connection.uri": options.store} | dict(options.store_option)
-        return DocumentStore(spark, settings, dict(options.table))
-    return FolderStore(Folder(spark, options.store), options.store_format, dict(options.table))
+        return DocumentStore(spark, settings, names, fields)
+    return FolderStore(Folder(spark, options.store), options.store_format, names, fields)

@@ -10,11 +10,16 @@ from pyspark.sql import functions as F
 def number_map(numbers: Mapping[int, int], key: Column) -> Column:
     """The number that a key maps to, or null.
 
-    The table travels as two JSON texts, which Spark folds into one constant. A literal for each
-    entry would take thousands of calls into the JVM.
+    Spark searches a map from its start, so this indexes an array by the key's remainder instead.
+    The table travels as two JSON texts, which Spark folds into constants. A literal for each entry
+    would take thousands of calls into the JVM.
     """
+    slots: list[list[int]] = [[] for _ in range(len(numbers) + 1)]
+    for known in numbers:
+        slots[known % len(slots)].append(known)
+    own_slot = F.pmod(key, F.lit(len(slots))).cast("int")
     keys, values = (
-        F.from_json(F.lit(json.dumps(list(side))), "array<bigint>")
-        for side in (numbers.keys(), numbers.values())
+        F.get(F.from_json(F.lit(json.dumps(table)), "array<array<bigint>>"), own_slot)
+        for table in (slots, [[numbers[known] for known in slot] for slot in slots])
     )
-    return F.try_element_at(F.map_from_arrays(keys, values), key)
+    return F.get(values, F.array_position(keys, key).cast("int") - 1)

@@ -54,6 +54,13 @@ class Layout:
         """The layout of a table made from rows with these columns, none of which may be lost."""
         return replace(self, columns=dict(dtypes) | self.columns)
 
+    def renamed(self, names: Mapping[str, str]) -> "Layout":
+        """The same layout with other names for some columns."""
+        columns = {names.get(name, name): kind for name, kind in self.columns.items()}
+        if len(columns) < len(self.columns):
+            raise ValueError(f"two columns of {self.name} would have the same name")
+        return replace(self, columns=columns, keys=tuple(names.get(key, key) for key in self.keys))
+
 
 MESSAGES = Layout(
     "user_messages",

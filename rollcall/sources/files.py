@@ -25,7 +25,9 @@ _WRITE_SETTINGS = {
     "spark.sql.maxConcurrentOutputFileWriters": "16",
 }
 _LEAST_BYTES_PER_TASK = 256 * 1024
-_BATCH_BYTES_PER_CORE = 1024**3
+BATCH_BYTES_PER_CORE = 1024**3
+# By default Spark silently skips a file that is a week older than the newest, such as a backfill.
+_ANY_FILE_AGE = "365000d"
 
 
 def write_files(
@@ -51,15 +53,17 @@ def stream_files(
     """Stream the files that land anywhere below a folder, or the rows of a single file.
 
     A backlog is worked off in batches of ``batch_files``, or else of a gigabyte per core, so that
-    what a batch caches fits the cluster and a failure repeats little.
+    what a batch caches fits the cluster and a failure repeats little. Those cuts follow the files'
+    times, not their rows'. With ``whole_backlog`` there are none: a batch takes all that is there.
     """
     reader = source.spark.readStream.format(file_format).schema(schema)
     reader = reader.options(recursiveFileLookup="true", **FORMAT_OPTIONS[file_format])
-    if batch_files is not None:
+    reader = reader.option("maxFileAge", _ANY_FILE_AGE)
+    if batch_files is not None and not whole_backlog:
         reader = reader.option("maxFilesPerTrigger", batch_files)
     elif not whole_backlog:
         cores = source.spark.sparkContext.defaultParallelism
-        reader = reader.option("maxBytesPerTrigger", cores * _BATCH_BYTES_PER_CORE)
+        reader = reader.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
     if source.is_file():
         # The file source takes a folder or a glob, so a file is named by a glob of one choice.
         parent, slash, name = source.path.rpartition("/")

@@ -18,7 +18,9 @@ class Folder:
         self.path = str(path).rstrip("/")
 
     def __truediv__(self, name: str) -> "Folder":
-        return Folder(self.spark, f"{self.path}/{name}")
+        child = Folder(self.spark, f"{self.path}/{name}")
+        child.file_system = self.file_system
+        return child
 
     @cached_property
     def hadoop_path(self):
@@ -34,8 +36,8 @@ class Folder:
     def is_file(self) -> bool:
         return self.file_system.isFile(self.hadoop_path)
 
-    def file_count(self) -> int:
-        return self.file_system.getContentSummary(self.hadoop_path).getFileCount()
+    def byte_count(self) -> int:
+        return self.file_system.getContentSummary(self.hadoop_path).getLength()
 
     def create(self) -> "Folder":
         self.file_system.mkdirs(self.hadoop_path)
@@ -55,11 +57,12 @@ class Folder:
     def read_note(self, name: str) -> Any:
         """The value in a small JSON file of this folder, or None if there is no such file."""
         note = self / name
-        if not note.exists():
-            return None
-        stream = self.file_system.open(note.hadoop_path)
+        return json.loads(note.read_bytes()) if note.exists() else None
+
+    def read_bytes(self) -> bytes:
+        stream = self.file_system.open(self.hadoop_path)
         try:
-            return json.loads(bytes(stream.readAllBytes()))
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
@@ -76,5 +79,11 @@ class Folder:
     def decide_once(self, name: str, decide: Callable[[], Any]) -> Any:
         """The value noted under a name. The first call decides it; restarts find it unchanged."""
         if not (self / name).exists():
-            self.write_note(name, decide())
+            value = decide()
+            try:
+                self.write_note(name, value)
+            except OSError:
+                # Another job may have decided at the same moment.
+                if not (self / name).exists():
+                    raise
         return self.read_note(name)

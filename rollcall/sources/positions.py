@@ -2,7 +2,12 @@
 
 import time
 from collections.abc import Callable
+from functools import reduce
+from itertools import groupby
+from math import ceil
+from operator import and_
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,12 +15,15 @@ from rollcall.functions.lookups import number_map
 from rollcall.functions.times import MICROS
 from rollcall.layouts import COMMITS
 from rollcall.sources.folders import Folder
-from rollcall.sources.stores import FolderStore
+from rollcall.sources.stores import Store
 
 Positions = dict[int, int]
 
 # Positions are handed to the source as an option, so their number needs a bound.
 MOST_PARTITIONS = 32_768
+_MOST_SCAN_BOUNDS = 64
+# A millisecond, the least step in time that a document store keeps.
+_CLOCK_TICK = 1_000
 
 
 def end_positions(messages: DataFrame) -> Positions:
@@ -29,45 +37,74 @@ def starting_positions(checkpoint: Folder, find: Callable[[], Positions]) -> Pos
 
 
 def at_or_after(positions: Positions) -> Column:
-    """Whether a message is still to be read. A partition without a position is read whole."""
+    """Whether a message is still to be read. A partition without a position is read whole.
+
+    The look-up is exact. The plain comparisons before it let a scan skip what lies wholly behind.
+    """
     start = number_map(positions, F.col("msg_partition"))
-    return F.coalesce(F.col("msg_offset") >= start, F.lit(True))
+    bounds = (
+        F.expr(
+            f"msg_partition < {span[0]}L OR msg_partition > {span[-1]}L "
+            f"OR msg_offset >= {min(map(positions.get, span))}L"
+        )
+        for span in _partition_spans(positions)
+    )
+    return reduce(and_, [*bounds, F.coalesce(F.col("msg_offset") >= start, F.lit(True))])
+
+
+def _partition_spans(positions: Positions) -> list[list[int]]:
+    """Runs of consecutive partitions, for files that mix them, and their parts, for the others."""
+    numbered = groupby(enumerate(sorted(positions)), key=lambda pair: pair[1] - pair[0])
+    runs = [[partition for _, partition in run] for _, run in numbered]
+    step = ceil(2 * len(positions) / _MOST_SCAN_BOUNDS)
+    parts = [run[at : at + step] for run in runs if run[step:] for at in range(0, len(run), step)]
+    return sorted(runs + parts, key=len, reverse=True)[:_MOST_SCAN_BOUNDS]
 
 
 class CommitLog:
     """A consumer group's saved positions: its ``earlier`` commits, then those made here."""
 
-    def __init__(self, group: str, earlier: DataFrame, store: FolderStore):
+    def __init__(self, group: str, earlier: DataFrame, store: Store):
         self.group = group
         self.table = store.table(COMMITS)
-        commits = earlier.unionByName(self.table.read())
-        self._commits = commits.where(F.col("consumer_group") == group)
-        self._clock = self._commits.agg(F.max(F.unix_micros("committed_at"))).first()[0] or 0
+        commits = earlier.unionByName(self.table.read()).where(F.col("consumer_group") == group)
+        latest = F.max(F.struct(F.unix_micros("committed_at"), "commit_id", "next_offset"))
+        found = _fetch(commits.groupBy("msg_partition").agg(latest))
+        self._clock = max((commit[0] for commit in found.values()), default=0)
+        self._positions = {partition: commit.next_offset for partition, commit in found.items()}
 
     def positions(self) -> Positions:
         """Each partition's latest commit, even if it went back: a rewind asks for a replay."""
-        latest = F.max_by("next_offset", F.struct("committed_at", "commit_id"))
-        return _fetch(self._commits.groupBy("msg_partition").agg(latest))
+        return dict(self._positions)
 
     def commit(self, stored: DataFrame, batch_id: str) -> None:
-        """Save the positions just past messages that have been stored."""
+        """Save the positions just past a batch, which must be all the messages that had arrived.
+
+        No position goes back, even if the batch held only stragglers from below it.
+        """
+        reached = end_positions(stored).items()
+        ahead = {part: end for part, end in reached if end > self._positions.get(part, end - 1)}
+        if not ahead:
+            return
         # A commit must sort after the ones before it, even if they came from a faster clock.
-        self._clock = max(self._clock + 1, int(time.time()) * MICROS)
-        commits = _next_offsets(stored).withColumns(
+        self._clock = max(self._clock + _CLOCK_TICK, int(time.time()) * MICROS)
+        moved = pa.table({"msg_partition": list(ahead), "next_offset": list(ahead.values())})
+        commits = stored.sparkSession.createDataFrame(moved).withColumns(
             {
                 "commit_id": F.xxhash64(F.lit(batch_id), "msg_partition"),
                 "consumer_group": F.lit(self.group),
                 "committed_at": F.timestamp_micros(F.lit(self._clock)),
             }
         )
-        self.table.append(commits, batch_id)
+        self.table.append(commits.coalesce(1), batch_id)
+        self._positions |= ahead
 
 
 def _next_offsets(messages: DataFrame) -> DataFrame:
     return messages.groupBy("msg_partition").agg((F.max("msg_offset") + 1).alias("next_offset"))
 
 
-def _fetch(per_partition: DataFrame) -> Positions:
+def _fetch(per_partition: DataFrame) -> dict:
     rows = per_partition.take(MOST_PARTITIONS + 1)
     if len(rows) > MOST_PARTITIONS:
         raise ValueError(f"a topic may have at most {MOST_PARTITIONS} partitions")

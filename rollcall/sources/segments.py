@@ -3,6 +3,8 @@
 Spark delivers a micro-batch at least once, and a job may die in the middle of a write. So every
 write goes to a hidden folder and is then renamed to a numbered segment that carries its label.
 Readers never see half a write, a label is never written twice, and nothing is overwritten.
+An index of empty folders, by number and by label, lets a write find its place without listing
+the segments, however many there are.
 
 The file system must rename folders atomically. Several jobs may append to a folder at once, and
 their segments may then share a number; any other kind of write needs the folder to itself.
@@ -10,12 +12,14 @@ their segments may then share a number; any other kind of write needs the folder
 
 import re
 import uuid
+from bisect import bisect
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 from rollcall.sources.folders import Folder
 
 SEGMENT = "segment"
+_DRAFTS, _BY_NUMBER, _BY_LABEL = "_drafts", "_numbers", "_labels"
 _LABEL = re.compile(r"[A-Za-z0-9_.]+")
 
 
@@ -45,15 +49,31 @@ def new_label() -> str:
     return uuid.uuid4().hex[:16]
 
 
+def batch_label(job: str, number: int) -> str:
+    return f"{job}.{number}"
+
+
+def is_batch_label(label: str) -> bool:
+    return "." in label
+
+
+def batch_number(label: str) -> int:
+    return int(label.rpartition(".")[2])
+
+
 class Segments:
     def __init__(self, folder: Folder):
         self.folder = folder
 
-    def newest_first(self, label: str = "*") -> Iterator[Segment]:
-        return map(Segment.parse, self.folder.names_descending(f"{SEGMENT}=*-{label}"))
+    def newest_first(self) -> Iterator[Segment]:
+        return _named_in(self.folder)
+
+    def latest(self) -> Segment | None:
+        numbers = range(self._last_number(), 0, -1)
+        return next((found for n in numbers for found in self._written(f"{_BY_NUMBER}/{n}")), None)
 
     def holds(self, label: str) -> bool:
-        return any(self.newest_first(label))
+        return any(self._written(f"{_BY_LABEL}/{label}.label"))
 
     def current(self, without: str | None = None) -> list[Segment]:
         """The segments that no later one stands in for, newest first, ignoring one label."""
@@ -72,12 +92,51 @@ class Segments:
         """The segment that the next write will become."""
         if not _LABEL.fullmatch(label):
             raise ValueError(f"a label has only letters, digits, '_' and '.', unlike {label!r}")
-        number = next((segment.number for segment in self.newest_first()), 0) + 1
+        number = self._last_number() + 1
         return Segment(number, number, label)
 
     def add(self, segment: Segment, write: Callable[[Folder], None]) -> None:
         """Let ``write`` fill a hidden folder and publish it, unless the label is already there."""
         if not self.holds(segment.label):
-            draft = self.folder / "_drafts" / new_label()
+            draft = self.folder / _DRAFTS / f"{segment.number}-{new_label()}"
             write(draft)
+            self._index(segment)
             draft.rename(self.folder / segment.name)
+
+    def drafts_up_to(self, number: int) -> list[Folder]:
+        """What is left of writes that died before the segment of this number was finished."""
+        names = (self.folder / _DRAFTS).names_descending("*")
+        early = (name for name in names if int(name.rpartition("-")[0] or 0) <= number)
+        return [self.folder / _DRAFTS / name for name in early]
+
+    def _index(self, segment: Segment) -> None:
+        for entry in f"{_BY_LABEL}/{segment.label}.label", f"{_BY_NUMBER}/{segment.number}":
+            (self.folder / f"{entry}/_{segment.name}").create()
+
+    def _written(self, entry: str) -> Iterator[Segment]:
+        """An entry is made before its segment, so it may name one that never came to be."""
+        named = _named_in(self.folder / entry, prefix="_")
+        return (segment for segment in named if (self.folder / segment.name).exists())
+
+    def _last_number(self) -> int:
+        def is_free(number: int) -> bool:
+            return not (self.folder / f"{_BY_NUMBER}/{number}").exists()
+
+        if is_free(1):
+            self._rebuild_index()
+        beyond = 1
+        while not is_free(beyond):
+            beyond *= 2
+        return bisect(range(beyond), False, lo=beyond // 2 + 1, key=is_free) - 1
+
+    def _rebuild_index(self) -> None:
+        """Index a folder that was written without one, or copied without its empty folders."""
+        for segment in self.newest_first():
+            self._index(segment)
+            for number in reversed(range(segment.first, segment.number)):
+                (self.folder / f"{_BY_NUMBER}/{number}").create()
+
+
+def _named_in(folder: Folder, prefix: str = "") -> Iterator[Segment]:
+    names = folder.names_descending(f"{prefix}{SEGMENT}=*")
+    return (Segment.parse(name.removeprefix(prefix)) for name in names)

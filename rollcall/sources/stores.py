@@ -1,10 +1,11 @@
 """Stores: named tables in a folder of files or in a document database.
 
 Every write has a label, normally its micro-batch's id, and can be repeated without effect.
+A store's ``fields`` give columns other names where they are stored, for writing and for reading.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,27 +14,37 @@ from pyspark.sql import functions as F
 from rollcall.layouts import Layout
 from rollcall.sources.files import FORMAT_OPTIONS, file_reader, write_files
 from rollcall.sources.folders import Folder
-from rollcall.sources.segments import SEGMENT, Segment, Segments, new_label
-from rollcall.workspace import new_workspace
+from rollcall.sources.segments import SEGMENT, Segment, Segments, is_batch_label, new_label
+from rollcall.workspace import materialize, new_workspace, temporary_workspace
 
 _DESCRIPTION = "_table.json"
 _REMOVED = "row_removed"
+_DEFAULT_DATABASE = "UserData"
 # Every 16th upsert absorbs the 15 before it, every 256th the 255 before it, and so on. A read
 # then meets few segments, and a row is rewritten only a logarithmic number of times.
 FOLD_EVERY = 16
 
 
 class Table(Protocol):
-    def read(self) -> DataFrame: ...
+    layout: Layout
+
+    def read(self, without: str | None = None, matching: DataFrame | None = None) -> DataFrame: ...
+
+    def is_new(self) -> bool: ...
 
     def append(self, rows: DataFrame, label: str) -> None: ...
 
-    def upsert(self, rows: DataFrame, label: str) -> None: ...
+    def upsert(self, rows: DataFrame, label: str, remove: Column | None = None) -> None: ...
 
     def replace(self, rows: DataFrame) -> DataFrame: ...
 
+    def journaled(self, checkpoint: Folder) -> "Table":
+        """The table for a job whose upserts depend on what it holds, such as adding to counts."""
+
 
 class Store(Protocol):
+    fields: Mapping[str, str]
+
     def table(self, layout: Layout) -> Table: ...
 
 
@@ -43,11 +54,18 @@ class FolderTable:
     An upsert writes only the changed rows; reading keeps the latest version of each key.
     """
 
-    def __init__(self, folder: Folder, layout: Layout, file_format: str = "parquet"):
+    def __init__(
+        self,
+        folder: Folder,
+        layout: Layout,
+        file_format: str = "parquet",
+        fields: Mapping[str, str] | None = None,
+    ):
         self.folder = folder
         self.layout = layout
         self.file_format = file_format
         self.segments = Segments(folder)
+        self._stored = layout.renamed(fields or {})
 
     @classmethod
     def open(cls, folder: Folder) -> "FolderTable | None":
@@ -77,18 +95,18 @@ class FolderTable:
 
     def is_new(self) -> bool:
         """Whether nothing has been written yet."""
-        return not any(self.segments.newest_first())
+        return self.segments.latest() is None
 
     def read_segments(self, *segments: Segment) -> DataFrame:
         """The rows that these writes held."""
         return self._declared(self._scan(segments))
 
     def append(self, rows: DataFrame, label: str) -> None:
-        self._write(self.segments.upcoming(label), self._marked(rows))
+        self._write(self.segments.upcoming(label), _marked(rows, self.layout))
 
     def upsert(self, rows: DataFrame, label: str, remove: Column | None = None) -> None:
         """Insert or replace rows, one per key; or delete their keys where ``remove`` holds."""
-        changes = self._marked(rows, remove)
+        changes = _marked(rows, self.layout, remove)
         segment = self.segments.upcoming(label)
         absorbed = self._absorbed_by(segment.number)
         if absorbed:
@@ -101,50 +119,54 @@ class FolderTable:
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Make these rows the whole table, in one step, and return what it then holds."""
         segment = self.segments.upcoming(label or new_label())
-        self._write(segment._replace(first=1), self._marked(rows))
+        self._write(segment._replace(first=1), _marked(rows, self.layout))
         return self.read()
 
+    def journaled(self, checkpoint: Folder) -> "FolderTable":
+        """No journal is needed, since a write takes effect as a whole and only once."""
+        return self
+
     def superseded(self) -> list[str]:
-        """The paths of segments that are no longer read, for a retention job to remove.
+        """The paths of all that is no longer read, for a retention job to remove.
 
-        What the latest write replaced is spared until the next, since its batch may run again.
+        What a stream's latest batch replaced is spared until the next, since it may run again. What
+        any other write replaced is named at once, with the drafts of the writes that died before.
         """
         current = self.segments.current()
         if not current:
             return []
-        needed = {*current, *self.segments.current(without=current[0].label)}
-        old = (segment for segment in self.segments.newest_first() if segment not in needed)
-        return [(self.folder / segment.name).path for segment in old]
+        needed, latest, oldest = set(current), current[0], current[-1]
+        if is_batch_label(latest.label):
+            needed.update(self.segments.current(without=latest.label))
+        old = [self.folder / s.name for s in self.segments.newest_first() if s not in needed]
+        dead = self.segments.drafts_up_to(oldest.number) if oldest.first < oldest.number else []
+        return [folder.path for folder in old + dead]
 
     def _absorbed_by(self, number: int) -> list[Segment]:
         span = 1
         while number % (span * FOLD_EVERY) == 0:
             span *= FOLD_EVERY
-        return [segment for segment in self.segments.current() if segment.number > number - span]
+        earlier = self.segments.current() if span > 1 else []
+        return [segment for segment in earlier if segment.number > number - span]
 
     def _write(self, segment: Segment, rows: DataFrame) -> None:
-        keys = list(self.layout.keys) if self.layout.updatable else []
-        mine = {"format": self.file_format, "columns": self.layout.columns, "upsert_keys": keys}
+        keys = list(self._stored.keys) if self.layout.updatable else []
+        mine = {"format": self.file_format, "columns": self._stored.columns, "upsert_keys": keys}
         if self.folder.decide_once(_DESCRIPTION, lambda: mine) != mine:
             raise ValueError(f"{self.folder.path} holds a table of another layout or format")
+        rows = rows if self._stored == self.layout else _leading_named(rows, self._stored)
         self.segments.add(segment, lambda draft: write_files(rows, draft, self.file_format))
 
     def _declared(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*(f"`{name}`" for name in self.layout.columns))
 
-    def _marked(self, rows: DataFrame, remove: Column | None = None) -> DataFrame:
-        typed = [f"CAST(`{name}` AS {kind}) `{name}`" for name, kind in self.layout.columns.items()]
-        if not self.layout.updatable:
-            return rows.selectExpr(*typed)
-        marked = rows.withColumn(_REMOVED, F.lit(False) if remove is None else remove)
-        return marked.selectExpr(*typed, _REMOVED)
-
     def _scan(self, segments: Sequence[Segment]) -> DataFrame:
-        schema = f"{self.layout.ddl}, {_REMOVED} boolean, {SEGMENT} string"
+        schema = f"{self._stored.ddl}, {_REMOVED} boolean, {SEGMENT} string"
         reader = file_reader(self.folder.spark, schema, self.file_format)
         if segments:
             reader = reader.option("basePath", self.folder.path)
-        return reader.load([(self.folder / segment.name).path for segment in segments])
+        rows = reader.load([(self.folder / segment.name).path for segment in segments])
+        return rows if self._stored == self.layout else _leading_named(rows, self.layout)
 
     def _latest(self, versions: DataFrame) -> DataFrame:
         keys = self.layout.keys
@@ -160,10 +182,11 @@ class FolderStore:
     root: Folder
     file_format: str = "parquet"
     names: Mapping[str, str] = field(default_factory=dict)
+    fields: Mapping[str, str] = field(default_factory=dict)
 
     def table(self, layout: Layout) -> FolderTable:
         name = self.names.get(layout.name, layout.name)
-        return FolderTable(self.root / name, layout, self.file_format)
+        return FolderTable(self.root / name, layout, self.file_format, self.fields)
 
 
 def scratch_store(spark: SparkSession) -> FolderStore:
@@ -176,32 +199,70 @@ class Collection:
     """A MongoDB collection, through version 10 of its Spark connector.
 
     Documents take their ``_id`` from the layout's keys and are written as upserts, so a batch
-    that is repeated, or was cut short, leaves no copies.
+    that is repeated, or was cut short, leaves no copies. The connector can't delete, so a removed
+    row stays as a document with ``row_removed`` set, which reads pass over.
     """
 
     spark: SparkSession
     layout: Layout
     options: Mapping[str, str]
+    fields: Mapping[str, str]
+    journal: FolderTable | None = None
+
+    def read(self, without: str | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """``without`` hides nothing: a batch that runs again has its result in the journal."""
+        stored = self._written_layout().renamed(self.fields)
+        documents = self.spark.read.load(format="mongodb", schema=stored.ddl, **self.options)
+        rows = _leading_named(documents, self.layout)
+        if self.layout.updatable:
+            rows = rows.where(~F.col(_REMOVED).eqNullSafe(True)).drop(_REMOVED)
+        return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
 
-    def read(self) -> DataFrame:
-        return self.spark.read.load(format="mongodb", schema=self.layout.ddl, **self.options)
+    def is_new(self) -> bool:
+        return self.read().isEmpty()
 
     def append(self, rows: DataFrame, label: str) -> None:
-        self._write(rows, "append")
+        self._write(_marked(rows, self.layout), "append")
 
-    def upsert(self, rows: DataFrame, label: str) -> None:
-        self._write(rows, "append")
+    def upsert(self, rows: DataFrame, label: str, remove: Column | None = None) -> None:
+        changes = _marked(rows, self.layout, remove)
+        if self.journal is not None:
+            saved = self.journal.replace(changes.toDF(*self.journal.layout.columns), label)
+            changes = saved.toDF(*changes.columns)
+        self._write(changes, "append")
 
     def replace(self, rows: DataFrame) -> DataFrame:
-        # The connector empties the collection first, and the rows may be a query on it.
-        self._write(materialize(rows), "overwrite")
+        """The connector empties the collection first, so the rows are saved before it starts.
+
+        If it fails, that copy is the only one. It is then kept, and the error says where.
+        """
+        with temporary_workspace(self.spark, keep_on_error=True) as folder:
+            saved = materialize(_marked(rows, self.layout), folder)
+            try:
+                self._write(saved, "overwrite")
+            except Exception as error:
+                raise OSError(f"the collection may be incomplete; see {folder.path}") from error
         return self.read()
 
+    def journaled(self, checkpoint: Folder) -> "Collection":
+        """Save each batch's upserts before making them, and make those again if it is repeated.
+
+        Computing them afresh would be wrong, as the collection may hold some of them already.
+        """
+        layout = Layout("journal", self.layout.columns | {"removes": "boolean"}, self.layout.keys)
+        journal = FolderTable(checkpoint / f"journal.{self.layout.name}", layout)
+        return replace(self, journal=journal)
+
+    def _written_layout(self) -> Layout:
+        marks = {_REMOVED: "boolean"} if self.layout.updatable else {}
+        return replace(self.layout, columns=self.layout.columns | marks)
+
     def _write(self, rows: DataFrame, mode: str) -> None:
         identity = F.to_json(F.struct(*self.layout.keys), FORMAT_OPTIONS["json"])
         if "_id" in self.layout.columns:
             identity = F.coalesce("_id", identity)
-        documents = rows.select(*self.layout.columns).withColumn("_id", identity)
+        stored = self.layout.renamed(self.fields)
+        documents = _leading_named(rows.withColumn("_id", identity), stored)
         options = {"operationType": "replace", "upsertDocument": "true", **self.options}
         documents.write.save(format="mongodb", mode=mode, **options)
 
@@ -216,8 +277,24 @@ class DocumentStore:
     spark: SparkSession
     options: Mapping[str, str] = field(default_factory=dict)
     names: Mapping[str, str] = field(default_factory=dict)
+    fields: Mapping[str, str] = field(default_factory=dict)
 
     def table(self, layout: Layout) -> Collection:
-        database, _, collection = self.names.get(layout.name, layout.name).partition(".")
+        name = self.names.get(layout.name, layout.name)
+        database, collection = name.split(".", 1) if "." in name else (_DEFAULT_DATABASE, name)
         options = {**self.options, "database": database, "collection": collection}
-        return Collection(self.spark, layout, options)
+        return Collection(self.spark, layout, options, self.fields)
+
+
+def _marked(rows: DataFrame, layout: Layout, remove: Column | None = None) -> DataFrame:
+    """The layout's columns in its types, and for an updatable one whether the row is removed."""
+    typed = [f"CAST(`{name}` AS {kind}) `{name}`" for name, kind in layout.columns.items()]
+    if not layout.updatable:
+        return rows.selectExpr(*typed)
+    marked = rows.withColumn(_REMOVED, F.lit(False) if remove is None else remove)
+    return marked.selectExpr(*typed, _REMOVED)
+
+
+def _leading_named(rows: DataFrame, layout: Layout) -> DataFrame:
+    """Give the first columns the layout's names."""
+    return rows.toDF(*layout.columns, *rows.columns[len(layout.columns) :])

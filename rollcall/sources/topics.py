@@ -26,13 +26,18 @@ _ENDS = "_end_positions.json"
 _APPEND_TIME = 1
 # Kafka's stand-in for a partition's oldest offset.
 _EARLIEST = -2
+_BATCH_LIMIT = "maxoffsetspertrigger"
 
 
 class Topic(Protocol):
     spark: SparkSession
 
-    def stream(self, positions: Positions | None = None) -> DataFrame:
-        """Messages from these positions on; from the oldest where a partition has none."""
+    def stream(self, positions: Positions | None = None, uncut: bool = False) -> DataFrame:
+        """Messages from these positions on; from the oldest where a partition has none.
+
+        A limit on a batch's size cuts a backlog where broker times and offsets overlap. Jobs that
+        depend on their order ask for ``uncut`` batches, each of which takes all that has arrived.
+        """
 
     def stream_new(self, checkpoint: Folder) -> DataFrame:
         """Messages that arrive after the first start of the job with this checkpoint."""
@@ -45,15 +50,13 @@ class Topic(Protocol):
 class FolderTopic:
     """Messages as files below a folder, which are read in the order they were written.
 
-    ``batch_files`` limits how many one batch reads. With ``whole_backlog`` a batch takes all that
-    have arrived, as jobs that depend on order need when the files are in none.
+    ``batch_files`` limits how many one batch reads.
     """
 
     folder: Folder
     file_format: str = "parquet"
     name: str = TOPIC_NAME
     batch_files: int | None = None
-    whole_backlog: bool = False
     most_partitions: int = 8_192
 
     @property
@@ -65,10 +68,9 @@ class FolderTopic:
         reader = file_reader(self.spark, f"{MESSAGES.ddl}, source_id bigint", self.file_format)
         return reader.load(self._existing().path, recursiveFileLookup="true")
 
-    def stream(self, positions: Positions | None = None) -> DataFrame:
-        messages = stream_files(
-            self._existing(), MESSAGES.ddl, self.file_format, self.batch_files, self.whole_backlog
-        )
+    def stream(self, positions: Positions | None = None, uncut: bool = False) -> DataFrame:
+        source = self._existing()
+        messages = stream_files(source, MESSAGES.ddl, self.file_format, self.batch_files, uncut)
         if self.file_format == "parquet":
             messages = spread_lone_file(messages, self.folder)
         return messages.where(at_or_after(positions)) if positions else messages
@@ -91,7 +93,7 @@ class FolderTopic:
 
     def _ends(self) -> Positions:
         """Where the log ends. Each publish notes it, which spares the next one a scan."""
-        last = next(Segments(self.folder).newest_first(), None)
+        last = Segments(self.folder).latest()
         if last is not None:
             return dict((self.folder / last.name).read_note(_ENDS))
         return end_positions(self.read())
@@ -135,11 +137,11 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict)
     partitions: int = 0
 
-    def stream(self, positions: Positions | None = None) -> DataFrame:
+    def stream(self, positions: Positions | None = None, uncut: bool = False) -> DataFrame:
         if not positions:
-            return self._subscribe("earliest")
+            return self._subscribe("earliest", uncut)
         offsets = dict.fromkeys(range(self.partitions), _EARLIEST) | positions
-        return self._subscribe(json.dumps({self.name: offsets}))
+        return self._subscribe(json.dumps({self.name: offsets}), uncut)
 
     def stream_new(self, checkpoint: Folder) -> DataFrame:
         return self._subscribe("latest")
@@ -154,8 +156,10 @@ class KafkaTopic:
     def _options(self, **own: str) -> dict[str, str]:
         return {**self.options, "kafka.bootstrap.servers": self.servers, **own}
 
-    def _subscribe(self, start: str) -> DataFrame:
+    def _subscribe(self, start: str, uncut: bool = False) -> DataFrame:
         options = self._options(subscribe=self.name, startingOffsets=start, includeHeaders="true")
+        if uncut:
+            options = {key: value for key, value in options.items() if key.lower() != _BATCH_LIMIT}
         senders = F.filter("headers", lambda header: header["key"] == "producer_id")
         return self.spark.readStream.load(format="kafka", **options).select(
             F.col("partition").cast("bigint").alias("msg_partition"),

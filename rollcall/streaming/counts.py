@@ -4,12 +4,22 @@ They differ in what a late event does: it adds a partial row, updates its window
 aside because its window is final.
 """
 
+from itertools import compress
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rollcall.functions.times import MICROS
-from rollcall.layouts import COUNTS, MESSAGES, POSITION, STORED_COUNTS, WINDOW_COLUMNS, Layout
+from rollcall.layouts import (
+    COUNTS,
+    MESSAGES,
+    POSITION,
+    POSITION_COLUMNS,
+    STORED_COUNTS,
+    WINDOW_COLUMNS,
+    Layout,
+)
 from rollcall.operators.counts import (
     ONE_MINUTE,
     PREVIEW_ROWS,
@@ -22,8 +32,8 @@ from rollcall.operators.payloads import parse_messages
 from rollcall.session import cached
 from rollcall.sources.stores import Store
 from rollcall.sources.topics import Topic
-from rollcall.streaming.replay import replay, replay_in_order
-from rollcall.streaming.runner import Run, start_stateful, start_stateless
+from rollcall.streaming.replay import replay
+from rollcall.streaming.runner import Run, final_until, start_stateful, start_stateless
 
 PARTIAL_COUNTS = Layout(
     "UserData.GenderCounts",
@@ -41,6 +51,11 @@ CLOSED_COUNTS = Layout("UserData.ClosedCounts", WINDOW_COLUMNS, ("time_window",)
 OFF_TIME = Layout(
     "UserData.OffTimeMessages", MESSAGES.columns | {"event_time": "timestamp"}, POSITION
 )
+TOO_LATE = Layout(
+    "UserData.TooLateMessages",
+    POSITION_COLUMNS | {"gender": "string", "event_time": "timestamp"},
+    POSITION,
+)
 
 COUNTED_FIELDS = ("gender", "event_time")
 
@@ -112,25 +127,40 @@ def start_closed_counts(
     window: str = ONE_MINUTE,
     tolerance_seconds: int = 60,
     grace_seconds: int = 0,
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Publish each window's gender counts once, when final, and remember only open windows.
 
-    Only messages stamped within the tolerance of their broker time count; a second stream keeps
-    the others in a side table. So one clock that is a year ahead can't close every window. And
-    while messages come in broker order, none that counts is ever behind a watermark of twice the
-    tolerance. Where partitions are read out of step, add that lag as ``grace_seconds``.
+    Only messages stamped within the tolerance of their broker time count; the others go to a side
+    table. So one clock that is a year ahead can't close every window. A batch takes all that has
+    arrived, so while messages arrive in broker order, none that counts is behind a watermark of
+    twice the tolerance. Where partitions arrive out of step, add that lag as ``grace_seconds``. A
+    message whose window is final all the same is listed in a second side table.
     """
-    run = run.for_window_counts()
-    messages = parse_messages(topic.stream(), COUNTED_FIELDS)
+    run = run.for_window_counts().stage("counts")
     drift = F.abs(F.unix_micros("event_time") - F.unix_micros("msg_timestamp"))
     on_time = F.coalesce(drift <= tolerance_seconds * MICROS, F.lit(False))
-    users = messages.where(on_time).select(*COUNTED_FIELDS)
+
+    def route(batch: DataFrame, batch_id: str) -> None:
+        is_final = F.unix_millis("time_window.end") <= final_until(run, batch_id)
+        is_count = F.isnotnull("total_count")
+        routes = [
+            (CLOSED_COUNTS, is_count),
+            (OFF_TIME, ~on_time & ~is_count),
+            (TOO_LATE, on_time & is_final),
+        ]
+        needed = batch.agg(*(F.bool_or(belongs) for _, belongs in routes)).first()
+        for layout, belongs in compress(routes, needed):
+            store.table(layout).append(batch.where(belongs), batch_id)
+
+    messages = parse_messages(topic.stream(uncut=True), COUNTED_FIELDS)
+    users = messages.where(on_time).select(*TOO_LATE.columns)
     watched = users.withWatermark("event_time", f"{2 * tolerance_seconds + grace_seconds} seconds")
-    publish, set_aside = store.table(CLOSED_COUNTS).append, store.table(OFF_TIME).append
-    return [
-        start_stateful(count_by_window(watched, window), publish, run.stage("counts"), "append"),
-        start_stateless(messages.where(~on_time), set_aside, run.stage("off_time")),
-    ]
+    # The aggregate drops late rows silently, so every message also passes by beside it.
+    passing = messages.withColumn("msg_value", F.when(~on_time, F.col("msg_value"))).withColumn(
+        "time_window", F.window(F.coalesce("event_time", "msg_timestamp"), window)
+    )
+    both = count_by_window(watched, window).unionByName(passing, allowMissingColumns=True)
+    return start_stateful(both, route, run, "append")
 
 
 def sum_partial_counts(store: Store) -> DataFrame:
@@ -141,7 +171,7 @@ def sum_partial_counts(store: Store) -> DataFrame:
 
 def stream_batch_gender_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-batch counts of a data folder's topic, summed per minute."""
-    store = replay_in_order(spark, data_dir, start_batch_counts)
+    store = replay(spark, data_dir, start_batch_counts)
     return flatten_window(sum_partial_counts(store))
 
 
@@ -159,5 +189,5 @@ def stream_sliding_gender_counts(spark: SparkSession, data_dir: str) -> DataFram
 
 def stream_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minutes that became final while a data folder's topic was played."""
-    store = replay_in_order(spark, data_dir, start_closed_counts)
+    store = replay(spark, data_dir, start_closed_counts)
     return flatten_window(store.table(CLOSED_COUNTS).read())

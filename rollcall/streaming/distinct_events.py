@@ -8,7 +8,7 @@ from rollcall.functions.people import has_gender
 from rollcall.layouts import POSITION, WINDOW_COLUMNS, Layout
 from rollcall.operators.counts import ONE_MINUTE, event_window, flatten_window
 from rollcall.operators.payloads import parse_messages
-from rollcall.sources.stores import FolderStore
+from rollcall.sources.stores import Store
 from rollcall.sources.topics import Topic
 from rollcall.streaming.history import read_once, start_first_sightings
 from rollcall.streaming.replay import replay
@@ -24,13 +24,14 @@ DISTINCT_COUNTS = Layout(
 
 
 def start_distinct_counts(
-    topic: Topic, store: FolderStore, run: Run, window: str = ONE_MINUTE
+    topic: Topic, store: Store, run: Run, window: str = ONE_MINUTE
 ) -> StreamingQuery:
     """Keep gender counts per window with the producers' retries and resends taken out.
 
     Of the messages with one id, the first to reach the broker counts. The others, however much
     later or different, add to the ``repeat_count`` of its window.
     """
+    table = store.table(DISTINCT_COUNTS).journaled(run.checkpoint)
 
     def count(changes: DataFrame, batch_id: str) -> None:
         events = F.col("key_count")
@@ -41,11 +42,11 @@ def start_distinct_counts(
             events.alias("total_count"),
             (F.col("row_count") - events).alias("repeat_count"),
         )
-        add_to_totals(store.table(DISTINCT_COUNTS), counts, batch_id)
+        add_to_totals(table, counts, batch_id)
 
     seen_at = F.unix_micros("msg_timestamp").alias("seen_at")
     sightings = (
-        parse_messages(topic.stream(), ["id", "gender", "event_time"])
+        parse_messages(topic.stream(uncut=True), ["id", "gender", "event_time"])
         .dropna(subset=["id", "event_time"])
         .select("id", F.struct(seen_at, *POSITION, "event_time", "gender").alias("sighting"))
     )

@@ -6,17 +6,13 @@ would send all rows of a hot key to one task. A streaming aggregate does neither
 before the shuffle and touches only the state of the batch's keys.
 """
 
-from collections.abc import Iterator, Sequence
-from itertools import islice, takewhile
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rollcall.layouts import Layout
-from rollcall.session import cached
-from rollcall.sources.segments import Segment
-from rollcall.sources.stores import FolderStore
+from rollcall.sources.segments import batch_number
 from rollcall.streaming.runner import BatchHandler, Run, start_stateful
 
 
@@ -26,9 +22,13 @@ def with_history(stream: DataFrame, keys: Sequence[str], **running: Column) -> D
     The struct has the key's number of ``rows`` and the ``running`` aggregates. The batch's own
     rows have a null ``history``.
     """
+    return stream.unionByName(key_history(stream, keys, **running), allowMissingColumns=True)
+
+
+def key_history(stream: DataFrame, keys: Sequence[str], **running: Column) -> DataFrame:
+    """Only the rows that `with_history` adds."""
     named = (aggregate.alias(name) for name, aggregate in running.items())
-    history = F.struct(F.count("*").alias("rows"), *named).alias("history")
-    return stream.unionByName(stream.groupBy(*keys).agg(history), allowMissingColumns=True)
+    return stream.groupBy(*keys).agg(F.struct(F.count("*").alias("rows"), *named).alias("history"))
 
 
 def read_once(stream: DataFrame) -> DataFrame:
@@ -61,16 +61,19 @@ def per_key(batch: DataFrame, keys: Sequence[str], **own: Column) -> DataFrame:
 def start_first_sightings(
     stream: DataFrame, keys: Sequence[str], handle: BatchHandler, run: Run
 ) -> StreamingQuery:
-    """Credit every row to its key's least ``sighting``, a struct that starts with ``seen_at``.
+    """Credit every row to its key's least ``sighting``, a struct that tells the key's rows apart.
 
     ``handle`` gets changes to add up: the keys, the ``sighting`` concerned, and by how much its
     ``key_count`` and ``row_count`` move. If an earlier sighting turns up after a later one was
     credited, the credit is taken back and moved, so the order of arrival doesn't matter.
+
+    A batch in order costs only its own keys. One that overtakes a sighting, as a backfill does,
+    looks the old one up in Spark's state as the batch before left it.
     """
-    ledger = _Ledger(run, dict(stream.select(*keys, "sighting").dtypes))
+    overtakes = F.col("leads") & ~F.col("is_new")
 
-    def credit(batch: DataFrame, batch_id: str) -> None:
-        summary = per_key(batch, keys, batch_first=F.min("sighting")).select(
+    def summarize(batch: DataFrame) -> DataFrame:
+        return per_key(batch, keys, batch_first=F.min("sighting")).select(
             *keys,
             "is_new",
             "batch_rows",
@@ -78,64 +81,36 @@ def start_first_sightings(
             F.col("history.first").alias("sighting"),
             (F.col("history.first") == F.col("batch_first")).alias("leads"),
         )
-        with cached(summary):
-            moved_rows = F.when(F.col("leads"), F.col("earlier_rows")).otherwise(0)
-            changes = summary.select(
-                *keys,
-                "sighting",
-                F.col("leads").cast("int").alias("key_count"),
-                (F.col("batch_rows") + moved_rows).alias("row_count"),
-            )
-            overtakes = F.col("leads") & ~F.col("is_new")
-            seen_at = F.col("sighting.seen_at")
-            since, latest = summary.agg(F.min(F.when(overtakes, seen_at)), F.max(seen_at)).first()
-            if since is not None:
-                credited = ledger.read_since(since, batch_id)
-                changes = changes.unionByName(_taken_back(credited, summary.where(overtakes), keys))
-            ledger.append(summary.where("leads"), latest, batch_id)
-            handle(changes, batch_id)
-
-    return start_stateful(with_history(stream, keys, first=F.min("sighting")), credit, run)
-
-
-class _Ledger:
-    """The sightings that were credited, by batch, each batch noting the latest time so far.
-
-    Only a later sighting can be overtaken. So a look-up goes back as far as the stream is out of
-    order, and no further.
-    """
-
-    def __init__(self, run: Run, columns: dict[str, str]):
-        self._table = FolderStore(run.checkpoint).table(Layout("credited", columns, tuple(columns)))
-        self._notes = run.checkpoint / "credited_until"
 
-    def append(self, sightings: DataFrame, latest: int, batch_id: str) -> None:
-        before = map(self._latest_by, islice(self._earlier(batch_id), 1))
-        self._notes.decide_once(batch_id, lambda: max([latest, *before]))
-        self._table.append(sightings, batch_id)
+    def credit(summary: DataFrame, batch_id: str) -> None:
+        moved_rows = F.when(F.col("leads"), F.col("earlier_rows")).otherwise(0)
+        changes = summary.select(
+            *keys,
+            "sighting",
+            F.col("leads").cast("int").alias("key_count"),
+            (F.col("batch_rows") + moved_rows).alias("row_count"),
+        )
+        if not summary.where(overtakes).isEmpty():
+            credited = _state_before(run, batch_id)
+            changes = changes.unionByName(_taken_back(credited, summary.where(overtakes), keys))
+        handle(changes, batch_id)
 
-    def read_since(self, time: int, batch_id: str) -> DataFrame:
-        recent = takewhile(lambda batch: self._latest_by(batch) >= time, self._earlier(batch_id))
-        return self._table.read_segments(*recent)
+    remembering = with_history(stream, keys, first=F.min("sighting"))
+    return start_stateful(remembering, credit, run, prepare=summarize)
 
-    def _earlier(self, batch_id: str) -> Iterator[Segment]:
-        return (batch for batch in self._table.segments.newest_first() if batch.label != batch_id)
 
-    def _latest_by(self, batch: Segment) -> int:
-        return self._notes.read_note(batch.label)
+def _state_before(run: Run, batch_id: str) -> DataFrame:
+    """Each ``key`` and its least ``sighting`` up to the batch before this one."""
+    reader = run.checkpoint.spark.read.option("batchId", batch_number(batch_id) - 1)
+    state = reader.load(run.checkpoint.path, "statestore")
+    return state.select("key", F.col("value.min").alias("sighting"))
 
 
 def _taken_back(credited: DataFrame, overtaking: DataFrame, keys: Sequence[str]) -> DataFrame:
-    key = F.struct(*keys).alias("key")
-    return (
-        credited.select(key, "sighting")
-        .join(overtaking.select(key, "earlier_rows"), "key")
-        .groupBy("key", "earlier_rows")
-        .agg(F.min("sighting").alias("sighting"))
-        .select(
-            "key.*",
-            "sighting",
-            F.lit(-1).alias("key_count"),
-            (-F.col("earlier_rows")).alias("row_count"),
-        )
+    wanted = overtaking.select(F.struct(*keys).alias("key"), "earlier_rows")
+    return wanted.join(credited, "key").select(
+        "key.*",
+        "sighting",
+        F.lit(-1).alias("key_count"),
+        (-F.col("earlier_rows")).alias("row_count"),
     )

@@ -14,7 +14,7 @@ from rollcall.operators.counts import ONE_MINUTE
 from rollcall.operators.payloads import parse_messages
 from rollcall.sources.datasets import load
 from rollcall.sources.files import stream_files
-from rollcall.sources.stores import FolderStore
+from rollcall.sources.stores import FolderStore, Store
 from rollcall.sources.topics import Topic
 from rollcall.streaming.history import read_once, start_first_sightings
 from rollcall.streaming.replay import replay
@@ -31,9 +31,7 @@ HOURLY_ACCOUNTS = Layout(
 _KNOWN = Layout("known_accounts", {"account": "string", "stored_at": "timestamp"}, ("account",))
 
 
-def start_newcomer_counts(
-    topic: Topic, store: FolderStore, run: Run, users: DataFrame
-) -> StreamingQuery:
+def start_newcomer_counts(topic: Topic, store: Store, run: Run, users: DataFrame) -> StreamingQuery:
     """Keep, per hour of arrival, the exact numbers of new and of returning accounts.
 
     An account returns if it sent a message or had a stored document before the hour. The user
@@ -42,6 +40,7 @@ def start_newcomer_counts(
     Every message is a sighting of two keys: its account in its ``hour``, which counts the hour's
     accounts, and its account with a null hour, which finds the one hour in which it is new.
     """
+    table = store.table(HOURLY_ACCOUNTS).journaled(run.checkpoint)
 
     def count(changes: DataFrame, batch_id: str) -> None:
         in_hour, named = F.isnotnull("hour"), F.isnotnull("account")
@@ -54,11 +53,11 @@ def start_newcomer_counts(
             new.alias("new_accounts"),
             (active - new).alias("returning_accounts"),
         )
-        add_to_totals(store.table(HOURLY_ACCOUNTS), counts, batch_id)
+        add_to_totals(table, counts, batch_id)
 
     any_hour = F.lit(None).cast("bigint").alias("hour")
-    sent = parse_messages(topic.stream(), ["email"]).select(account(), "msg_timestamp", *POSITION)
-    arrivals = read_once(sent).select(
+    sent = parse_messages(topic.stream(uncut=True), ["email"])
+    arrivals = read_once(sent.select(account(), "msg_timestamp", *POSITION)).select(
         "account",
         F.explode(F.array(period_number("msg_timestamp", HOUR), any_hour)).alias("hour"),
         _sighting("msg_timestamp", from_store=False),
@@ -73,7 +72,8 @@ def start_newcomer_counts(
 def _sighting(time: str, from_store: bool) -> Column:
     """Within one hour a message sorts before a document, and so leaves the account new."""
     seen_at = period_number(time, HOUR).alias("seen_at")
-    return F.struct(seen_at, F.lit(from_store).alias("from_store")).alias("sighting")
+    exactly = F.col(time).alias("exactly")
+    return F.struct(seen_at, F.lit(from_store).alias("from_store"), exactly).alias("sighting")
 
 
 def _known_accounts(users: DataFrame, run: Run) -> DataFrame:
@@ -81,7 +81,7 @@ def _known_accounts(users: DataFrame, run: Run) -> DataFrame:
     known = FolderStore(run.checkpoint).table(_KNOWN)
     accounts = with_account(users).groupBy("account")
     known.append(accounts.agg(F.min("stored_at").alias("stored_at")), "start")
-    return stream_files(known.folder, _KNOWN.ddl)
+    return stream_files(known.folder, _KNOWN.ddl, whole_backlog=True)
 
 
 def stream_new_and_returning(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from rollcall.operators.skew import HotKeys, lookup_join
 from rollcall.session import cached
 from rollcall.sources.stores import FolderStore, Store
 from rollcall.sources.topics import Topic
-from rollcall.streaming.replay import replay_in_order
+from rollcall.streaming.replay import replay
 from rollcall.streaming.runner import Run, start_stateless
 
 ALERTS = Layout(
@@ -27,6 +27,11 @@ ALERTS = Layout(
     POSITION_COLUMNS | {"account": "string", "phone_digits": "string", "other_accounts": "bigint"},
     POSITION,
 )
+LATE_USES = Layout(
+    "UserData.LatePhoneUses",
+    POSITION_COLUMNS | {"account": "string", "phone_digits": "string"},
+    POSITION,
+)
 _RECENT = Layout(
     "recent_phone_uses",
     {"phone_digits": "string", "account": "string"}
@@ -41,21 +46,27 @@ def start_phone_alerts(
 ) -> StreamingQuery:
     """Append an alert for each message whose phone another account used shortly before.
 
-    Uses are forgotten once they are older than the look-back plus ``grace_minutes``, which allows
-    for partitions that are read a little behind the others.
+    A batch takes all that has arrived, so the alerts are exact while messages arrive in broker
+    order. Uses are forgotten once they are older than the look-back plus ``grace_minutes``, which
+    allows for partitions that arrive a little behind the others. A use that is older than one of an
+    earlier batch also goes to a side table, since alerts on it or because of it may be missing.
     """
     look_back = look_back_minutes * MINUTE
     recent = FolderStore(run.checkpoint).table(_RECENT)
 
     def alert(uses: DataFrame, batch_id: str) -> None:
-        with cached(uses), cached(_spans(uses, recent.read(without=batch_id))) as spans:
-            size, now = uses.agg(F.count("*"), F.max("at")).first()
+        remembered = recent.read(without=batch_id)
+        with cached(uses), cached(_spans(uses, remembered)) as spans:
+            size, oldest, now = uses.agg(F.count("*"), F.min("at"), F.max("at")).first()
             if size:
+                before = remembered.agg(F.max("last_at")).first()[0] or oldest
+                if oldest < before:
+                    store.table(LATE_USES).append(uses.where(F.col("at") < before), batch_id)
                 store.table(ALERTS).append(_alerts(uses, size, spans, look_back), batch_id)
                 horizon = now - (look_back + grace_minutes * MINUTE) * MICROS
                 recent.replace(spans.where(F.col("last_at") >= horizon), batch_id)
 
-    uses = with_account(parse_messages(topic.stream(), ["email", "phone"])).select(
+    uses = with_account(parse_messages(topic.stream(uncut=True), ["email", "phone"])).select(
         *POSITION,
         "account",
         phone_digits(),
@@ -125,4 +136,4 @@ def _alerts(uses: DataFrame, size: int, spans: DataFrame, look_back: int) -> Dat
 
 def stream_shared_phone_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alert table after a data folder's topic has been played."""
-    return replay_in_order(spark, data_dir, start_phone_alerts).table(ALERTS).read()
+    return replay(spark, data_dir, start_phone_alerts).table(ALERTS).read()

@@ -9,16 +9,17 @@ from pyspark.sql.streaming import StreamingQuery
 from rollcall.layouts import POSITION, RESPONSES, TOPIC_NAME, USER_FIELDS
 from rollcall.operators.payloads import encode_event, parse_messages, payload_text
 from rollcall.operators.profiles import REJECTS, check_responses, publishable, with_event
-from rollcall.session import cached
 from rollcall.sources.datasets import locate
 from rollcall.sources.files import stream_files
 from rollcall.sources.folders import Folder
 from rollcall.sources.stores import Store, scratch_store
 from rollcall.sources.topics import FolderTopic, Topic
-from rollcall.streaming.history import own_row, per_key, with_history
+from rollcall.streaming.history import key_history, own_row, per_key
 from rollcall.streaming.replay import scratch_run
 from rollcall.streaming.runner import Run, finish, start_stateful
 
+_OUTCOME = (*REJECTS.columns, "msg_value")
+
 
 def start_producer(
     landing: Folder,
@@ -36,27 +37,35 @@ def start_producer(
     """
     secret = run.checkpoint.decide_once("id_secret.json", secrets.token_hex)
 
-    def publish(batch: DataFrame, batch_id: str) -> None:
-        events = with_event(check_responses(_unseen(batch)), secret)
-        outcomes = events.withColumns(
-            {
-                "msg_value": F.when(publishable(), encode_event().cast("binary")),
-                "body": F.when(~publishable(), F.col("body")),
-            }
-        ).select(*REJECTS.columns, "msg_value")
-        with cached(outcomes):
-            store.table(REJECTS).append(outcomes.where(~publishable()), batch_id)
-            messages = outcomes.where(publishable()).withColumnRenamed("response_id", "source_id")
-            topic.publish(messages, batch_id)
+    def publish(outcomes: DataFrame, batch_id: str) -> None:
+        store.table(REJECTS).append(outcomes.where(~publishable()), batch_id)
+        messages = outcomes.where(publishable()).withColumnRenamed("response_id", "source_id")
+        topic.publish(messages, batch_id)
 
     responses = stream_files(landing, RESPONSES.ddl, landing_format, landing_batch_files)
-    return start_stateful(with_history(responses, RESPONSES.keys), publish, run)
+    return start_stateful(outcomes_with_history(responses, secret), publish, run, prepare=unseen)
+
 
+def outcomes_with_history(responses: DataFrame, secret: str) -> DataFrame:
+    """Each response's event or, if it is rejected, its body; and which ids have come before.
 
-def _unseen(batch: DataFrame) -> DataFrame:
-    """One copy of each response that no earlier batch held."""
-    copy = F.first(F.when(own_row(), F.struct(*RESPONSES.columns)), ignorenulls=True)
-    return per_key(batch, RESPONSES.keys, response=copy).where("is_new").select("response.*")
+    Responses are flattened where they are read, and the history reads their ids alone, so no
+    accepted body is ever shuffled or cached.
+    """
+    outcomes = with_event(check_responses(responses), secret).withColumns(
+        {
+            "msg_value": F.when(publishable(), encode_event().cast("binary")),
+            "body": F.when(~publishable(), F.col("body")),
+        }
+    )
+    history = key_history(responses, RESPONSES.keys)
+    return outcomes.select(*_OUTCOME).unionByName(history, allowMissingColumns=True)
+
+
+def unseen(batch: DataFrame) -> DataFrame:
+    """One outcome of each response that no earlier batch held."""
+    copy = F.first(F.when(own_row(), F.struct(*_OUTCOME)), ignorenulls=True)
+    return per_key(batch, RESPONSES.keys, outcome=copy).where("is_new").select("outcome.*")
 
 
 def _published(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,14 +2,14 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from math import ceil
+from math import ceil, inf
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.layouts import MESSAGES
 from rollcall.sources.datasets import load, load_spread, locate
-from rollcall.sources.files import write_files
+from rollcall.sources.files import BATCH_BYTES_PER_CORE, write_files
 from rollcall.sources.folders import Folder
 from rollcall.sources.stores import FolderStore, scratch_store
 from rollcall.sources.topics import TOPIC_FILE_OPTIONS, FolderTopic
@@ -18,7 +18,7 @@ from rollcall.workspace import new_workspace, temporary_workspace
 
 Consumer = Callable[[FolderTopic, FolderStore, Run], Started]
 
-BATCHES = 3
+FEWEST_BATCHES = 3
 _DELIVERY = "delivery"
 
 
@@ -26,18 +26,18 @@ class Playback:
     """An empty folder topic, and the messages that are waiting to arrive in it."""
 
     def __init__(self, messages: DataFrame, delivery: Column, folder: Folder):
-        self.topic = FolderTopic((folder / "topic").create(), whole_backlog=True)
+        self.topic = FolderTopic((folder / "topic").create())
         self._waiting_room = folder / "waiting"
         numbered = messages.withColumn(_DELIVERY, delivery)
         write_files(numbered, self._waiting_room, "parquet", [_DELIVERY], **TOPIC_FILE_OPTIONS)
         names = self._waiting_room.names_descending(f"{_DELIVERY}=*")
-        self._waiting = sorted(names, key=lambda name: int(name.split("=")[1]))
+        self._waiting = sorted(int(name.split("=")[1]) for name in names)
 
-    def deliver(self) -> bool:
-        """Let the next delivery arrive, all its files at once. False if none is left."""
-        if not self._waiting:
+    def deliver(self, up_to: float = inf) -> bool:
+        """Let the next delivery arrive, all its files at once. False if none is due."""
+        if not self._waiting or self._waiting[0] > up_to:
             return False
-        name = self._waiting.pop(0)
+        name = f"{_DELIVERY}={self._waiting.pop(0)}"
         (self._waiting_room / name).rename(self.topic.folder / name)
         return True
 
@@ -49,7 +49,7 @@ def playback(messages: DataFrame, delivery: Column) -> Iterator[Playback]:
         yield Playback(messages, delivery, folder)
 
 
-def by_arrival(messages: DataFrame, batches: int = BATCHES) -> Column:
+def by_arrival(messages: DataFrame, batches: int) -> Column:
     """Delivery numbers that cut the messages into spans of broker time of about equal size."""
     arrival = F.unix_micros("msg_timestamp")
     shares = [number / batches for number in range(1, batches + 1)]
@@ -77,27 +77,22 @@ def play(messages: DataFrame, delivery: Column, consumer: Consumer, store: Folde
                 query.stop()
 
 
-def replay_in_order(spark: SparkSession, data_dir: str, consumer: Consumer) -> FolderStore:
-    """Play a data folder's topic in several batches, oldest first; return what was stored."""
-    delivery, store = by_arrival(load(spark, data_dir, MESSAGES)), scratch_store(spark)
-    play(load_spread(spark, data_dir, MESSAGES), delivery, consumer, store)
-    return store
+def batch_count(export: Folder) -> int:
+    """Into how many batches an export is cut, so that none is much over a gigabyte per core."""
+    batch_bytes = export.spark.sparkContext.defaultParallelism * BATCH_BYTES_PER_CORE
+    return max(FEWEST_BATCHES, ceil(export.byte_count() / batch_bytes))
 
 
 def replay(spark: SparkSession, data_dir: str, consumer: Consumer) -> FolderStore:
-    """Like `replay_in_order`, for a consumer that takes messages in any order.
-
-    A large export needn't be copied for that: its own files make the batches.
-    """
-    batch_files = ceil(locate(spark, data_dir, MESSAGES).file_count() / BATCHES)
-    if batch_files > spark.sparkContext.defaultParallelism:
-        return catch_up(spark, data_dir, consumer, batch_files=batch_files)
-    return replay_in_order(spark, data_dir, consumer)
+    """Play a data folder's topic in several batches, oldest first; return what was stored."""
+    batches = batch_count(locate(spark, data_dir, MESSAGES))
+    delivery, store = by_arrival(load(spark, data_dir, MESSAGES), batches), scratch_store(spark)
+    play(load_spread(spark, data_dir, MESSAGES), delivery, consumer, store)
+    return store
 
 
-def catch_up(spark: SparkSession, data_dir: str, consumer: Consumer, **batching) -> FolderStore:
+def catch_up(spark: SparkSession, data_dir: str, consumer: Consumer) -> FolderStore:
     """Let a consumer stream a data folder's topic where it lies; return what it stored."""
-    topic = FolderTopic(locate(spark, data_dir, MESSAGES), **batching)
     store = scratch_store(spark)
-    finish(consumer(topic, store, scratch_run(spark)))
+    finish(consumer(FolderTopic(locate(spark, data_dir, MESSAGES)), store, scratch_run(spark)))
     return store

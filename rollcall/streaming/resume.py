@@ -20,7 +20,7 @@ from rollcall.operators.payloads import parse_messages
 from rollcall.session import cached
 from rollcall.sources.datasets import load
 from rollcall.sources.positions import CommitLog, starting_positions
-from rollcall.sources.stores import FolderStore
+from rollcall.sources.stores import Store, Table
 from rollcall.sources.topics import Topic
 from rollcall.streaming.counts import COUNTED_FIELDS
 from rollcall.streaming.ingest import USERS, as_documents
@@ -33,19 +33,19 @@ MERGED_COUNTS = Layout(
 
 
 def start_resumed_ingest(
-    topic: Topic, store: FolderStore, run: Run, commits: DataFrame, group: str = "user_ingest"
+    topic: Topic, store: Store, run: Run, commits: DataFrame, group: str = "user_ingest"
 ) -> StreamingQuery:
     """Store the backlog since a consumer group's latest commits, not the whole topic."""
 
     def ingest(messages: DataFrame, batch_id: str) -> None:
         store.table(USERS).append(as_documents(parse_messages(messages)), batch_id)
 
-    return _start_from(CommitLog(group, commits, store), topic, ingest, run)
+    return start_from(CommitLog(group, commits, store), topic, ingest, run)
 
 
 def start_resumed_counts(
     topic: Topic,
-    store: FolderStore,
+    store: Store,
     run: Run,
     commits: DataFrame,
     counts: DataFrame,
@@ -56,9 +56,8 @@ def start_resumed_counts(
     The table starts as the old partial counts, folded to one row per minute. ``action`` tells
     whether a minute was ``kept`` as it was, ``updated``, or ``inserted`` by the backlog.
     """
-    table = store.table(MERGED_COUNTS)
-    if table.is_new():
-        table.replace(fold_partial_counts(counts).withColumn("action", F.lit("kept")))
+    table = store.table(MERGED_COUNTS).journaled(run.checkpoint)
+    _fill_if_new(table, fold_partial_counts(counts).withColumn("action", F.lit("kept")), run)
 
     def merge(messages: DataFrame, batch_id: str) -> None:
         with cached(count_by_window(parse_messages(messages, COUNTED_FIELDS))) as backlog:
@@ -68,24 +67,33 @@ def start_resumed_counts(
             both = stored.unionByName(backlog, allowMissingColumns=True)
             table.upsert(both.groupBy("time_window").agg(*sums(*COUNTS), action), batch_id)
 
-    return _start_from(CommitLog(group, commits, store), topic, merge, run)
+    return start_from(CommitLog(group, commits, store), topic, merge, run)
 
 
-def _start_from(log: CommitLog, topic: Topic, handle: BatchHandler, run: Run) -> StreamingQuery:
-    """Handle each batch first and commit it second, so no position gets ahead of the store."""
+def _fill_if_new(table: Table, rows: DataFrame, run: Run) -> None:
+    """A collection can be left half filled, so the checkpoint notes the need and then the end."""
+    if run.checkpoint.decide_once("fills.json", table.is_new):
+        run.checkpoint.decide_once("filled.json", lambda: table.replace(rows).columns)
+
+
+def start_from(log: CommitLog, topic: Topic, handle: BatchHandler, run: Run) -> StreamingQuery:
+    """Handle each batch first and commit it second, so no position gets ahead of the store.
+
+    A batch takes all that has arrived, or its greatest offset could pass messages still unread.
+    """
 
     def handle_then_commit(messages: DataFrame, batch_id: str) -> None:
         handle(messages, batch_id)
         log.commit(messages, batch_id)
 
-    backlog = topic.stream(starting_positions(run.checkpoint, log.positions))
+    backlog = topic.stream(starting_positions(run.checkpoint, log.positions), uncut=True)
     return start_stateless(backlog, handle_then_commit, run)
 
 
 def resume_ingest_from_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users stored by resuming the ingest job of a data folder."""
     job = partial(start_resumed_ingest, commits=load(spark, data_dir, COMMITS))
-    store = catch_up(spark, data_dir, job, whole_backlog=True)
+    store = catch_up(spark, data_dir, job)
     return store.table(USERS).read().select(*POSITION, *USER_FIELDS)
 
 
@@ -93,5 +101,5 @@ def resume_and_merge_gender_counts(spark: SparkSession, data_dir: str) -> DataFr
     """The count table after resuming the counting job of a data folder."""
     commits, counts = load(spark, data_dir, COMMITS), load(spark, data_dir, STORED_COUNTS)
     job = partial(start_resumed_counts, commits=commits, counts=counts)
-    store = catch_up(spark, data_dir, job, whole_backlog=True)
+    store = catch_up(spark, data_dir, job)
     return flatten_window(store.table(MERGED_COUNTS).read())

@@ -1,5 +1,6 @@
 """Starting streams: checkpoints, triggers, state and batch ids."""
 
+import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from math import ceil
@@ -9,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rollcall.session import SHUFFLE_PARTITIONS, cached, session_settings
 from rollcall.sources.folders import Folder
-from rollcall.sources.segments import new_label
+from rollcall.sources.segments import batch_label, batch_number, new_label
 
 BatchHandler = Callable[[DataFrame, str], None]
 Started = StreamingQuery | Sequence[StreamingQuery]
@@ -73,15 +74,21 @@ def start_stateless(stream: DataFrame, handle: BatchHandler, run: Run) -> Stream
 
 
 def start_stateful(
-    stream: DataFrame, handle: BatchHandler, run: Run, mode: str = "update"
+    stream: DataFrame,
+    handle: BatchHandler,
+    run: Run,
+    mode: str = "update",
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
     """Like `start_stateless`, for a stream with an aggregate. Empty batches are skipped.
 
     Each batch is computed in full and cached before it is handled. The state then advances even
     if the handler finds the batch stored already, and only once if it writes several tables.
+    ``prepare`` reduces a batch, all of which it must read, to what is cached and handled.
     """
 
     def compute_then_handle(batch: DataFrame, batch_id: str) -> None:
+        batch = prepare(batch) if prepare else batch
         with cached(batch):
             size = batch.count()
             if size:
@@ -95,6 +102,18 @@ def start_stateful(
         return _start(stream, compute_then_handle, run, mode)
 
 
+def final_until(run: Run, batch_id: str) -> int:
+    """In epoch milliseconds, up to which window end an aggregate drops this batch's rows as late.
+
+    That is the watermark of the batch before, which the checkpoint's offset log records.
+    """
+    number = batch_number(batch_id)
+    if not number:
+        return 0
+    _, settings, *_ = (run.checkpoint / f"offsets/{number - 1}").read_bytes().splitlines()
+    return json.loads(settings)["batchWatermarkMs"]
+
+
 def streams_of(started: Started) -> list[StreamingQuery]:
     return [started] if isinstance(started, StreamingQuery) else list(started)
 
@@ -117,7 +136,7 @@ def _start(stream: DataFrame, handle: BatchHandler, run: Run, mode: str) -> Stre
         stream.writeStream.outputMode(mode)
         .option("checkpointLocation", run.checkpoint.path)
         .trigger(**({"availableNow": True} if run.until_idle else interval))
-        .foreachBatch(lambda batch, number: handle(batch, f"{job_id}.{number}"))
+        .foreachBatch(lambda batch, number: handle(batch, batch_label(job_id, number)))
     )
     mounted = run.checkpoint.file_system.getUri().getScheme() == "file"
     settings = _unless_set(stream.sparkSession, _MOUNTED_FOLDER_DEFAULTS if mounted else {})

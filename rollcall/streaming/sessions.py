@@ -4,13 +4,13 @@ Spark's session windows need a watermark and can't count distinct ids, so sessio
 slots instead. A slot is as long as the gap that ends a session, so an account's events in one slot
 always share a session. However busy an account is, it brings one row per slot to the merge.
 
-Distinct ids are counted without collecting them. Each id is anchored in the slot where the job
-first met it, and anchors simply add up when sessions merge. The few ids that come again in another
-slot are kept as strays, and count once more in every session that doesn't hold their anchor.
+Distinct ids are counted without collecting them. Each id is anchored in one slot, the earliest of
+the batch that first brings it, and anchors simply add up when sessions merge. The few ids that are
+seen in several slots are kept as strays, and count once more in every session without their anchor.
 """
 
-from functools import reduce
-from operator import or_
+from heapq import nlargest
+from itertools import chain, pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,9 +22,9 @@ from rollcall.operators.accounts import with_account
 from rollcall.operators.counts import ONE_MINUTE, sums
 from rollcall.operators.payloads import parse_messages
 from rollcall.session import cached
-from rollcall.sources.stores import FolderStore
+from rollcall.sources.stores import FolderStore, Store
 from rollcall.sources.topics import Topic
-from rollcall.streaming.history import own_row, per_key, read_once, with_history
+from rollcall.streaming.history import own_row, read_once, with_history
 from rollcall.streaming.replay import replay
 from rollcall.streaming.runner import Run, start_stateful
 
@@ -35,83 +35,115 @@ SESSIONS = Layout(
     ("session_end", "session_start", "account"),
     updatable=True,
 )
+# Both tables lead their keys with the time, so their files are folded into ranges of time.
 _STRAYS = Layout(
     "stray_ids",
-    {"account": "string", "id": "string", "anchor_slot": "bigint", "slot": "bigint"},
-    ("account", "id", "slot"),
+    {"slot": "bigint", "account": "string", "id": "string", "is_anchor": "boolean"},
+    ("slot", "account", "id", "is_anchor"),
     updatable=True,
 )
 _ID_KEYS = ("account", "id")
-# A batch that touches more event days than this is matched with the sessions of all days.
-_MOST_DAY_FILTERS = 32
+_DAY_SPANS = 32
 
 
-def start_sessions(
-    topic: Topic, store: FolderStore, run: Run, gap_minutes: int = 30
-) -> StreamingQuery:
+def start_sessions(topic: Topic, store: Store, run: Run, gap_minutes: int = 30) -> StreamingQuery:
     """Keep a table of each account's sessions: events at most ``gap_minutes`` apart.
 
-    No event is too late. It may extend a stored session or join two, which it then replaces.
+    No event is too late. It may extend a stored session or join two, which it then replaces. A
+    batch reads only the sessions and strays of its own accounts and days.
     """
     gap = gap_minutes * MINUTE
-    sessions, strays = store.table(SESSIONS), FolderStore(run.checkpoint).table(_STRAYS)
-
-    def update(batch: DataFrame, batch_id: str) -> None:
-        ids = per_key(batch, _ID_KEYS, slots=F.collect_set("slot")).dropna(subset="id")
-        ids = ids.withColumn("anchor_slot", F.col("history.anchor.slot"))
-        with cached(ids), cached(_bursts(batch, ids)) as bursts:
-            elsewhere = F.array_remove("slots", F.col("anchor_slot"))
-            strays.upsert(ids.withColumn("slot", F.explode(elsewhere)), batch_id)
-            stored = sessions.read(without=batch_id, matching=bursts.select("account"))
-            with cached(_merge(bursts, stored.where(_near(bursts, gap)), gap)) as merged:
-                changes = _with_id_count(merged, strays.read(), gap)
-                sessions.upsert(_with_replaced(changes), batch_id, remove=F.col("is_replaced"))
+    sessions = store.table(SESSIONS).journaled(run.checkpoint)
+    strays = FolderStore(run.checkpoint).table(_STRAYS)
+
+    def update(sightings: DataFrame, batch_id: str) -> None:
+        strays.upsert(sightings.where("is_stray").dropDuplicates(_STRAYS.keys), batch_id)
+        bursts = _bursts(sightings)
+        stored = sessions.read(without=batch_id, matching=sightings.select("account"))
+        near = _near(_day_spans(sightings), gap)
+        with cached(_merge(bursts, stored.where(near), gap)) as merged:
+            slots = (f"slot BETWEEN {a // gap} AND {b // gap}" for a, b in _day_spans(merged))
+            known = strays.read(matching=merged.select("account")).where(" OR ".join(slots))
+            changes = _with_replaced(_with_id_count(merged, known, gap))
+            sessions.upsert(changes, batch_id, remove=F.col("is_replaced"))
 
     users = parse_messages(topic.stream(), ["id", "email", "event_time"])
     timed = with_account(users.dropna(subset="event_time"))
-    # In a stream the current time is the batch's, which is logged and so is the same on a retry.
     events = read_once(timed.select(*_ID_KEYS, "event_time", *POSITION)).select(
-        *_ID_KEYS,
-        "event_time",
-        period_number("event_time", gap).alias("slot"),
-        F.current_timestamp().alias("batch_time"),
+        *_ID_KEYS, "event_time", period_number("event_time", gap).alias("slot")
     )
-    anchor = F.min(F.struct("batch_time", "slot"))
-    run = run.by_default_every(ONE_MINUTE)
-    return start_stateful(with_history(events, _ID_KEYS, anchor=anchor), update, run)
+    remembering = with_history(events, _ID_KEYS, **_slot_sums(F.lit(1)))
+    return start_stateful(remembering, update, run.by_default_every(ONE_MINUTE), prepare=_sightings)
 
 
-def _bursts(batch: DataFrame, ids: DataFrame) -> DataFrame:
-    """The batch as one small session per account and slot."""
-    events = batch.where(own_row()).select(
-        "account", "slot", "event_time", F.lit(1).alias("message_count")
+def _slot_sums(events: Column) -> dict[str, Column]:
+    slot = F.col("slot").cast("decimal(12,0)")
+    return {"slots": F.sum(slot * events), "squares": F.sum(slot * slot * events)}
+
+
+def _sightings(batch: DataFrame) -> DataFrame:
+    """A row per id and slot of the batch, and one for the anchor of an id that now first strays.
+
+    The history less the batch gives the sums over an id's earlier slots and their squares. If their
+    variance is zero, the id has been in one slot so far, their mean, and that is its anchor.
+    """
+    span = F.min("event_time").alias("session_start"), F.max("event_time").alias("session_end")
+    per_slot = batch.groupBy(*_ID_KEYS, "slot").agg(
+        *span, F.count_if(own_row()).alias("message_count"), F.max("history").alias("history")
     )
-    anchors = ids.where("is_new").select(
-        "account", F.col("anchor_slot").alias("slot"), F.lit(1).alias("anchored_ids")
+    visit = F.when(own_row(), F.struct("slot", "session_start", "session_end", "message_count"))
+    own = {"rows": F.sum("message_count")} | _slot_sums(F.col("message_count"))
+    earlier = ((F.max("history")[name] - total).alias(name) for name, total in own.items())
+    ids = per_slot.groupBy(*_ID_KEYS).agg(F.collect_list(visit).alias("visits"), *earlier)
+
+    is_new, mean = F.col("rows") == 0, F.expr("slots div rows").cast("decimal(12,0)")
+    uniform = (F.col("slots") == mean * F.col("rows")) & (F.col("squares") == mean * F.col("slots"))
+    anchor = F.when(is_new, F.array_min("visits.slot")).when(uniform, mean.cast("bigint"))
+    stays = F.forall("visits.slot", lambda slot: slot.eqNullSafe(F.col("anchor")))
+    ids = ids.withColumn("anchor", anchor).withColumn("is_stray", F.isnotnull("id") & ~stays)
+    no_events = "timestamp(NULL) session_start, timestamp(NULL) session_end, 0L message_count"
+    with_anchor = F.array_append("visits", F.expr(f"struct(anchor slot, {no_events})"))
+    recalled = F.when(F.col("is_stray") & F.isnotnull("anchor"), with_anchor)
+    is_anchor = F.col("slot").eqNullSafe(F.col("anchor"))
+    counted = is_new & is_anchor & F.isnotnull("id") & (F.col("message_count") > 0)
+    return (
+        ids.select("*", F.inline(F.coalesce(recalled, "visits")))
+        .withColumns({"is_anchor": is_anchor, "anchored_ids": counted.cast("int")})
+        .drop("visits", "anchor", *own)
     )
+
+
+def _bursts(sightings: DataFrame) -> DataFrame:
+    """The batch as one small session per account and slot."""
     return (
-        events.unionByName(anchors, allowMissingColumns=True)
+        sightings.where("message_count > 0")
         .groupBy("account", "slot")
         .agg(
-            F.min("event_time").alias("session_start"),
-            F.max("event_time").alias("session_end"),
+            F.min("session_start").alias("session_start"),
+            F.max("session_end").alias("session_end"),
             *sums("message_count", "anchored_ids"),
         )
     )
 
 
-def _near(bursts: DataFrame, gap: int) -> Column:
-    """A filter for the sessions that the bursts could touch, by which the scan skips files."""
-    days = bursts.select(period_number("session_start", DAY)).distinct()
-    midnights = [day * DAY for (day,) in days.take(_MOST_DAY_FILTERS + 1)]
-    if len(midnights) > _MOST_DAY_FILTERS:
-        return F.lit(True)
+def _day_spans(sessions: DataFrame) -> list[tuple[int, int]]:
+    """A few spans of epoch seconds that cover the sessions' days, parted at the widest gaps."""
+    touched = F.sequence(period_number("session_start", DAY), period_number("session_end", DAY))
+    days = sorted(day for (day,) in sessions.select(F.explode(touched)).distinct().collect())
+    gaps = [(before, after) for before, after in pairwise(days) if after - before > 1]
+    widest = sorted(nlargest(_DAY_SPANS - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+    edges = [days[0], *chain.from_iterable(widest), days[-1]]
+    return [(first * DAY, (last + 1) * DAY) for first, last in zip(edges[::2], edges[1::2])]
+
+
+def _near(spans: list[tuple[int, int]], gap: int) -> Column:
+    """A filter for the sessions within the gap of a span, by which the scan skips files."""
     touches = (
-        (F.col("session_end") >= F.timestamp_seconds(F.lit(midnight - gap)))
-        & (F.col("session_start") <= F.timestamp_seconds(F.lit(midnight + DAY + 2 * gap)))
-        for midnight in midnights
+        f"session_end >= timestamp_seconds({since - gap}) "
+        f"AND session_start <= timestamp_seconds({until + gap})"
+        for since, until in spans
     )
-    return reduce(or_, touches)
+    return F.expr(" OR ".join(touches))
 
 
 def _merge(bursts: DataFrame, stored: DataFrame, gap: int) -> DataFrame:
@@ -139,11 +171,10 @@ def _merge(bursts: DataFrame, stored: DataFrame, gap: int) -> DataFrame:
 def _with_id_count(merged: DataFrame, strays: DataFrame, gap: int) -> DataFrame:
     first, last = period_number("session_start", gap), period_number("session_end", gap)
     visitors = (
-        merged.select(*SESSIONS.keys, "session", F.explode(F.sequence(first, last)).alias("slot"))
+        merged.select("account", "session", F.explode(F.sequence(first, last)).alias("slot"))
         .join(strays, ["account", "slot"])
-        .where(~F.col("anchor_slot").between(first, last))
         .groupBy("account", "session")
-        .agg(F.count_distinct("id").alias("stray_ids"))
+        .agg((F.count_distinct("id") - F.count_if("is_anchor")).alias("stray_ids"))
     )
     id_count = F.col("anchored_ids") + F.coalesce("stray_ids", F.lit(0))
     return merged.join(visitors, ["account", "session"], "left").withColumn("id_count", id_count)

@@ -9,7 +9,7 @@ from rollcall.functions.times import HOUR, floor_time
 from rollcall.layouts import COUNT_COLUMNS, COUNTS, Layout
 from rollcall.operators.counts import gender_counts
 from rollcall.operators.payloads import parse_messages
-from rollcall.sources.stores import FolderStore
+from rollcall.sources.stores import Store
 from rollcall.sources.topics import Topic
 from rollcall.streaming.replay import replay
 from rollcall.streaming.runner import Run, start_stateful
@@ -22,15 +22,13 @@ BOARD = Layout(
 )
 
 
-def start_country_board(
-    topic: Topic, store: FolderStore, run: Run, places: int = 3
-) -> StreamingQuery:
+def start_country_board(topic: Topic, store: Store, run: Run, places: int = 3) -> StreamingQuery:
     """Keep each event hour's leading countries, with their gender counts.
 
     Counts only grow, so a country can be on the new board only if it was on the old one or the
     batch changed it. No other country is read or ranked.
     """
-    board = store.table(BOARD)
+    board = store.table(BOARD).journaled(run.checkpoint)
 
     def rank(changed: DataFrame, batch_id: str) -> None:
         leaders = board.read(without=batch_id, matching=changed.select("hour_start"))

@@ -4,22 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.operators.counts import sums
-from rollcall.sources.stores import FolderTable
+from rollcall.session import cached
+from rollcall.sources.stores import Table
 
 
-def add_to_totals(table: FolderTable, changes: DataFrame, batch_id: str) -> None:
-    """Add a batch's changes, which may be negative, to the table's counters, exactly once.
+def add_to_totals(table: Table, changes: DataFrame, batch_id: str) -> None:
+    """Add a batch's changes, which may be negative, to a journaled table's counters, exactly once.
 
-    The table is keyed by time, so it is small enough to be stacked with the changes. Only changed
-    rows are written, and one whose counters all come to zero is removed.
+    Only the changed keys' rows are merged and written, and one whose counters all come to zero is
+    removed.
     """
     keys = table.layout.keys
     counters = [name for name in table.layout.columns if name not in keys]
-    totals = (
-        changes.withColumn("changed", F.lit(True))
-        .unionByName(table.read(without=batch_id), allowMissingColumns=True)
-        .groupBy(*keys)
-        .agg(*sums(*counters), F.bool_or("changed").alias("changed"))
-        .where("changed")
-    )
-    table.upsert(totals, batch_id, remove=F.greatest(*map(F.abs, counters)) == 0)
+    with cached(changes.groupBy(*keys).agg(*sums(*counters))) as added:
+        stored = table.read(without=batch_id, matching=added.select(*keys))
+        totals = added.unionByName(stored).groupBy(*keys).agg(*sums(*counters))
+        table.upsert(totals, batch_id, remove=F.greatest(*map(F.abs, counters)) == 0)

@@ -34,13 +34,15 @@ def new_workspace(spark: SparkSession) -> Folder:
 
 
 @contextmanager
-def temporary_workspace(spark: SparkSession) -> Iterator[Folder]:
+def temporary_workspace(spark: SparkSession, keep_on_error: bool = False) -> Iterator[Folder]:
     """A workspace that is made for the block and removed after it."""
-    folder = new_workspace(spark).create()
+    folder, failed = new_workspace(spark).create(), True
     try:
         yield folder
+        failed = False
     finally:
-        folder.file_system.delete(folder.hadoop_path, True)
+        if not (failed and keep_on_error):
+            folder.file_system.delete(folder.hadoop_path, True)
 
 
 def materialize(rows: DataFrame, within: Folder | None = None) -> DataFrame:

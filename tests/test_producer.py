@@ -8,7 +8,11 @@ from dataclasses import replace
 from rollcall.layouts import EVENT_KEYS, POSITION, RESPONSES
 from rollcall.operators.profiles import REJECTS, check_responses, complete_profiles
 from rollcall.plans import stages
-from rollcall.streaming.producer import published_messages, start_producer
+from rollcall.streaming.producer import (
+    outcomes_with_history,
+    published_messages,
+    start_producer,
+)
 from tests.builders import at, event, frame, message, profile, response, write_data
 from tests.compare import bag, records
 
@@ -108,3 +112,15 @@ def test_views_with_random_ids_have_one_valid_id_per_response(spark, tmp_path):
         assert [sent | {"id": "e1"} for sent in events] == [event(post_code=123)] * 2
     ids = {row["response_id"]: row["id"] for row in records(stages.assign_user_id(spark, data_dir))}
     assert ids.keys() == {1, 2} and ids[1] != ids[2]
+
+
+def test_a_post_code_is_sent_with_the_digits_it_came_with(rig):
+    rig.land(response(1, json.dumps({"results": [profile()]}).replace("123", "10115.0")))
+    rig.work(producer(rig))
+    assert b'"post_code":10115.0,' in rig.topic.read().first().msg_value
+
+
+def test_only_rejected_bodies_reach_the_search_for_copies(spark):
+    responses = frame(spark, RESPONSES, [response(1, [profile()]), response(2, "<html>")])
+    bodies = outcomes_with_history(responses, "secret").select("body")
+    assert bag(bodies) == {(None,): 3, ("<html>",): 1}

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from rollcall.layouts import PRODUCERS, STORED_USERS, Layout
 from rollcall.sources import stores
 from rollcall.sources.datasets import read_table
-from rollcall.sources.stores import FolderStore
+from rollcall.sources.folders import Folder
+from rollcall.sources.segments import Segments
+from rollcall.sources.stores import FolderStore, FolderTable
 from rollcall.workspace import materialize_measured, shared_root, temporary_workspace
 from tests.builders import document, frame
 from tests.compare import bag
@@ -117,3 +119,28 @@ def test_working_files_go_to_the_shared_folder(spark):
     with temporary_workspace(spark) as workspace:
         assert workspace.exists()
     assert not workspace.exists() and Path(root).exists()
+
+
+def test_an_append_lists_no_segments_and_a_lost_index_is_rebuilt(spark, store):
+    table = store.table(PRODUCERS)
+    for number in range(1, 38):
+        (table.folder / f"segment={number:010d}-{number}-job.{number}").create()
+    table.append(hosts(spark, {1: "again"}), "job.20")
+    names, listed = Folder.names_descending, []
+
+    def recorded(folder, pattern):
+        listed.extend(found := list(names(folder, pattern)))
+        return iter(found)
+
+    with patch.object(Folder, "names_descending", recorded):
+        table.append(hosts(spark, {2: "new"}), "job.38")
+        assert Segments(table.folder).latest() == (38, 38, "job.38")
+    assert len(listed) == 1 and held(table.read()) == {2: "new"}
+
+
+def test_columns_can_be_stored_under_other_names(spark, folder):
+    table = FolderStore(folder, fields={"producer_id": "_key", "host_name": "host"}).table(HOSTS)
+    for name in ("old", "new"):
+        table.upsert(hosts(spark, {1: name}), name)
+    assert held(table.read()) == {1: "new"}
+    assert bag(FolderTable.open(table.folder).read(), "_key", "host") == {(1, "new"): 1}
