@@ -16,12 +16,14 @@ from rollcall.operators.skew import lookup_join
 from rollcall.sources.datasets import load
 from rollcall.sources.segments import new_label
 from rollcall.sources.stores import Store, scratch_store
+from rollcall.workspace import materialize, temporary_workspace
 
 REMAINING_USERS = replace(STORED_USERS, name="UserData.RemainingUser")
 RECEIPTS = Layout(
     "UserData.ErasureReceipts",
     {"request_id": "bigint", "erased_documents": "bigint", "erased_at": "timestamp"},
     ("request_id",),
+    updatable=True,
 )
 DISCLOSED_USERS = Layout(
     "UserData.DisclosedUser", STORED_USERS.columns | {"account": "string"}, STORED_USERS.keys
@@ -31,16 +33,21 @@ DISCLOSED_USERS = Layout(
 def erase_users(users: DataFrame, requests: DataFrame, store: Store) -> DataFrame:
     """Write the user store without the accounts that asked for erasure, and a receipt per request.
 
-    A receipt gives the number of documents that matched, and doesn't name the account. A request
-    that was answered by an earlier run keeps the receipt it got then.
+    A receipt gives the number of documents that matched, and doesn't name the account. It is saved
+    before anything is erased and gets its ``erased_at`` afterwards, so it stays true if the job
+    dies and runs again on what is left. A request that an earlier run answered keeps its receipt.
     """
     asked, receipts = requests_of_kind(requests, "erase"), store.table(RECEIPTS)
-    kept = _documents(users, asked, "left_anti")
-    remaining = store.table(REMAINING_USERS.keeping(users.dtypes)).replace(kept)
-    matches = with_account(users).groupBy("account").agg(F.count("*").alias("erased_documents"))
-    unanswered = _answer(asked, matches).join(receipts.read(), "request_id", "left_anti")
-    stamped = unanswered.withColumn("erased_at", F.current_timestamp())
-    receipts.append(stamped.fillna({"erased_documents": 0}), new_label())
+    matches = with_account(users).groupBy("account").agg(F.count("*").alias("matches"))
+    counted = F.greatest("erased_documents", "matches", F.lit(0)).alias("erased_documents")
+    answers = _answer(asked, matches).join(receipts.read(), "request_id", "left")
+    unanswered = answers.where(F.isnull("erased_at")).select("request_id", counted, "erased_at")
+    with temporary_workspace(users.sparkSession) as scratch:
+        pending = materialize(unanswered, scratch)
+        receipts.upsert(pending, new_label())
+        kept = _documents(users, asked, "left_anti")
+        remaining = store.table(REMAINING_USERS.keeping(users.dtypes)).replace(kept)
+        receipts.upsert(pending.withColumn("erased_at", F.current_timestamp()), new_label())
     return remaining
 
 

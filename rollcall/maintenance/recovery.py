@@ -5,14 +5,18 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollcall.functions.json_numbers import as_sent
 from rollcall.functions.times import parse_iso_time
 from rollcall.layouts import EVENT_KEYS, MESSAGES, POSITION, STORED_USERS, USER_FIELDS
+from rollcall.maintenance.user_store import surviving_fields
 from rollcall.operators.json_objects import evaluate_once
 from rollcall.operators.payloads import parse_messages, parse_untyped, validate_messages
-from rollcall.plans.reconcile import trace_ids
+from rollcall.operators.skew import lookup_join
+from rollcall.plans.reconcile import sent_ids, trace_ids
 from rollcall.sources.datasets import load, load_spread
 from rollcall.sources.stores import Store, scratch_store
 from rollcall.streaming.ingest import USERS, as_documents
+from rollcall.workspace import materialize, temporary_workspace
 
 RECOVERED_USERS = replace(USERS, name="UserData.RecoveredUser")
 SALVAGED_USERS = replace(
@@ -23,11 +27,21 @@ SALVAGED_USERS = replace(
 def recover_missing(messages: DataFrame, users: DataFrame, store: Store) -> DataFrame:
     """Write the documents that failed writes lost, from each missing id's first message.
 
-    The ids are found on narrow rows; only the messages that are needed are parsed in full.
+    An id that the store lacks isn't lost if one of its messages equals a document that the old
+    schema stored without its id. The ids are found on narrow rows; only the messages of the absent
+    ones are parsed in full.
     """
-    missing = trace_ids(messages, users).where(F.col("status") == "missing")
-    lost = messages.join(missing.select("first_message.*"), list(POSITION), "left_semi")
-    return store.table(RECOVERED_USERS).replace(as_documents(parse_messages(lost), "recovered"))
+    nameless = users.where(F.isnull("id")).select(surviving_fields()).distinct()
+    with temporary_workspace(users.sparkSession) as scratch:
+        sent = materialize(sent_ids(messages), scratch)
+        absent = trace_ids(sent, users).where("status = 'missing'").select("id", "first_message")
+        places = lookup_join(sent, absent, ["id"], POSITION).select(*POSITION, "first_message")
+        suspects = parse_messages(messages.join(places, list(POSITION))).drop("msg_value")
+        suspects = materialize(suspects, scratch).select("*", surviving_fields())
+        stored = lookup_join(suspects, nameless, ["surviving"], POSITION, "left_semi")
+        firsts = suspects.where(F.col("first_message") == F.struct("msg_timestamp", *POSITION))
+        lost = firsts.join(stored.select("id").distinct(), "id", "left_anti")
+        return store.table(RECOVERED_USERS).replace(as_documents(lost, "recovered"))
 
 
 def salvage_renamed(messages: DataFrame, store: Store) -> DataFrame:
@@ -55,7 +69,7 @@ def _however_spelled(key: str) -> Column:
         return F.lower(F.translate(sent_key, "_- .", "")) == key.replace("_", "")
 
     others = F.map_values(F.map_filter("payload", means_key))
-    return F.coalesce(F.try_element_at("payload", F.lit(key)), F.array_min(others))
+    return as_sent(F.coalesce(F.try_element_at("payload", F.lit(key)), F.array_min(others)))
 
 
 def recover_missing_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Undoing what retries, restarts and the old schema did to the user store."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.layouts import (
@@ -14,9 +14,10 @@ from rollcall.layouts import (
 )
 from rollcall.operators.payloads import parse_messages
 from rollcall.operators.skew import lookup_join
+from rollcall.session import cached
 from rollcall.sources.datasets import load, load_spread
 from rollcall.sources.segments import new_label
-from rollcall.sources.stores import FolderStore, Store, scratch_store
+from rollcall.sources.stores import Store, scratch_store
 
 USERS_BY_ID = Layout(
     "UserData.UserById", USER_COLUMNS | {"action": "string"}, ("id",), updatable=True
@@ -36,25 +37,30 @@ REPAIRED_USERS = Layout(
 
 LOST_FIELDS = ("id", "username", "dob")
 _ARRIVAL = ("msg_timestamp", *POSITION)
+# As a document id, this makes a row of the merged table win every tie.
+_MERGED = 2**63 - 1
 
 
-def merge_by_id(users: DataFrame, messages: DataFrame, store: FolderStore) -> DataFrame:
+def surviving_fields() -> Column:
+    """The ten fields that the old schema kept, as a struct, in which null equals null."""
+    return F.struct(*(name for name in USER_FIELDS if name not in LOST_FIELDS)).alias("surviving")
+
+
+def merge_by_id(users: DataFrame, messages: DataFrame, store: Store) -> DataFrame:
     """Merge messages into the stored users, leaving the latest version of each event id.
 
-    The first merge starts the table from ``users``; later ones write only the rows they change. A
-    message replaces a stored row only if its event time is later, so a merge can be repeated, after
-    an interruption or by mistake. Documents and messages without an id go to a side table.
+    A merge writes only the rows it changes. A message replaces a stored row only if its event time
+    is later, so a merge can be repeated, after an interruption or by mistake. Documents and
+    messages without an id go to a side table.
     """
-    table, no_id = store.table(USERS_BY_ID), F.isnull("id")
-    strays = parse_messages(parse_messages(messages, ["id"]).where(no_id).drop("id"))
-    unplaced = users.where(no_id).unionByName(strays, allowMissingColumns=True)
-    store.table(USERS_WITHOUT_ID).upsert(unplaced, new_label())
-    if table.is_new():
-        changes = _winners(users, parse_messages(messages))
-    else:
-        stored = table.read().withColumn("doc_id", F.lit(0))
-        changes = _winners(stored, parse_messages(messages)).where(F.col("action") != "kept")
-    table.upsert(changes, new_label())
+    table = store.table(USERS_BY_ID)
+    merged = table.read().withColumn("doc_id", F.lit(_MERGED))
+    documents = users.unionByName(merged, allowMissingColumns=True)
+    with cached(parse_messages(messages).select(*USER_FIELDS, *_ARRIVAL)) as events:
+        unplaced = users.unionByName(events, allowMissingColumns=True).where(F.isnull("id"))
+        store.table(USERS_WITHOUT_ID).upsert(unplaced, new_label())
+        changes = _winners(documents, events).where(~F.col("doc_id").eqNullSafe(_MERGED))
+        table.upsert(changes, new_label())
     return table.read()
 
 

@@ -20,13 +20,18 @@ def check_user_store(messages: DataFrame, users: DataFrame) -> DataFrame:
 
     An id that reached the topic only after the store's last write is ``pending``, not ``missing``.
     """
-    return trace_ids(messages, users).drop("first_message")
+    return trace_ids(sent_ids(messages), users).drop("first_message")
 
 
-def trace_ids(messages: DataFrame, users: DataFrame) -> DataFrame:
+def sent_ids(messages: DataFrame) -> DataFrame:
+    """The ``id``, time and position of each message that has an id."""
+    ids = parse_messages(messages, ["id"]).dropna(subset="id")
+    return ids.select("id", "msg_timestamp", *POSITION)
+
+
+def trace_ids(sent: DataFrame, users: DataFrame) -> DataFrame:
     """The rows of `check_user_store`, with the time and position of each id's ``first_message``."""
     place = ("msg_timestamp", *POSITION)
-    sent = parse_messages(messages, ["id"]).select("id", *place)
     last_write = users.agg(F.max("stored_at")).scalar()
     message_count, doc_count = F.col("message_count"), F.col("doc_count")
     status = (
