@@ -8,12 +8,16 @@ maximisation to how many pairs of accounts agree in each set of fields.
 Those numbers cover all pairs, though no pair is ever formed: n accounts that share some values are
 n(n-1)/2 pairs that agree at least there. The sets that the model finds convincing then serve as the
 keys on which accounts are brought together, so no blocking rule has to be guessed.
+
+An agreement is worth less the commoner its value is. A birth date, address or phone that far more
+accounts have than is usual, such as a form's default, gets a credibility near zero. In the fit and
+in the scores, an agreement counts as such by its credibility, and for the rest as a disagreement.
 """
 
 from collections.abc import Mapping
 from dataclasses import dataclass
 from itertools import combinations
-from math import comb, log2, prod
+from math import comb, isqrt, log2, prod
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,10 +27,11 @@ from rollcall.functions.people import normalized, phone_digits
 from rollcall.functions.times import leading_date
 from rollcall.layouts import STORED_USERS, Layout
 from rollcall.operators.accounts import newest_known, with_account
-from rollcall.operators.skew import HotKeys, lookup_join
+from rollcall.operators.skew import HotKeys, hot_rows, lookup_join
 from rollcall.sources.datasets import load
+from rollcall.sources.folders import Folder
 from rollcall.sources.stores import Store, scratch_store
-from rollcall.workspace import materialize, materialize_measured
+from rollcall.workspace import materialize, materialize_measured, temporary_workspace
 
 # The fields in which two accounts agree.
 Pattern = tuple[str, ...]
@@ -58,9 +63,11 @@ LINKAGE_WEIGHTS = Layout(
 _FITTING_STEPS = 300
 # Added to every tally, so that no chance is zero.
 _HALF_A_PAIR = 0.5
-# A birth date, address or phone of over 1% of the accounts, and over 100, is a form's default.
-_FILLER_SHARE = 0.01
-_FILLER_ACCOUNTS = 100
+# The fields that forms fill with defaults. Names differ in frequency for one person and two alike.
+DEFAULTED_FIELDS = ("birth_date", "address", "phone")
+_CREDIBILITIES = [f"{field}_credibility" for field in DEFAULTED_FIELDS]
+# A value with about this many times the usual number of accounts is half credible.
+_HALF_CREDIBLE = 10
 
 
 @dataclass(frozen=True)
@@ -103,17 +110,16 @@ class LinkageModel:
 def link_accounts(users: DataFrame, store: Store, least_probability: float = 0.5) -> DataFrame:
     """Learn and save what each agreement is worth, and score the pairs that are likely one person.
 
-    Accounts that agree in a convincing set of fields are each paired with the least of them. Any
-    two likely accounts are thus a pair or share a partner, and n equal accounts give n - 1 rows.
+    Every pair whose probability is at least ``least_probability`` is returned, once.
     """
-    people, seen = materialize_measured(describe_accounts(users))
-    people = _without_fillers(people, seen["rows"])
-    groups = materialize(shared_values(people))
-    model = fit(count_patterns(groups, seen["rows"]))
-    store.table(LINKAGE_WEIGHTS).replace(users.sparkSession.createDataFrame(model.as_table()))
-    likely = [fields for fields in PATTERNS[1:] if model.probability(fields) >= least_probability]
-    pairs = _scored(_pairs(people, groups, likely, seen["rows"]), model)
-    return pairs.where(F.col("match_probability") >= least_probability)
+    with temporary_workspace(users.sparkSession) as scratch:
+        people, seen = materialize_measured(describe_accounts(users), scratch)
+        people = with_credibility(people, seen["rows"], scratch)
+        groups = materialize(shared_values(people), scratch)
+        model = fit(count_patterns(groups, seen["rows"]))
+        store.table(LINKAGE_WEIGHTS).replace(users.sparkSession.createDataFrame(model.as_table()))
+        likely = _scored(groups, model).where(F.col("match_probability") >= least_probability)
+        return materialize(_pairs(people, likely, seen["rows"], scratch))
 
 
 def describe_accounts(users: DataFrame) -> DataFrame:
@@ -124,21 +130,37 @@ def describe_accounts(users: DataFrame) -> DataFrame:
     return with_account(users).withColumns(values).groupBy("account").agg(*known)
 
 
+def with_credibility(people: DataFrame, accounts: int, within: Folder | None = None) -> DataFrame:
+    """Add ``<field>_credibility``, which is 1 for a value of two accounts and falls as 1 / n."""
+    values = F.posexplode(F.array(*DEFAULTED_FIELDS)).alias("field", "value")
+    held = people.select("account", values).dropna()
+    holders = materialize(held.groupBy("field", "value").count(), within)
+    usual = dict(holders.groupBy("field").agg(F.exp(F.avg(F.log("count")))).collect())
+    scales = [_HALF_CREDIBLE * round(usual.get(n, 1.0), 6) for n in range(len(DEFAULTED_FIELDS))]
+    credibility = 1 / (1 + (F.col("count") - 2) / F.lit(scales)[F.col("field")])
+    common = holders.where("count > 2")
+    common = lookup_join(held, common, ["field", "value"], ["account"], row_count=accounts)
+    own = (F.min(F.when(F.col("field") == n, credibility)) for n in range(len(scales)))
+    lowered = common.groupBy("account").agg(*own).toDF("account", *_CREDIBILITIES)
+    return materialize(people.join(lowered, "account", "left").fillna(1.0, _CREDIBILITIES), within)
+
+
 def shared_values(people: DataFrame) -> DataFrame:
-    """The groups of several accounts that agree in a pattern, each with its least account."""
+    """The groups of several accounts that agree in a pattern, with their values' credibility."""
     return (
         _keyed(people)
         .groupBy("pattern", "key")
-        .agg(F.count("*").alias("size"), F.min("account").alias("anchor"))
+        .agg(F.count("*").alias("size"), *(F.min(name).alias(name) for name in _CREDIBILITIES))
         .where(F.col("size") > 1)
     )
 
 
 def count_patterns(groups: DataFrame, accounts: int) -> dict[Pattern, int]:
     """How many pairs of accounts agree in exactly each pattern, by inclusion and exclusion."""
-    size = F.col("size").cast("decimal(18,0)")
-    twice = dict(groups.groupBy("pattern").agg(F.sum(size * (size - 1))).collect())
-    at_least = {fields: int(twice.get(number, 0)) // 2 for number, fields in enumerate(PATTERNS)}
+    size = F.col("size").cast("double")
+    pairs = F.sum(size * (size - 1) / 2 * prod(map(F.col, _CREDIBILITIES)))
+    found = dict(groups.groupBy("pattern").agg(pairs).collect())
+    at_least = {fields: round(found.get(number, 0)) for number, fields in enumerate(PATTERNS)}
     at_least[()] = comb(accounts, 2)
     return {
         fields: sum(
@@ -196,56 +218,57 @@ def _outcome(comparison: str, pattern: Pattern) -> Pattern:
     return tuple(field for field in pattern if field in COMPARISONS[comparison])
 
 
-def _without_fillers(people: DataFrame, accounts: int) -> DataFrame:
-    """Treat default values as unknown. The model would take all who have them for one person."""
-    fields = ["birth_date", "address", "phone"]
-    values = people.select(F.explode(F.array(*fields)).alias("value"))
-    limit = max(_FILLER_ACCOUNTS, int(accounts * _FILLER_SHARE))
-    fillers = HotKeys.find(values, ["value"], accounts, limit).parts
-    return people.withColumns(
-        {field: F.when(~F.xxhash64(field).isin(*fillers), F.col(field)) for field in fields}
-    )
-
-
 def _keyed(people: DataFrame) -> DataFrame:
-    """Per account and numbered pattern whose fields it has, a 64-bit hash of their values."""
-    keys = (
-        f"if({' AND '.join(f'{field} IS NOT NULL' for field in fields)}, "
-        f"xxhash64({', '.join(fields)}), NULL)"
-        for fields in PATTERNS[1:]
+    """A row per account and numbered pattern whose fields it has, with a hash of their values."""
+
+    def described(fields: Pattern) -> str:
+        known = " AND ".join(f"{field} IS NOT NULL" for field in fields)
+        named = zip(DEFAULTED_FIELDS, _CREDIBILITIES)
+        factors = ", ".join(f"{name if field in fields else '1D'} {name}" for field, name in named)
+        return f"if({known}, struct(xxhash64({', '.join(fields)}) key, {factors}), NULL)"
+
+    patterns = F.expr(f"array(NULL, {', '.join(map(described, PATTERNS[1:]))})")
+    numbered = people.select("*", F.posexplode(patterns).alias("pattern", "values"))
+    return numbered.where(F.isnotnull("values")).select("account", *FIELDS, "pattern", "values.*")
+
+
+def _scored(groups: DataFrame, model: LinkageModel) -> DataFrame:
+    """For each group, the score of two members that agree in nothing else."""
+
+    def share_if(doubted: Pattern) -> Column:
+        credible = zip(DEFAULTED_FIELDS, map(F.col, _CREDIBILITIES))
+        chance = prod(1 - own if field in doubted else own for field, own in credible)
+        bits = [model.weight(tuple(f for f in fields if f not in doubted)) for fields in PATTERNS]
+        return chance * F.expr(f"array({', '.join(f'{value!r}D' for value in bits)})[pattern]")
+
+    weight = sum(share_if(fields) for fields in PATTERNS if set(fields) <= set(DEFAULTED_FIELDS))
+    return groups.select(
+        "pattern",
+        "key",
+        F.lit(list(map(",".join, PATTERNS)))[F.col("pattern")].alias("agreeing_fields"),
+        weight.alias("match_weight"),
+        (1 / (1 + F.pow(2.0, -weight))).alias("match_probability"),
     )
-    numbered = F.posexplode(F.expr(f"array(NULL, {', '.join(keys)})")).alias("pattern", "key")
-    return people.select("account", numbered).dropna(subset="key")
 
 
-def _pairs(people: DataFrame, groups: DataFrame, likely: list[Pattern], accounts: int) -> DataFrame:
-    """Each member of a likely group, with the group's least account as the struct ``partner``."""
-    is_likely = F.col("pattern").isin([PATTERNS.index(fields) for fields in likely])
+def _pairs(people: DataFrame, likely: DataFrame, accounts: int, scratch: Folder) -> DataFrame:
+    """The pairs within the likely groups, each from the group of all the fields it agrees in."""
+    keys = ["pattern", "key"]
+    likely, seen = materialize_measured(likely, scratch, patterns=F.collect_set("pattern"))
     # The planner underrates exploded rows; the hint keeps it from broadcasting them.
-    members = _keyed(people).where(is_likely).hint("merge")
-    anchored = lookup_join(
-        members, groups.where(is_likely), ["pattern", "key"], ["account"], row_count=accounts
-    )
-    links = anchored.where(F.col("account") != F.col("anchor")).select("account", "anchor")
-    links = materialize(links.distinct())
-    partners = people.select(F.col("account").alias("anchor"), F.struct("*").alias("partner"))
-    paired = lookup_join(links, partners, ["anchor"], ["account"], row_count=accounts)
-    return paired.join(people, "account")
-
-
-def _scored(pairs: DataFrame, model: LinkageModel) -> DataFrame:
-    agrees = {field: F.col(field) == F.col("partner")[field] for field in FIELDS}
-    pattern = F.concat_ws(",", *(F.when(agrees[field], field) for field in FIELDS))
-
-    def of_pattern(values: list[float]) -> Column:
-        return F.map_from_arrays(F.lit(list(map(",".join, PATTERNS))), F.lit(values))[pattern]
-
-    return pairs.select(
-        F.col("anchor").alias("account_a"),
-        F.col("account").alias("account_b"),
-        pattern.alias("agreeing_fields"),
-        of_pattern([model.weight(fields) for fields in PATTERNS]).alias("match_weight"),
-        of_pattern([model.probability(fields) for fields in PATTERNS]).alias("match_probability"),
+    keyed = _keyed(people).where(F.col("pattern").isin(*seen["patterns"])).hint("merge")
+    members = lookup_join(keyed, likely, keys, ["account"], row_count=accounts)
+    members = materialize(members, scratch)
+    # A group's share of the result is the square of its size, so it turns hot much sooner.
+    large = HotKeys.find(members, keys, accounts, limit=isqrt(hot_rows(members)))
+    partners = members.select(*keys, F.struct("account", *FIELDS).alias("partner"))
+    agreeing = F.concat_ws(",", *(F.when(F.col(f) == F.col("partner")[f], f) for f in FIELDS))
+    return (
+        large.join(members, partners, ["account"])
+        .where(F.col("account") < F.col("partner.account"))
+        .where(F.col("agreeing_fields") == agreeing)
+        .withColumns({"account_a": F.col("account"), "account_b": F.col("partner.account")})
+        .select("account_a", "account_b", "agreeing_fields", "match_weight", "match_probability")
     )
 
 

@@ -2,13 +2,14 @@
 
 from collections import Counter, defaultdict
 from datetime import date, timedelta
-from itertools import combinations
+from itertools import combinations, product
 from math import prod
 from random import Random
 from statistics import fmean
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from rollcall.layouts import MESSAGES, STORED_USERS
 from rollcall.models import forecast, gender, linkage, segments
@@ -145,7 +146,9 @@ def test_pairs_are_counted_by_pattern_as_if_each_were_compared(spark, awkward_di
         tuple(field for field in linkage.FIELDS if a[field] is not None and a[field] == b[field])
         for a, b in combinations(rows, 2)
     )
-    assert Counter(linkage.count_patterns(linkage.shared_values(people), len(rows))) == compared
+    certain = {f"{field}_credibility": F.lit(1.0) for field in linkage.DEFAULTED_FIELDS}
+    groups = linkage.shared_values(people.withColumns(certain))
+    assert Counter(linkage.count_patterns(groups, len(rows))) == compared
 
 
 def test_linkage_finds_planted_second_accounts_but_no_relatives(spark, store, easily_hot):
@@ -195,3 +198,36 @@ def test_the_fit_is_calibrated_when_chance_pairs_vastly_outnumber_true_ones():
     model = linkage.fit(both)
     for fields, pairs in both.items():
         assert model.probability(fields) == pytest.approx(one_person[fields] / pairs, abs=0.02)
+
+
+def test_linkage_returns_every_pair_that_its_model_calls_likely(spark, store, easily_hot):
+    random = Random(3)
+
+    def stranger():
+        values = {field: str(random.randrange(1, 400)) for field in linkage.FIELDS}
+        return values | {"dob": str(date(1980, 1, 1) + timedelta(random.randrange(4_000)))}
+
+    people = [stranger() for _ in range(120)]
+    again = [old | dict(random.sample(list(stranger().items()), 1)) for old in people[:25] * 3]
+    defaults = [stranger() | {"dob": "1970-01-01"} for _ in range(60)]
+    everyone = enumerate(people + again + [people[0]] * 12 + defaults)
+    users = frame(spark, STORED_USERS, [document(n, email=f"{n:03}", **p) for n, p in everyone])
+    described = linkage.with_credibility(linkage.describe_accounts(users), users.count())
+    rows = sorted(records(described), key=lambda row: row["account"])
+    model = linkage.fit(linkage.count_patterns(linkage.shared_values(described), len(rows)))
+    bits = {fields: model.weight(fields) for fields in linkage.PATTERNS}
+
+    def weight(a, b):
+        agreeing = {f: a.get(f"{f}_credibility", 1) for f in linkage.FIELDS if a[f] == b[f]}
+        outcomes = product(*([((f,), chance), ((), 1 - chance)] for f, chance in agreeing.items()))
+        return sum(
+            prod(chance for _, chance in outcome) * bits[sum((f for f, _ in outcome), ())]
+            for outcome in outcomes
+        )
+
+    weights = {(a["account"], b["account"]): weight(a, b) for a, b in combinations(rows, 2)}
+    likely = {pair: bits for pair, bits in weights.items() if bits >= 0}
+    linked = linkage.link_accounts(users, store).collect()
+    assert len(linked) == len(likely) > 200
+    assert {(r.account_a, r.account_b): r.match_weight for r in linked} == pytest.approx(likely)
+    assert 0 < rows[-1]["birth_date_credibility"] < 0.25
