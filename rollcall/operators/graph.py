@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.operators.skew import HotKeys, lookup_join
+from rollcall.session import shuffle_partitions
+from rollcall.sources.files import write_bucketed
 from rollcall.sources.folders import Folder
 from rollcall.workspace import materialize, materialize_measured, temporary_workspace
 
@@ -56,43 +58,55 @@ def _small_star(links: DataFrame, size: int) -> DataFrame:
     )
 
 
-def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
+def nearest_sources(
+    edges: DataFrame, sources: DataFrame, within: Folder | None = None
+) -> DataFrame:
     """``node``, ``distance`` and least nearest ``source`` of every node that a source reaches.
 
     ``sources`` has the distinct starting nodes in its column ``node``. No edge may be given twice.
     A plain breadth-first search takes one pass per step. Here unbranched chains are first bridged
-    by doubling, so the search takes one pass per fork on the way instead.
+    by doubling, so the search takes one pass per fork on the way instead. A pass writes only the
+    nodes it improves, and doesn't shuffle the arcs, which are bucketed. Only the result is kept.
     """
-    arcs, arc_count = _arcs_to_junctions(edges, sources)
-    hubs = HotKeys.find(arcs, ["end"], arc_count)
-
-    def offers(along: DataFrame, reached: DataFrame) -> DataFrame:
-        ends = reached.select(F.col("node").alias("end"), "best")
-        further = F.col("best").withField("distance", F.col("best.distance") + F.col("length"))
-        return hubs.join(along, ends, ["node"]).select("node", further.alias("offer"))
-
-    start = F.struct(F.lit(0).cast("bigint").alias("distance"), F.col("node").alias("source"))
-    reached = sources.select("node", start.alias("best"), F.lit(True).alias("improved"))
-    improvements = 1
-    while improvements:
-        offered = offers(arcs.where("from_junction"), reached.where("improved"))
-        reached, seen = materialize_measured(_best(reached, offered), more=F.count_if("improved"))
-        improvements = seen["more"]
-    everywhere = _best(reached, offers(arcs.where(~F.col("from_junction")), reached))
-    return everywhere.select("node", "best.*")
-
-
-def _best(reached: DataFrame, offered: DataFrame) -> DataFrame:
-    known, offer = F.min("best"), F.min("offer")
-    improved = F.coalesce(offer < known, known.isNull())
-    return (
-        reached.unionByName(offered, allowMissingColumns=True)
-        .groupBy("node")
-        .agg(F.least(known, offer).alias("best"), improved.alias("improved"))
-    )
-
-
-def _arcs_to_junctions(edges: DataFrame, sources: DataFrame) -> tuple[DataFrame, int]:
+    with temporary_workspace(edges.sparkSession) as scratch:
+        arcs, arc_count = _arcs_to_junctions(edges, sources, scratch)
+        hubs = HotKeys.find(arcs, ["end"], arc_count)
+        between, buckets = arcs.where("from_junction"), shuffle_partitions(edges.sparkSession)
+        plain = between.where(~hubs.is_hot()).select("end", "node", "length")
+        plain = write_bucketed(plain.repartition(buckets, "end"), scratch / "arcs", "end", buckets)
+
+        start = F.struct(F.lit(0).cast("bigint").alias("distance"), F.col("node").alias("source"))
+        frontiers, improvements = [sources.select("node", start.alias("best"))], 1
+        while improvements:
+            ends = frontiers[-1].toDF("end", "best")
+            offered = _offers(plain.join(ends, "end"))
+            if hubs:
+                to_hubs = between.where(hubs.is_hot())
+                offered = offered.union(_offers(hubs.join(to_hubs, ends, ["node"])))
+            known = reduce(DataFrame.union, frontiers).toDF("reached", "earlier")
+            no_better = (F.col("node") == F.col("reached")) & (F.col("best") >= F.col("earlier"))
+            improved = _best(offered).join(known, no_better, "left_anti")
+            frontier, seen = materialize_measured(improved, scratch)
+            frontiers, improvements = [*frontiers, frontier], seen["rows"]
+
+        junctions = _best(reduce(DataFrame.union, frontiers))
+        inner = hubs.join(arcs.where("NOT from_junction"), junctions.toDF("end", "best"), ["node"])
+        return materialize(junctions.union(_best(_offers(inner))).select("node", "best.*"), within)
+
+
+def _offers(arcs: DataFrame) -> DataFrame:
+    """What each arc offers its ``node``, given the ``best`` of its end."""
+    further = F.col("best").withField("distance", F.col("best.distance") + F.col("length"))
+    return arcs.select("node", further.alias("best"))
+
+
+def _best(offered: DataFrame) -> DataFrame:
+    return offered.groupBy("node").agg(F.min("best").alias("best"))
+
+
+def _arcs_to_junctions(
+    edges: DataFrame, sources: DataFrame, scratch: Folder
+) -> tuple[DataFrame, int]:
     """For each way out of each ``node``, the junction at its ``end`` and the ``length`` to there.
 
     A junction is a source, or a node without exactly two neighbours. An arc also knows its
@@ -102,7 +116,7 @@ def _arcs_to_junctions(edges: DataFrame, sources: DataFrame) -> tuple[DataFrame,
     mentions = both_ways.unionByName(sources, allowMissingColumns=True).groupBy("node")
     junction = ((F.count("end") != 2) | F.bool_or(F.isnull("end"))).alias("junction")
     nodes, seen = materialize_measured(
-        mentions.agg(F.count("end").alias("edges"), junction), arcs=F.sum("edges")
+        mentions.agg(F.count("end").alias("edges"), junction), scratch, arcs=F.sum("edges")
     )
     arc_count, kinds = seen["arcs"] or 0, nodes.drop("edges")
     starts, ends = kinds.toDF("node", "from_junction"), kinds.toDF("end", "done")
@@ -112,7 +126,7 @@ def _arcs_to_junctions(edges: DataFrame, sources: DataFrame) -> tuple[DataFrame,
     )
     finished = []
     while True:
-        arcs, seen = materialize_measured(arcs, done=F.count_if("done"))
+        arcs, seen = materialize_measured(arcs, scratch, done=F.count_if("done"))
         finished.append(arcs.where("done"))
         done, open_arcs = reduce(DataFrame.unionByName, finished), arcs.where(~F.col("done"))
         # If no arc was finished, those that remain go around rings that nothing leads into.

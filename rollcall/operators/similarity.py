@@ -9,12 +9,14 @@ meetings, so their number grows with the size of the block, until a piece is two
 """
 
 from collections.abc import Sequence
+from math import isqrt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.operators.skew import lookup_join
+from rollcall.operators.skew import HotKeys, hot_rows, lookup_join
 from rollcall.session import shuffle_partitions
+from rollcall.sources.folders import Folder
 from rollcall.workspace import materialize
 
 MOST_EDITS = 2
@@ -22,21 +24,27 @@ _FEWEST_PIECES = 3
 _MOST_PIECES = 32
 
 
-def near_names(names: DataFrame, block: Sequence[str], row_count: int | None = None) -> DataFrame:
+def near_names(
+    names: DataFrame,
+    block: Sequence[str],
+    row_count: int | None = None,
+    within: Folder | None = None,
+) -> DataFrame:
     """``name_a``, ``name_b`` and their ``distance``, once per pair of near names in one block.
 
     ``names`` has the block's columns and ``name``, with no row twice.
     """
     sizes = names.groupBy(*block).agg(F.count("*").alias("block_size")).where("block_size > 1")
-    crowded = materialize(lookup_join(names, sizes, block, ["name"], row_count=row_count))
+    crowded = materialize(lookup_join(names, sizes, block, ["name"], row_count=row_count), within)
     # The planner can't see that each name becomes many rows. Left alone it would hash them in few
     # tasks, and even broadcast the result.
     crowded = crowded.repartition(shuffle_partitions(names.sparkSession), *block, "name")
     shorter = _hashed(crowded, block, slack=0).select("hash", F.col("name").alias("name_a"), *block)
     longer = _hashed(crowded, block, slack=1).select("hash", F.col("name").alias("name_b"))
+    # Very short names share hashes, and a hash's work is the square of its names.
+    common = HotKeys.find(longer, ["hash"], row_count, limit=isqrt(hot_rows(names)))
     return (
-        shorter.hint("merge")
-        .join(longer, "hash")
+        common.join(longer, shorter.hint("merge"), ["name_b"])
         .where((F.length("name_a") < F.length("name_b")) | (F.col("name_a") < F.col("name_b")))
         .withColumn("distance", F.levenshtein("name_a", "name_b", MOST_EDITS))
         .where(F.col("distance") > 0)

@@ -13,7 +13,8 @@ from rollcall.operators.graph import connected_components, nearest_sources
 from rollcall.operators.similarity import near_names
 from rollcall.operators.skew import HotKeys, hot_rows, lookup_join
 from rollcall.sources.datasets import load
-from rollcall.workspace import materialize, materialize_measured
+from rollcall.sources.folders import Folder
+from rollcall.workspace import materialize, materialize_measured, temporary_workspace
 
 
 def similar_accounts(users: DataFrame) -> DataFrame:
@@ -22,12 +23,17 @@ def similar_accounts(users: DataFrame) -> DataFrame:
     The search runs on distinct names, and accounts are attached afterwards, so namesakes cost only
     the rows they add to the result.
     """
+    with temporary_workspace(users.sparkSession) as scratch:
+        return materialize(_similar_accounts(users, scratch))
+
+
+def _similar_accounts(users: DataFrame, scratch: Folder) -> DataFrame:
     block = ["birth_date", "country"]
     described = current_accounts(users, "first_name", "last_name", "dob", place("country")).select(
         "account", full_name(), leading_date("dob").alias("birth_date"), "country"
     )
-    people, seen = materialize_measured(described.dropna())
-    name_pairs = _name_pairs(people, block, seen["rows"]).withColumnRenamed("name_a", "name")
+    people, seen = materialize_measured(described.dropna(), scratch)
+    name_pairs = _name_pairs(people, block, seen["rows"], scratch)
     # A name's share of the result is the square of its accounts, so it turns hot much sooner.
     common = HotKeys.find(people, [*block, "name"], limit=isqrt(hot_rows(people)))
     halves = common.join(people, name_pairs, ["account"]).select(
@@ -45,11 +51,12 @@ def similar_accounts(users: DataFrame) -> DataFrame:
     )
 
 
-def _name_pairs(people: DataFrame, block: list[str], size: int) -> DataFrame:
+def _name_pairs(people: DataFrame, block: list[str], size: int, scratch: Folder) -> DataFrame:
     """Pairs of near names, and each name of several accounts paired with itself."""
     names = people.groupBy(*block, "name").count()
     shared = names.where(F.col("count") > 1).select(*block, "name", "name", F.lit(0))
-    return near_names(names.drop("count"), block, size).union(shared)
+    near = near_names(names.drop("count"), block, size, scratch)
+    return near.union(shared).withColumnRenamed("name_a", "name")
 
 
 def resolve_identities(users: DataFrame) -> DataFrame:
@@ -57,15 +64,16 @@ def resolve_identities(users: DataFrame) -> DataFrame:
 
     A phone links each of its accounts to its least one, so it adds one edge per account.
     """
-    uses, size = _phone_uses(users)
-    links = _shared(uses, size).select("account", "least_account").toDF("a", "b")
-    roots = connected_components(links).withColumnRenamed("node", "account")
-    identity = F.coalesce(F.max("root"), "account").alias("identity_id")
-    members = materialize(
-        uses.unionByName(roots, allowMissingColumns=True)
-        .groupBy("account")
-        .agg(F.sum("documents").alias("documents"), identity)
-    )
+    with temporary_workspace(users.sparkSession) as scratch:
+        uses, size = _phone_uses(users, scratch)
+        links = _shared(uses, size).select("account", "least_account").toDF("a", "b")
+        roots = connected_components(links, scratch).withColumnRenamed("node", "account")
+        identity = F.coalesce(F.max("root"), "account").alias("identity_id")
+        members = materialize(
+            uses.unionByName(roots, allowMissingColumns=True)
+            .groupBy("account")
+            .agg(F.sum("documents").alias("documents"), identity)
+        )
     sizes = members.groupBy("identity_id").agg(
         F.count("*").alias("account_count"), F.sum("documents").alias("doc_count")
     )
@@ -79,27 +87,26 @@ def erasure_neighbours(users: DataFrame, requests: DataFrame) -> DataFrame:
     Phones are nodes of the graph too, so one hop between accounts is two steps. A phone's node
     starts with a space, which no account does.
     """
-    uses, size = _phone_uses(users)
-    asked = requests_of_kind(requests, "erase").select("account")
-    requesters = materialize(asked.distinct().join(uses.select("account").distinct(), "account"))
-    edges = _shared(uses, size).select(
-        F.col("account").alias("a"), F.concat(F.lit(" "), "phone_digits").alias("b")
-    )
-    return (
-        nearest_sources(materialize(edges), requesters.toDF("node"))
-        .where(~F.col("node").startswith(" "))
-        .select(
+    asked = requests_of_kind(requests, "erase").select("account").distinct()
+    with temporary_workspace(users.sparkSession) as scratch:
+        uses, size = _phone_uses(users, scratch)
+        requesters = materialize(asked.join(uses.select("account").distinct(), "account"), scratch)
+        edges = _shared(uses, size).select(
+            F.col("account").alias("a"), F.concat(F.lit(" "), "phone_digits").alias("b")
+        )
+        reached = nearest_sources(materialize(edges, scratch), requesters.toDF("node"), scratch)
+        accounts = reached.where(~F.col("node").startswith(" ")).select(
             F.col("node").alias("account"),
             (F.col("distance") / 2).cast("int").alias("hops"),
             F.col("source").alias("nearest_requester"),
         )
-    )
+        return materialize(accounts)
 
 
-def _phone_uses(users: DataFrame) -> tuple[DataFrame, int]:
+def _phone_uses(users: DataFrame, scratch: Folder) -> tuple[DataFrame, int]:
     """The number of documents per account and phone, null included, and how many rows that is."""
     pairs = with_account(users).groupBy("account", phone_digits())
-    uses, seen = materialize_measured(pairs.agg(F.count("*").alias("documents")))
+    uses, seen = materialize_measured(pairs.agg(F.count("*").alias("documents")), scratch)
     return uses, seen["rows"]
 
 

@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from itertools import pairwise
+from pathlib import Path
 from random import Random
 from unittest.mock import patch
 
@@ -9,6 +10,8 @@ import pyarrow as pa
 import pytest
 
 from rollcall.operators import graph
+from rollcall.plans import identity
+from rollcall.workspace import shared_root
 from tests.compare import bag
 
 
@@ -78,3 +81,12 @@ def test_a_long_chain_takes_few_passes(spark):
         assert_components(spark, list(pairwise(nodes)))
         assert_nearest(spark, list(pairwise(nodes)), nodes[:1])
     assert passes.call_count < 30
+
+
+def test_the_graph_jobs_leave_only_their_results_behind(spark, awkward_dir):
+    root = Path(shared_root(spark).removeprefix("file:"))
+    for job in identity.linked_accounts, identity.identity_clusters, identity.similar_user_pairs:
+        before = set(root.iterdir())
+        assert job(spark, awkward_dir).count()
+        assert len(set(root.iterdir()) - before) == 1
+    assert not spark.catalog.listTables()

@@ -1,5 +1,6 @@
 """The search for near names against a comparison of all pairs."""
 
+import re
 from itertools import combinations
 from random import Random
 from unittest.mock import patch
@@ -70,3 +71,12 @@ def test_similar_accounts_in_the_shared_data(spark):
 
 def test_similar_accounts_among_many_namesakes(spark, awkward_dir, easily_hot):
     assert_all_similar_pairs(spark, awkward_dir)
+
+
+def test_short_names_that_share_a_hash_are_spread_over_tasks(spark, easily_hot, capsys):
+    names = [chr(0x4E00 + n) + chr(0x5E00 + n) for n in range(40)]
+    rows = spark.createDataFrame(pa.table({"block": [0] * 40, "name": names}))
+    pairs = similarity.near_names(rows, ["block"])
+    assert pairs.count() == 40 * 39 // 2
+    pairs.explain()
+    assert re.search(r"SortMergeJoin \[hash#\d+L, __salt", capsys.readouterr().out)
