@@ -1,6 +1,15 @@
 """The jobs that the command line offers, by command name."""
 
-from rollcall.maintenance import bulk_load, count_store, exports, privacy, recovery, user_store
+from rollcall.maintenance import (
+    bulk_load,
+    count_store,
+    exports,
+    privacy,
+    recovery,
+    release,
+    repair,
+    user_store,
+)
 from rollcall.models import forecast, gender, linkage, segments
 from rollcall.operators import profiles
 from rollcall.plans import (
@@ -30,7 +39,9 @@ from rollcall.streaming import (
     resume,
     sessions,
     system,
+    take_over,
     top_countries,
+    watchdog,
 )
 
 COMMANDS = {
@@ -40,6 +51,8 @@ COMMANDS = {
     "ingest": ingest.start_ingest,
     "count": counts.start_batch_counts,
     "console": follow.start_console,
+    "take-over": take_over.start_take_over,
+    "watchdog": watchdog.start_watchdog,
     # Other ways to ingest.
     "ingest-declared": ingest.start_declared_ingest,
     "ingest-validated": ingest.start_validated_ingest,
@@ -69,10 +82,12 @@ COMMANDS = {
     "restore-fields": user_store.restore_lost_fields,
     "recover-missing": recovery.recover_missing,
     "salvage": recovery.salvage_renamed,
+    "repair": repair.repair_stores,
     "republish": exports.republish_users,
     "archive": exports.archive_users,
     "erase": privacy.erase_users,
     "disclose": privacy.disclose_users,
+    "release": release.release_groups,
     "read-table": datasets.read_job_table,
     "list-superseded": datasets.superseded_segments,
     # Health of the flow.
@@ -89,6 +104,7 @@ COMMANDS = {
     "lag": topic_health.lag_history,
     "check-users": reconcile.check_user_store,
     "check-counts": reconcile.check_count_store,
+    "check-take-over": take_over.taken_over_minutes,
     "preview": event_time.preview_windows,
     "trigger-counts": event_time.trigger_counts,
     "true-time-counts": event_time.true_time_counts,

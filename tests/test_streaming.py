@@ -4,10 +4,11 @@ import logging
 from functools import partial
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from rollcall.layouts import COMMITS, MESSAGES, STORED_COUNTS
+from rollcall.layouts import COMMITS, MESSAGES, STORED_COUNTS, STORED_USERS
 from rollcall.sources.positions import CommitLog
 from rollcall.sources.stores import FolderTable
 from rollcall.streaming import counts, follow, ingest, resume
@@ -16,7 +17,8 @@ from rollcall.streaming.distinct_events import DISTINCT_COUNTS, start_distinct_c
 from rollcall.streaming.phone_alerts import ALERTS, start_phone_alerts
 from rollcall.streaming.replay import replay
 from rollcall.streaming.sessions import SESSIONS, start_sessions
-from tests.builders import NOON, at, frame, message, sent
+from rollcall.streaming.watchdog import VERDICTS, start_watchdog
+from tests.builders import NOON, arrow, at, document, frame, message, sent
 from tests.compare import bag, records
 
 
@@ -171,10 +173,50 @@ def test_phone_uses_count_for_ten_minutes_and_are_then_forgotten(rig):
 
 
 @pytest.mark.parametrize("files_per_core", [0, 4])
-def test_an_export_is_replayed_in_three_batches(spark, tmp_path, files_per_core):
+def test_an_export_is_replayed_in_three_batches_in_time_order(spark, tmp_path, files_per_core):
     files = max(files_per_core * spark.sparkContext.defaultParallelism, 1)
     messages = frame(spark, MESSAGES, [sent(n, at(seconds=n)) for n in range(30 * files)])
     messages.repartition(files, "msg_offset").write.parquet(str(tmp_path / "user_messages.parquet"))
     exported = replay(spark, str(tmp_path), follow.start_export).table(MESSAGES)
     assert len(exported.segments.current()) == 3
     assert bag(exported.read()) == bag(messages)
+    batches = (exported.read_segments(batch) for batch in reversed(exported.segments.current()))
+    times = [time for batch in batches for time in sorted(bag(batch, "msg_timestamp"))]
+    assert times == sorted(times)
+
+
+def test_an_id_that_strays_both_ways_counts_once_in_each_session(rig):
+    for offset, minutes in enumerate([[60], [0, 120], [120, 0, 900], [30]]):
+        batch = (sent(9 * offset + n, at(minutes=minute)) for n, minute in enumerate(minutes))
+        rig.work(start_sessions, *batch)
+    assert rig.rows(SESSIONS, "session_start", "message_count", "id_count") == [
+        (NOON, 4, 1),
+        (at(hours=2), 2, 1),
+        (at(hours=15), 1, 1),
+    ]
+
+
+def test_sessions_on_very_many_days_are_all_extended(rig):
+    for offset, minutes in enumerate([719, 721]):
+        times = (at(days=3 * n * (n - 20), minutes=minutes) for n in range(10, 60))
+        rig.work(start_sessions, *(sent(99 * offset + n, time) for n, time in enumerate(times)))
+    assert rig.rows(SESSIONS, "message_count", "id_count") == [(2, 1)] * 50
+
+
+def test_the_watchdog_judges_by_the_topics_time_even_if_the_store_is_silent(rig):
+    job = partial(start_watchdog, writes=rig.landing)
+    writes = [("a", -1), ("a", 5), ("a", 9), ("b", 60), ("c", 60.001)]
+    documents = [document(0, email=email, stored_at=at(seconds=s)) for email, s in writes]
+    rig.work(job, *(sent(n, NOON, email=email) for n, email in enumerate("abc")))
+    pq.write_table(arrow(STORED_USERS, documents), f"{rig.landing.path}/writes.parquet")
+    rig.work_through_crashes(job, sent(3, NOON, at(seconds=9), email="a"), sent(4, at(seconds=60)))
+    assert rig.rows(VERDICTS, "msg_offset") == []
+    rig.work_through_crashes(job, message(5, None, at(seconds=120)))
+    assert rig.rows(VERDICTS, "msg_offset", "status", "latency_micros") == [
+        (0, "stored", 5_000_000),
+        (1, "stored", 60_000_000),
+        (2, "overdue", None),
+        (3, "stored", 0),
+    ]
+    remembered = FolderTable.open(rig.run.checkpoint / "open_messages_and_writes").read()
+    assert remembered.where("email = 'a'").isEmpty()
