@@ -2,7 +2,8 @@
 
 The method is PPJoin+ (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection",
 2008). Sets are ordered rarest first and joined on their prefixes, under the length and positional
-filters. Each remaining pair meets the suffix filter and is then verified, once.
+filters. Where many texts share a prefix, a bitmap (Sandes et al., 2020) rules out most unlike pairs
+before they are shuffled. Each remaining pair meets the suffix filter and is then verified, once.
 
 A text's words are what stands between ASCII white space, with A to Z in lower case. Its set is its
 distinct runs of ``width`` words, compared by hash; a shorter text is one run. A null text or one
@@ -10,7 +11,8 @@ without words has an empty set and is linked with nothing, not even its copies.
 document, so repeated rows are copies. Only ``doc_id`` and ``text`` are read.
 """
 
-from functools import partial
+from functools import partial, reduce
+from math import ceil, inf
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +21,14 @@ from pyspark.sql import functions as F
 
 from rollcall.llm.batches import spare_name
 from rollcall.llm.ragged import Ragged, offsets_of, ranges
-from rollcall.llm.set_index import SetIndex, meet_in_tiles, per_document, postings, text_digest
+from rollcall.llm.set_index import (
+    PARITY_WORDS,
+    SetIndex,
+    meet_in_tiles,
+    per_document,
+    postings,
+    text_digest,
+)
 from rollcall.llm.words import extend, spaced_words
 from rollcall.operators.graph import connected_components
 from rollcall.operators.skew import HotKeys, lookup_join
@@ -27,6 +36,8 @@ from rollcall.sources.folders import Folder
 from rollcall.workspace import materialize, materialize_measured, temporary_workspace
 
 _SUFFIX_DEPTH = 2
+# The comparisons per prefix n-gram that the first pass across groups may make, and their growth.
+_EFFORT = 8
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -61,8 +72,8 @@ def similar_pairs(
     index = SetIndex.build(docs, partial(shingle_sets, width=width), percent)
     with temporary_workspace(docs.sparkSession) as scratch:
         join = _PrefixJoin(index, scratch)
-        apart = index.prefixes().withColumn("group", F.col("text_id"))
-        links = join.verify(join.pairs_across_groups(apart)).where(F.isnotnull("jaccard"))
+        pairs, _ = join.pairs_across_groups(index.prefixes().withColumn("group", F.col("text_id")))
+        links = join.verify(pairs).where(F.isnotnull("jaccard"))
         return materialize(index.as_documents(links)), index.members(docs)
 
 
@@ -82,6 +93,7 @@ class _PrefixJoin:
 
     def __init__(self, index: SetIndex, scratch: Folder):
         self.index, self.scratch = index, scratch
+        self.verified: list[DataFrame] = []
         self.hot = HotKeys.find(postings(index.prefixes()), ["element"], index.prefix_count)
 
     def pairs_with_leaders(self) -> DataFrame:
@@ -95,28 +107,50 @@ class _PrefixJoin:
         met = self.hot.join(held, leaders, ["text_id"]).withColumn("a", posting)
         return self._candidates(met.where("a.text_id != b.text_id"))
 
-    def pairs_across_groups(self, prefixes: DataFrame) -> DataFrame:
-        """All texts of different ``group`` that share a prefix n-gram.
+    def pairs_across_groups(
+        self, prefixes: DataFrame, comparisons: float = inf
+    ) -> tuple[DataFrame, bool]:
+        """Texts of different ``group`` that share a prefix n-gram, and whether those are all.
 
-        An n-gram's largest group is only probed, so its members never meet each other.
+        An n-gram's largest group is only probed, so its members never meet each other. If it would
+        still take more than so many ``comparisons``, only a hashed share of the texts is probed.
         """
-        held = postings(prefixes)
-        sizes = held.groupBy("element", "group").count()
-        contested = sizes.groupBy("element").agg(
-            F.count("*").alias("groups"),
+        held, percent = postings(prefixes), self.index.percent
+        sizes = held.groupBy("element", "group").agg(F.count("*"), F.min("size"))
+        contested = sizes.toDF("element", "group", "count", "size").groupBy("element")
+        contested = contested.agg(
             F.sum("count").alias("holders"),
+            (F.sum("count") - F.max("count")).alias("probers"),
+            F.min("size").alias("least_size"),
             F.max(F.struct("count", "group"))["group"].alias("largest"),
         )
-        held = self.hot.join(held, contested.where("groups > 1"), ["text_id"])
-        held = materialize(held, self.scratch)
-        met = meet_in_tiles(held.where("group != largest"), held, ["element"])
-        return self._candidates(met.where("b.group = b.largest OR a.group < b.group"))
+        can_match = (100 + percent) * F.col("rest") >= percent * F.expr("size + least_size")
+        held = self.hot.join(held, contested.where("probers > 0"), ["text_id"]).where(can_match)
+        probes = F.col("group") != F.col("largest")
+        held, seen = materialize_measured(
+            held.join(self.index.sketches(), "text_id"),
+            self.scratch,
+            work=F.sum(F.when(probes, F.col("holders").cast("double"))),
+        )
+        shares = max(ceil((seen["work"] or 0) / comparisons), 1)
+        held = held.withColumn("holders", F.col("holders") / shares)
+        probed = held.where(F.pmod(F.xxhash64("text_id", F.lit(shares)), F.lit(shares)) == 0)
+        met = meet_in_tiles(held.where(probes), probed, ["element"])
+        # In a complete pass, two probing texts would otherwise meet twice.
+        apart = "a.group != b.group" if shares > 1 else "b.group = b.largest OR a.group < b.group"
+        flips = (f"bit_count(a.parities[{n}] ^ b.parities[{n}])" for n in range(PARITY_WORDS))
+        most = F.expr(f"(a.shared_size + b.shared_size - {' - '.join(flips)}) div 2")
+        return self._candidates(met.where(apart), most), shares == 1
 
     def verify(self, candidates: DataFrame) -> DataFrame:
-        """The pairs with their ``jaccard``, which is null where it is too low."""
+        """The pairs not verified before, with their ``jaccard``, or null if that is too low."""
+        if self.verified:
+            earlier = reduce(DataFrame.union, self.verified)
+            candidates = candidates.join(earlier, ["a", "b"], "left_anti")
         candidates, seen = materialize_measured(candidates, self.scratch)
         if not seen["rows"]:
             return candidates.withColumn("jaccard", F.lit(None).cast("double"))
+        self.verified.append(candidates)
         percent = self.index.percent
 
         @F.arrow_udf("double")
@@ -128,15 +162,15 @@ class _PrefixJoin:
         pairs = self.index.with_sets(candidates, seen["rows"])
         return materialize(pairs.select("a", "b", measured), self.scratch)
 
-    def _candidates(self, met: DataFrame) -> DataFrame:
-        """The distinct pairs that pass the length filter and the positional filter."""
-        percent = self.index.percent
-        by_length = 100 * F.least("a.size", "b.size") >= percent * F.greatest("a.size", "b.size")
+    def _candidates(self, met: DataFrame, *overlap_bounds: Column) -> DataFrame:
+        """The distinct pairs that pass the length filter, the positional one and further bounds."""
+        percent, both = self.index.percent, F.col("a.size") + F.col("b.size")
+        passes = 100 * F.least("a.size", "b.size") >= percent * F.greatest("a.size", "b.size")
         # At a pair's first common n-gram, all of its overlap is still to come.
-        both = F.col("a.size") + F.col("b.size")
-        by_position = (100 + percent) * F.least("a.rest", "b.rest") >= percent * both
+        for most in F.least("a.rest", "b.rest"), *overlap_bounds:
+            passes &= (100 + percent) * most >= percent * both
         ends = F.least("a.text_id", "b.text_id"), F.greatest("a.text_id", "b.text_id")
-        return met.where(by_length & by_position).select(*ends).toDF("a", "b").distinct()
+        return met.where(passes).select(*ends).toDF("a", "b").distinct()
 
 
 def verified_jaccard(
@@ -168,33 +202,29 @@ def suffix_overlap_bound(a: np.ndarray, b: np.ndarray, depth: int = _SUFFIX_DEPT
 def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """``doc_id``, ``digest`` and ``size`` of each row, and the ``first`` row of its group.
 
-    A link within a group changes nothing. So a cheap pass joins most near copies first, and the
-    complete pass then leaves out the pairs that are already connected.
+    A link within a group changes nothing. So cheap passes join most near copies first, each with
+    more effort than the last, until a complete pass over the pairs still apart is within it.
     """
     with temporary_workspace(docs.sparkSession) as scratch:
         index = SetIndex.build(docs, partial(shingle_sets, width=width), percent, scratch)
         join = _PrefixJoin(index, scratch)
 
-        def merged(rows: DataFrame, roots: DataFrame) -> DataFrame:
-            moves = roots.toDF("group", "root")
-            moved = lookup_join(rows, moves, ["group"], ["text_id"], "left", index.text_count)
-            return moved.withColumn("group", F.coalesce("root", "group")).drop("root")
-
-        tried = join.verify(join.pairs_with_leaders())
-        roots = connected_components(tried.where(F.isnotnull("jaccard")), scratch)
-        texts = index.sets.drop("shared").withColumn("group", F.col("text_id"))
-        texts = materialize(merged(texts, roots), scratch)
-
-        groups = texts.select("text_id", "group")
-        others = join.pairs_across_groups(index.prefixes().join(groups, "text_id"))
-        links = join.verify(others.join(tried, ["a", "b"], "left_anti"))
-        links = links.where(F.isnotnull("jaccard"))
-        if link_count := links.count():
-            for side, other in ("ab", "ba"):
-                own = groups.toDF(side, f"group_{side}")
-                links = lookup_join(links, own, [side], [other], row_count=link_count)
-            bridges = links.select("group_a", "group_b").toDF("a", "b").distinct()
-            texts = materialize(merged(texts, connected_components(bridges, scratch)), scratch)
+        def merged(texts: DataFrame, bridges: DataFrame) -> DataFrame:
+            moves = connected_components(bridges, scratch).toDF("group", "root")
+            moved = lookup_join(texts, moves, ["group"], ["text_id"], "left", index.text_count)
+            regrouped = moved.withColumn("group", F.coalesce("root", "group")).drop("root")
+            return materialize(regrouped, scratch)
+
+        texts = index.sets.drop("shared", "parities").withColumn("group", F.col("text_id"))
+        texts = merged(texts, join.verify(join.pairs_with_leaders()).where(F.isnotnull("jaccard")))
+        comparisons, complete = index.prefix_count + 1, False
+        while not complete:
+            groups, comparisons = texts.select("text_id", "group"), comparisons * _EFFORT
+            prefixes = index.prefixes().join(groups, "text_id")
+            pairs, complete = join.pairs_across_groups(prefixes, comparisons)
+            links = join.verify(pairs).where(F.isnotnull("jaccard"))
+            if link_count := links.count():
+                texts = merged(texts, _between_groups(links, link_count, groups))
 
         firsts = texts.groupBy("group").agg(F.min(_precedence()).alias("first"))
         texts = lookup_join(texts, firsts, ["group"], ["text_id"], row_count=index.text_count)
@@ -203,6 +233,13 @@ def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
     return per_document(docs, texts).withColumn("first", first)
 
 
+def _between_groups(links: DataFrame, link_count: int, groups: DataFrame) -> DataFrame:
+    for side, other in ("ab", "ba"):
+        own = groups.toDF(side, f"group_{side}")
+        links = lookup_join(links, own, [side], [other], row_count=link_count)
+    return links.select("group_a", "group_b").toDF("a", "b").distinct()
+
+
 def _precedence() -> Column:
     return F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "digest")
 

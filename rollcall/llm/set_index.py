@@ -10,17 +10,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.llm.batches import map_slices, whole_text
-from rollcall.llm.ragged import Ragged, contiguous
+from rollcall.llm.ragged import Ragged, contiguous, offsets_of
 from rollcall.llm.tally import block_count, with_corpus_counts
 from rollcall.operators.skew import lookup_join
+from rollcall.session import shuffle_partitions
 from rollcall.sources.folders import Folder
 from rollcall.workspace import materialize_measured
 
 _TEXTS = "doc_id long, digest binary, text string"
-_SETS = "text_id long, doc_id long, digest binary, size long, shared array<long>"
+_SETS = (
+    "text_id long, doc_id long, digest binary, size long, shared array<long>, parities array<long>"
+)
+PARITY_WORDS = 16
 _SLICE_BYTES = 16 << 20
-# The sets that hold one element are compared in tiles of about this many, each in its own task.
-_TILE_SETS = 512
+# The sets that hold one element are compared in tiles of about this many by this many.
+_TILE_SETS = 1024
 
 
 def text_digest() -> Column:
@@ -33,6 +37,7 @@ class SetIndex:
 
     Elements that no other text has come first in the rare-first order and can match nothing, so
     only the others are kept, in ``shared``. That is empty if they are too few to reach ``percent``.
+    Each bit of ``parities`` tells whether an odd number of them has that bit's hash.
     """
 
     sets: DataFrame
@@ -61,7 +66,8 @@ class SetIndex:
             sets = sets_of(contiguous(texts["text"]))
             ids = (block["block"][0].as_py() << 32) + np.arange(len(sets))
             known_as = [contiguous(texts["doc_id"]), contiguous(texts["digest"])]
-            return [ids, *known_as, sets.sizes(), _rare_first(sets, holders, percent).to_lists()]
+            shared = _rare_first(sets, holders, percent)
+            return [ids, *known_as, sets.sizes(), shared.to_lists(), _parities(shared).to_lists()]
 
         rows = docs.select(F.col("doc_id").cast("long"), text_digest(), whole_text())
         # Copies all go to one block, so each task first reduces those that it has read to one.
@@ -79,6 +85,9 @@ class SetIndex:
             F.slice("shared", 1, _prefix_size(self.percent)).alias("prefix"),
         )
 
+    def sketches(self) -> DataFrame:
+        return self._linkable().select("text_id", "parities", F.size("shared").alias("shared_size"))
+
     def with_sets(self, pairs: DataFrame, pair_count: int) -> DataFrame:
         """Texts ``a`` and ``b`` with ``size_a``, ``shared_a``, ``size_b`` and ``shared_b``."""
         sets = self._linkable().select("text_id", "size", "shared")
@@ -120,12 +129,22 @@ def postings(prefixes: DataFrame) -> DataFrame:
 
 
 def meet_in_tiles(probes: DataFrame, held: DataFrame, keys: list[str]) -> DataFrame:
-    """Join postings, as structs ``a`` and ``b``, with a task per tile of a key's ``holders``."""
-    tiles = F.ceil(F.col("holders") / _TILE_SETS)
-    every_tile = F.explode(F.sequence(F.lit(0).cast("long"), tiles - 1)).alias("tile")
-    own_tile = F.pmod(F.xxhash64("text_id"), tiles).alias("tile")
-    left = probes.select(*keys, F.struct("*").alias("a"), every_tile)
-    return left.join(held.select(*keys, F.struct("*").alias("b"), own_tile), [*keys, "tile"])
+    """Join postings, as structs ``a`` and ``b``, so that no task gets more than a tile of a key.
+
+    Both sides tell about how many ``probers`` and ``holders`` their key has.
+    """
+    rows, columns = (F.ceil(F.col(count) / _TILE_SETS) for count in ("probers", "holders"))
+
+    def placed(side: DataFrame, name: str, own: Column, across: Column) -> DataFrame:
+        home = F.pmod(F.xxhash64("text_id"), own)
+        every = F.explode(F.sequence(F.lit(0).cast("long"), across - 1))
+        return side.select(*keys, F.struct("*").alias(name), home, every)
+
+    left = placed(probes, "a", rows, columns).toDF(*keys, "a", "row", "column")
+    right = placed(held, "b", columns, rows).toDF(*keys, "b", "column", "row")
+    # The work is far greater than the bytes, by which Spark would broadcast or merge the tiles.
+    tile, tasks = [*keys, "row", "column"], shuffle_partitions(held.sparkSession)
+    return left.repartition(tasks, *tile).hint("merge").join(right.repartition(tasks, *tile), tile)
 
 
 def _prefix_size(percent: int) -> Column:
@@ -150,3 +169,11 @@ def _rare_first(sets: Ragged, holders: np.ndarray, percent: int) -> Ragged:
     rarity = np.minimum(4 * np.log2(holders[keep] + 0.5), 127).astype(np.int64)
     ranked = rarity << 56 | (shared.values >> np.uint64(8)).astype(np.int64)
     return Ragged(ranked, shared.offsets).distinct()
+
+
+def _parities(sets: Ragged) -> Ragged:
+    offsets = offsets_of(PARITY_WORDS * (sets.sizes() > 0))
+    words = np.zeros(offsets[-1], np.int64)
+    word = np.repeat(offsets[:-1], sets.sizes()) + (sets.values >> 6) % PARITY_WORDS
+    np.bitwise_xor.at(words, word, 1 << (sets.values & 63))
+    return Ragged(words, offsets)

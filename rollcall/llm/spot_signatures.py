@@ -126,7 +126,8 @@ def matching_pairs(
         return pa.array([pruned_jaccard(x, y, percent, m + n) for x, y, m, n in sets], pa.float64())
 
     with temporary_workspace(docs.sparkSession) as scratch:
-        sizes = materialize(held.groupBy(*keys).agg(F.count("*").alias("holders")), scratch)
+        counts = F.count("*").alias("probers"), F.count_if(F.col("home") == part).alias("holders")
+        sizes = materialize(probes.groupBy(*keys).agg(*counts).where("holders > 0"), scratch)
         sides = [lookup_join(side, sizes, keys, ["text_id"]) for side in (probes, held)]
         met = meet_in_tiles(*sides, keys).where("a.home < part OR a.text_id < b.text_id")
         both = F.col("a.size") + F.col("b.size")

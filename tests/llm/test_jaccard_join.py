@@ -86,20 +86,41 @@ def test_exactly_eighty_percent_links_and_less_does_not(spark):
     ]
 
 
-def test_near_copies_cost_far_fewer_verifications_than_pairs_and_none_twice(spark):
-    random = Random(3)
-    original = prose(random, 200)
-    docs = documents(spark, [(n, edited(random, edited(random, original))) for n in range(600)])
-    verify, verified = jaccard_join._PrefixJoin.verify, Counter()
+@pytest.fixture
+def verified():
+    """How often each pair of texts is verified."""
+    verify, times = jaccard_join._PrefixJoin.verify, Counter()
 
     def recorded(join, candidates):
         pairs = verify(join, candidates)
-        verified.update(bag(pairs, "a", "b"))
+        times.update(bag(pairs, "a", "b"))
         return pairs
 
     with patch.object(jaccard_join._PrefixJoin, "verify", recorded):
-        assert bag(near_duplicate_groups(docs), "component_id") == {(0,): 600}
-    assert set(verified.values()) == {1} and len(verified) < 12 * 600
+        yield times
+
+
+@pytest.mark.parametrize("excerpts", [0, 60])
+def test_near_copies_cost_far_fewer_verifications_than_pairs(spark, verified, excerpts):
+    """Excerpts rank the shared n-grams earliest, but are linked with none of the near copies."""
+    random = Random(3)
+    original = prose(random, 200)
+    texts = [edited(random, edited(random, original)) for _ in range(600)]
+    texts += [" ".join(original.split()[3 * n : 3 * n + 25]) for n in range(excerpts)]
+    groups = near_duplicate_groups(documents(spark, enumerate(texts)))
+    assert bag(groups, "component_id")[0,] == 600
+    assert set(verified.values()) == {1} and len(verified) < (30 if excerpts else 12) * 600
+
+
+def test_texts_of_one_template_that_just_miss_are_ruled_out_before_the_shuffle(spark, verified):
+    random = Random(6)
+    template, rows = prose(random, 200).split(), []
+    for doc_id in range(300):
+        blanks = random.sample(range(4, 196, 5), 4)
+        words = (f"own{doc_id}" if place in blanks else word for place, word in enumerate(template))
+        rows.append((doc_id, " ".join(words)))
+    assert bag(near_duplicate_groups(documents(spark, rows))) == brute_force_groups(rows)
+    assert len(verified) < 10 * len(rows)
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
