@@ -4,7 +4,8 @@ A text is cut into pieces by a pattern. Within a piece, the adjacent pair of lea
 again and again, the leftmost on a tie. A segment tree over the piece's byte positions holds that
 pair at its root, and a merge updates three leaves: its own, the absorbed one and the live
 neighbour's before it. The distinct pieces of a batch have a tree each and merge in step, as rows of
-one array. The vocabulary is broadcast, and no row is shuffled.
+one array; a piece of a rare length merges by itself. The vocabulary is broadcast, and no row is
+shuffled.
 """
 
 import base64
@@ -12,6 +13,7 @@ from array import array
 from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import cache
 from itertools import count
 from os import PathLike
 from pathlib import Path
@@ -31,6 +33,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # The more text is encoded together, the more of its pieces are repeats.
 _ENCODED_BYTES = 4 << 20
 _LEAVES_AT_ONCE = 1 << 16
+# A step in numpy costs as much as this many merges in plain Python.
+_FEWEST_IN_STEP = 16
 
 
 @dataclass(frozen=True)
@@ -150,7 +154,11 @@ def _encode_pieces(pieces: pa.Array, vocabulary: Vocabulary) -> Ragged:
         for chosen in np.split(alike, range(step, len(alike), step)):
             own = data.take(chosen)
             single = Ragged(vocabulary.byte_ids[own.values], own.offsets)
-            merged = _merge(single.to_matrix(1 << height, vocabulary.nothing), vocabulary)
+            rows = single.to_matrix(1 << height, vocabulary.nothing)
+            if len(rows) >= _FEWEST_IN_STEP:
+                merged = _merge_in_step(rows, vocabulary)
+            else:
+                merged = np.array([_merge_alone(row, vocabulary) for row in rows])
             live = merged != vocabulary.nothing
             done.append(chosen)
             ids.append(merged[live].astype(np.int32))
@@ -173,23 +181,23 @@ class MinimumTrees:
         while first := first // 2:
             children = nodes[:, 2 * first : 4 * first]
             nodes[:, first : 2 * first] = np.minimum(children[:, ::2], children[:, 1::2])
-        self._nodes = nodes.ravel()
+        self.nodes = nodes.ravel()
 
     def least(self, trees: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each tree's least rank and its leftmost position."""
-        return np.divmod(self._nodes[trees * (2 * self.width) + 1], self.width)
+        return np.divmod(self.nodes[trees * (2 * self.width) + 1], self.width)
 
     def update(self, trees: np.ndarray, positions: np.ndarray, ranks: np.ndarray) -> None:
         """Set leaves and mend the paths above them. Each row sets one leaf of every given tree."""
         base, node = trees * (2 * self.width), positions + self.width
-        self._nodes[base + node] = ranks * self.width + positions
+        self.nodes[base + node] = ranks * self.width + positions
         for _ in range(self.width.bit_length() - 1):
             child = base + node
             node >>= 1
-            self._nodes[base + node] = np.minimum(self._nodes[child], self._nodes[child ^ 1])
+            self.nodes[base + node] = np.minimum(self.nodes[child], self.nodes[child ^ 1])
 
 
-def _merge(ids: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
+def _merge_in_step(ids: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
     """Merge within each row until no pair has a rank, leaving absorbed positions empty.
 
     A row ends in at least one empty position, and its links form a ring, so both ends of a piece
@@ -214,3 +222,28 @@ def _merge(ids: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
         ranks[0] = vocabulary.rank_of(live[base + before], rank)
         ranks[1] = vocabulary.rank_of(rank, live[base + after])
         trees.update(rows, np.array([before, at, absorbed]), ranks)
+
+
+def _merge_alone(ids: np.ndarray, vocabulary: Vocabulary) -> list[int]:
+    """`_merge_in_step` for a single row."""
+    width, nothing = len(ids), vocabulary.nothing
+    tree = MinimumTrees(vocabulary.rank_of(ids, np.roll(ids, -1))[None]).nodes.tolist()
+    following, preceding = (np.roll(np.arange(width), turn).tolist() for turn in (-1, 1))
+    live, rank_of = ids.tolist(), cache(lambda left, right: int(vocabulary.rank_of(left, right)))
+
+    def update(position: int, rank: int) -> None:
+        node, least = width + position, rank * width + position
+        while node and tree[node] != least:
+            tree[node] = least
+            least = min(least, tree[node ^ 1])
+            node >>= 1
+
+    while tree[1] < nothing * width:
+        rank, at = divmod(tree[1], width)
+        before, absorbed = preceding[at], following[at]
+        after = following[absorbed]
+        live[at], live[absorbed], following[at], preceding[after] = rank, nothing, after, at
+        update(absorbed, nothing)
+        update(before, rank_of(live[before], rank))
+        update(at, rank_of(rank, live[after]))
+    return live

@@ -1,6 +1,7 @@
 import struct
 from hashlib import sha256
 from random import Random
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
@@ -43,7 +44,9 @@ def encoded(texts, vocabulary):
 )
 def test_any_ranks_merge_as_in_tiktoken(tokens, texts):
     made_up = bpe.Vocabulary.of(BYTES | {t.encode(): 256 + n for n, t in enumerate(tokens)})
-    assert encoded(texts, made_up) == list(map(tiktoken_encoder(made_up), texts))
+    for fewest_in_step in (1, 1000):
+        with patch.object(bpe, "_FEWEST_IN_STEP", fewest_in_step):
+            assert encoded(texts, made_up) == list(map(tiktoken_encoder(made_up), texts))
 
 
 def test_of_equal_pairs_the_leftmost_merges():
@@ -55,7 +58,7 @@ def test_scripts_controls_and_spaces_split_as_in_tiktoken(vocabulary, expected):
     codes = [*range(0x530), *range(0x2000, 0x2070), *range(0x3000, 0x3100), 0x1F33F, 0xFEFF]
     parts = [*map(chr, codes), *["'s", "'LL", " ", "\n", "the", "12", "<|endoftext|>"] * 150]
     texts = ["".join(random.choices(parts, k=60)) for _ in range(500)]
-    texts += ["a" * size for size in (7, 8, 9, 4095, 4096)] + [" " * 999, "界" * 2000]
+    texts += ["a" * size for size in (7, 8, 9, 4095, 4096, 50_000)] + [" " * 999, "界" * 2000]
     assert encoded(texts, vocabulary) == list(map(expected, texts))
 
 
