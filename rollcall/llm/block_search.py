@@ -6,8 +6,8 @@ with a query's weights, these bound the block's scores. A query goes through the
 descending order of bound, scores each from its forward index, and stops when a bound falls below
 its k-th score.
 
-Documents are hashed to shards and queries to groups, both of bounded size. A task searches one
-shard for one group, and only each query's k best of a shard are shuffled.
+Ranges of ids are hashed to shards of documents and groups of queries, both of bounded size. A task
+searches one shard for one group, and only each query's k best of a shard are shuffled.
 """
 
 from math import ceil
@@ -24,6 +24,7 @@ from rollcall.workspace import materialize_measured
 _HITS = "query_id long, vec_id long, score long"
 # Vectors of a smaller squared length than this have inner products that fit 64 bits.
 _LONGEST = float(2**62)
+_RANGES_PER_PART = 64
 _QUERIES_AT_ONCE = 64
 _BLOCKS_PER_STEP = 16
 
@@ -47,7 +48,7 @@ def top_inner_products(
     documents: DataFrame,
     k: int = 5,
     block_size: int = 16,
-    shard_rows: int = 16_384,
+    shard_rows: int = 65_536,
     group_rows: int = 65_536,
 ) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` best documents.
@@ -137,8 +138,11 @@ class BlockIndex:
 def _in_parts(vectors: DataFrame, name: str, most_rows: int) -> tuple[DataFrame, int]:
     single = vectors.groupBy("vec_id").agg(F.max("vector").alias("vector"))
     rows, seen = materialize_measured(single)
-    parts = max(1, ceil(seen["rows"] / most_rows))
-    return rows.withColumn(name, F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")), parts
+    range_size = ceil(most_rows / _RANGES_PER_PART)
+    busy = min(rows.sparkSession.sparkContext.defaultParallelism, seen["rows"] // (4 * range_size))
+    parts = max(ceil(seen["rows"] / most_rows), busy, 1)
+    part = F.expr(f"int(pmod(xxhash64(vec_id div {range_size}), {parts}))")
+    return rows.withColumn(name, part), parts
 
 
 def _each_of(parts: int) -> Column:
