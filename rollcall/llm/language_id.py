@@ -7,7 +7,7 @@ crawl's. So a long text speaks for itself, and a short one leans on its surround
 """
 
 import html
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -88,10 +88,11 @@ def train_languages(docs: DataFrame, most_languages: int = 100) -> LanguageModel
 def identify_languages(
     pages: DataFrame,
     model: LanguageModel,
+    ids: Sequence[str] = ("page_id",),
     smoothing: float = 5.0,
     suffix_languages: Mapping[str, str] = SUFFIX_LANGUAGES,
 ) -> DataFrame:
-    """For every row ``page_id``, ``url``, ``lang`` and its ``confidence``, and the evidence:
+    """For every row its ``ids``, ``url``, ``lang`` and its ``confidence``, and the evidence:
     ``host``, ``text_lang``, ``declared_lang`` and ``host_lang``.
 
     Each level of the prior gives the next wider one the weight of ``smoothing`` pages. How far a
@@ -99,10 +100,10 @@ def identify_languages(
 
     Evidence that is null, empty or unknown to the model is left out, so a page without any gets the
     crawl's commonest language. Ties go to the language with more training rows. Repeated rows each
-    count, only ``page_id``, ``url`` and ``html`` are read, and an empty table stays empty.
+    count, only the ``ids``, ``url`` and ``html`` are read, and an empty table stays empty.
     """
     names, size = F.lit(list(model.languages)), len(model.languages)
-    evidence = _page_evidence(pages, model)
+    evidence = _page_evidence(pages.select(*ids, "url", "html"), model)
     has_text = F.isnotnull("text_lang")
     declared = F.array_position(names, F.col("declared_lang")).cast("int") - 1
     agreement = F.when(has_text, F.get("vote", declared))
@@ -112,7 +113,7 @@ def identify_languages(
     # As if nine of ten earlier declarations had been right.
     reliability = ((seen["agreed"] or 0) + 9) / (seen["declared"] + 10)
     votes = _votes_by_host(evidence, size)
-    rows = lookup_join(evidence, votes, ["host"], ["page_id", "url"], "left", seen["rows"])
+    rows = lookup_join(evidence, votes, ["host"], [*ids, "url"], "left", seen["rows"])
 
     prior = _smoothed(F.lit(list(seen["votes"])), F.array_repeat(F.lit(1 / size), size), smoothing)
     rows = rows.withColumn("prior", prior)
@@ -128,7 +129,7 @@ def identify_languages(
         return F.exp(log_likelihood) * declaration * address * F.col("prior")[index]
 
     return rows.withColumn("joint", F.transform("log_likelihoods", joint)).select(
-        "page_id",
+        *ids,
         "url",
         _likeliest(names, "joint").alias("lang"),
         (F.array_max("joint") / _total(F.col("joint"))).alias("confidence"),
@@ -139,6 +140,12 @@ def identify_languages(
     )
 
 
+def as_pages(docs: DataFrame) -> DataFrame:
+    """Plain documents for `identify_languages`: they declare nothing, and a source is a host."""
+    escaped = F.replace(F.replace("text", F.lit("&"), F.lit("&amp;")), F.lit("<"), F.lit("&lt;"))
+    return docs.select("doc_id", F.col("source").alias("url"), escaped.alias("html"))
+
+
 def _page_evidence(pages: DataFrame, model: LanguageModel) -> DataFrame:
     """What each page says by itself. Its ``vote`` is its text's posterior, or else zeros."""
     shared = pages.sparkSession.sparkContext.broadcast(model.log_chances)
@@ -160,8 +167,8 @@ def _page_evidence(pages: DataFrame, model: LanguageModel) -> DataFrame:
 
     authority = r"^\s*+(?:[a-zA-Z][\w+.-]*+:(?=//))?(?://)?(?:[^/?#@]*+@)?([^/?#:\s]*+)"
     host = F.nullif(F.btrim(F.lower(F.regexp_extract("url", authority, 1)), F.lit(".")), F.lit(""))
-    located = pages.select("page_id", "url", "html", host.alias("host"))
-    return annotate(_with_parents(located), [whole_text("html")], examined, _EVIDENCE).drop("html")
+    located = _with_parents(pages.withColumn("host", host))
+    return annotate(located, [whole_text("html")], examined, _EVIDENCE).drop("html")
 
 
 def _with_parents(rows: DataFrame) -> DataFrame:

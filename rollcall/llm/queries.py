@@ -9,7 +9,7 @@ from rollcall.llm import bpe
 from rollcall.llm.block_search import quantize, top_inner_products
 from rollcall.llm.cross_entropy import cross_entropy_difference
 from rollcall.llm.jaccard_join import near_duplicate_groups
-from rollcall.llm.language_id import identify_languages, train_languages
+from rollcall.llm.language_id import as_pages, identify_languages, train_languages
 from rollcall.llm.line_dedup import drop_repeated_lines
 from rollcall.llm.mixing import Margin, mix_to_targets, with_tokens_and_topics
 from rollcall.llm.quality import QualityModel, score_quality, train_quality
@@ -93,10 +93,11 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_inner_products(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
 
 
-def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The language of every web page, with a text model counted on all the documents."""
-    model = train_languages(read_spread(spark, data_dir, "documents"))
-    return identify_languages(read_spread(spark, data_dir, "pages"), model)
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every web page and every document, by a model counted on the documents."""
+    docs, pages = (read_spread(spark, data_dir, table) for table in ("documents", "pages"))
+    both = pages.select("page_id", "url", "html").unionByName(as_pages(docs), True)
+    return identify_languages(both, train_languages(docs), ids=["doc_id", "page_id"])
 
 
 def quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> QualityModel:

@@ -3,7 +3,7 @@
 import pytest
 
 from rollcall.llm import queries
-from rollcall.llm.language_id import identify_languages, train_languages
+from rollcall.llm.language_id import as_pages, identify_languages, train_languages
 from tests.compare import bag, records, shared_data
 from tests.llm.corpus import documents, table, with_clashes
 
@@ -80,11 +80,16 @@ def test_held_out_documents_are_identified_by_their_text(spark):
     docs = queries.read(spark, shared_data("sf0.01"), "documents")
     model = train_languages(docs.where("doc_id % 2 = 0"))
     held_out = docs.where("doc_id % 2 = 1")
-    pages = held_out.selectExpr("doc_id AS page_id", "string(NULL) AS url", "text AS html")
-    found = bag(identify_languages(pages, model), "page_id", "lang")
+    found = bag(identify_languages(as_pages(held_out), model, ["doc_id"]), "doc_id", "lang")
     assert len(found & bag(held_out, "doc_id", "lang")) >= 0.98 * held_out.count()
 
 
+def test_a_plain_text_is_not_taken_for_markup(spark):
+    docs = documents(spark, [(0, ENGLISH, "en"), (1, f"<html lang=en><script>{GERMAN}", "de")])
+    found = identify_languages(as_pages(docs), train_languages(docs), ["doc_id"])
+    assert sorted(bag(found, "lang", "declared_lang")) == [("de", None), ("en", None)]
+
+
 def test_the_shared_pages_get_the_language_that_their_paths_name(spark):
-    found = records(queries.page_languages(spark, shared_data("sf0.01")))
-    assert sum(f"/{row['lang']}/" in row["url"] for row in found) >= 0.98 * len(found) > 0
+    found = records(queries.languages(spark, shared_data("sf0.01")).where("doc_id IS NULL"))
+    assert sum(f"/{row['lang']}/" in row["url"] for row in found) >= 0.99 * len(found) > 0
