@@ -54,7 +54,7 @@ def start_watchdog(
     allowed, waited = deadline_seconds * MICROS, (deadline_seconds + grace_seconds) * MICROS
     remembered, is_message = FolderStore(run.checkpoint).table(_OPEN), F.isnotnull("msg_offset")
 
-    def judge(batch: DataFrame, batch_id: str) -> None:
+    def decide(batch: DataFrame, batch_id: str) -> None:
         with cached(remembered.read(without=batch_id).unionByName(batch)) as rows:
             size, now = rows.agg(F.count("*"), F.max(F.when(is_message, F.col("at")))).first()
             due = F.lit(False) if now is None else F.col("at") + waited < now
@@ -67,7 +67,7 @@ def start_watchdog(
     both = sent.select(*_KEY, F.unix_micros("msg_timestamp").alias("at"), *POSITION).unionByName(
         stored.select(*_KEY, F.unix_micros("stored_at").alias("at")), allowMissingColumns=True
     )
-    return start_stateless(both, judge, run)
+    return start_stateless(both, decide, run)
 
 
 def _with_verdicts(rows: DataFrame, size: int, allowed: int) -> DataFrame:

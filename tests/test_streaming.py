@@ -203,7 +203,7 @@ def test_sessions_on_very_many_days_are_all_extended(rig):
     assert rig.rows(SESSIONS, "message_count", "id_count") == [(2, 1)] * 50
 
 
-def test_the_watchdog_judges_by_the_topics_time_even_if_the_store_is_silent(rig):
+def test_the_watchdog_goes_by_the_topics_time_even_if_the_store_is_silent(rig):
     job = partial(start_watchdog, writes=rig.landing)
     writes = [("a", -1), ("a", 5), ("a", 9), ("b", 60), ("c", 60.001)]
     documents = [document(0, email=email, stored_at=at(seconds=s)) for email, s in writes]
