@@ -57,9 +57,7 @@ class LineIndex:
 
     def unseen(self, lines: DataFrame) -> DataFrame:
         """The hashes that no run has, each with the greatest ``doc_id`` that holds it."""
-        batch = lines.groupBy("line_hash").agg(F.max("doc_id").alias("doc_id"))
-        if self.buckets != shuffle_partitions(self.folder.spark) or not self.runs:
-            batch = batch.repartition(self.buckets, "line_hash")
+        batch = self._by_hash(lines)
         for run in self.runs.values():
             batch = batch.join(run.hint("merge"), "line_hash", "left_anti")
         return batch
@@ -76,12 +74,18 @@ class LineIndex:
         self.folder.write_note(f"runs-{note['batches']:012d}.json", note)
         self.batches, self.runs = note["batches"], runs
 
-    def repeats(self, lines: DataFrame) -> DataFrame:
-        """Those of the added lines that another document keeps."""
-        paths = [(self.folder / run.name).path for run in self.runs]
-        # Read without its buckets: joined by hash alone, a common line would fill one task.
-        kept = self.folder.spark.read.schema(_ENTRIES).parquet(*paths)
-        return lines.join(kept, ["line_hash", "doc_id"], "left_anti")
+    def entries(self, lines: DataFrame | None = None) -> DataFrame:
+        """The hashes with their keepers: all, or those of some lines, found by merging."""
+        runs = list(self.runs.values())
+        if lines is not None:
+            wanted = self._by_hash(lines)
+            runs = [run.hint("merge").join(wanted, "line_hash", "left_semi") for run in runs]
+        return reduce(DataFrame.union, runs)
+
+    def _by_hash(self, lines: DataFrame) -> DataFrame:
+        batch = lines.groupBy("line_hash").agg(F.max("doc_id").alias("doc_id"))
+        fits_runs = self.runs and self.buckets == shuffle_partitions(self.folder.spark)
+        return batch if fits_runs else batch.repartition(self.buckets, "line_hash")
 
     def _write(self, entries: DataFrame, level: int) -> dict[Run, DataFrame]:
         run = Run(f"level{level}-{uuid.uuid4().hex}", level)
@@ -110,7 +114,7 @@ def drop_repeated_lines(
         index = LineIndex(scratch / "index", fan_in)
         for batch in _descending_ranges(lines, batches):
             index.add(lines.where(batch))
-        repeats, seen = materialize_measured(index.repeats(lines), scratch)
+        repeats, seen = materialize_measured(_repeats(lines, index.entries()), scratch)
         others = repeats.groupBy("line_hash").agg(F.count_distinct("doc_id").alias("others"))
         common = others.where(F.col("others") + 1 >= min_docs)
         # A few lines make up most repeats, so a line is hot once it outweighs a part of a task.
@@ -129,7 +133,8 @@ def drop_seen_lines(batch: DataFrame, index: LineIndex, min_chars: int = 20) ->
     with temporary_workspace(batch.sparkSession) as scratch:
         lines = materialize(hashed_lines(batch, min_chars), scratch)
         index.add(lines)
-        return _without_lines(batch, index.repeats(lines))
+        with session_settings(batch.sparkSession, SORTED_SCANS):
+            return _without_lines(batch, _repeats(lines, index.entries(lines)))
 
 
 def hashed_lines(docs: DataFrame, min_chars: int) -> DataFrame:
@@ -147,6 +152,11 @@ def hashed_lines(docs: DataFrame, min_chars: int) -> DataFrame:
     return long_enough.withColumn("line_hash", F.unhex(F.md5(key))).drop("line")
 
 
+def _repeats(lines: DataFrame, entries: DataFrame) -> DataFrame:
+    """The lines that another document keeps. With the id in the key, no line is hot."""
+    return lines.join(entries, ["line_hash", "doc_id"], "left_anti")
+
+
 def _descending_ranges(lines: DataFrame, count: int) -> list[Column]:
     shares = [part / count for part in range(1, count)]
     cuts = lines.agg(F.percentile_approx("doc_id", shares, 1000)).first()[0] if shares else None
