@@ -16,12 +16,14 @@ _NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?+\d++)?+"
 _SAFE_INTEGER = r"-?+\d{1,18}+(?![\d.eE])"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _UP_TO_FRAGILE = rf'\G((?:{_STRING}|[^"\d-]++|{_SAFE_INTEGER})*+)({_NUMBER})(?={_ENDS_VALUE})'
+# Several times quicker, since it doesn't tell whether it is within a string.
+_PERHAPS_FRAGILE = rf"[:,\[]\s*-?\d(?:\d*+[.eE]|\d{{18}})[-+.\deE]*+{_ENDS_VALUE}"
 
 
 def shielded(json_text: Column) -> Column:
     """JSON text in which no parser will respell a number. Malformed text stays malformed."""
     marked = F.regexp_replace(json_text, _UP_TO_FRAGILE, f'$1"{_MARK}$2{_MARK}"')
-    return F.when(json_text.rlike(rf"\A{_UP_TO_FRAGILE}"), marked).otherwise(json_text)
+    return F.when(json_text.rlike(_PERHAPS_FRAGILE), marked).otherwise(json_text)
 
 
 def as_sent(text: Column) -> Column:
