@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rollcall.sources.segments import batch_number
-from rollcall.streaming.runner import BatchHandler, Run, start_stateful
+from rollcall.streaming.runner import BatchHandler, Run, start_summarized
 
 
 def with_history(stream: DataFrame, keys: Sequence[str], **running: Column) -> DataFrame:
@@ -82,7 +82,7 @@ def start_first_sightings(
             (F.col("history.first") == F.col("batch_first")).alias("leads"),
         )
 
-    def credit(summary: DataFrame, batch_id: str) -> None:
+    def credit(summary: DataFrame, seen: dict, batch_id: str) -> None:
         moved_rows = F.when(F.col("leads"), F.col("earlier_rows")).otherwise(0)
         changes = summary.select(
             *keys,
@@ -90,13 +90,13 @@ def start_first_sightings(
             F.col("leads").cast("int").alias("key_count"),
             (F.col("batch_rows") + moved_rows).alias("row_count"),
         )
-        if not summary.where(overtakes).isEmpty():
+        if seen["overtaken"]:
             credited = _state_before(run, batch_id)
             changes = changes.unionByName(_taken_back(credited, summary.where(overtakes), keys))
         handle(changes, batch_id)
 
     remembering = with_history(stream, keys, first=F.min("sighting"))
-    return start_stateful(remembering, credit, run, prepare=summarize)
+    return start_summarized(remembering, summarize, credit, run, overtaken=F.count_if(overtakes))
 
 
 def _state_before(run: Run, batch_id: str) -> DataFrame:

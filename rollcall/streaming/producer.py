@@ -16,7 +16,7 @@ from rollcall.sources.stores import Store, scratch_store
 from rollcall.sources.topics import FolderTopic, Topic
 from rollcall.streaming.history import key_history, own_row, per_key
 from rollcall.streaming.replay import scratch_run
-from rollcall.streaming.runner import Run, finish, start_stateful
+from rollcall.streaming.runner import Run, finish, start_summarized
 
 _OUTCOME = (*REJECTS.columns, "msg_value")
 
@@ -37,13 +37,13 @@ def start_producer(
     """
     secret = run.checkpoint.decide_once("id_secret.json", secrets.token_hex)
 
-    def publish(outcomes: DataFrame, batch_id: str) -> None:
+    def publish(outcomes: DataFrame, seen: dict, batch_id: str) -> None:
         store.table(REJECTS).append(outcomes.where(~publishable()), batch_id)
         messages = outcomes.where(publishable()).withColumnRenamed("response_id", "source_id")
         topic.publish(messages, batch_id)
 
     responses = stream_files(landing, RESPONSES.ddl, landing_format, landing_batch_files)
-    return start_stateful(outcomes_with_history(responses, secret), publish, run, prepare=unseen)
+    return start_summarized(outcomes_with_history(responses, secret), _unseen, publish, run)
 
 
 def outcomes_with_history(responses: DataFrame, secret: str) -> DataFrame:
@@ -62,7 +62,7 @@ def outcomes_with_history(responses: DataFrame, secret: str) -> DataFrame:
     return outcomes.select(*_OUTCOME).unionByName(history, allowMissingColumns=True)
 
 
-def unseen(batch: DataFrame) -> DataFrame:
+def _unseen(batch: DataFrame) -> DataFrame:
     """One outcome of each response that no earlier batch held."""
     copy = F.first(F.when(own_row(), F.struct(*_OUTCOME)), ignorenulls=True)
     return per_key(batch, RESPONSES.keys, outcome=copy).where("is_new").select("outcome.*")

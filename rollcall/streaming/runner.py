@@ -4,13 +4,15 @@ import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from math import ceil
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from rollcall.session import SHUFFLE_PARTITIONS, cached, session_settings
 from rollcall.sources.folders import Folder
 from rollcall.sources.segments import batch_label, batch_number, new_label
+from rollcall.workspace import materialize_measured, temporary_workspace
 
 BatchHandler = Callable[[DataFrame, str], None]
 Started = StreamingQuery | Sequence[StreamingQuery]
@@ -30,6 +32,8 @@ _MOUNTED_FOLDER_DEFAULTS = {
         "FileSystemBasedCheckpointFileManager"
     )
 }
+# Spark turns this off for the stateful plan, which is fixed by the time a batch is handled.
+_ADAPTIVE = {"spark.sql.adaptive.enabled": "true"}
 _ROWS_PER_TASK = 50_000
 _FEWEST_STATE_PARTITIONS = 8
 _WINDOW_STATE_SHARE = 1 / 32
@@ -74,32 +78,45 @@ def start_stateless(stream: DataFrame, handle: BatchHandler, run: Run) -> Stream
 
 
 def start_stateful(
-    stream: DataFrame,
-    handle: BatchHandler,
-    run: Run,
-    mode: str = "update",
-    prepare: Callable[[DataFrame], DataFrame] | None = None,
+    stream: DataFrame, handle: BatchHandler, run: Run, mode: str = "update"
 ) -> StreamingQuery:
     """Like `start_stateless`, for a stream with an aggregate. Empty batches are skipped.
 
     Each batch is computed in full and cached before it is handled. The state then advances even
     if the handler finds the batch stored already, and only once if it writes several tables.
-    ``prepare`` reduces a batch, all of which it must read, to what is cached and handled.
     """
 
     def compute_then_handle(batch: DataFrame, batch_id: str) -> None:
-        batch = prepare(batch) if prepare else batch
         with cached(batch):
             size = batch.count()
             if size:
-                # Spark turns this off for the stateful plan, which is complete by now.
-                with session_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+                with session_settings(batch.sparkSession, _ADAPTIVE):
                     handle(batch.coalesce(ceil(size / _ROWS_PER_TASK)), batch_id)
 
-    spark = stream.sparkSession
-    partitions = {SHUFFLE_PARTITIONS: str(run.state_partitions or _default_partitions(spark))}
-    with session_settings(spark, _unless_set(spark, _STATE_DEFAULTS) | partitions):
-        return _start(stream, compute_then_handle, run, mode)
+    return _start_with_state(stream, compute_then_handle, run, mode)
+
+
+def start_summarized(
+    stream: DataFrame,
+    summarize: Callable[[DataFrame], DataFrame],
+    handle: Callable[[DataFrame, dict[str, Any], str], None],
+    run: Run,
+    **measures: Column,
+) -> StreamingQuery:
+    """Like `start_stateful`, but ``handle`` gets a summary of the batch and its ``measures``.
+
+    The summary must read the whole batch. It is written to shared storage for as long as it is
+    handled, so nothing is cached, later plans stay short, and the planner knows its size.
+    """
+
+    def summarize_then_handle(batch: DataFrame, batch_id: str) -> None:
+        with temporary_workspace(batch.sparkSession) as scratch:
+            with session_settings(batch.sparkSession, _ADAPTIVE):
+                summary, seen = materialize_measured(summarize(batch), scratch, **measures)
+                if seen["rows"]:
+                    handle(summary, seen, batch_id)
+
+    return _start_with_state(stream, summarize_then_handle, run, "update")
 
 
 def final_until(run: Run, batch_id: str) -> int:
@@ -129,6 +146,15 @@ def finish(started: Started) -> None:
             query.stop()
 
 
+def _start_with_state(
+    stream: DataFrame, handle: BatchHandler, run: Run, mode: str
+) -> StreamingQuery:
+    spark = stream.sparkSession
+    partitions = {SHUFFLE_PARTITIONS: str(run.state_partitions or _default_partitions(spark))}
+    with session_settings(spark, _unless_set(spark, _STATE_DEFAULTS) | partitions):
+        return _start(stream, handle, run, mode)
+
+
 def _start(stream: DataFrame, handle: BatchHandler, run: Run, mode: str) -> StreamingQuery:
     job_id = run.checkpoint.decide_once("job.json", new_label)
     interval = {"processingTime": run.trigger or "0 seconds"}

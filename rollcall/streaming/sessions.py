@@ -21,12 +21,12 @@ from rollcall.layouts import POSITION, Layout
 from rollcall.operators.accounts import with_account
 from rollcall.operators.counts import ONE_MINUTE, sums
 from rollcall.operators.payloads import parse_messages
-from rollcall.session import cached
 from rollcall.sources.stores import FolderStore, Store
 from rollcall.sources.topics import Topic
 from rollcall.streaming.history import own_row, read_once, with_history
 from rollcall.streaming.replay import replay
-from rollcall.streaming.runner import Run, start_stateful
+from rollcall.streaming.runner import Run, start_summarized
+from rollcall.workspace import materialize_measured, temporary_workspace
 
 SESSIONS = Layout(
     "UserData.Sessions",
@@ -56,13 +56,15 @@ def start_sessions(topic: Topic, store: Store, run: Run, gap_minutes: int = 30)
     sessions = store.table(SESSIONS).journaled(run.checkpoint)
     strays = FolderStore(run.checkpoint).table(_STRAYS)
 
-    def update(sightings: DataFrame, batch_id: str) -> None:
-        strays.upsert(sightings.where("is_stray").dropDuplicates(_STRAYS.keys), batch_id)
+    def update(sightings: DataFrame, seen: dict, batch_id: str) -> None:
+        if seen["strays"]:
+            strays.upsert(sightings.where("is_stray").select(*_STRAYS.keys).distinct(), batch_id)
         bursts = _bursts(sightings)
-        stored = sessions.read(without=batch_id, matching=sightings.select("account"))
-        near = _near(_day_spans(sightings), gap)
-        with cached(_merge(bursts, stored.where(near), gap)) as merged:
-            slots = (f"slot BETWEEN {a // gap} AND {b // gap}" for a, b in _day_spans(merged))
+        stored = sessions.read(without=batch_id, matching=sightings.select("account").distinct())
+        nearby = stored.where(_near(_day_spans(seen["days"]), gap))
+        with temporary_workspace(sightings.sparkSession) as scratch:
+            merged, seen = materialize_measured(_merge(bursts, nearby, gap), scratch, days=_days())
+            slots = (f"slot BETWEEN {a // gap} AND {b // gap}" for a, b in _day_spans(seen["days"]))
             known = strays.read(matching=merged.select("account")).where(" OR ".join(slots))
             changes = _with_replaced(_with_id_count(merged, known, gap))
             sessions.upsert(changes, batch_id, remove=F.col("is_replaced"))
@@ -73,7 +75,8 @@ def start_sessions(topic: Topic, store: Store, run: Run, gap_minutes: int = 30)
         *_ID_KEYS, "event_time", period_number("event_time", gap).alias("slot")
     )
     remembering = with_history(events, _ID_KEYS, **_slot_sums(F.lit(1)))
-    return start_stateful(remembering, update, run.by_default_every(ONE_MINUTE), prepare=_sightings)
+    run, strayed = run.by_default_every(ONE_MINUTE), F.count_if("is_stray")
+    return start_summarized(remembering, _sightings, update, run, days=_days(), strays=strayed)
 
 
 def _slot_sums(events: Column) -> dict[str, Column]:
@@ -126,10 +129,15 @@ def _bursts(sightings: DataFrame) -> DataFrame:
     )
 
 
-def _day_spans(sessions: DataFrame) -> list[tuple[int, int]]:
-    """A few spans of epoch seconds that cover the sessions' days, parted at the widest gaps."""
-    touched = F.sequence(period_number("session_start", DAY), period_number("session_end", DAY))
-    days = sorted(day for (day,) in sessions.select(F.explode(touched)).distinct().collect())
+def _days() -> Column:
+    """An aggregate: the distinct pairs of the sessions' first and last days."""
+    ends = F.array(period_number("session_start", DAY), period_number("session_end", DAY))
+    return F.collect_set(F.when(F.isnotnull("session_start"), ends))
+
+
+def _day_spans(ends: list[list[int]]) -> list[tuple[int, int]]:
+    """A few spans of epoch seconds that cover those days, parted at the widest gaps."""
+    days = sorted({day for first, last in ends for day in range(first, last + 1)})
     gaps = [(before, after) for before, after in pairwise(days) if after - before > 1]
     widest = sorted(nlargest(_DAY_SPANS - 1, gaps, key=lambda gap: gap[1] - gap[0]))
     edges = [days[0], *chain.from_iterable(widest), days[-1]]

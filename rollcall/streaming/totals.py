@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.operators.counts import sums
-from rollcall.session import cached
 from rollcall.sources.stores import Table
 
 
@@ -16,7 +15,6 @@ def add_to_totals(table: Table, changes: DataFrame, batch_id: str) -> None:
     """
     keys = table.layout.keys
     counters = [name for name in table.layout.columns if name not in keys]
-    with cached(changes.groupBy(*keys).agg(*sums(*counters))) as added:
-        stored = table.read(without=batch_id, matching=added.select(*keys))
-        totals = added.unionByName(stored).groupBy(*keys).agg(*sums(*counters))
-        table.upsert(totals, batch_id, remove=F.greatest(*map(F.abs, counters)) == 0)
+    stored = table.read(without=batch_id, matching=changes.select(*keys).distinct())
+    totals = changes.unionByName(stored).groupBy(*keys).agg(*sums(*counters))
+    table.upsert(totals, batch_id, remove=F.greatest(*map(F.abs, counters)) == 0)
