@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ _SETS = (
 )
 PARITY_WORDS = 16
 _SLICE_BYTES = 16 << 20
-# The sets that hold one element are compared in tiles of about this many by this many.
+# The sets that hold one element are compared in tiles of up to about this many by this many.
 _TILE_SETS = 1024
 
 
@@ -133,12 +134,14 @@ def meet_in_tiles(probes: DataFrame, held: DataFrame, keys: list[str]) -> DataFr
 
     Both sides tell about how many ``probers`` and ``holders`` their key has.
     """
-    rows, columns = (F.ceil(F.col(count) / _TILE_SETS) for count in ("probers", "holders"))
+    # Where one side is small it is cheap to copy, so the other is cut finer.
+    side = F.least(F.least("probers", "holders") + ceil(_TILE_SETS / 16), F.lit(_TILE_SETS))
+    rows, columns = F.ceil(F.col("probers") / side), F.ceil(F.col("holders") / side)
 
-    def placed(side: DataFrame, name: str, own: Column, across: Column) -> DataFrame:
+    def placed(sets: DataFrame, name: str, own: Column, across: Column) -> DataFrame:
         home = F.pmod(F.xxhash64("text_id"), own)
         every = F.explode(F.sequence(F.lit(0).cast("long"), across - 1))
-        return side.select(*keys, F.struct("*").alias(name), home, every)
+        return sets.select(*keys, F.struct("*").alias(name), home, every)
 
     left = placed(probes, "a", rows, columns).toDF(*keys, "a", "row", "column")
     right = placed(held, "b", columns, rows).toDF(*keys, "b", "column", "row")
