@@ -3,8 +3,8 @@
 Documents are hashed into blocks of a few megabytes. Each block counts its own n-grams and sends
 each distinct one to the bucket of its hash, so even an n-gram that every document has travels once
 per block. A bucket adds up what it got and answers each block with the totals, in the order asked.
-All that passes between one block and one bucket is packed into one row, at about six bytes per
-n-gram. Blocks and buckets grow in number with the corpus, not in size, and nothing is broadcast.
+All that passes between one block and one bucket is packed into one row. Blocks and buckets grow in
+number with the corpus, not in size, and nothing is broadcast.
 """
 
 from collections.abc import Callable, Sequence
