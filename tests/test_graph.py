@@ -2,16 +2,15 @@
 
 from collections import defaultdict
 from itertools import pairwise
-from pathlib import Path
 from random import Random
 from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
 
+from rollcall import workspace
 from rollcall.operators import graph
 from rollcall.plans import identity
-from rollcall.workspace import shared_root
 from tests.compare import bag
 
 
@@ -83,10 +82,11 @@ def test_a_long_chain_takes_few_passes(spark):
     assert passes.call_count < 30
 
 
-def test_the_graph_jobs_leave_only_their_results_behind(spark, awkward_dir):
-    root = Path(shared_root(spark).removeprefix("file:"))
-    for job in identity.linked_accounts, identity.identity_clusters, identity.similar_user_pairs:
-        before = set(root.iterdir())
+@pytest.mark.parametrize(
+    "job", [identity.linked_accounts, identity.identity_clusters, identity.similar_user_pairs]
+)
+def test_a_job_leaves_only_its_result_behind(spark, awkward_dir, tmp_path, job):
+    with patch.object(workspace, "shared_root", return_value=str(tmp_path)):
         assert job(spark, awkward_dir).count()
-        assert len(set(root.iterdir()) - before) == 1
+    assert len(list(tmp_path.iterdir())) == 1
     assert not spark.catalog.listTables()
