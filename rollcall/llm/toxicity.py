@@ -141,9 +141,20 @@ def _telling_words(examples: DataFrame, toxic_share: float, limit: int) -> list[
     surprise *= F.least(F.try_divide("contexts", toxic), F.lit(1))
     pure = toxic / n >= toxic_share + _LEAST_PURITY * (1 - toxic_share)
     telling = totals.where(pure & (surprise >= _LEAST_SURPRISE)).orderBy(surprise.desc(), "word")
-    found = {row.word for row in telling.take(limit)}
+    return _narrowest_cover({row.word: row.toxic for row in telling.take(limit)})
+
+
+def _narrowest_cover(found: Mapping[str, int]) -> list[str]:
+    """Of words and stems with their numbers of toxic documents, those that stand for all.
+
+    A stem stays only if it finds more documents than any longer one. ``path*`` adds nothing to
+    ``pathetic*``, and would make an insult of every path in the texts to come.
+    """
     stems = {word: {f"{word[:end]}*" for end in range(len(word) + 1)} - {word} for word in found}
-    return sorted(word for word in found if found.isdisjoint(stems[word]))
+    kept = set(found)
+    for longer in (word for word in found if word.endswith("*")):
+        kept -= {stem for stem in stems[longer] if found.get(stem) == found[longer]}
+    return sorted(word for word in kept if kept.isdisjoint(stems[word]))
 
 
 def _word_counts(examples: pa.RecordBatch) -> list:

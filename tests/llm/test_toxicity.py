@@ -16,6 +16,10 @@ from tests.llm.folds import assert_held_out_labels_are_unused, held_out_rates
 TABLE = compiled()
 
 
+def learnt_insults(model):
+    return set(model.lexicon[Role.INSULT]) - set(ToxicityModel().lexicon[Role.INSULT])
+
+
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.sampled_from(Role), max_size=12))
 def test_the_composition_equals_running_the_transducers_in_turn(roles):
@@ -53,11 +57,22 @@ def test_labels_teach_new_insults_which_the_grammar_then_governs(spark):
     rows = [(n, prose(random, 40) + " Blörg." * (n % 8 == 0)) for n in range(240)]
     marks = labels(spark, [(n, int(n % 8 == 0)) for n, _ in rows])
     model = train_toxicity(documents(spark, rows), marks)
-    assert set(model.lexicon[Role.INSULT]) - set(ToxicityModel().lexicon[Role.INSULT]) == {"blö*"}
+    assert learnt_insults(model) == {"blörg*"}
     scored = score_toxicity(documents(spark, enumerate(["you BLÖRGS", "never a blörg"])), model)
     assert [row.score >= 0.5 for row in scored.orderBy("doc_id").collect()] == [True, False]
 
 
+def test_a_learnt_stem_is_no_shorter_than_its_examples_call_for(spark):
+    random, endings = Random(4), {0: " Clown.", 1: " Trashy.", 2: " Trashed."}
+    rows = [(n, prose(random, 40) + endings.get(n % 16, "")) for n in range(320)]
+    marks = labels(spark, [(n, int(n % 16 in endings)) for n, _ in rows])
+    model = train_toxicity(documents(spark, rows), marks)
+    assert learnt_insults(model) == {"clown*", "trash*"}
+    toxic = {"You clowns": True, "Utter trash": True, "A clowder": False, "Día tras día": False}
+    scored = records(score_toxicity(documents(spark, enumerate(toxic)), model))
+    assert {row["text"]: row["score"] >= 0.5 for row in scored} == toxic
+
+
 def test_copies_of_one_toxic_text_do_not_make_insults_of_its_words(spark):
     random = Random(3)
     rows = [(n, prose(random, 40) if n % 8 else "Quiet zebras graze, idiot") for n in range(240)]
