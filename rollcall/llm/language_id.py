@@ -217,6 +217,8 @@ def _likeliest(names: Column, chances: str) -> Column:
 def _visible_text(markup: pa.Array) -> pa.Array:
     shown = pc.replace_substring_regex(markup, _HIDDEN, " ")
     texts = pc.replace_substring_regex(shown, r"<[a-zA-Z/!?][^>]*(>|$)", " ")
+    # Python refuses to read a number of thousands of digits, and eight are beyond Unicode already.
+    texts = pc.replace_substring_regex(texts, r"&#0*([0-9]{1,8})[0-9]*", r"&#\1")
     return pa.array(map(html.unescape, texts.to_pylist()), pa.string())
 
 

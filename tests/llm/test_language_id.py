@@ -70,6 +70,12 @@ def test_odd_pages_each_get_a_language(identify):
     assert identify([]) == []
 
 
+def test_character_references_may_have_any_number_of_digits(identify):
+    padded = "".join(f"&#{ord(letter):05000d};" for letter in "schön und großen")
+    found = identify([(None, padded), (None, f"&#{'1' * 5000}; &#0; {ENGLISH}")])
+    assert [row["text_lang"] for row in found] == ["de", "en"]
+
+
 def test_without_training_rows_the_language_is_undetermined(spark):
     pages = spark.createDataFrame(table("pages", [(None, "http://example.de", GERMAN)] * 2))
     found = identify_languages(pages, train_languages(documents(spark, [])))
