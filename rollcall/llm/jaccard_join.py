@@ -21,14 +21,7 @@ from pyspark.sql import functions as F
 
 from rollcall.llm.batches import spare_name
 from rollcall.llm.ragged import Ragged, offsets_of, ranges
-from rollcall.llm.set_index import (
-    PARITY_WORDS,
-    SetIndex,
-    meet_in_tiles,
-    per_document,
-    postings,
-    text_digest,
-)
+from rollcall.llm.set_index import PARITY_WORDS, SetIndex, meet_in_tiles, postings, text_digest
 from rollcall.llm.words import extend, spaced_words
 from rollcall.operators.graph import connected_components
 from rollcall.operators.skew import HotKeys, lookup_join
@@ -74,7 +67,7 @@ def similar_pairs(
         join = _PrefixJoin(index, scratch)
         pairs, _ = join.pairs_across_groups(index.prefixes().withColumn("group", F.col("text_id")))
         links = join.verify(pairs).where(F.isnotnull("jaccard"))
-        return materialize(index.as_documents(links)), index.members(docs)
+        return materialize(index.as_documents(links)), index.members()
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Ragged:
@@ -230,7 +223,7 @@ def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
         texts = lookup_join(texts, firsts, ["group"], ["text_id"], row_count=index.text_count)
         texts = materialize(texts.select("digest", "size", "first"))
     first = F.when(F.col("size") > 0, F.col("first")).otherwise(_precedence())
-    return per_document(docs, texts).withColumn("first", first)
+    return index.per_document(texts).withColumn("first", first)
 
 
 def _between_groups(links: DataFrame, link_count: int, groups: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rollcall.llm.batches import map_slices, whole_text
 from rollcall.llm.ragged import Ragged, contiguous, offsets_of
-from rollcall.llm.tally import block_count, with_corpus_counts
+from rollcall.llm.tally import block_bytes, block_count, row_bytes, with_corpus_counts
 from rollcall.operators.skew import lookup_join
 from rollcall.session import shuffle_partitions
 from rollcall.sources.folders import Folder
@@ -24,6 +24,8 @@ _SETS = (
 )
 PARITY_WORDS = 16
 _SLICE_BYTES = 16 << 20
+# The digests of at most so many texts are broadcast, which takes some tens of megabytes.
+_MOST_HEAVY_TEXTS = 200_000
 # The sets that hold one element are compared in tiles of up to about this many by this many.
 _TILE_SETS = 1024
 
@@ -39,10 +41,13 @@ class SetIndex:
     Elements that no other text has come first in the rare-first order and can match nothing, so
     only the others are kept, in ``shared``. That is empty if they are too few to reach ``percent``.
     Each bit of ``parities`` tells whether an odd number of them has that bit's hash.
+    ``documents`` has every row's ``doc_id`` and ``digest``.
     """
 
     sets: DataFrame
+    documents: DataFrame
     percent: int
+    document_count: int
     text_count: int
     prefix_count: int
 
@@ -71,11 +76,16 @@ class SetIndex:
             return [ids, *known_as, sets.sizes(), shared.to_lists(), _parities(shared).to_lists()]
 
         rows = docs.select(F.col("doc_id").cast("long"), text_digest(), whole_text())
-        # Copies all go to one block, so each task first reduces those that it has read to one.
+        sized = rows.select("doc_id", "digest", row_bytes().alias("bytes"))
+        sized, corpus = materialize_measured(sized, bytes=F.sum("bytes"))
+        # Copies all go to one block, so most of them are left out before the shuffle.
+        rows = without_heavy_copies(rows, sized, within)
         fewer = map_slices(rows, lambda part: _without_copies(part).columns, _TEXTS, _SLICE_BYTES)
-        ordered = with_corpus_counts(fewer, F.col("digest"), block_count(docs), count, order, _SETS)
+        blocks = block_count(docs, corpus["bytes"] or 0)
+        ordered = with_corpus_counts(fewer, F.col("digest"), blocks, count, order, _SETS)
         sets, seen = materialize_measured(ordered, within, prefixes=F.sum(_prefix_size(percent)))
-        return cls(sets, percent, seen["rows"], seen["prefixes"] or 0)
+        counts = corpus["rows"], seen["rows"], seen["prefixes"] or 0
+        return cls(sets, sized.drop("bytes"), percent, *counts)
 
     def prefixes(self) -> DataFrame:
         """Each set's rarest elements, so many that two sets that are alike must share one."""
@@ -105,21 +115,38 @@ class SetIndex:
         ends = F.least("doc_a", "doc_b").alias("doc_a"), F.greatest("doc_a", "doc_b").alias("doc_b")
         return links.select(*ends, "jaccard")
 
-    def members(self, docs: DataFrame) -> DataFrame:
+    def members(self) -> DataFrame:
         """Each ``doc_id`` and its ``representative``, the least with its text and a set."""
         texts = self.sets.select("digest", "size", F.col("doc_id").alias("least"))
         least = F.when(F.col("size") > 0, F.col("least")).otherwise(F.col("doc_id"))
-        return per_document(docs, texts).select("doc_id", least.alias("representative"))
+        return self.per_document(texts).select("doc_id", least.alias("representative"))
+
+    def per_document(self, texts: DataFrame) -> DataFrame:
+        """Each document's ``doc_id`` beside the row of ``texts`` that has its ``digest``."""
+        rows = self.documents
+        return lookup_join(rows, texts, ["digest"], ["doc_id"], row_count=self.document_count)
 
     def _linkable(self) -> DataFrame:
         return self.sets.where(F.size("shared") > 0)
 
 
-def per_document(docs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each document's ``doc_id`` beside the row of ``texts`` that has its ``digest``."""
-    rows = docs.select(F.col("doc_id").cast("long"), text_digest())
-    rows, seen = materialize_measured(rows)
-    return lookup_join(rows, texts, ["digest"], ["doc_id"], row_count=seen["rows"])
+def without_heavy_copies(
+    rows: DataFrame, sized: DataFrame, within: Folder | None = None
+) -> DataFrame:
+    """The rows, but only those of the least ``doc_id`` where a text's copies would fill a block.
+
+    ``sized`` has each row's ``doc_id``, ``digest`` and ``bytes``. Copies of lighter texts, and of
+    those beyond the heaviest that can be broadcast, stay for their block to drop.
+    """
+    copied = (F.sum("bytes") - F.max("bytes")).alias("copied")
+    texts = sized.groupBy("digest").agg(F.min("doc_id").alias("least"), copied)
+    heavy = texts.where(F.col("copied") > block_bytes(rows.sparkSession))
+    heaviest = heavy.orderBy(F.desc("copied"), "digest").limit(_MOST_HEAVY_TEXTS)
+    heaviest, seen = materialize_measured(heaviest, within)
+    if not seen["rows"]:
+        return rows
+    stays = F.isnull("copied") | F.col("doc_id").eqNullSafe(F.col("least"))
+    return rows.join(F.broadcast(heaviest), "digest", "left").where(stays).select(rows.columns)
 
 
 def postings(prefixes: DataFrame) -> DataFrame:

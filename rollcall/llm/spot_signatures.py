@@ -137,7 +137,7 @@ def matching_pairs(
         measured = jaccard.asNondeterministic()("shared_a", "shared_b", "size_a", "size_b")
         pairs = index.with_sets(candidates, seen["rows"]).withColumn("jaccard", measured)
         links = materialize(pairs.select("a", "b", "jaccard").where("jaccard > 0"), scratch)
-        return materialize(index.as_documents(links)), index.members(docs)
+        return materialize(index.as_documents(links)), index.members()
 
 
 def _partition_width(percent: int) -> float:

@@ -12,7 +12,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.llm.batches import arrow_schema, as_batch
@@ -33,14 +33,25 @@ _QUESTIONS = "block int, bucket int, keys binary, small binary, large binary"
 _ANSWERS = "block int, bucket int, small binary, large binary"
 
 
-def block_count(docs: DataFrame) -> int:
-    """How many blocks the documents' texts fill; small corpora get one block per core."""
+def block_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(BLOCK_BYTES_SETTING, str(DEFAULT_BLOCK_BYTES)))
+
+
+def row_bytes() -> Column:
+    """How much of its block a row with a ``text`` fills."""
+    return F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + _BYTES_PER_ROW
+
+
+def block_count(docs: DataFrame, size: int | None = None) -> int:
+    """How many blocks the documents' texts fill; small corpora get one block per core.
+
+    The texts are read only if ``size``, the sum of their `row_bytes`, isn't given.
+    """
     spark = docs.sparkSession
-    size, rows = docs.agg(F.sum(F.octet_length("text")), F.count("*")).first()
-    size = (size or 0) + _BYTES_PER_ROW * rows
-    limit = int(spark.conf.get(BLOCK_BYTES_SETTING, str(DEFAULT_BLOCK_BYTES)))
+    if size is None:
+        size = docs.agg(F.sum(row_bytes())).first()[0] or 0
     busy = min(spark.sparkContext.defaultParallelism, size // _LEAST_BLOCK_BYTES)
-    return max(ceil(size / limit), busy, 1)
+    return max(ceil(size / block_bytes(spark)), busy, 1)
 
 
 def with_corpus_counts(
