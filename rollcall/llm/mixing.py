@@ -4,23 +4,25 @@ Tokens are summed per cell, which is one category of every dimension. Iterative
 rakes the cells' weights to each dimension's targets in turn until all hold. A cell's weight over
 its tokens is the probability of each of its documents, and a hash draws the sample.
 
-Every dimension has a bounded number of categories, so the cells are few enough to fit locally and
-to broadcast. The documents are read twice and never shuffled, however uneven the sources are.
+Every value of a dimension has its own target, however many there are. Few cells are fitted locally
+and broadcast, so the documents are read twice and never shuffled. Many cells are fitted by the same
+steps as a table, which is joined to the documents around their hot cells.
 """
 
 from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
-from functools import reduce
-from math import prod
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.llm.batches import annotate, spare_name, whole_text
 from rollcall.llm.words import WordLists, letter_words
-from rollcall.workspace import materialize, temporary_workspace
+from rollcall.operators.skew import HotKeys, lookup_join
+from rollcall.workspace import materialize, materialize_measured, temporary_workspace
 
 GENERAL = "general"
 # Words that show what a text is about, for corpora that have no topic column.
@@ -29,42 +31,44 @@ TOPIC_WORDS = {
     "technical": "api key token secret password config server http https".split(),
     "contact": "email mail phone tel contact address call".split(),
 }
-MOST_CELLS = 1_000_000
+# More cells than this are fitted on the executors, to the same result. Sessions may override it.
+LOCAL_CELLS_SETTING = "spark.rollcall.localCells"
+DEFAULT_LOCAL_CELLS = 200_000
 _MOST_SWEEPS = 500
 _TOLERANCE = 1e-9
+# Without a ceiling, the rate of a category that falls short would overflow.
+_RATE_CEILING = 1e6
 
 
 @dataclass(frozen=True)
 class Margin:
     """The token shares wanted for the values of one column.
 
-    Either ``weights`` names them, with ``rest`` for all other values and null together. Or each of
-    the ``categories`` largest values, and all the others together, gets its natural share raised to
-    the power ``exponent``: 1 keeps the shares, and 0 makes them equal.
+    Either ``weights`` names them, with ``rest`` for all other values and null together. Or every
+    value, null too, gets its natural share raised to the power ``exponent``: 1 keeps the shares,
+    and 0 makes them equal.
     """
 
     column: str
     weights: Mapping[str, float] | None = None
     rest: float = 0.0
     exponent: float = 1.0
-    categories: int = 64
 
-    def names(self, totals: DataFrame) -> list[str]:
-        if self.weights is not None:
-            return list(self.weights)
-        sums = totals.dropna(subset=[self.column]).groupBy(self.column).agg(F.sum("n_tokens"))
-        largest = sums.toDF("name", "tokens").orderBy(F.desc("tokens"), "name")
-        return [row.name for row in largest.take(self.categories)]
+    def category(self) -> Column:
+        """A row's category. It is never null, so that rows without a value are joined too."""
+        value = F.col(self.column).cast("string")
+        if self.weights is None:
+            return F.coalesce(F.concat(F.lit("="), value), F.lit(""))
+        named = F.lit(list(self.weights)).cast("array<string>")
+        return F.coalesce(F.array_position(named, value), F.lit(0)).cast("int")
 
-    def shares(self, tokens: np.ndarray) -> np.ndarray:
-        """The share for the rest and then for each name. Absent categories give theirs up."""
-        given = self.weights is not None
-        wanted = np.array([self.rest, *self.weights.values()]) if given else tokens**self.exponent
-        wanted = np.where(tokens > 0, wanted, 0.0)
-        return wanted / wanted.sum() if wanted.any() else wanted
-
-    def most_categories(self) -> int:
-        return 1 + (self.categories if self.weights is None else len(self.weights))
+    def weight(self, category: Column, tokens: Column) -> Column:
+        """A category's share, up to a common factor. One without tokens gives its share up."""
+        if self.weights is None:
+            wanted = F.pow(tokens, float(self.exponent))
+        else:
+            wanted = F.lit(list(map(float, [self.rest, *self.weights.values()])))[category]
+        return F.when(tokens > 0, wanted).otherwise(0.0)
 
 
 def with_tokens_and_topics(
@@ -102,29 +106,27 @@ def mix_to_targets(
     """
     if not margins or not 0 <= token_share <= 1:
         raise ValueError("give at least one margin, and a token_share from 0 to 1")
-    if prod(margin.most_categories() for margin in margins) > MOST_CELLS:
-        raise ValueError(f"the margins' categories may make at most {MOST_CELLS} cells")
-    values = [F.col(margin.column).cast("string").alias(margin.column) for margin in margins]
-    tokens = F.sum(F.greatest(F.col("n_tokens").cast("long"), F.lit(0))).alias("n_tokens")
-    with temporary_workspace(docs.sparkSession) as scratch:
-        totals = materialize(docs.groupBy(*values).agg(tokens), scratch)
-        names = [margin.names(totals) for margin in margins]
-        cell = _cell_number(margins, names)
-        cells = sorted(totals.groupBy(cell).agg(tokens).collect())
-    numbers, available = np.array(cells, np.int64).reshape(-1, 2).T
-    categories = np.unravel_index(numbers, [len(named) + 1 for named in names])
-    targets = [
-        token_share * available.sum() * margin.shares(np.bincount(own, available, len(named) + 1))
-        for margin, own, named in zip(margins, categories, names)
-    ]
-    rates = rake(available, categories, targets, token_share)
-
-    key, rate = spare_name(), spare_name()
-    lookup = docs.sparkSession.createDataFrame(pa.table({key: numbers, rate: rates}))
-    identity = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64(cell, "n_tokens"))
+    spark, rate = docs.sparkSession, spare_name()
+    dimensions = {spare_name(): margin for margin in margins}
+    keys = list(dimensions)
+    keyed = docs.withColumns({key: margin.category() for key, margin in dimensions.items()})
+    tokens = F.sum(F.greatest(F.col("n_tokens").cast("long"), F.lit(0))).alias("available")
+    with temporary_workspace(spark) as scratch:
+        sums = keyed.groupBy(*keys).agg(tokens)
+        cells, seen = materialize_measured(sums, scratch, tokens=F.sum("available"))
+        budget = token_share * (seen["tokens"] or 0)
+        few = seen["rows"] <= int(spark.conf.get(LOCAL_CELLS_SETTING, str(DEFAULT_LOCAL_CELLS)))
+        fit = _fit_locally if few else _fit_as_table
+        rates = fit(cells, dimensions, budget, token_share).toDF(*keys, rate)
+    if few:
+        rated = keyed.join(F.broadcast(rates), keys)
+    else:
+        rated = lookup_join(keyed, rates, keys, ["doc_id", "n_tokens"])
+
+    identity = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64(*keys, "n_tokens"))
     draw = F.shiftrightunsigned(F.xxhash64(identity, F.lit(seed)), 11) / 2**53
     added = {"probability": F.col(rate), "sampled": draw < F.col(rate)}
-    return docs.join(F.broadcast(lookup), cell == F.col(key)).withColumns(added).drop(key, rate)
+    return rated.withColumns(added).drop(*keys, rate)
 
 
 def rake(
@@ -143,18 +145,58 @@ def rake(
         for own, wanted in zip(categories, targets):
             taken = np.bincount(own, available * np.minimum(rates, 1), len(wanted))
             factors = np.divide(wanted, taken, out=np.ones(len(wanted)), where=taken > 0)
-            # Without a ceiling, the rate of a category that falls short would overflow.
-            rates = np.minimum(rates * factors[own], 1e6)
+            rates = np.minimum(rates * factors[own], _RATE_CEILING)
         if np.abs(np.minimum(rates, 1) - before).max(initial=0) < _TOLERANCE:
             break
     return np.where(available > 0, np.minimum(rates, 1), start)
 
 
-def _cell_number(margins: Sequence[Margin], names: Sequence[list[str]]) -> Column:
-    def extended(number: Column, dimension: tuple[Margin, list[str]]) -> Column:
-        margin, named = dimension
-        known = F.lit(named).cast("array<string>")
-        category = F.array_position(known, F.col(margin.column).cast("string"))
-        return number * (len(named) + 1) + F.coalesce(category, F.lit(0))
-
-    return reduce(extended, zip(margins, names), F.lit(0).cast("long"))
+def _fit_locally(
+    cells: DataFrame, dimensions: Mapping[str, Margin], budget: float, start: float
+) -> DataFrame:
+    """Each cell's categories and its rate, by `rake`."""
+    table = cells.toArrow().sort_by([(key, "ascending") for key in dimensions])
+    categories, targets = [], []
+    for key, margin in dimensions.items():
+        names, weights = _weights(cells, key, margin).toArrow().sort_by(key).columns
+        categories.append(pc.index_in(table[key], names.combine_chunks()).to_numpy())
+        targets.append(budget * weights.to_numpy() / (weights.to_numpy().sum() or 1))
+    rates = rake(table["available"].to_numpy(), categories, targets, start)
+    columns = {key: table[key].combine_chunks() for key in dimensions}
+    return cells.sparkSession.createDataFrame(pa.table(columns | {"rate": rates}))
+
+
+def _fit_as_table(
+    cells: DataFrame, dimensions: Mapping[str, Margin], budget: float, start: float
+) -> DataFrame:
+    """Like `_fit_locally`, with each step of `rake` as a sum by category and a join of factors."""
+    keys, available = list(dimensions), F.col("available")
+    share = F.least(F.col("rate"), F.lit(1.0))
+    taken, steps = F.sum(available * share), []
+    for key, margin in dimensions.items():
+        total = _weights(cells, key, margin).agg(F.sum("weight")).first()[0] or 1
+        wanted = budget * margin.weight(F.col(key), F.sum(available)) / total
+        factor = F.when(taken > 0, wanted / taken).otherwise(1.0).alias("factor")
+        steps.append((key, factor, HotKeys.find(cells, [key])))
+    scaled = F.least(F.col("rate") * F.col("factor"), F.lit(_RATE_CEILING)).alias("rate")
+    moved = F.max(F.abs(share - F.col("before")))
+
+    cells = cells.withColumn("rate", F.lit(float(start)))
+    with ExitStack() as latest:
+        for _ in range(_MOST_SWEEPS):
+            # A sweep's files are removed once the next sweep has been written.
+            with latest.pop_all():
+                scratch = latest.enter_context(temporary_workspace(cells.sparkSession))
+                cells = cells.withColumn("before", share)
+                for key, factor, hot in steps:
+                    joined = hot.join(cells, cells.groupBy(key).agg(factor), keys)
+                    raked = joined.select(*keys, available, "before", scaled)
+                    cells, seen = materialize_measured(raked, scratch, moved=moved)
+            if seen["moved"] < _TOLERANCE:
+                break
+        rate = F.when(available > 0, share).otherwise(float(start)).alias("rate")
+        return materialize(cells.select(*keys, rate))
+
+
+def _weights(cells: DataFrame, key: str, margin: Margin) -> DataFrame:
+    return cells.groupBy(key).agg(margin.weight(F.col(key), F.sum("available")).alias("weight"))

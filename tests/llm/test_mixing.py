@@ -5,7 +5,14 @@ import pyarrow as pa
 import pytest
 
 from rollcall.llm import queries
-from rollcall.llm.mixing import Margin, mix_to_targets, rake, with_tokens_and_topics
+from rollcall.llm.mixing import (
+    LOCAL_CELLS_SETTING,
+    Margin,
+    mix_to_targets,
+    rake,
+    with_tokens_and_topics,
+)
+from rollcall.session import session_settings
 from tests.compare import bag, records
 from tests.llm.corpus import ODD_TEXTS, documents, with_clashes
 
@@ -48,11 +55,32 @@ def test_a_scarce_source_is_taken_whole_and_an_unwanted_one_not_at_all(crawl):
     assert web.n_tokens @ web.probability == pytest.approx(0.3 * mixed.n_tokens.sum())
 
 
-def test_values_beyond_the_largest_form_one_category(crawl):
-    mixed = mix_to_targets(crawl, [Margin("source", exponent=0, categories=1)], token_share=0.2)
-    expected = mixed.selectExpr("source = 'web' AS web", "n_tokens * probability AS tokens")
-    (_, first), (_, second) = expected.groupBy("web").sum("tokens").collect()
-    assert first == pytest.approx(second)
+@pytest.mark.parametrize("first", [10, 4995])
+def test_each_of_a_thousand_sources_has_its_own_target(spark, first):
+    tokens = np.array([first] + [10] * 999)
+    rows = [(n, f"site{n}", "en", "art", size) for n, size in enumerate(tokens.tolist())]
+    docs = spark.createDataFrame(rows, ["doc_id", "source", "lang", "topic", "n_tokens"])
+    mixed = mix_to_targets(docs, queries.MIXTURE).toArrow().sort_by("doc_id")
+    wanted = 0.5 * tokens.sum() * tokens**0.5 / (tokens**0.5).sum()
+    assert mixed["probability"].to_numpy() == pytest.approx(wanted / tokens)
+
+
+@pytest.mark.parametrize(
+    "margins",
+    [
+        [Margin("topic", {"law": 2}, rest=3), Margin("source", exponent=0.5)],
+        [Margin("source", {"news": 9, "web": 1, "absent": 5})],
+    ],
+)
+def test_cells_fitted_as_a_table_get_the_same_rates(spark, crawl, easily_hot, margins):
+    odd = spark.createDataFrame([(-1, "empty", "en", None, 0)], crawl.schema)
+    docs = crawl.replace("books", None).union(odd)
+    local = mix_to_targets(docs, margins, token_share=0.2).toArrow().sort_by("doc_id")
+    with session_settings(spark, {LOCAL_CELLS_SETTING: "0"}):
+        spread = mix_to_targets(docs, margins, token_share=0.2).toArrow().sort_by("doc_id")
+    assert spread.num_rows == docs.count()
+    assert spread.drop("probability").to_pydict() == local.drop("probability").to_pydict()
+    np.testing.assert_allclose(spread["probability"], local["probability"], atol=1e-9)
 
 
 def test_the_sample_depends_on_the_seed_but_not_on_the_partitioning(crawl):
@@ -90,6 +118,10 @@ def test_a_corpus_without_tokens_is_sampled_evenly(spark, rows):
     assert [row.probability for row in mixed.collect()] == [queries.MIXED_TOKEN_SHARE] * len(rows)
 
 
-def test_too_many_cells_are_refused(crawl):
-    with pytest.raises(ValueError, match="cells"):
-        mix_to_targets(crawl, [Margin(column, categories=1000) for column in TARGETS])
+def test_over_a_million_cells_are_all_fitted(spark):
+    columns = "id AS doc_id", "id AS source", "1 + id % 2 * 3 AS n_tokens"
+    docs = spark.range(1_000_002).selectExpr(*columns)
+    mixed = mix_to_targets(docs, [Margin("source", exponent=0.5)], token_share=0.3)
+    rates = mixed.selectExpr("n_tokens", "round(probability, 9) AS rate")
+    counts = rates.groupBy("n_tokens", "rate").count().collect()
+    assert sorted(counts) == [(1, 0.5, 500_001), (4, 0.25, 500_001)]
