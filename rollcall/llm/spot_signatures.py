@@ -5,9 +5,9 @@ with the chain of content words that follows it. A fingerprint is a text's set o
 of very different lengths can't be alike, so they are partitioned by length, only neighbouring
 partitions are compared, and a comparison stops once the likeness asked for is out of reach.
 
-A text without any anchored chain, such as a list or one in another language, takes every word as
-an anchor, and one without words is a single signature. A null or empty text has the empty
-fingerprint, which is wholly like itself and unlike any other.
+A text with too few anchored chains to stand for it, such as a list or one in another language with
+a licence line, takes every word as an anchor, and one without words is a single signature. A null
+or empty text has the empty fingerprint, which is wholly like itself and unlike any other.
 """
 
 import base64
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from rollcall.llm.batches import annotate, whole_text
 from rollcall.llm.ragged import Ragged
 from rollcall.llm.set_index import SetIndex, meet_in_tiles, postings
-from rollcall.llm.words import STOP_WORDS, WordLists, extend, hash_spans, letter_words
+from rollcall.llm.words import STOP_WORDS, WordLists, Words, extend, hash_spans, letter_words
 from rollcall.operators.skew import lookup_join
 from rollcall.workspace import materialize, materialize_measured, temporary_workspace
 
@@ -33,6 +33,10 @@ ANCHORS = """
     le la les un une est sont
     el los las una es son
 """.split()
+# Prose has an anchored chain about every ten words.
+_MOST_WORDS_PER_CHAIN = 40
+# So many different chains can come from a few lines of boilerplate alone.
+_BOILERPLATE_CHAINS = 8
 _COMPARED_AT_ONCE = 256
 
 
@@ -50,11 +54,12 @@ class Spotter:
 
     def signatures(self, texts: pa.Array) -> Ragged:
         """Each text's set of 64-bit signatures, in ascending order."""
-        words = letter_words(texts).hashes
+        located = letter_words(texts)
+        words = located.hashes
         kinds = self._lists.find(words.values)
         anchor, content = kinds == 1, kinds == 0
         found = self._chains(words, anchor, content)
-        if (bare := np.repeat(found.sizes() == 0, words.sizes())).any():
+        if (bare := np.repeat(_too_few(found, located, anchor, content), words.sizes())).any():
             found = self._chains(words, anchor | bare, content | bare)
         data = Ragged.from_bytes(texts)
         whole = np.flatnonzero((found.sizes() == 0) & (data.sizes() > 0))
@@ -74,6 +79,25 @@ class Spotter:
         return Ragged(hashes, anchors.offsets).where(first < end)
 
 
+def _too_few(chains: Ragged, words: Words, anchor: np.ndarray, content: np.ndarray) -> np.ndarray:
+    """The texts with few chains for their length, or with a handful from just a part of them.
+
+    Anchors that lead to the same content word count once. The lines that hold such anchors are
+    just a part of a text if they have less than two thirds of its words.
+    """
+    offsets, sizes, owners = words.hashes.offsets, words.hashes.sizes(), words.hashes.owners()
+    places, leads = np.flatnonzero(anchor | content), np.zeros_like(anchor)
+    here, after = places[:-1], places[1:]
+    leads[here] = anchor[here] & content[after] & (owners[here] == owners[after])
+    spots = np.minimum(words.hashes.where(leads).sizes(), chains.sizes())
+    breaks = words.starts.searchsorted(np.flatnonzero(words.data == ord("\n")))
+    lines = Ragged(leads, np.union1d(breaks, offsets))
+    anchored = lines.sizes() * (lines.where(leads).sizes() > 0)
+    covered = Ragged(anchored, lines.offsets.searchsorted(offsets)).sums(anchored)
+    stray = (chains.distinct().sizes() <= _BOILERPLATE_CHAINS) & (3 * covered < 2 * sizes)
+    return stray | (_MOST_WORDS_PER_CHAIN * spots < sizes)
+
+
 def compare_texts(
     docs: DataFrame, others: Sequence[str] = (), percent: int = 80, spotter: Spotter | None = None
 ) -> DataFrame:

@@ -49,6 +49,24 @@ def test_menus_case_and_stop_words_within_a_chain_change_nothing():
     assert len(first) == 2 and first.tolist() == second.tolist()
 
 
+@pytest.mark.parametrize("size, gap, notices", [(200, " ", 1), (12, "\n", 1), (200, "\n", 9)])
+def test_a_licence_line_does_not_stand_for_a_text_without_anchors(size, gap, notices):
+    random, notice = Random(size), f"{gap}Licensed under the Example License" * notices
+    contents = ([w for w in prose(random, 999).split() if len(w) > 4] for _ in "ab")
+    text, other = (" ".join(words[:size]) for words in contents)
+    found = Spotter().signatures(pa.array([text, text + notice, other + notice]))
+    plain, licensed, unrelated = (set(own.tolist()) for own in found)
+    assert jaccard(plain, licensed) >= (size - 2) / (size + 8)
+    assert jaccard(licensed, unrelated) <= 3 / size
+
+
+def test_a_run_of_anchors_does_not_make_a_licence_line_stand_for_a_text():
+    # Junk that is made up for the test.
+    texts = [f"{word} " * 100 + "the " * 100 + "\nLicensed as Example" for word in ("up", "down")]
+    first, second = Spotter().signatures(pa.array(texts))
+    assert pruned_jaccard(first, second, 80) == 0
+
+
 @pytest.mark.parametrize("percent", [0, 30, 80, 100])
 def test_pruning_only_hides_likeness_below_the_threshold(percent):
     random = Random(percent)
