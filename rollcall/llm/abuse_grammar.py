@@ -2,10 +2,11 @@
 
 The input is a clause's words, each replaced by its role, and then `Role.END`. The transducers for
 reported speech, negation and targets mark the words in their scope. Those for insults and threats
-read the marks and charge for what they match. Weights add up along the path.
+read the marks and charge for what they match. Weights add up along the path. A target's scope is
+its whole clause, so `with_target_ahead` announces it before the first word.
 """
 
-from collections.abc import Callable, Hashable, Iterable
+from collections.abc import Callable, Hashable, Iterable, Sequence
 from enum import IntEnum
 from functools import reduce
 from typing import NamedTuple
@@ -37,7 +38,6 @@ ENGLISH = {
 _REACH = 3
 _INSULT_WEIGHT, _THREAT_WEIGHT = 1.0, 3.0
 _AIMED_FACTOR, _REPORTED_FACTOR = 2.0, 0.05
-_MOST_INSULTS = 3
 
 
 class Symbol(NamedTuple):
@@ -80,15 +80,14 @@ def _target(named: bool, symbol: Symbol) -> tuple[bool, Symbol, float]:
     return named and symbol.role != Role.END, symbol._replace(aimed=named), 0.0
 
 
-def _insult(found: tuple[int, bool], symbol: Symbol) -> tuple[tuple[int, bool], Symbol, float]:
-    """Charges at the end of the clause, when it is known whether anyone was named."""
-    own, quoted = found
-    if symbol.role == Role.END:
-        weight = _INSULT_WEIGHT * (own + _REPORTED_FACTOR * quoted)
-        return (0, False), symbol, weight * (_AIMED_FACTOR if symbol.aimed else 1)
-    if symbol.role == Role.INSULT and not symbol.negated:
-        found = (own, True) if symbol.reported else (min(own + 1, _MOST_INSULTS), quoted)
-    return found, symbol, 0.0
+def _insult(quoted: bool, symbol: Symbol) -> tuple[bool, Symbol, float]:
+    """Charges for each of the writer's own insults, and once for a report of someone else's."""
+    if symbol.role != Role.INSULT or symbol.negated:
+        return quoted and symbol.role != Role.END, symbol, 0.0
+    weight = _INSULT_WEIGHT * (_AIMED_FACTOR if symbol.aimed else 1)
+    if symbol.reported:
+        return True, symbol, 0.0 if quoted else _REPORTED_FACTOR * weight
+    return quoted, symbol, weight
 
 
 def _threat(reach: int, symbol: Symbol) -> tuple[int, Symbol, float]:
@@ -104,7 +103,7 @@ CASCADE = (
     Transducer(False, _reported_speech),
     Transducer(0, _negation),
     Transducer(False, _target),
-    Transducer((0, False), _insult),
+    Transducer(False, _insult),
     Transducer(0, _threat),
 )
 
@@ -123,6 +122,17 @@ def compiled(cascade: Iterable[Transducer] = CASCADE) -> list[list[tuple[int, fl
     return table
 
 
+def with_target_ahead(clause: Sequence[int]) -> Sequence[int]:
+    """One clause's roles, led by a target if it names one anywhere. A contrast stays in front.
+
+    Finitely many states could not count the insults that come before their target.
+    """
+    if Role.TARGET not in clause:
+        return clause
+    start = int(clause[0] == Role.END)
+    return [*clause[:start], Role.TARGET, *clause[start:]]
+
+
 def clause_weight(table: list[list[tuple[int, float]]], roles: Iterable[int]) -> float:
     state, total = 0, 0.0
     for role in (*roles, Role.END):

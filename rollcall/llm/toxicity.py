@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.llm.abuse_grammar import ENGLISH, Role, clause_weight, compiled
+from rollcall.llm.abuse_grammar import ENGLISH, Role, clause_weight, compiled, with_target_ahead
 from rollcall.llm.batches import annotate, map_slices, whole_text
 from rollcall.llm.learning import labelled_sample, minimise, sigmoid
 from rollcall.llm.ragged import Ragged, ranges
@@ -110,7 +110,8 @@ def _matched_clauses(texts: pa.Array, lexer: _Lexer, table: list) -> tuple[Ragge
     clauses = Ragged(roles, np.flatnonzero(starts_clause))
     # Every path of positive weight reads an insult or a violent verb.
     suspect = np.flatnonzero(clauses.where(roles >= Role.VIOLENCE).sizes())
-    weights = np.array([clause_weight(table, clause.tolist()) for clause in clauses.take(suspect)])
+    tapes = (with_target_ahead(clause.tolist()) for clause in clauses.take(suspect))
+    weights = np.array([clause_weight(table, tape) for tape in tapes])
     per_text = Ragged(weights, clauses.offsets[suspect].searchsorted(words.hashes.offsets))
     return per_text.where(weights > 0), words.hashes.sizes()
 

@@ -52,6 +52,15 @@ def test_clauses_count_and_not_their_words(spark):
     assert all((row["score"] >= 0.5) == (row["toxic_weight"] >= 1) for row in scored)
 
 
+def test_every_insult_of_a_long_clause_counts_wherever_its_target_is_named(spark):
+    rant = ("idiot " + "word " * 9) * 500
+    texts = [rant, f"you {rant}", f"{rant} you", f"{rant} but {rant} you"]
+    scored = score_toxicity(documents(spark, enumerate(texts)), ToxicityModel())
+    rows = scored.orderBy("doc_id").collect()
+    assert [row.toxic_weight for row in rows] == [500, 1000, 1000, 1500]
+    assert all(row.score >= 0.5 for row in rows)
+
+
 def test_labels_teach_new_insults_which_the_grammar_then_governs(spark):
     random = Random(1)
     rows = [(n, prose(random, 40) + " Blörg." * (n % 8 == 0)) for n in range(240)]
