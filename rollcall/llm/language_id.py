@@ -30,6 +30,8 @@ SUFFIX_LANGUAGES = {
     **dict.fromkeys(["pt", "br"], "pt"),
     **{"fr": "fr", "it": "it", "nl": "nl", "pl": "pl", "ru": "ru", "jp": "ja", "cn": "zh"},
 }
+# The model is broadcast, with four bytes for each bin of each language.
+MOST_MODEL_BYTES = 512 << 20
 _BIN_BITS = 16
 # Each byte is in three trigrams, so their likelihoods count a third each.
 _OVERLAP = 3
@@ -60,29 +62,34 @@ class LanguageModel:
     log_chances: np.ndarray
 
 
-def train_languages(docs: DataFrame, most_languages: int = 100) -> LanguageModel:
-    """Count the byte trigrams of every whole ``text`` by ``lang``, for the commonest languages.
+def train_languages(docs: DataFrame, most_model_bytes: int = MOST_MODEL_BYTES) -> LanguageModel:
+    """Count the byte trigrams of every whole ``text`` by ``lang``, for every language.
 
-    Rows without a language are ignored. If there are no others, the only language is "und".
+    Rows without a language are ignored. If there are no others, the only language is "und". A
+    language takes 256 KiB, and it is an error if all of them need more than ``most_model_bytes``.
     """
     known = docs.select(F.lower("lang").alias("lang"), whole_text()).where(F.length("lang") > 0)
-    commonest = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(most_languages)
-    languages = tuple(row.lang for row in commonest) or (UNDETERMINED,)
+    room = most_model_bytes // (4 << _BIN_BITS)
+    found = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(room + 1)
+    if len(found) > room:
+        raise ValueError(f"more than {room} languages: check the labels or raise most_model_bytes")
+    languages = tuple(row.lang for row in found) or (UNDETERMINED,)
 
     def counted(rows: pa.RecordBatch) -> list:
         bins = _trigram_bins(rows["text"])
-        language = pc.index_in(rows["lang"], pa.array(languages)).to_numpy()
-        counts = np.bincount(np.repeat(language << _BIN_BITS, bins.sizes()) | bins.values)
-        return [np.flatnonzero(counts), counts[counts > 0]]
+        language = pc.index_in(rows["lang"], pa.array(languages)).to_numpy().astype(np.int64)
+        cells = np.repeat(language << _BIN_BITS, bins.sizes()) | bins.values
+        return list(np.unique(cells, return_counts=True))
 
-    examples = known.where(F.col("lang").isin(*languages))
-    partial = map_slices(examples, counted, "cell int, count long", _COUNTED_BYTES)
+    partial = map_slices(known, counted, "cell long, count long", _COUNTED_BYTES)
     cells, totals = partial.groupBy("cell").sum("count").toArrow().columns
-    counts = np.zeros((len(languages), 1 << _BIN_BITS))
-    counts.flat[cells.to_numpy()] = totals.to_numpy()
-    shares = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
-    chances = (1 - _UNSEEN_SHARE) * shares + _UNSEEN_SHARE / shares.shape[1]
-    return LanguageModel(languages, np.log(chances).astype(np.float32))
+    table = np.zeros((len(languages), 1 << _BIN_BITS), np.float32)
+    table.flat[cells.to_numpy()] = totals.to_numpy()
+    # Counts become logarithms in place, so that a large model is held only once.
+    for row in table:
+        shares = row.astype(float) / max(row.sum(dtype=float), 1)
+        row[:] = np.log((1 - _UNSEEN_SHARE) * shares + _UNSEEN_SHARE / len(row))
+    return LanguageModel(languages, table)
 
 
 def identify_languages(

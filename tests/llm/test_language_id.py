@@ -82,6 +82,21 @@ def test_without_training_rows_the_language_is_undetermined(spark):
     assert bag(found, "page_id", "lang") == {(None, "und"): 2}
 
 
+def test_the_rarest_of_many_languages_are_identified_too(spark):
+    rows = [(n, f"{chr(0x4E00 + 67 * n) * 3} " * 40, f"x{n:03d}") for n in range(120)]
+    docs = documents(spark, rows)
+    found = identify_languages(as_pages(docs), train_languages(docs), ["doc_id"])
+    assert bag(found, "doc_id", "lang") == bag(docs, "doc_id", "lang")
+
+
+def test_a_model_too_large_to_broadcast_is_refused(spark):
+    docs = documents(spark, [(0, ENGLISH, "en"), (1, GERMAN, "de")])
+    size = train_languages(docs).log_chances.nbytes
+    assert train_languages(docs, size).languages == ("de", "en")
+    with pytest.raises(ValueError, match="languages"):
+        train_languages(docs, size - 1)
+
+
 def test_held_out_documents_are_identified_by_their_text(spark):
     docs = queries.read(spark, shared_data("sf0.01"), "documents")
     model = train_languages(docs.where("doc_id % 2 = 0"))
