@@ -7,7 +7,7 @@ A topic, a store and a run each stand for a group of options.
 import inspect
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace, RawDescriptionHelpFormatter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,7 +41,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     job, spark = COMMANDS[options.command], build_session(options.command)
-    parameters = inspect.signature(job).parameters
+    parameters = _parameters(job)
     result = job(*(_argument(parameter, options, spark) for parameter in parameters.values()))
     if "run" in parameters:
         finish(result)
@@ -64,7 +64,7 @@ def build_parser() -> ArgumentParser:
             description=text,
             formatter_class=RawDescriptionHelpFormatter,
         )
-        for parameter in signature.parameters.values():
+        for parameter in _parameters(job).values():
             if parameter.annotation is not SparkSession:
                 _add_options(command, parameter)
         if signature.parameters.keys() & INPUTS.keys():
@@ -78,6 +78,12 @@ def build_parser() -> ArgumentParser:
     return parser
 
 
+def _parameters(job: Callable) -> dict[str, inspect.Parameter]:
+    """A job's parameters, except a ``*more``, which is for callers in Python."""
+    declared = inspect.signature(job).parameters.values()
+    return {each.name: each for each in declared if each.kind is not each.VAR_POSITIONAL}
+
+
 def _add_options(command: ArgumentParser, parameter: inspect.Parameter) -> None:
     kind, flag = parameter.annotation, "--" + parameter.name.replace("_", "-")
     add = command.add_argument

repair_stores_end_to_end: stop repeating passes over the records

Symptom: The repair read its distinct records seven times and the repaired users three times, and ran its widest join twice.
Evidence: On 0.08 GB it read 5,646,069 rows for 601,145 of input; looking for hot accounts alone ran the old-schema join and shuffled 95 MB.
Fix: Erase before that join, file the records by whether they have an id, skip a hot-key search that a count rules out, and take the report from the pass that checks the two tables.
Effect: at 1 GB of input CPU 694 -> 718 s, shuffle 3.35 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 5.72 -> 2.42 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 364 -> 328 MB; at 6 GB of input CPU 2934 -> 2648 s, shuffle 20.13 -> 14.59 GB, spill 0.00 -> 0.00 GB, read 34.59 -> 14.88 GB, longest task 20 -> 26 s, peak JVM execution memory of a task 379 -> 302 MB; with hot keys, at 1 GB of input CPU 770 -> 712 s, shuffle 3.45 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 5.96 -> 2.49 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 364 -> 328 MB.

@@ -14,13 +14,14 @@ from rollcall.layouts import (
     Layout,
 )
 from rollcall.maintenance.count_store import rebuild_counts
-from rollcall.maintenance.user_store import surviving_fields
+from rollcall.maintenance.user_store import LOST_FIELDS, surviving_fields
 from rollcall.operators.accounts import requests_of_kind
-from rollcall.operators.counts import event_window
+from rollcall.operators.counts import sums
 from rollcall.operators.payloads import encode_event, parse_messages
 from rollcall.operators.skew import lookup_join
 from rollcall.plans.reconcile import check_count_store
 from rollcall.sources.datasets import load, load_spread
+from rollcall.sources.folders import Folder
 from rollcall.sources.stores import Store, scratch_store
 from rollcall.workspace import materialize_measured, temporary_workspace
 
@@ -41,18 +42,9 @@ def repair_stores(
     agree, and returns each minute's counts with how many users were added or have no id.
     """
     with temporary_workspace(users.sparkSession) as scratch:
-        records, seen = materialize_measured(_distinct_records(users, messages), scratch)
-        clean = store.table(CLEAN_USERS).replace(_wanted(records, seen["rows"], requests))
-    counts = rebuild_counts(clean, store)
-    wrong = check_count_store(counts, clean).where(F.col("status") != "equal").first()
-    if wrong:
-        raise RuntimeError(f"the rebuilt counts disagree with the users at {wrong.window_start}")
-    changes = clean.groupBy(event_window()).agg(
-        F.count_if("added").alias("added_count"), F.count_if(F.isnull("id")).alias("null_id_count")
-    )
-    return counts.join(changes, "time_window").select(
-        F.col("time_window.start").alias("window_start"), *COUNTS, "added_count", "null_id_count"
-    )
+        wanted = _wanted(_distinct_records(users, messages), requests, scratch)
+        clean = store.table(CLEAN_USERS).replace(wanted)
+    return _checked_minutes(rebuild_counts(clean, store), clean)
 
 
 def _distinct_records(users: DataFrame, messages: DataFrame) -> DataFrame:
@@ -62,15 +54,41 @@ def _distinct_records(users: DataFrame, messages: DataFrame) -> DataFrame:
     return records.groupBy(*USER_FIELDS).agg(F.bool_and("added").alias("added"))
 
 
-def _wanted(records: DataFrame, size: int, requests: DataFrame) -> DataFrame:
+def _wanted(records: DataFrame, requests: DataFrame, scratch: Folder) -> DataFrame:
+    named = F.col("named")
+    # Distinct records without an id can share their surviving fields only if all but one of them
+    # still have a lost field. So this bounds the largest key, and mostly spares a search for it.
+    most_alike = 1 + F.count_if(~named & F.coalesce(*LOST_FIELDS).isNotNull())
+    records, seen = materialize_measured(
+        records.withColumn("named", F.isnotnull("id")), scratch, ["named"], most_alike=most_alike
+    )
     records = records.select("*", surviving_fields(), account())
-    named, nameless = records.where(F.isnotnull("id")), records.where(F.isnull("id"))
-    known = named.select("surviving").distinct()
-    unknown = lookup_join(nameless, known, ["surviving"], USER_FIELDS, "left_anti", size)
+    # A copy has the email of its original, so erasure can come first. Its search for hot keys then
+    # reads one column, and doesn't have to run the other join.
     erased = requests_of_kind(requests, "erase").select("account").distinct()
-    both = named.unionByName(unknown)
-    kept = lookup_join(both, erased, ["account"], USER_FIELDS, "left_anti", size)
-    return kept.withColumn("digest", F.sha2(encode_event(), 256))
+    kept = lookup_join(records, erased, ["account"], USER_FIELDS, "left_anti", seen["rows"])
+    known = records.where(named).select("surviving").distinct()
+    unknown = lookup_join(
+        kept.where(~named), known, ["surviving"], USER_FIELDS, "left_anti", seen["most_alike"]
+    )
+    return kept.where(named).unionByName(unknown).withColumn("digest", F.sha2(encode_event(), 256))
+
+
+def _checked_minutes(counts: DataFrame, clean: DataFrame) -> DataFrame:
+    """Each minute's figures, from the same pass that checks the two tables against each other."""
+    compared = check_count_store(
+        counts,
+        clean.withColumn("nameless", F.isnull("id")),
+        *sums(*COUNTS),
+        F.count_if("added").alias("added_count"),
+        F.count_if("nameless").alias("null_id_count"),
+    )
+    differs = F.col("status") != "equal"
+    minutes, seen = materialize_measured(compared, wrong=F.count_if(differs))
+    if seen["wrong"]:
+        wrong = minutes.where(differs).first()
+        raise RuntimeError(f"the rebuilt counts disagree with the users at {wrong.window_start}")
+    return minutes.select("window_start", *COUNTS, "added_count", "null_id_count")
 
 
 def repair_stores_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ Both sides are stacked and aggregated once. Unlike an outer join, that combines
 before the only shuffle.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.functions.people import has_gender
@@ -55,10 +55,11 @@ def trace_ids(sent: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
-def check_count_store(counts: DataFrame, users: DataFrame) -> DataFrame:
+def check_count_store(counts: DataFrame, users: DataFrame, *more: Column) -> DataFrame:
     """Per minute, the stored counts minus a recount of the stored users."""
     counted = counts.select(F.col("time_window.start").alias("event_time"), *COUNTS)
-    stored = users.select("event_time", "gender", F.lit(True).alias("is_user"))
+    # The aggregates in `more` may use the counts and any user column. Unused ones aren't read.
+    stored = users.drop(*COUNTS).withColumn("is_user", F.lit(True))
     male, female, total = sums(*COUNTS)
     users_seen = F.count("is_user")
     differences = {
@@ -81,6 +82,7 @@ def check_count_store(counts: DataFrame, users: DataFrame) -> DataFrame:
             users_seen.alias("user_total"),
             *(difference.alias(name) for name, difference in differences.items()),
             status.alias("status"),
+            *more,
         )
     )
 

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 
@@ -14,6 +14,8 @@ from rollcall.sources.folders import Folder
 
 # Once rows are written, the shuffles that made them need not wait for a garbage collection.
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# A task that writes to few folders can do so without sorting its rows first.
+_UNSORTED_FOLDERS = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -45,24 +47,31 @@ def temporary_workspace(spark: SparkSession, keep_on_error: bool = False) -> Ite
             folder.file_system.delete(folder.hadoop_path, True)
 
 
-def materialize(rows: DataFrame, within: Folder | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, within: Folder | None = None, partition_by: Sequence[str] = ()
+) -> DataFrame:
     """Write rows to shared storage and read them back.
 
     This cuts the lineage in a way that outlives executors, and tells the planner the true size.
     Rows that only a job's later steps need belong ``within`` its `temporary_workspace`.
+    A filter on the ``partition_by`` columns, which should have few values, reads only its own rows.
     """
     spark = rows.sparkSession
     path = (within / uuid.uuid4().hex if within else new_workspace(spark)).path
-    with session_settings(spark, _FREE_SHUFFLE_FILES):
-        rows.write.parquet(path)
+    with session_settings(spark, _FREE_SHUFFLE_FILES | _UNSORTED_FOLDERS):
+        rows.write.parquet(path, partitionBy=partition_by or None)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 def materialize_measured(
-    rows: DataFrame, within: Folder | None = None, **measures: Column
+    rows: DataFrame,
+    within: Folder | None = None,
+    partition_by: Sequence[str] = (),
+    **measures: Column,
 ) -> tuple[DataFrame, dict[str, Any]]:
     """Like `materialize`, also returning aggregates taken during the write, ``rows`` among them."""
     seen = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
-    written = materialize(rows.observe(seen, F.count("*").alias("rows"), *named), within)
+    observed = rows.observe(seen, F.count("*").alias("rows"), *named)
+    written = materialize(observed, within, partition_by)
     return written, seen.get

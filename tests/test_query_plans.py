@@ -1,15 +1,20 @@
 """Properties of the physical plans that a harmless-looking edit could lose."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 
 from rollcall.layouts import MESSAGES, RESPONSES, STORED_USERS
+from rollcall.maintenance import repair
 from rollcall.operators.counts import count_by_window
 from rollcall.operators.payloads import validate_messages
 from rollcall.operators.profiles import complete_profiles
+from rollcall.operators.skew import HOT_ROWS_SETTING
 from rollcall.plans import data_quality, demographics, event_time, responses, sketches
+from rollcall.session import session_settings
 from rollcall.sources.datasets import load, load_spread
+from rollcall.sources.stores import FolderTable
 from rollcall.streaming.current_profiles import current_profiles
 from tests.compare import shared_data
 
@@ -23,6 +28,11 @@ def plan_of(capsys):
     return explain
 
 
+def spy_on(kind, method):
+    """Record a method's calls, with the object as their first argument, and let them through."""
+    return patch.object(kind, method, autospec=True, side_effect=getattr(kind, method))
+
+
 @pytest.mark.parametrize(
     "job, layout",
     [
@@ -60,3 +70,20 @@ def test_only_a_lone_unsplittable_file_is_shuffled_for_parsing(spark, plan_of, t
     assert "Exchange" in plan_of(lone) or spark.sparkContext.defaultParallelism == 1
     lone.write.parquet(str(tmp_path / "user_messages.parquet"))
     assert "Exchange" not in plan_of(load_spread(spark, str(tmp_path), MESSAGES))
+
+
+def test_the_repair_looks_for_hot_keys_in_one_scan_of_the_emails(spark, plan_of):
+    with session_settings(spark, {HOT_ROWS_SETTING: "100"}):
+        with spy_on(type(spark.range(0)), "take") as take:
+            repair.repair_stores_end_to_end(spark, shared_data("sf0.001"))
+    plans = "".join(plan_of(call.args[0]) for call in take.call_args_list)
+    assert re.findall("ReadSchema: (.*)", plans) == ["struct<email:string>"]
+
+
+def test_the_repair_reads_only_the_records_it_needs_and_reports_from_its_check(spark, plan_of):
+    with spy_on(FolderTable, "replace") as replace:
+        minutes = repair.repair_stores_end_to_end(spark, shared_data("sf0.001"))
+    plan = plan_of(replace.call_args_list[0].args[1])
+    assert len(re.findall(r"PartitionFilters: .*named", plan)) == 3
+    assert repair.CLEAN_USERS.name not in "".join(minutes.inputFiles())
+    assert "Exchange" not in plan_of(minutes)
