@@ -6,7 +6,7 @@ some moment then follows from two times alone: its last use in the slot before,
 in this one. A running sum over those comings and goings gives the number of recent users.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,7 +15,7 @@ from rollcall.functions.times import MICROS, MINUTE, period_number
 from rollcall.layouts import POSITION, POSITION_COLUMNS, Layout
 from rollcall.operators.accounts import with_account
 from rollcall.operators.payloads import parse_messages
-from rollcall.operators.skew import HotKeys, lookup_join
+from rollcall.operators.skew import HotKeys, fan_out, lookup_join
 from rollcall.session import cached
 from rollcall.sources.stores import FolderStore, Store
 from rollcall.sources.topics import Topic
@@ -57,14 +57,14 @@ def start_phone_alerts(
     def alert(uses: DataFrame, batch_id: str) -> None:
         remembered = recent.read(without=batch_id)
         with cached(uses), cached(_spans(uses, remembered)) as spans:
-            size, oldest, now = uses.agg(F.count("*"), F.min("at"), F.max("at")).first()
-            if size:
-                before = remembered.agg(F.max("last_at")).first()[0] or oldest
-                if oldest < before:
-                    store.table(LATE_USES).append(uses.where(F.col("at") < before), batch_id)
-                store.table(ALERTS).append(_alerts(uses, size, spans, look_back), batch_id)
+            most_alike, oldest, now, before = _extent(uses, remembered)
+            if most_alike:
                 horizon = now - (look_back + grace_minutes * MINUTE) * MICROS
+                # Saved first to fill the cache once; the alerts read it from two sides at a time.
                 recent.replace(spans.where(F.col("last_at") >= horizon), batch_id)
+                if before and oldest < before:
+                    store.table(LATE_USES).append(uses.where(F.col("at") < before), batch_id)
+                store.table(ALERTS).append(_alerts(uses, most_alike, spans, look_back), batch_id)
 
     uses = with_account(parse_messages(topic.stream(uncut=True), ["email", "phone"])).select(
         *POSITION,
@@ -76,44 +76,72 @@ def start_phone_alerts(
     return start_stateless(uses.dropna(subset="phone_digits"), alert, run)
 
 
+def _extent(uses: DataFrame, remembered: DataFrame) -> Row:
+    """A bound on a phone's uses in a slot, the oldest and newest use, and the last one remembered.
+
+    The bound is the fullest of a few hash buckets, which rules out hot keys without listing keys.
+    """
+    bucket = F.pmod(F.xxhash64("phone_digits", "slot"), F.lit(fan_out(uses))).alias("bucket")
+    buckets = (
+        uses.select(bucket, "at")
+        .unionByName(remembered.select("last_at"), allowMissingColumns=True)
+        .groupBy("bucket")
+        .agg(
+            F.count("at").alias("uses"),
+            F.min("at").alias("oldest"),
+            F.max("at").alias("now"),
+            F.max("last_at").alias("before"),
+        )
+    )
+    return buckets.agg(F.max("uses"), F.min("oldest"), F.max("now"), F.max("before")).first()
+
+
 def _spans(uses: DataFrame, remembered: DataFrame) -> DataFrame:
-    """Each account's first and last use of a phone in a slot."""
+    """Each account's first and last use of a phone in a slot, and its last in the slot before."""
     new = uses.withColumns({"first_at": F.col("at"), "last_at": F.col("at")})
+    own_slot = F.col("ahead") == 0
     return (
         remembered.unionByName(new.select(*_RECENT.columns))
+        .withColumn("ahead", F.explode(F.lit([0, 1])))
+        .withColumn("slot", F.col("slot") + F.col("ahead"))
         .groupBy(*_RECENT.keys)
-        .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
+        .agg(
+            F.min(F.when(own_slot, F.col("first_at"))).alias("first_at"),
+            F.max(F.when(own_slot, F.col("last_at"))).alias("last_at"),
+            F.max(F.when(~own_slot, F.col("last_at"))).alias("earlier_at"),
+        )
+        .dropna(subset="first_at")
     )
 
 
 def _presence(spans: DataFrame, look_back: int) -> DataFrame:
-    """Within a slot, an account is a recent user before it ``leaves`` and once it ``enters``."""
-    never = F.lit(None).cast("bigint")
-    this_slot = F.struct("slot", (F.col("first_at") + 1).alias("enters"), never.alias("leaves"))
-    next_slot = F.struct(
-        (F.col("slot") + 1).alias("slot"),
-        never.alias("enters"),
-        (F.col("last_at") + look_back * MICROS + 1).alias("leaves"),
-    )
-    enters, leaves = F.max("enters"), F.max("leaves")
+    """Within a slot, an account is a recent user before it ``leaves`` and once it ``enters``.
+
+    In the next slot it is one from the start, until its last use ``expires``.
+    """
+    stay = look_back * MICROS + 1
+    leaves, expires = F.col("earlier_at") + stay, F.col("last_at") + stay
     # An account that is still there enters as it leaves, so that it is never counted twice.
-    enters_again = F.when(enters < leaves, leaves).otherwise(enters)
-    return (
-        spans.select("phone_digits", "account", F.inline(F.array(this_slot, next_slot)))
-        .groupBy(*_RECENT.keys)
-        .agg(enters_again.alias("enters"), leaves.alias("leaves"))
-    )
+    enters = F.greatest(F.col("first_at") + 1, leaves)
+    return spans.withColumns({"leaves": leaves, "enters": enters, "expires": expires})
 
 
 def _recent_users(uses: DataFrame, presence: DataFrame, look_back: int) -> DataFrame:
     """For each moment at which a phone was used, its number of recent users, if it has any."""
-    opening = F.when(F.isnotnull("leaves"), F.col("slot") * look_back * MICROS)
-    moves = [(opening, 1), (F.col("leaves"), -1), (F.col("enters"), 1)]
-    steps = F.array(*(F.struct(at.alias("at"), F.lit(step).alias("step")) for at, step in moves))
+    next_slot = F.col("slot") + 1
+    moves = [
+        (F.col("slot"), F.col("enters"), 1),
+        (next_slot, next_slot * look_back * MICROS, 1),
+        (next_slot, F.col("expires"), -1),
+    ]
+    steps = [
+        F.struct(slot.alias("slot"), at.alias("at"), F.lit(step).alias("step"))
+        for slot, at, step in moves
+    ]
     # Equal times are summed first, so a window holds at most one row per tick of the slot.
     so_far = Window.partitionBy("phone_digits", "slot").orderBy("at")
     return (
-        presence.select("phone_digits", "slot", F.inline(steps))
+        presence.select("phone_digits", F.inline(F.array(*steps)))
         .dropna(subset="at")
         .unionByName(uses.select(*_MOMENT), allowMissingColumns=True)
         .groupBy(*_MOMENT)
@@ -124,11 +152,13 @@ def _recent_users(uses: DataFrame, presence: DataFrame, look_back: int) -> DataF
     )
 
 
-def _alerts(uses: DataFrame, size: int, spans: DataFrame, look_back: int) -> DataFrame:
+def _alerts(uses: DataFrame, most_alike: int, spans: DataFrame, look_back: int) -> DataFrame:
     presence = _presence(spans, look_back)
     users = _recent_users(uses, presence, look_back)
-    preceded = lookup_join(uses, users, _MOMENT, POSITION, row_count=size)
-    own = HotKeys.find(uses, _RECENT.keys, size).join(preceded, presence, POSITION)
+    preceded = lookup_join(uses, users, _MOMENT, POSITION, row_count=most_alike)
+    # Only an account that came back to a phone can be among the recent users of its own use.
+    returning = presence.where(F.isnotnull("earlier_at") | (F.col("first_at") < F.col("last_at")))
+    own = HotKeys.find(uses, _RECENT.keys, most_alike).join(preceded, returning, POSITION, "left")
     itself = (F.col("at") < F.col("leaves")) | (F.col("at") >= F.col("enters"))
     others = F.col("recent_users") - F.when(itself, 1).otherwise(0)
     return own.withColumn("other_accounts", others).where(F.col("other_accounts") > 0)

@@ -16,6 +16,8 @@ from rollcall.session import session_settings
 from rollcall.sources.datasets import load, load_spread
 from rollcall.sources.stores import FolderTable
 from rollcall.streaming.current_profiles import current_profiles
+from rollcall.streaming.phone_alerts import start_phone_alerts
+from tests.builders import NOON, sent
 from tests.compare import shared_data
 
 
@@ -87,3 +89,19 @@ def test_the_repair_reads_only_the_records_it_needs_and_reports_from_its_check(s
     assert len(re.findall(r"PartitionFilters: .*named", plan)) == 3
     assert repair.CLEAN_USERS.name not in "".join(minutes.inputFiles())
     assert "Exchange" not in plan_of(minutes)
+
+
+@pytest.mark.parametrize("phones, searches", [(60, 0), (1, 2)])
+def test_phone_alerts_look_for_hot_keys_only_if_a_phone_is_busy(spark, rig, phones, searches):
+    messages = [sent(n, NOON, phone=f"999-{n % phones}") for n in range(60)]
+    with session_settings(spark, {HOT_ROWS_SETTING: "20"}):
+        with spy_on(type(spark.range(0)), "take") as take:
+            rig.work(start_phone_alerts, *messages)
+    assert take.call_count == 1 + searches
+
+
+def test_phone_alerts_do_not_group_the_cached_spans_by_account_again(rig, capsys):
+    with patch.object(FolderTable, "append", lambda table, rows, label: rows.explain("cost")):
+        rig.work(start_phone_alerts, sent(0, NOON))
+    plan = re.sub(r"#\d+L?", "", capsys.readouterr().out)
+    assert re.findall(r"- Aggregate \[(.*?)\]", plan) == ["phone_digits, slot, at"]
